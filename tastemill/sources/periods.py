@@ -1,0 +1,27 @@
+"""Cutting a growing feed into consecutive periods of arrival that stay fixed once they are chosen."""
+
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tastemill.functions.times import moment
+from tastemill.sources.folders import Folder
+
+
+def arrival_periods(folder: Folder, feed: DataFrame, time: str, count: int) -> list[Column]:
+    """Filters that together select every row of ``feed`` once, in order of the never-null ``time``.
+
+    The periods recorded in ``folder`` by earlier calls come first. Rows after those are cut into up to
+    ``count`` new periods of about equal size, which are recorded in turn.
+    """
+    recorded = folder.numbers()
+    ends = [end for number in recorded for end in (folder / number).read_json()]
+    newer = feed.where(F.col(time) > moment(ends[-1])) if ends else feed
+    shares = [(place + 1) / count for place in range(count)]
+    cuts, last = newer.agg(F.percentile_approx(time, shares), F.max(time)).first()
+    if last is not None:
+        new_ends = [str(end) for end in sorted({*cuts[:-1], last})]
+        ends += (folder / len(recorded)).record(lambda: new_ends)
+    first = [F.col(time) <= moment(end) for end in ends[:1]]
+    return first + [(F.col(time) > moment(start)) & (F.col(time) <= moment(end)) for start, end in pairwise(ends)]
