@@ -22,6 +22,11 @@ def list_values(column: ArrowColumn) -> np.ndarray:
     return to_values(pc.list_flatten(column))
 
 
+def distinct_values(column: ArrowColumn) -> np.ndarray:
+    """The values that occur in any of the lists, each once."""
+    return to_values(pc.unique(pc.list_flatten(column)))
+
+
 def list_owners(column: ArrowColumn) -> np.ndarray:
     """For each of ``list_values``, the row it came from."""
     return np.repeat(np.arange(len(column)), list_lengths(column))
@@ -38,12 +43,7 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
-def unit_rows(matrix: np.ndarray) -> np.ndarray:
-    """Non-zero rows scaled to length one."""
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-
-def find(sorted_ids: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each id stands in a non-empty sorted array, and whether it is really there."""
-    places = np.minimum(np.searchsorted(sorted_ids, ids), len(sorted_ids) - 1)
-    return places, sorted_ids[places] == ids
+def find(known: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each id among the ``known`` ones, and whether it is there at all."""
+    places = to_values(pc.index_in(ids, pa.array(known)).fill_null(-1)).astype(np.int64)
+    return places, places >= 0

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.scores import is_finite
 
-# Up to this length a dot product is written out term by term, which keeps it in generated code.
+# Up to this length arithmetic is written out term by term, which keeps it in generated code.
 MAX_UNROLLED_RANK = 64
 
 
@@ -21,6 +21,13 @@ def norm(vector: str, rank: int) -> Column:
     return F.sqrt(dot(vector, vector, rank))
 
 
+def divided(vector: str, divisor: str, rank: int) -> Column:
+    """The vector with every value divided by the number in another column."""
+    if rank > MAX_UNROLLED_RANK:
+        return F.expr(f"zip_with({vector}, array_repeat({divisor}, {rank}), (value, by) -> value / by)")
+    return F.expr(f"array({', '.join(f'get({vector}, {dim}) / {divisor}' for dim in range(rank))})")
+
+
 def is_sound(vector: str, rank: int) -> Column:
     """The vector has exactly ``rank`` values, none of them null, NaN or infinite."""
     return (F.size(vector) == rank) & is_finite(dot(vector, vector, rank))

@@ -4,6 +4,7 @@ How much to search is not guessed. A sample of queries is answered exactly, and
 wide enough to find the wanted share of those answers. Returned scores are always exact.
 """
 
+import logging
 import math
 from collections.abc import Iterable, Iterator
 
@@ -18,7 +19,7 @@ from tastemill.functions.arrays import from_matrix, to_matrix
 from tastemill.functions.scores import ROUNDING_MARGIN, best_first
 from tastemill.limits import limits
 from tastemill.model import FactorModel
-from tastemill.operators.blocks import compare_few, compare_within_cells
+from tastemill.operators.blocks import compare_few, compare_with_shortlists, compare_within_cells
 from tastemill.operators.matching import (
     CHUNK_SCORES,
     best_cells,
@@ -28,30 +29,33 @@ from tastemill.operators.matching import (
     merge_matches,
 )
 from tastemill.operators.ordered import top_k
-from tastemill.operators.skew import spread
+from tastemill.operators.skew import lookup, spread
 from tastemill.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 CALIBRATION_QUERIES = 1000
-# Scoring this many vectors costs about as much as sending a query to their cell.
+# Scoring this many vectors costs about as much as shuffling a query to their cell.
 MIN_CELL_VECTORS = 500
 TRAINING_VECTORS_PER_CELL = 50
+TRAINING_ITERATIONS = 4
 
 
 class Cells:
-    """Centres of groups of directions. Their number grows with the root of the number of vectors.
+    """Up to ``wanted`` centres of groups of directions, fitted to a sample of the ``n_vectors`` vectors.
 
-    It is also held below the broadcast limits; beyond those, cells simply get larger.
+    Their number is held below the broadcast limits; beyond those, cells simply get larger.
     """
 
-    def __init__(self, units: DataFrame, n_vectors: int, width: int, seed: int):
-        spark, bounds = units.sparkSession, limits(units.sparkSession)
-        wanted = min(n_vectors // MIN_CELL_VECTORS, 4 * math.isqrt(n_vectors))
-        n_cells = min(wanted, bounds.broadcast_rows, bounds.task_values // width)
+    def __init__(self, vectors: DataFrame, n_vectors: int, width: int, wanted: int, seed: int):
+        spark, bounds = vectors.sparkSession, limits(vectors.sparkSession)
+        wanted = min(wanted, bounds.broadcast_rows, bounds.task_values // width)
+        sample = directions(vectors.where(_about(wanted * TRAINING_VECTORS_PER_CELL, n_vectors, seed)), width)
         centres = np.ones((1, width))
-        sample = units.where(_about(n_cells * TRAINING_VECTORS_PER_CELL, n_vectors, seed))
-        if n_cells > 1 and not sample.isEmpty():
-            k_means = KMeans(k=n_cells, initMode="random", maxIter=4, seed=seed)
-            centres = np.array(k_means.fit(sample.select(array_to_vector("features").alias("features"))).clusterCenters())
+        if wanted > 1 and not sample.isEmpty():
+            k_means = KMeans(k=wanted, initMode="random", maxIter=TRAINING_ITERATIONS, seed=seed)
+            points = materialize(sample).select(array_to_vector("features").alias("features"))
+            centres = np.array(k_means.fit(points).clusterCenters())
         centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), np.finfo(float).tiny)
         self.count = len(centres)
         self.table = spark.createDataFrame(pa.table({"id": np.arange(self.count), "features": from_matrix(centres)}))
@@ -63,8 +67,8 @@ class Cells:
 
         def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                matrix = to_matrix(batch["features"])
-                chunks = np.array_split(matrix, min(len(matrix), len(matrix) * len(centres.value) // CHUNK_SCORES + 1))
+                n_chunks = min(len(batch), len(batch) * len(centres.value) // CHUNK_SCORES + 1)
+                chunks = np.array_split(to_matrix(batch["features"]), n_chunks)
                 cells = np.concatenate([best_cells(chunk @ centres.value.T, how_many)[1] for chunk in chunks])
                 yield batch.append_column("cells", from_matrix(cells.reshape(-1, how_many)))
 
@@ -72,49 +76,55 @@ class Cells:
         assigned = vectors.mapInArrow(assign, schema)
         return assigned.select(*vectors.columns, F.posexplode("cells").alias("closeness", "cell"))
 
+    def home(self, vectors: DataFrame) -> DataFrame:
+        """Add each row's nearest ``cell``."""
+        return self.nearest(vectors).drop("closeness")
+
 
 def approximate_recommendations(model: FactorModel, k: int = 10, recall: float = 0.99, seed: int = 42) -> DataFrame:
     """``user_id, rank, item_id, score``: about ``recall`` of every user's best ``k`` items.
 
     Users of similar taste share a shortlist, the items that score highest for their cell's centre, and
-    are scored against that alone.
+    are scored against that alone. Cells are far fewer than items, or finding one would cost what it saves.
     """
     users, items, width = model.users.select("id", "features"), model.items.select("id", "features"), model.rank
-    n_users = users.count()
-    cells = Cells(directions(users, width), n_users, width, seed)
-    homes = materialize(cells.nearest(spread(users)).drop("closeness"))
+    n_users, n_items = users.count(), items.count()
+    cells = Cells(users, n_users, width, min(n_users // TRAINING_VECTORS_PER_CELL, math.isqrt(n_items)), seed)
 
-    sample = homes.where(_about(CALIBRATION_QUERIES, n_users, seed + 1))
-    answers = _exact_matches(directions(sample, width), items, width, k).join(sample.select("id", "cell"), "id")
+    sample = materialize(cells.home(directions(users.where(_about(CALIBRATION_QUERIES, n_users, seed + 1)), width)))
+    answers = _exact_matches(sample, items, width, k).join(sample.select("id", "cell"), "id")
     seen_from_centre = answers.join(cells.table.withColumnRenamed("id", "cell"), "cell")
     length = max(k, _depth_for(recall, seen_from_centre, items, width))
+    log.info("scoring %d centres and %d of %d items per user", cells.count, length, n_items)
 
-    listed = _exact_matches(cells.table, items, width, length).select(F.col("id").alias("cell"), F.col("match_id").alias("id"))
-    shortlists = materialize(listed.join(items, "id"))
-    compared = compare_within_cells(homes, shortlists, best_matches_kernel(width, k))
+    listed = _exact_matches(cells.table, items, width, length).select("id", "match_id").toDF("cell", "id")
+    shortlists = materialize(lookup(listed, items, "id", table_rows=n_items))
+    compared = compare_with_shortlists(cells.home(spread(users)), shortlists, best_matches_kernel(width, k))
     return merge_matches(compared, k).toDF("user_id", "rank", "item_id", "score")
 
 
-def approximate_neighbors(vectors: DataFrame, width: int, k: int = 10, recall: float = 0.97, seed: int = 42) -> DataFrame:
+def approximate_neighbors(
+    vectors: DataFrame, width: int, k: int = 10, recall: float = 0.97, seed: int = 42
+) -> DataFrame:
     """``id, rank, neighbor_id, score``: about ``recall`` of every vector's nearest ``k`` others by cosine.
 
-    Each vector searches its own cell first. What it finds there is the score to beat in the next nearest
-    cells, which therefore send back little.
+    The number of cells grows with the root of the number of vectors. Each vector searches its own cell
+    first. What it finds there is the score to beat in the next nearest cells, which therefore send back little.
     """
-    units = materialize(directions(vectors, width))
+    units = materialize(directions(spread(vectors), width))
     n_vectors = units.count()
-    cells = Cells(units, n_vectors, width, seed)
-    # Of many equal vectors only the k + 1 lowest ids can be in anyone's list.
-    findable = top_k(units.withColumn("digest", F.xxhash64("features")), ["digest", "features"], ["id"], k + 1)
-    targets = materialize(cells.nearest(findable.select("id", "features")).drop("closeness"))
+    cells = Cells(units, n_vectors, width, min(n_vectors // MIN_CELL_VECTORS, 4 * math.isqrt(n_vectors)), seed)
+    targets = materialize(cells.home(_without_surplus_copies(units, k + 1)))
     queries = units.withColumn("excluded", F.array("id"))
 
     sample = queries.where(_about(CALIBRATION_QUERIES, n_vectors, seed + 1))
-    answers = _exact_matches(sample, targets, width, k).join(targets.select(F.col("id").alias("match_id"), "cell"), "match_id")
+    homes = targets.select(F.col("id").alias("match_id"), "cell")
+    answers = _exact_matches(sample, targets, width, k).join(homes, "match_id")
     wanted_cells = answers.select("id", "rank", F.col("cell").alias("match_id")).join(sample, "id")
-    visits = materialize(cells.nearest(spread(queries), _depth_for(recall, wanted_cells, cells.table, width)))
+    n_visits = _depth_for(recall, wanted_cells, cells.table, width)
+    log.info("searching %d of %d cells per vector", n_visits, cells.count)
 
-    kernel = best_matches_kernel(width, k)
+    visits, kernel = materialize(cells.nearest(queries, n_visits)), best_matches_kernel(width, k)
     at_home = materialize(compare_within_cells(visits.where("closeness = 0"), targets, kernel).rows)
     floors = at_home.where(F.col("rank") == k).groupBy("id").agg((F.max("score") - ROUNDING_MARGIN).alias("floor"))
     nearby = compare_within_cells(visits.where("closeness > 0").join(floors, "id", "left"), targets, kernel).rows
@@ -132,12 +142,18 @@ def _about(wanted: int, total: int, seed: int) -> Column:
     return F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(max(1, total))) < wanted
 
 
+def _without_surplus_copies(vectors: DataFrame, keep: int) -> DataFrame:
+    """Ties go to the lowest ids, so of many equal vectors only the first few can be in anyone's list."""
+    digests = {f"digest_{half}": F.xxhash64(F.lit(half), "features") for half in range(2)}
+    return top_k(vectors.withColumns(digests), list(digests), ["id"], keep).select("id", "features")
+
+
 def _exact_matches(few: DataFrame, targets: DataFrame, width: int, k: int) -> DataFrame:
     return merge_matches(compare_few(few, targets.select("id", "features"), best_matches_kernel(width, k)), k)
 
 
 def _depth_for(recall: float, answers: DataFrame, options: DataFrame, width: int) -> int:
-    """How far down its ranking of ``options`` a ``features`` vector must go to reach ``recall`` of the ``match_id``s."""
+    """How many ``options``, best first by each answer's ``features``, hold ``recall`` of the answers' matches."""
     trials = materialize(answers.select(F.xxhash64("id", "rank").alias("id"), "features", "match_id"))
     depth = match_positions(trials, options, width).agg(F.percentile("position", recall)).first()[0]
     return math.ceil(depth or 1)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.scores import share_of
-from tastemill.operators.cooccurrence import both_ways, count_blocks, pair_sums, to_segments
+from tastemill.operators.cooccurrence import block_of, both_ways, count_blocks, pair_sums, to_segments
 from tastemill.operators.skew import lookup, salted_join, spread
 from tastemill.sources.scratch import materialize
 
@@ -25,12 +25,12 @@ def association_rules(
     support = max(min_users, share_of(n_users, min_share))
     singles = materialize(likes.groupBy("item_id").agg(F.count("*").alias("n_item")).where(F.col("n_item") >= support))
     likes = lookup(likes, singles, "item_id", "semi")
-    blocks = count_blocks(singles)
-    segments = to_segments(likes, blocks)
+    block = block_of(count_blocks(singles))
+    segments = to_segments(likes, block)
     pairs = materialize(both_ways(pair_sums(segments, min_shared=support), "n_shared"))
     pairs = lookup(lookup(pairs, singles, "item_id"), singles.toDF("neighbor_id", "n_neighbor"), "neighbor_id")
 
-    triples = pair_sums(_segments_by_anchor(likes, segments, pairs, blocks), min_shared=support, by=["anchor"])
+    triples = pair_sums(_segments_by_anchor(likes, segments, pairs, block), min_shared=support, by=["anchor"])
     members = "stack(3, anchor, item_id, other_id, item_id, anchor, other_id, other_id, anchor, item_id)"
     rotated = triples.select(F.expr(f"{members} AS (item_id, first, second)"), "n_shared")
     antecedents = pairs.select("item_id", "neighbor_id", "n_shared").toDF("first", "second", "n_antecedent")
@@ -46,15 +46,15 @@ def association_rules(
     return rules(pairs, F.col("neighbor_id").cast("string"), "n_neighbor").union(rules(counted, two_ids, "n_antecedent"))
 
 
-def _segments_by_anchor(likes: DataFrame, segments: DataFrame, pairs: DataFrame, blocks: int) -> DataFrame:
+def _segments_by_anchor(likes: DataFrame, segments: DataFrame, pairs: DataFrame, block: Column) -> DataFrame:
     """For each liked ``anchor``, the user's more popular items that form a frequent pair with it.
 
     Pairs among those complete every frequent triple exactly once, under its rarest member. Popular
     items are thus seldom anchors, and the most popular one never is.
     """
-    rarer = F.struct("n_item", "item_id") < F.struct(F.col("n_neighbor").alias("n_item"), F.col("neighbor_id").alias("item_id"))
+    rarer = "n_item < n_neighbor OR (n_item = n_neighbor AND item_id < neighbor_id)"
     partnerships = pairs.where(rarer).select(F.col("item_id").alias("anchor"), F.col("neighbor_id").alias("item_id"))
-    partners = to_segments(partnerships, blocks, owner="anchor").withColumnRenamed("items", "partners")
+    partners = to_segments(partnerships, block, owner="anchor").withColumnRenamed("items", "partners")
     anchored = salted_join(spread(likes.select("user_id", F.col("item_id").alias("anchor"))), segments, ["user_id"])
     kept = F.array_intersect("items", "partners").alias("items")
     narrowed = lookup(anchored, partners, ["anchor", "block"]).select("user_id", "anchor", "block", kept)

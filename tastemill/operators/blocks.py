@@ -1,26 +1,30 @@
 """Bringing blocks of two vector tables together, so that a task compares them as one matrix product.
 
-Pairs never become rows. A ``kernel`` receives a block of queries and a block of targets, both with
-``id`` and ``features``, and returns only what is worth keeping. A side is broadcast only after it
-has been counted small; otherwise both sides are cut into blocks of bounded size and shuffled.
+Pairs never become rows. A kernel receives a block of queries and a block of targets, both with ``id``
+and ``features``, and returns only what is worth keeping. A side is broadcast only after it has been
+counted small; otherwise both sides are cut into blocks of bounded size and shuffled.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from tastemill.functions.arrays import to_values
 from tastemill.limits import limits, parallelism
 from tastemill.operators.skew import lookup, spread
 from tastemill.sources.scratch import materialize
 
+BLOCK = ["cell", "grid_row", "grid_column"]
+
 
 @dataclass(frozen=True)
 class Kernel:
-    """A function of a query block and a target block, the schema it returns and the vectors' length."""
+    """A function of a query block and an id-sorted target block, the schema it returns, and the vectors' length."""
 
     run: Callable[[pa.Table, pa.Table], pa.Table]
     schema: str
@@ -29,7 +33,7 @@ class Kernel:
 
 @dataclass(frozen=True)
 class Compared:
-    """Kernel output. It is ``whole`` if each query met all targets at once, so nothing is left to merge."""
+    """Kernel output. It is ``whole`` if each query met all its targets at once, so nothing is left to merge."""
 
     rows: DataFrame
     whole: bool
@@ -42,29 +46,35 @@ def compare_all(queries: DataFrame, targets: DataFrame, kernel: Kernel, excluded
     its target block in the queries' ``excluded`` column, so no such list outgrows a block.
     """
     n_targets = targets.count()
-    if _fits(targets, n_targets, kernel):
-        if excluded is None:
-            return Compared(_against_copy(spread(queries), targets, kernel.run, kernel.schema), whole=True)
-        known = excluded.join(F.broadcast(targets.select(F.col("id").alias("match_id"))), "match_id", "semi")
-        balanced = queries.repartition(parallelism(queries.sparkSession), "id")
-        marked = balanced.join(_excluded_sets(known, "id"), "id", "left")
-        return Compared(_against_copy(marked, targets, kernel.run, kernel.schema), whole=True)
-
-    cells = math.ceil(n_targets / _block_size(targets, kernel))
-    visits = queries.withColumn("cell", _every_part(F.lit(cells)))
     if excluded is not None:
-        sets = _excluded_sets(excluded.withColumn("cell", _one_part("match_id", F.lit(cells), "cell")), "id", "cell")
-        visits = visits.join(sets, ["id", "cell"], "left")
-    homes = targets.withColumn("cell", _one_part("id", F.lit(cells), "cell"))
-    return compare_within_cells(visits, homes, kernel)
+        excluded = lookup(excluded, targets.select(F.col("id").alias("match_id")), "match_id", "semi", n_targets)
+    if not _fits(targets, n_targets, kernel):
+        cells = F.lit(math.ceil(n_targets / _block_size(targets, kernel)))
+        visits = queries.withColumn("cell", _every_part(cells))
+        if excluded is not None:
+            visits = _with_excluded(visits, excluded.withColumn("cell", _one_part("match_id", cells, "cell")), "cell")
+        n_rows = F.lit(max(1, math.ceil(queries.count() / _block_size(targets, kernel))))
+        grid = {"grid_rows": n_rows, "grid_columns": F.lit(1)}
+        homes = targets.withColumn("cell", _one_part("id", cells, "cell"))
+        return _in_blocks(visits.withColumns(grid), homes.withColumns(grid), kernel)
+
+    if excluded is None:
+        queries = spread(queries)
+    else:
+        queries = _with_excluded(queries.repartition(parallelism(queries.sparkSession), "id"), excluded)
+    rows = _against_copy(queries, targets.toArrow().sort_by("id"), lambda block, copy: [kernel.run(block, copy)], kernel)
+    return Compared(rows, whole=True)
 
 
 def compare_few(queries: DataFrame, targets: DataFrame, kernel: Kernel) -> Compared:
     """``compare_all`` for when the queries are the few: the targets stay where they are."""
     if not _fits(queries, queries.count(), kernel):
         return compare_all(queries, targets, kernel)
-    rows = _against_copy(spread(targets), queries, lambda block, copy: kernel.run(copy, block), kernel.schema)
-    return Compared(rows, whole=False)
+
+    def meet(block: pa.Table, copy: pa.Table) -> list[pa.Table]:
+        return [kernel.run(copy, block.sort_by("id"))]
+
+    return Compared(_against_copy(spread(targets), queries.toArrow(), meet, kernel), whole=False)
 
 
 def compare_within_cells(queries: DataFrame, targets: DataFrame, kernel: Kernel) -> Compared:
@@ -75,34 +85,52 @@ def compare_within_cells(queries: DataFrame, targets: DataFrame, kernel: Kernel)
         return side.groupBy("cell").agg(F.ceil(F.count("*") / size).cast("int").alias(name))
 
     grid = materialize(parts_per_cell(queries, "grid_rows").join(parts_per_cell(targets, "grid_columns"), "cell"))
-    block = ["cell", "grid_row", "grid_column"]
+    return _in_blocks(lookup(queries, grid, "cell"), lookup(targets, grid, "cell"), kernel)
 
-    def blocks(side: DataFrame, own: str, other: str) -> DataFrame:
-        placed = lookup(side, grid, "cell").withColumn(own, _one_part("id", F.col(f"{own}s"), own))
-        repeated = placed.withColumn(other, _every_part(F.col(f"{other}s"))).drop("grid_rows", "grid_columns")
-        # Fresh names keep the two sides apart when both come from the same table.
-        return repeated.toDF(*repeated.columns).repartition(parallelism(side.sparkSession), *block)
 
-    query_blocks = blocks(queries, "grid_row", "grid_column").groupBy(*block)
-    target_blocks = blocks(targets, "grid_column", "grid_row").groupBy(*block)
+def compare_with_shortlists(queries: DataFrame, targets: DataFrame, kernel: Kernel) -> Compared:
+    """``compare_within_cells`` for when the targets are the few: the queries stay where they are."""
+    if not _fits(targets, targets.count(), kernel):
+        return compare_within_cells(materialize(queries), targets, kernel)
 
-    def run(left: pa.Table, right: pa.Table) -> pa.Table:
-        return kernel.run(left, right) if left.num_rows and right.num_rows else pa.table({})
+    def meet(block: pa.Table, shortlists: dict[int, pa.Table]) -> Iterator[pa.Table]:
+        return (kernel.run(rows, shortlists[cell]) for cell, rows in _by_cell(block).items() if cell in shortlists)
 
-    return Compared(query_blocks.cogroup(target_blocks).applyInArrow(run, kernel.schema), whole=False)
+    return Compared(_against_copy(queries, _by_cell(targets.toArrow()), meet, kernel), whole=True)
 
 
-def _against_copy(
-    rows: DataFrame, small: DataFrame, run: Callable[[pa.Table, pa.Table], pa.Table], schema: str
-) -> DataFrame:
-    copy = rows.sparkSession.sparkContext.broadcast(small.toArrow().sort_by("id"))
+def _against_copy(rows: DataFrame, small: pa.Table | dict, meet: Callable, kernel: Kernel) -> DataFrame:
+    """The tables that ``meet`` makes of each batch of ``rows`` and a broadcast copy of ``small``."""
+    copy = rows.sparkSession.sparkContext.broadcast(small)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows and copy.value.num_rows:
-                yield from run(pa.table(batch), copy.value).to_batches()
+            for found in meet(pa.table(batch), copy.value) if len(batch) and len(copy.value) else []:
+                yield from found.to_batches()
+
+    return rows.mapInArrow(compare, kernel.schema)
+
+
+def _in_blocks(queries: DataFrame, targets: DataFrame, kernel: Kernel) -> Compared:
+    """A query goes to one row of its cell's grid and all the columns, a target to one column and all the rows."""
+
+    def blocks(side: DataFrame, own: str, other: str) -> GroupedData:
+        placed = side.withColumn(own, _one_part("id", F.col(f"{own}s"), own))
+        repeated = placed.withColumn(other, _every_part(F.col(f"{other}s"))).drop("grid_rows", "grid_columns")
+        # Fresh names keep the two sides apart when both come from the same table.
+        return repeated.toDF(*repeated.columns).repartition(parallelism(side.sparkSession), *BLOCK).groupBy(*BLOCK)
+
+    def meet(left: pa.Table, right: pa.Table) -> pa.Table:
+        return kernel.run(left, right.sort_by("id")) if len(left) and len(right) else pa.table({})
+
+    paired = blocks(queries, "grid_row", "grid_column").cogroup(blocks(targets, "grid_column", "grid_row"))
+    return Compared(paired.applyInArrow(meet, kernel.schema), whole=False)
+
 
-    return rows.mapInArrow(compare, schema)
+def _by_cell(table: pa.Table) -> dict[int, pa.Table]:
+    order = np.lexsort((to_values(table["id"]), to_values(table["cell"])))
+    cells, starts = np.unique(to_values(table["cell"])[order], return_index=True)
+    return {cell: table.take(rows) for cell, rows in zip(cells.tolist(), np.split(order, starts[1:]))}
 
 
 def _fits(side: DataFrame, n_rows: int, kernel: Kernel) -> bool:
@@ -115,8 +143,9 @@ def _block_size(side: DataFrame, kernel: Kernel) -> int:
     return max(1, min(bounds.block_vectors, bounds.task_values // kernel.width))
 
 
-def _excluded_sets(excluded: DataFrame, *keys: str) -> DataFrame:
-    return excluded.groupBy(*keys).agg(F.collect_set("match_id").alias("excluded"))
+def _with_excluded(queries: DataFrame, excluded: DataFrame, *also_by: str) -> DataFrame:
+    sets = excluded.groupBy("id", *also_by).agg(F.collect_set("match_id").alias("excluded"))
+    return queries.join(sets, ["id", *also_by], "left")
 
 
 def _one_part(column: str, parts: Column, purpose: str) -> Column:

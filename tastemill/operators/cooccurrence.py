@@ -7,26 +7,66 @@ all tiles and counts in full. A tile with too many users is summed by several ta
 """
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tastemill.functions.arrays import list_lengths, list_owners, list_values
+from tastemill.functions.arrays import distinct_values, find, list_lengths, list_owners, list_values
+from tastemill.functions.scores import ROUNDING_MARGIN
 from tastemill.limits import limits, parallelism
 from tastemill.operators.skew import heavy_keys
 from tastemill.sources.scratch import materialize
 
 TILE = ["block", "other_block"]
-# Tiles differ in cost, so they are hashed into more partitions than there are cores.
-PARTITIONS_PER_TASK = 4
 # A row that fills more than this share of a tile is cheaper as part of a matrix product.
 DENSE_SHARE = 1 / 400
 PAIRS_PER_STEP = 1 << 20
 
+# (p, q) sums, over the shared users, the value of the one item to the power p times the other's to the power q.
 Powers = tuple[int, int]
+COUNT: Powers = (0, 0)
+
+
+@dataclass(frozen=True)
+class Tile:
+    """One task's sums for one tile: a matrix per pair of powers, with the ids of its rows and columns."""
+
+    labels: dict[str, int]
+    block: int
+    other_block: int
+    items: np.ndarray
+    others: np.ndarray
+    sums: np.ndarray
+
+
+class TileSums:
+    """The tiles on and above the diagonal. ``by`` names bigint columns that keep separate matrices apart.
+
+    Attributes:
+        whole: Whether each tile is summed by one task. If not, a tile's pieces remain to be added up.
+    """
+
+    def __init__(self, segments: DataFrame, by: Sequence[str] = ()):
+        rows = tile_rows(segments, segments, by).where("block <= other_block")
+        heavy = heavy_keys(rows, [*by, *TILE], limits(segments.sparkSession).tile_users)
+        self.whole = heavy is None
+        self._by = list(by)
+        self._rows = rows.withColumn("piece", F.lit(0) if self.whole else heavy.one_piece("user_id")).drop("user_id")
+
+    def map(self, powers: Sequence[Powers], emit: Callable[[Tile], pa.RecordBatch], schema: str) -> DataFrame:
+        """The rows that ``emit`` makes of each summed tile."""
+        by = self._by
+
+        def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            *labels, block, other_block = (part.as_py() for part in key[: len(by) + len(TILE)])
+            yield emit(Tile(dict(zip(by, labels)), block, other_block, *_sum_tile(batches, powers)))
+
+        return by_tile_piece(self._rows, by).applyInArrow(add_up, schema)
 
 
 def count_blocks(entries: DataFrame) -> int:
@@ -35,13 +75,13 @@ def count_blocks(entries: DataFrame) -> int:
     return max(1, math.ceil(n_items / limits(entries.sparkSession).tile_items))
 
 
-def block_of(item: str, blocks: int) -> Column:
-    return F.pmod(F.xxhash64(item), F.lit(blocks)).cast("int").alias("block")
+def block_of(blocks: int, item: str = "item_id") -> Column:
+    return F.pmod(F.xxhash64(item), F.lit(blocks)).cast("int")
 
 
-def to_segments(entries: DataFrame, blocks: int | None = None, owner: str = "user_id") -> DataFrame:
+def to_segments(entries: DataFrame, block: Column | None = None, owner: str = "user_id") -> DataFrame:
     """Pack distinct ``owner, item_id`` rows into ``owner, block, items``; a ``value`` column becomes ``values``."""
-    groups = entries.groupBy(owner, block_of("item_id", blocks or count_blocks(entries)))
+    groups = entries.groupBy(owner, (block_of(count_blocks(entries)) if block is None else block).alias("block"))
     if "value" not in entries.columns:
         return materialize(groups.agg(F.collect_list("item_id").alias("items")))
     packed = groups.agg(F.collect_list(F.struct("item_id", "value")).alias("entries"))
@@ -56,38 +96,46 @@ def tile_rows(segments: DataFrame, others: DataFrame, by: Sequence[str] = ()) ->
     return segments.join(renamed, keys)
 
 
+def by_tile_piece(rows: DataFrame, by: Sequence[str] = ()) -> GroupedData:
+    """Group by tile and ``piece``. Tiles are dealt out in turn: they are too few for hashing to balance them."""
+    tasks = parallelism(rows.sparkSession)
+    turn = F.expr("bigint(other_block) * (other_block + 1) div 2 + block") + F.hash(*by, "piece")
+    dealt = rows.withColumn("task", F.pmod(turn, F.lit(tasks)).cast("int")).repartitionById(tasks, "task")
+    return dealt.groupBy(*by, *TILE, "piece", "task")
+
+
 def pair_sums(
-    segments: DataFrame, measures: Mapping[str, Powers] | None = None, min_shared: int = 1, by: Sequence[str] = ()
+    segments: DataFrame,
+    measures: Mapping[str, Powers] | None = None,
+    min_shared: int = 1,
+    by: Sequence[str] = (),
+    best: int | None = None,
 ) -> DataFrame:
-    """``item_id, other_id, n_shared`` once per unordered pair of items with at least ``min_shared`` users.
+    """``item_id, other_id, n_shared`` and the ``measures``, once per unordered pair with ``min_shared`` users.
 
-    A measure ``(p, q)`` adds a column: the sum over those users of their value for ``item_id`` to the
-    power p times their value for ``other_id`` to the power q. ``by`` keeps separate matrices apart.
+    With ``best``, a pair may be left out if the first measure puts it among neither item's best that many.
     """
-    spark, measures, tile = segments.sparkSession, dict(measures or {}), [*by, *TILE]
-    rows = tile_rows(segments, segments, by).where("block < other_block OR (block = other_block AND size(items) > 1)")
-    heavy = heavy_keys(rows, tile, limits(spark).tile_users)
-    least = min_shared if heavy is None else 1
-
-    def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        *labels, block, other_block, _ = (part.as_py() for part in key)
-        items, others, (counts, *sums) = _sum_tile(batches, [(0, 0), *measures.values()])
-        wanted = counts >= least
-        if block == other_block:
-            wanted &= items[:, None] < others
-        left, right = np.nonzero(wanted)
-        columns = {name: np.full(len(left), label) for name, label in zip(by, labels)}
-        columns |= {"item_id": items[left], "other_id": others[right], "n_shared": counts[wanted].astype(np.int64)}
-        yield pa.record_batch(columns | {name: matrix[wanted] for name, matrix in zip(measures, sums)})
+    tiles, measures = TileSums(segments, by), dict(measures or {})
+    whole = tiles.whole
+
+    def cells(tile: Tile) -> pa.RecordBatch:
+        counts, *sums = tile.sums
+        wanted = counts >= (min_shared if whole else 1)
+        if whole and best is not None:
+            wanted &= _near_the_top(sums[0], best + 1) | _near_the_top(sums[0].T, best + 1).T
+        if tile.block == tile.other_block:
+            wanted &= tile.items[:, None] < tile.others
+        rows, columns = np.nonzero(wanted)
+        labels = {name: np.full(len(rows), label) for name, label in tile.labels.items()}
+        pairs = {"item_id": tile.items[rows], "other_id": tile.others[columns], "n_shared": np.int64(counts[wanted])}
+        return pa.record_batch(labels | pairs | {name: matrix[wanted] for name, matrix in zip(measures, sums)})
 
     keys = [*by, "item_id", "other_id"]
     schema = ", ".join([f"{name} bigint" for name in [*keys, "n_shared"]] + [f"{name} double" for name in measures])
-    pieces = rows.withColumn("piece", F.lit(0) if heavy is None else heavy.one_piece("user_id")).drop("user_id")
-    shuffled = pieces.repartition(PARTITIONS_PER_TASK * parallelism(spark), *tile, "piece")
-    cells = shuffled.groupBy(*tile, "piece").applyInArrow(add_up, schema)
-    if heavy is None:
-        return cells
-    totals = cells.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in ["n_shared", *measures]))
+    found = tiles.map([COUNT, *measures.values()], cells, schema)
+    if whole:
+        return found
+    totals = found.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in ["n_shared", *measures]))
     return totals.where(F.col("n_shared") >= min_shared)
 
 
@@ -108,13 +156,34 @@ def entry_pairs(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[np.ndarray, n
         yield np.repeat(entries, counts), np.arange(counts.sum()) + np.repeat(shift, counts)
 
 
+def _near_the_top(matrix: np.ndarray, count: int) -> np.ndarray:
+    """The cells that are, or after rounding could be, among the highest ``count`` of their row."""
+    place = -min(count, matrix.shape[1])
+    return matrix >= np.partition(matrix, place, axis=1)[:, [place]] - ROUNDING_MARGIN
+
+
+class _Entries(NamedTuple):
+    """One side's segments, flattened: each entry's row in the batch, its place in the tile and its value."""
+
+    owners: np.ndarray
+    places: np.ndarray
+    values: np.ndarray
+
+
+def _entries(rows: pa.RecordBatch, prefix: str, ids: np.ndarray) -> _Entries:
+    items = rows[f"{prefix}items"]
+    places, _ = find(ids, list_values(items))
+    values = list_values(rows[f"{prefix}values"]) if "values" in rows.schema.names else np.ones(len(places))
+    return _Entries(list_owners(items), places, values)
+
+
 def _sum_tile(batches: Iterator[pa.RecordBatch], powers: Sequence[Powers]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ids of a tile's rows and columns, and one matrix of sums per pair of powers."""
+    """Stream a tile's rows into its matrices, which grow as items turn up."""
     items = others = np.empty(0, dtype=np.int64)
     sums = np.zeros((len(powers), 0, 0))
     for batch in batches:
-        all_items = np.union1d(items, list_values(batch["items"]))
-        all_others = np.union1d(others, list_values(batch["other_items"]))
+        all_items = np.union1d(items, distinct_values(batch["items"]))
+        all_others = np.union1d(others, distinct_values(batch["other_items"]))
         if (len(all_items), len(all_others)) != sums.shape[1:]:
             grown = np.zeros((len(powers), len(all_items), len(all_others)))
             grown[:, np.searchsorted(all_items, items)[:, None], np.searchsorted(all_others, others)] = sums
@@ -122,29 +191,22 @@ def _sum_tile(batches: Iterator[pa.RecordBatch], powers: Sequence[Powers]) -> tu
         dense = list_lengths(batch["items"]) * list_lengths(batch["other_items"]) > DENSE_SHARE * sums[0].size
         for rows, add in ((batch.filter(dense), _add_dense), (batch.filter(~dense), _add_sparse)):
             if rows.num_rows:
-                add(sums, powers, rows, _side(rows, "", items), _side(rows, "other_", others))
+                add(sums, powers, rows, _entries(rows, "", items), _entries(rows, "other_", others))
     return items, others, sums
 
 
-def _side(rows: pa.RecordBatch, prefix: str, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One side's flattened entries: their places among ``ids``, and their values."""
-    places = np.searchsorted(ids, list_values(rows[f"{prefix}items"]))
-    return places, list_values(rows[f"{prefix}values"]) if "values" in rows.schema.names else np.ones(len(places))
-
-
-def _add_sparse(sums: np.ndarray, powers: Sequence[Powers], rows: pa.RecordBatch, side: tuple, other: tuple) -> None:
-    (places, values), (other_places, other_values) = side, other
+def _add_sparse(sums: np.ndarray, powers: Sequence[Powers], rows: pa.RecordBatch, one: _Entries, two: _Entries) -> None:
     for left, right in entry_pairs(rows):
-        cells = places[left] * sums.shape[2] + other_places[right]
+        cells = one.places[left] * sums.shape[2] + two.places[right]
         for matrix, (p, q) in zip(sums, powers):
-            np.add.at(matrix.ravel(), cells, (values**p)[left] * (other_values**q)[right])
+            np.add.at(matrix.ravel(), cells, (one.values**p)[left] * (two.values**q)[right])
 
 
-def _add_dense(sums: np.ndarray, powers: Sequence[Powers], rows: pa.RecordBatch, side: tuple, other: tuple) -> None:
-    def spread_out(column: str, width: int, places: np.ndarray, values: np.ndarray, power: int) -> np.ndarray:
+def _add_dense(sums: np.ndarray, powers: Sequence[Powers], rows: pa.RecordBatch, one: _Entries, two: _Entries) -> None:
+    def as_matrix(entries: _Entries, width: int, power: int) -> np.ndarray:
         matrix = np.zeros((rows.num_rows, width))
-        matrix[list_owners(rows[column]), places] = values**power
+        matrix[entries.owners, entries.places] = entries.values**power
         return matrix
 
     for matrix, (p, q) in zip(sums, powers):
-        matrix += spread_out("items", sums.shape[1], *side, p).T @ spread_out("other_items", sums.shape[2], *other, q)
+        matrix += as_matrix(one, sums.shape[1], p).T @ as_matrix(two, sums.shape[2], q)

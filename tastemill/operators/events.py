@@ -6,7 +6,7 @@ and counts copies once.
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.records import EVENT_ORDER, PAIR, event_fault, is_rate_event
@@ -51,6 +51,11 @@ def pair_states(changes: DataFrame) -> DataFrame:
     return latest(changes, PAIR, EVENT_ORDER)
 
 
+def live_ratings(states: DataFrame) -> DataFrame:
+    """``pair_states`` as a ratings table, with ``updated_at`` where an event set the rating."""
+    return states.where(F.isnotnull("rating")).select(*PAIR, "rating", F.col("event_time").alias("updated_at"))
+
+
 def rating_history(events: DataFrame) -> DataFrame:
     """The periods during which each pair had each rating; ``valid_to`` is null while one is open."""
     changes = rating_changes(events)
@@ -63,12 +68,6 @@ def rating_history(events: DataFrame) -> DataFrame:
     return lasting.select("event_id", *PAIR, "rating", F.col("event_time").alias("valid_from"), "valid_to")
 
 
-def ratings_as_of(history: DataFrame, when: Column) -> DataFrame:
-    """The ratings of a ``rating_history`` that were in force at one moment."""
-    not_ended = F.col("valid_to").isNull() | (when < F.col("valid_to"))
-    return history.where((F.col("valid_from") <= when) & not_ended).select(*PAIR, "rating")
-
-
 def with_session_start(rated: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Add ``session_start`` to distinct rate events. A pause longer than ``gap`` starts a new session."""
     time = F.col("event_time")

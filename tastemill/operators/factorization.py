@@ -14,7 +14,8 @@ from tastemill.operators.metrics import rating_error
 from tastemill.operators.ratings import stack_labelled
 from tastemill.operators.scoring import predict_ratings
 from tastemill.operators.skew import lookup
-from tastemill.operators.sweeps import OTHER_SIDE, Update, prepare_sweeps, solve_side
+from tastemill.operators.solving import OTHER_SIDE, solve_side
+from tastemill.operators.sweeps import Update, prepare_sweeps
 from tastemill.operators.updates import ImplicitLeastSquares, LeastSquares
 from tastemill.sources.folders import Folder
 from tastemill.sources.scratch import materialize
@@ -55,7 +56,7 @@ def alternate(
 ) -> tuple[DataFrame, DataFrame]:
     """User and item vectors after some sweeps from ``starts``, each model's first vector for item ``id``."""
     sweeper = prepare_sweeps(ratings, updates)
-    items = sweeper.item_ids.select("id", F.posexplode(F.array(*starts)).alias("model", "features"))
+    items = sweeper.rated_items.withColumn("features", F.get(F.array(*starts), "model"))
     for _ in range(iterations):
         items = sweeper.sweep(items, updates)
     items = materialize(items)
@@ -127,7 +128,7 @@ def refit_from(ratings: DataFrame, item_vectors: DataFrame, settings: AlsSetting
     updates = [settings.update()]
     known = item_vectors.select(F.col("id").alias("item_id"))
     sweeper = prepare_sweeps(lookup(ratings, known, "item_id", "semi"), updates)
-    previous = items = item_vectors.join(sweeper.item_ids, "id", "semi").withColumn("model", F.lit(0))
+    previous = items = sweeper.rated_items.join(item_vectors, "id")
     for iteration in range(1, settings.iterations + 1):
         previous = items
         items = (progress / iteration).stage(lambda start=previous: sweeper.sweep(start, updates))

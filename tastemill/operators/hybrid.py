@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.records import MAX_RATING, MIN_RATING
-from tastemill.functions.vectors import dot, hashed_vector, mean_vector, plus
+from tastemill.functions.vectors import divided, dot, hashed_vector, mean_vector, plus
 from tastemill.model import FactorModel
 from tastemill.operators.charts import item_genres
 from tastemill.operators.factorization import alternate, single_precision
@@ -62,7 +62,10 @@ def fit_hybrid(
     users, items = alternate(centred, [Update("rating", rule, rule)], [start], iterations)
 
     tags = item_genres(catalog).withColumnRenamed("item_id", "id")
-    genres = materialize(tags.join(items, "id").groupBy("genre").agg(mean_vector("features", width).alias("typical")))
+    kept = F.avg(F.col("n_ratings") / (F.col("n_ratings") + damping)).alias("kept")
+    damped = tags.join(items, "id").groupBy("genre").agg(mean_vector("features", width).alias("mean"), kept)
+    # A genre's items are damped themselves; dividing by the share they kept undoes that for their average.
+    genres = materialize(damped.select("genre", divided("mean", "kept", width).alias("typical")))
     priors = lookup(tags, genres, "genre").groupBy("id").agg(mean_vector("typical", width).alias("prior"))
     zeros, n_ratings = F.array_repeat(F.lit(0.0), width), F.zeroifnull("n_ratings")
     blended = plus(F.coalesce("features", zeros), F.coalesce("prior", zeros), damping / (n_ratings + damping))

@@ -32,21 +32,21 @@ def with_reason(parsed: DataFrame, lo: float = MIN_RATING, hi: float = MAX_RATIN
     )
 
 
-def sort_out_lines(parsed: DataFrame, lo: float = MIN_RATING, hi: float = MAX_RATING) -> tuple[DataFrame, DataFrame]:
-    """The valid lines, repeats included, and the rejects as ``file_name, raw_line, reason``.
+def judge_lines(parsed: DataFrame, lo: float = MIN_RATING, hi: float = MAX_RATING) -> DataFrame:
+    """``with_reason`` in a form that is cheap to store: only rejected lines keep their file and text."""
+    evidence = [F.when(F.isnotnull("reason"), F.col(name)).alias(name) for name in ("file_name", "raw_line")]
+    return with_reason(parsed, lo, hi).select(*PAIR, "rating", *evidence, "reason")
 
-    The text is parsed once for both, and only the rejects keep theirs.
-    """
-    rejected = F.col("reason").isNotNull()
-    evidence = [F.when(rejected, F.col(name)).alias(name) for name in ("file_name", "raw_line")]
-    judged = materialize(with_reason(parsed, lo, hi).select(*PAIR, "rating", *evidence, "reason"))
-    valid = judged.where(~rejected).select(*PAIR, "rating")
-    return valid, judged.where(rejected).select("file_name", "raw_line", "reason")
+
+def valid_and_rejected(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ratings of the valid lines, repeats included, and the others as ``file_name, raw_line, reason``."""
+    valid = judged.where(F.isnull("reason")).select(*PAIR, "rating")
+    return valid, judged.where(F.isnotnull("reason")).select("file_name", "raw_line", "reason")
 
 
 def validate_ratings(parsed: DataFrame, lo: float = MIN_RATING, hi: float = MAX_RATING) -> tuple[DataFrame, DataFrame]:
-    """The ratings table that parsed lines amount to, and the rejected lines."""
-    valid, rejects = sort_out_lines(parsed, lo, hi)
+    """The ratings table that parsed lines amount to, and the rejected lines. The text is parsed once."""
+    valid, rejects = valid_and_rejected(materialize(judge_lines(parsed, lo, hi)))
     return highest_per_pair(valid), rejects
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.arrays import find, list_owners, list_values, to_matrix, to_values
 from tastemill.functions.scores import ROUNDING_MARGIN, best_first, rounded_array
-from tastemill.functions.vectors import dot, norm
+from tastemill.functions.vectors import divided, dot, norm
 from tastemill.operators.blocks import Compared, Kernel, compare_all
 from tastemill.operators.ordered import top_k
 from tastemill.operators.skew import lookup
@@ -62,7 +62,7 @@ def match_positions(
 def directions(vectors: DataFrame, width: int) -> DataFrame:
     """Vectors scaled to length one, so that dot products are cosines. All-zero vectors have none."""
     measured = vectors.withColumn("_norm", norm("features", width)).where("_norm > 0")
-    return measured.select("id", F.transform("features", lambda value: value / F.col("_norm")).alias("features"))
+    return measured.select("id", divided("features", "_norm", width).alias("features"))
 
 
 def best_cells(
@@ -101,7 +101,6 @@ def _score_chunks(queries: pa.Table, targets: pa.Table) -> Iterator[tuple[slice,
 
 
 def _best_in_block(queries: pa.Table, targets: pa.Table, k: int | None) -> pa.Table:
-    targets = targets.sort_by("id")
     query_ids, target_ids = to_values(queries["id"]), to_values(targets["id"])
     floors = np.full(queries.num_rows, LOWEST_SCORE)
     if "floor" in queries.column_names:
@@ -114,7 +113,6 @@ def _best_in_block(queries: pa.Table, targets: pa.Table, k: int | None) -> pa.Ta
 
 
 def _count_ahead(queries: pa.Table, targets: pa.Table) -> pa.Table:
-    targets = targets.sort_by("id")
     target_ids, match_ids = to_values(targets["id"]), to_values(queries["match_id"])
     to_beat = rounded_array(to_values(queries["to_beat"]))
     n_ahead, n_targets = np.zeros((2, queries.num_rows), dtype=np.int64)

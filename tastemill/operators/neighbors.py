@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.records import PAIR, is_like
 from tastemill.functions.scores import best_first, rounded
-from tastemill.operators.cooccurrence import both_ways, pair_sums, to_segments
+from tastemill.operators.cooccurrence import block_of, both_ways, count_blocks, pair_sums, to_segments
 from tastemill.operators.lists import top_lists
 from tastemill.operators.ordered import top_k
 from tastemill.operators.ratings import centre_by_user
@@ -15,14 +15,19 @@ from tastemill.sources.scratch import materialize
 
 def jaccard_neighbors(likes: DataFrame, k: int = 10, min_shared: int = 2) -> DataFrame:
     """Each item's ``k`` neighbors by the share of either audience that likes both."""
-    either = F.col("n_item") + F.col("n_other") - F.col("n_shared")
-    return _nearest(_shared_audiences(likes, min_shared).withColumn("score", F.col("n_shared") / either), k)
+    likes, audiences = _likes_and_audiences(likes)
+    pairs = _with_audiences(pair_sums(to_segments(likes), min_shared=min_shared), audiences)
+    return _nearest(pairs.withColumn("score", F.expr("n_shared / (n_item + n_other - n_shared)")), k)
 
 
 def cosine_neighbors(likes: DataFrame, k: int = 20) -> DataFrame:
     """Each item's ``k`` neighbors by common likers over the geometric mean of the two audiences."""
-    cosine = F.col("n_shared") / F.sqrt(F.col("n_item").cast("double") * F.col("n_other"))
-    return _nearest(_shared_audiences(likes, 1).withColumn("score", rounded(cosine)), k)
+    likes, audiences = _likes_and_audiences(likes)
+    # Summing these weights gives the cosine closely enough for a tile to drop its hopeless pairs.
+    weighted = lookup(likes, audiences, "item_id").select(*PAIR, F.expr("1 / sqrt(n_item) AS value"))
+    segments = to_segments(weighted, block_of(count_blocks(audiences)))
+    pairs = _with_audiences(pair_sums(segments, {"rough_cosine": (1, 1)}, best=k), audiences)
+    return _nearest(pairs.withColumn("score", rounded(F.expr("n_shared / sqrt(double(n_item) * n_other)"))), k)
 
 
 def centred_cosine_neighbors(ratings: DataFrame, k: int = 20, min_shared: int = 3, shrinkage: float = 10.0) -> DataFrame:
@@ -52,12 +57,14 @@ def recommend_from_neighbors(ratings: DataFrame, neighbors: DataFrame, k: int =
     return top_lists(tally.where("NOT seen").withColumn("score", rounded("total")), k)
 
 
-def _shared_audiences(likes: DataFrame, min_shared: int) -> DataFrame:
-    """Unordered pairs with ``n_shared`` and both items' numbers of likers, ``n_item`` and ``n_other``."""
+def _likes_and_audiences(likes: DataFrame) -> tuple[DataFrame, DataFrame]:
     likes = materialize(likes.select(*PAIR))
-    audiences = materialize(likes.groupBy("item_id").count())
-    pairs = lookup(pair_sums(to_segments(likes), min_shared=min_shared), audiences.toDF("item_id", "n_item"), "item_id")
-    return lookup(pairs, audiences.toDF("other_id", "n_other"), "other_id")
+    return likes, materialize(likes.groupBy("item_id").agg(F.count("*").alias("n_item")))
+
+
+def _with_audiences(pairs: DataFrame, audiences: DataFrame) -> DataFrame:
+    """Add both items' numbers of likers, ``n_item`` and ``n_other``."""
+    return lookup(lookup(pairs, audiences, "item_id"), audiences.toDF("other_id", "n_other"), "other_id")
 
 
 def _nearest(pairs: DataFrame, k: int) -> DataFrame:

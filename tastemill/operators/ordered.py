@@ -84,25 +84,25 @@ def _over_earlier_rows(
     """Ordinary groups use a plain window; heavy ones are cut into slices."""
     valued = rows.withColumn(name, value)
     if not by:
-        one_group = valued.withColumn("_all", F.lit(0))
-        return _in_slices(one_group, ["_all"], order, name, fold, parallelism(rows.sparkSession)).drop("_all")
+        return _in_slices(valued.withColumn("_all", F.lit(0)), ["_all"], order, name, fold).drop("_all")
     windowed = fold.running(name).over(_earlier_rows(by, order))
     heavy = heavy_keys(rows if sized_like is None else sized_like, by)
     if heavy is None:
         return valued.withColumn(name, windowed)
-    sliced = _in_slices(valued.where(heavy.matches), by, order, name, fold, heavy.pieces)
+    sliced = _in_slices(valued.where(heavy.matches), by, order, name, fold)
     return valued.where(~heavy.matches).withColumn(name, windowed).unionByName(sliced)
 
 
-def _in_slices(rows: DataFrame, by: Sequence[str], order: Order, name: str, fold: _Fold, slices: int) -> DataFrame:
+def _in_slices(rows: DataFrame, by: Sequence[str], order: Order, name: str, fold: _Fold) -> DataFrame:
     """Fold within consecutive ranges of the order, then add what each range inherits from earlier ones."""
-    ranges = rows.repartitionByRange(slices, *by, *order).sortWithinPartitions(*by, *order)
+    ranges = rows.repartitionByRange(parallelism(rows.sparkSession), *by, *order).sortWithinPartitions(*by, *order)
+    placed = ranges.withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     # Range bounds come from a sample, so both readers below must see the same written copy.
-    sliced = materialize(ranges.withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}))
-    sliced, keys = sliced.withColumn("_group", F.struct(*by)), ["_group", "_slice"]
+    sliced = materialize(placed).withColumn("_group", F.struct(*by))
+    keys = ["_group", "_slice"]
     totals = sliced.groupBy(*keys).agg(fold.whole_slice(name).alias("_total"))
     # One row per slice, plus one for each heavy group that begins inside a slice.
     inherited = totals.select(*keys, fold.running("_total").over(_earlier_rows(["_group"], ["_slice"])).alias("_inherited"))
     within = fold.running(name).over(_earlier_rows(["_slice", *by], ["_place"]))
-    joined = sliced.join(F.broadcast(inherited), keys)
+    joined = sliced.repartitionById(parallelism(rows.sparkSession), "_slice").join(F.broadcast(inherited), keys)
     return joined.withColumn(name, fold.combine(F.col("_inherited"), within)).select(*rows.columns)

@@ -86,14 +86,16 @@ def cap_exposure(candidates: DataFrame, k: int = 10, max_share: float = 0.02) ->
     request it has no room for, and the users it turned away ask again until no item is over its cap.
     """
     turn = F.struct((-F.col("score")).alias("order"), "user_id")
-    in_turn = best_first("user_id")
-    open_pairs = materialize(candidates.select(*PAIR, "score"))
-    capacity = share_of(open_pairs.select("user_id").distinct().count(), max_share)
+    in_time = F.col("closes_at").isNull() | (turn < F.col("closes_at"))
+    open_pairs = pairs = materialize(candidates.select(*PAIR, "score"))
+    capacity = share_of(pairs.select("user_id").distinct().count(), max_share)
+    closings = []
     while True:
         requests = materialize(top_lists(open_pairs, k))
-        queues = with_index(requests, ["item_id"], in_turn, "ahead")
-        closings = materialize(queues.where(F.col("ahead") == capacity).select("item_id", turn.alias("closes_at")))
-        if closings.isEmpty():
+        queues = with_index(requests, ["item_id"], best_first("user_id"), "ahead")
+        refused = materialize(queues.where(F.col("ahead") == capacity).select("item_id", turn.alias("closes_at")))
+        if refused.isEmpty():
             return requests
-        in_time = F.col("closes_at").isNull() | (turn < F.col("closes_at"))
-        open_pairs = materialize(lookup(open_pairs, closings, "item_id", "left").where(in_time).drop("closes_at"))
+        earliest = stack([refused, *closings]).groupBy("item_id").agg(F.min("closes_at").alias("closes_at"))
+        closings = [materialize(earliest)]
+        open_pairs = lookup(pairs, closings[0], "item_id", "left").where(in_time)

@@ -22,7 +22,7 @@ class HeavyKeys:
 
     Attributes:
         matches: True for the rows of those keys, in any table with the same key columns.
-        pieces: How many tasks their rows should be spread over.
+        pieces: How many tasks the rows of each should be spread over.
     """
 
     matches: Column
@@ -49,15 +49,9 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -
     found = counts.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).take(MAX_HEAVY_KEYS)
     if not found:
         return None
-    pieces = math.ceil(sum(key["count"] for key in found) / fraction / limit)
+    pieces = math.ceil(found[0]["count"] / fraction / limit)
     matches = F.expr(f"{digest} IN ({', '.join(f'{key.digest}L' for key in found)})")
-    tasks = parallelism(rows.sparkSession)
-    return HeavyKeys(matches, min(max(pieces, 2), tasks))
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Count the rows of a table that is cheap to scan and compare them with the broadcast limit."""
-    return table.count() <= limits(table.sparkSession).broadcast_rows
+    return HeavyKeys(matches, min(pieces, parallelism(rows.sparkSession)))
 
 
 def salted_join(
@@ -77,10 +71,15 @@ def salted_join(
     return scattered.join(same_types.withColumn("_piece", heavy.every_piece()), [*on, "_piece"], how).drop("_piece")
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join a stored or materialized table: by broadcast if it is counted small, else by ``salted_join``."""
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", table_rows: int | None = None
+) -> DataFrame:
+    """Join a stored or materialized table: by broadcast if it is small, else by ``salted_join``.
+
+    The table is counted, unless the caller has done so and passes ``table_rows``.
+    """
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(table):
+    if (table.count() if table_rows is None else table_rows) <= limits(table.sparkSession).broadcast_rows:
         return rows.join(F.broadcast(table), keys, how)
     return salted_join(rows, table, keys, how)
 

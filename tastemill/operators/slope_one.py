@@ -2,16 +2,16 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tastemill.functions.arrays import find, list_owners, list_values, to_values
+from tastemill.functions.arrays import distinct_values, find, list_owners, list_values, to_values
 from tastemill.functions.records import PAIR
-from tastemill.limits import limits, parallelism
+from tastemill.limits import limits
 from tastemill.operators.cooccurrence import (
-    PARTITIONS_PER_TASK,
     TILE,
     block_of,
+    by_tile_piece,
     count_blocks,
     entry_pairs,
     pair_sums,
@@ -30,20 +30,20 @@ def slope_one(train: DataFrame, wanted: DataFrame) -> DataFrame:
     tiles that hold those differences, so no row is made per pair of a user's items.
     """
     blocks = count_blocks(train.select("item_id").union(wanted.select("item_id")))
-    known = to_segments(train.select(*PAIR, F.col("rating").alias("value")), blocks)
-    sums = pair_sums(known, {"total": (1, 0), "other_total": (0, 1)})
-    differences = sums.select(
-        *_tile_of(block_of("item_id", blocks), block_of("other_id", blocks)),
+    known = to_segments(train.select(*PAIR, F.col("rating").alias("value")), block_of(blocks))
+    differences = pair_sums(known, {"total": (1, 0), "other_total": (0, 1)}).select(
+        *_tile_of(block_of(blocks), block_of(blocks, "other_id")),
         "item_id",
         "other_id",
         "n_shared",
         (F.col("total") - F.col("other_total")).alias("lead"),
     )
-    questions = tile_rows(to_segments(wanted.select(*PAIR), blocks), known)
+    questions = tile_rows(to_segments(wanted.select(*PAIR), block_of(blocks)), known)
     questions = questions.select(*_tile_of(*map(F.col, TILE)), "user_id", "items", "other_items", "other_values")
 
+    support = F.sum("support")
     votes = _vote_by_tile(questions, differences).groupBy(*PAIR)
-    answers = votes.agg(F.try_divide(F.sum("votes"), F.sum("support")).alias("prediction"), F.sum("support").alias("support"))
+    answers = votes.agg(F.try_divide(F.sum("votes"), support).alias("prediction"), support.alias("support"))
     return wanted.join(answers, PAIR, "left").fillna({"support": 0})
 
 
@@ -54,34 +54,32 @@ def _tile_of(block: Column, other_block: Column) -> list[Column]:
 
 def _vote_by_tile(questions: DataFrame, differences: DataFrame) -> DataFrame:
     """Cut each tile's questions into pieces that fit a task, and give every piece a copy of the tile."""
-    spark = questions.sparkSession
     n_values = F.sum(F.size("items") + 2 * F.size("other_items"))
-    pieces = materialize(questions.groupBy(*TILE).agg(F.ceil(n_values / limits(spark).task_values).alias("pieces")))
-    piece_of = {questions: F.pmod(F.xxhash64("user_id"), "pieces"), differences: F.expr("explode(sequence(0, pieces - 1))")}
-    asked, stored = (
-        lookup(rows, pieces, TILE)
-        .withColumn("piece", piece)
-        .drop("pieces")
-        .repartition(PARTITIONS_PER_TASK * parallelism(spark), *TILE, "piece")
-        .groupBy(*TILE, "piece")
-        for rows, piece in piece_of.items()
-    )
+    n_pieces = F.ceil(n_values / limits(questions.sparkSession).task_values)
+    pieces = materialize(questions.groupBy(*TILE).agg(n_pieces.alias("pieces")))
+
+    def in_pieces(rows: DataFrame, piece: str) -> GroupedData:
+        return by_tile_piece(lookup(rows, pieces, TILE).withColumn("piece", F.expr(piece)).drop("pieces"))
+
+    asked = in_pieces(questions, "pmod(xxhash64(user_id), pieces)")
+    stored = in_pieces(differences, "explode(sequence(0, pieces - 1))")
     return asked.cogroup(stored).applyInArrow(_vote, "user_id bigint, item_id bigint, votes double, support bigint")
 
 
 def _vote(questions: pa.Table, differences: pa.Table) -> pa.Table:
     if not questions.num_rows or not differences.num_rows:
         return pa.table({})
-    items, rated, ratings = (list_values(questions[name]) for name in ("items", "other_items", "other_values"))
-    ids = np.union1d(items, rated)
-    (rows, has_row), (columns, has_column) = (find(ids, to_values(differences[name])) for name in ("item_id", "other_id"))
+    ids = np.union1d(distinct_values(questions["items"]), distinct_values(questions["other_items"]))
+    rows, has_row = find(ids, to_values(differences["item_id"]))
+    columns, has_column = find(ids, to_values(differences["other_id"]))
     needed = has_row & has_column
     shared, lead = np.zeros((2, len(ids), len(ids)))
     shared[rows[needed], columns[needed]] = to_values(differences["n_shared"])[needed]
     lead[rows[needed], columns[needed]] = to_values(differences["lead"])[needed]
     shared, lead = (shared + shared.T).ravel(), (lead - lead.T).ravel()
 
-    item_places, rated_places = np.searchsorted(ids, items), np.searchsorted(ids, rated)
+    items, rated, ratings = (list_values(questions[name]) for name in ("items", "other_items", "other_values"))
+    (item_places, _), (rated_places, _) = find(ids, items), find(ids, rated)
     votes, support = np.zeros((2, len(items)))
     for left, right in entry_pairs(questions):
         cells = item_places[left] * len(ids) + rated_places[right]

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tastemill.functions.arrays import from_matrix, to_matrix
 from tastemill.functions.vectors import hashed_vector
 from tastemill.operators.ratings import centre_by_user
-from tastemill.operators.sweeps import Update, prepare_sweeps, triangular_factor
+from tastemill.operators.solving import triangular_factor
+from tastemill.operators.sweeps import Update, prepare_sweeps
 from tastemill.operators.updates import WeightedSum
 from tastemill.sources.scratch import materialize
 
@@ -35,7 +36,7 @@ def leading_singular(entries: DataFrame, count: int, tolerance: float = 0.002, s
         return [Update("value", WeightedSum(basis), WeightedSum(np.eye(width)))]
 
     sweeper = prepare_sweeps(entries, multiply(np.eye(width)))
-    items = sweeper.item_ids.select(F.lit(0).alias("model"), "id", hashed_vector("id", width, seed).alias("features"))
+    items = sweeper.rated_items.withColumn("features", hashed_vector("id", width, seed))
     _, basis = _orthonormal_basis(items, width)
     values = np.zeros(count)
     while True:

@@ -1,34 +1,28 @@
 """Distributed passes that update user vectors from item vectors and item vectors from those.
 
-All iterative models here are loops over such sweeps. Ids are 64 bits wide, any vectors can be the
-start, and several models can share each pass over the ratings. Vector tables have the columns
-``model, id, n_ratings, features``, where ``model`` is a place in the list of updates.
+All iterative models here are loops over such sweeps. MLlib's ALS cannot serve them: it takes only 32-bit
+ids, cannot start from given vectors, and holds all ratings of a popular item in one task.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.functions.arrays import find, from_matrix, list_owners, to_matrix, to_values
+from tastemill.functions.arrays import find, list_owners, to_matrix, to_values
 from tastemill.functions.records import PAIR
 from tastemill.limits import limits, parallelism
-from tastemill.operators.ratings import stack_labelled
-from tastemill.operators.scoring import with_vectors
-from tastemill.operators.skew import heavy_keys
+from tastemill.operators.solving import VECTOR_SCHEMA, Batches, model_batch, solve_sides, vector_batch
 from tastemill.operators.updates import Rule, finish_sums, sum_terms
 from tastemill.sources.scratch import materialize
 
-VECTOR_SCHEMA = "id bigint, n_ratings bigint, features array<double>"
-OTHER_SIDE = {"user": "item", "item": "user"}
-
 
 @dataclass(frozen=True)
 class Update:
@@ -40,9 +34,13 @@ class Update:
 
 
 class Sweeper(Protocol):
-    """Ratings laid out for repeated passes. Each call computes ``items`` once, so lineage never grows."""
+    """Ratings laid out for repeated passes. Each call computes ``items`` once, so lineage never grows.
+
+    Vector tables have a ``model`` column, which is a place in ``updates``. ``rated_items`` lists, as
+    ``model, id``, the items that each model needs a starting vector for.
+    """
 
-    item_ids: DataFrame
+    rated_items: DataFrame
 
     def users(self, items: DataFrame, updates: Sequence[Update]) -> DataFrame:
         """The user vectors that follow from these item vectors."""
@@ -53,83 +51,33 @@ class Sweeper(Protocol):
 
 def prepare_sweeps(ratings: DataFrame, updates: Sequence[Update]) -> Sweeper:
     """Choose a layout for updates like these by the number of items. ``ratings`` has one row per pair."""
-    ratings = materialize(ratings.select(*PAIR, *sorted({update.column for update in updates})))
-    item_ids = ratings.select(F.col("item_id").alias("id")).distinct()
-    n_items, bounds = item_ids.count(), limits(ratings.sparkSession)
+    values = (F.col(column).cast("double") for column in sorted({update.column for update in updates}))
+    ratings = materialize(ratings.select(*(F.col(column).cast("bigint") for column in PAIR), *values))
+    counts = F.array(*(F.count(update.column) for update in updates)).alias("counts")
+    items = materialize(ratings.groupBy(F.col("item_id").alias("id")).agg(counts))
+    rated_items = items.select("id", F.posexplode("counts").alias("model", "n")).where("n > 0").select("model", "id")
+    n_items, bounds = items.count(), limits(ratings.sparkSession)
     n_sums = n_items * sum(update.item_rule.n_terms + 1 for update in updates)
     if n_items <= bounds.broadcast_rows and n_sums <= bounds.task_values:
-        return _BroadcastSweeper(ratings, item_ids)
-    return _JoinSweeper(ratings, item_ids)
-
-
-def solve_side(ratings: DataFrame, side: str, others: DataFrame, rule: Rule, column: str = "rating") -> DataFrame:
-    """``id, n_ratings, features`` for one side, from the ratings whose other side is in ``others``.
-
-    Works at any size of either side. The ratings of a heavy id are summed by several tasks.
-    """
-    other_id = f"{OTHER_SIDE[side]}_id"
-    used = ratings.select(F.col(f"{side}_id").alias("id"), other_id, F.col(column).alias("value")).dropna()
-    rows = with_vectors(used, others, other_id, "features")
-    gram = None
-    if rule.uses_gram:
-        factor = triangular_factor(others)
-        gram = factor.T @ factor
-    tasks = parallelism(ratings.sparkSession)
-
-    def rating_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, owners = np.unique(to_values(batch["id"]), return_inverse=True)
-            vectors = np.ascontiguousarray(to_matrix(batch["features"]).T)
-            sums = sum_terms(rule, owners, len(ids), vectors, to_values(batch["value"]))
-            yield pa.record_batch({"id": ids, "sums": from_matrix(sums)})
-
-    def solve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, sums in _complete_sums(batches):
-            yield pa.record_batch(_vector_columns(ids, sums, finish_sums(rule, sums, gram)))
-
-    heavy = heavy_keys(used, ["id"])
-    if heavy is None:
-        by_id = rows.repartition(tasks, "id").sortWithinPartitions("id")
-        return by_id.mapInArrow(lambda batches: solve(rating_sums(batches)), VECTOR_SCHEMA)
-    pieces = rows.repartition(tasks, "id", heavy.one_piece(other_id, "value", F.spark_partition_id()))
-    partial_sums = pieces.sortWithinPartitions("id").mapInArrow(rating_sums, "id bigint, sums array<double>")
-    return partial_sums.repartition(tasks, "id").sortWithinPartitions("id").mapInArrow(solve, VECTOR_SCHEMA)
-
-
-def triangular_factor(vectors: DataFrame) -> np.ndarray:
-    """R of the QR decomposition of the matrix whose rows are ``features``. Each task returns one small R."""
-
-    def reduce(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        factors = []
-        for batch in filter(len, batches):
-            factors = [np.linalg.qr(np.vstack([*factors, to_matrix(batch["features"])]), mode="r")]
-        yield from (pa.record_batch({"features": from_matrix(factor)}) for factor in factors)
-
-    rows = vectors.select("features").coalesce(vectors.sparkSession.sparkContext.defaultParallelism)
-    merged = list(reduce(rows.mapInArrow(reduce, "features array<double>").toArrow().to_batches()))
-    return to_matrix(merged[0]["features"]) if merged else np.zeros((0, 0))
+        return _BroadcastSweeper(ratings, rated_items, np.sort(to_values(items.select("id").toArrow()["id"])))
+    return _JoinSweeper(ratings, rated_items)
 
 
 class _JoinSweeper:
     """For catalogs of any size: each half of a sweep joins the ratings to the other side's vectors."""
 
-    def __init__(self, ratings: DataFrame, item_ids: DataFrame):
+    def __init__(self, ratings: DataFrame, rated_items: DataFrame):
+        self.rated_items = rated_items
         self._ratings = ratings
-        self.item_ids = item_ids
 
     def users(self, items: DataFrame, updates: Sequence[Update]) -> DataFrame:
-        return self._solve("user", items, [(update.user_rule, update.column) for update in updates])
+        return self._solve("user", items, [update.user_rule for update in updates], updates)
 
     def sweep(self, items: DataFrame, updates: Sequence[Update]) -> DataFrame:
-        return self._solve("item", self.users(items, updates), [(update.item_rule, update.column) for update in updates])
+        return self._solve("item", self.users(items, updates), [update.item_rule for update in updates], updates)
 
-    def _solve(self, side: str, others: DataFrame, rules: Sequence[tuple[Rule, str]]) -> DataFrame:
-        others = materialize(others)
-        solved = {
-            model: solve_side(self._ratings, side, others.where(F.col("model") == model), rule, column)
-            for model, (rule, column) in enumerate(rules)
-        }
-        return stack_labelled("model", solved)
+    def _solve(self, side: str, others: DataFrame, rules: Sequence[Rule], updates: Sequence[Update]) -> DataFrame:
+        return solve_sides(self._ratings, side, materialize(others), rules, [update.column for update in updates])
 
 
 class _BroadcastSweeper:
@@ -139,22 +87,21 @@ class _BroadcastSweeper:
     solves its users, adds their terms to its own item sums, and sends on only those.
     """
 
-    def __init__(self, ratings: DataFrame, item_ids: DataFrame):
+    def __init__(self, ratings: DataFrame, rated_items: DataFrame, item_ids: np.ndarray):
+        self.rated_items = rated_items
         self._spark = ratings.sparkSession
         self._tasks = parallelism(self._spark)
-        sorted_ids = item_ids.toArrow().sort_by("id")
-        self.item_ids = self._spark.createDataFrame(sorted_ids)
-        self._ids = self._spark.sparkContext.broadcast(to_values(sorted_ids["id"]))
+        self._ids = self._spark.sparkContext.broadcast(item_ids)
         entries = F.collect_list(F.struct(*ratings.drop("user_id").columns)).alias("entries")
         packed = ratings.repartition(self._tasks, "user_id").groupBy("user_id").agg(entries)
         self._packed = materialize(packed).coalesce(self._tasks)
 
     def users(self, items: DataFrame, updates: Sequence[Update]) -> DataFrame:
-        solve = partial(_user_vectors, self._ids, self._share(items, updates), updates)
-        return self._packed.mapInArrow(solve, f"model int, {VECTOR_SCHEMA}")
+        solve = partial(_user_vectors, self._ids, self._share(items), updates)
+        return self._packed.mapInArrow(solve, VECTOR_SCHEMA)
 
     def sweep(self, items: DataFrame, updates: Sequence[Update]) -> DataFrame:
-        add_up = partial(_item_sums, self._ids, self._share(items, updates), updates, self._tasks)
+        add_up = partial(_item_sums, self._ids, self._share(items), updates, self._tasks)
         pieces = self._packed.mapInArrow(add_up, "model int, first_item int, sums binary, gram binary")
         item_ids = self._ids
 
@@ -162,18 +109,18 @@ class _BroadcastSweeper:
             model, first_item = (part.as_py() for part in key)
             yield _item_vectors(model, item_ids.value[first_item:], updates[model].item_rule, batches)
 
-        return pieces.groupBy("model", "first_item").applyInArrow(solve, f"model int, {VECTOR_SCHEMA}")
+        return pieces.groupBy("model", "first_item").applyInArrow(solve, VECTOR_SCHEMA)
 
-    def _share(self, items: DataFrame, updates: Sequence[Update]) -> Broadcast:
-        """For each model that has vectors, a matrix with a column per item, zero where it has none."""
+    def _share(self, items: DataFrame) -> Broadcast:
+        """For each model that has vectors, a matrix with a column per rated item, zero where it has none."""
         table, matrices = items.select("model", "id", "features").toArrow(), {}
-        for model in range(len(updates)):
-            own = table.filter(pc.equal(table["model"], model))
-            if own.num_rows and len(self._ids.value):
-                places, rated = find(self._ids.value, to_values(own["id"]))
-                vectors = to_matrix(own["features"])
-                matrices[model] = np.zeros((vectors.shape[1], len(self._ids.value)))
-                matrices[model][:, places[rated]] = vectors[rated].T
+        models = to_values(table["model"])
+        for model in np.unique(models).tolist():
+            own = table.filter(models == model)
+            places, rated = find(self._ids.value, to_values(own["id"]))
+            vectors = to_matrix(own["features"])
+            matrices[model] = np.zeros((vectors.shape[1], len(self._ids.value)))
+            matrices[model][:, places[rated]] = vectors[rated].T
         return self._spark.sparkContext.broadcast(matrices)
 
 
@@ -194,27 +141,25 @@ def _solve_users(
 ) -> Iterator[_SolvedUsers]:
     entries = batch["entries"].flatten()
     all_users = list_owners(batch["entries"])
-    all_items = np.searchsorted(item_ids, to_values(entries.field("item_id")))
+    all_items, _ = find(item_ids, to_values(entries.field("item_id")))
     for model, matrix in matrices.items():
         rule, column = updates[model].user_rule, to_values(entries.field(updates[model].column))
         used = ~np.isnan(column)
         users, items, values = all_users[used], all_items[used], column[used]
-        sums = sum_terms(rule, users, batch.num_rows, matrix.take(items, axis=1), values)
+        sums = sum_terms(rule, users, len(batch), matrix.take(items, axis=1), values)
         gram = matrix @ matrix.T if rule.uses_gram else None
         yield _SolvedUsers(model, users, items, values, sums, finish_sums(rule, sums, gram))
 
 
-def _user_vectors(
-    item_ids: Broadcast, matrices: Broadcast, updates: Sequence[Update], batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _user_vectors(item_ids: Broadcast, matrices: Broadcast, updates: Sequence[Update], batches: Batches) -> Batches:
     for batch in batches:
         for solved in _solve_users(batch, item_ids.value, matrices.value, updates):
-            yield _model_batch(solved.model, _vector_columns(to_values(batch["user_id"]), solved.sums, solved.vectors))
+            yield vector_batch(solved.model, to_values(batch["user_id"]), solved.sums, solved.vectors)
 
 
 def _item_sums(
-    item_ids: Broadcast, matrices: Broadcast, updates: Sequence[Update], pieces: int, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+    item_ids: Broadcast, matrices: Broadcast, updates: Sequence[Update], pieces: int, batches: Batches
+) -> Batches:
     """One task's sums for every item, cut into ranges of items so that many tasks can add them up."""
     n_items, sums, grams = len(item_ids.value), {}, {}
     for batch in batches:
@@ -228,35 +173,14 @@ def _item_sums(
     for model, total in sums.items():
         gram = grams[model].tobytes() if updates[model].item_rule.uses_gram else b""
         ranges = [total[first : first + step].tobytes() for first in firsts]
-        yield _model_batch(model, {"first_item": firsts, "sums": ranges, "gram": [gram] * len(firsts)})
+        yield model_batch(model, {"first_item": firsts, "sums": ranges, "gram": [gram] * len(firsts)})
 
 
-def _item_vectors(model: int, item_ids: np.ndarray, rule: Rule, batches: Iterable[pa.RecordBatch]) -> pa.RecordBatch:
+def _item_vectors(model: int, item_ids: np.ndarray, rule: Rule, batches: Batches) -> pa.RecordBatch:
+    """Add up all tasks' sums for the range of items that begins with the first of ``item_ids``."""
     sums = gram = 0
     for batch in batches:
         sums = sum(map(np.frombuffer, batch["sums"].to_pylist()), sums)
         gram = sum(map(np.frombuffer, batch["gram"].to_pylist()), gram)
-    sums, rank = sums.reshape(-1, rule.n_terms + 1), int(np.sqrt(len(gram)))
-    vectors = finish_sums(rule, sums, gram.reshape(rank, rank))
-    return _model_batch(model, _vector_columns(item_ids[: len(sums)], sums, vectors))
-
-
-def _complete_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Add up id-sorted partial sums. A batch's last id is held back, as the next batch may continue it."""
-    held_ids, held_sums = [], []
-    for batch in batches:
-        ids, starts = np.unique(np.concatenate([*held_ids, to_values(batch["id"])]), return_index=True)
-        sums = np.add.reduceat(np.vstack([*held_sums, to_matrix(batch["sums"])]), starts)
-        yield ids[:-1], sums[:-1]
-        held_ids, held_sums = [ids[-1:]], [sums[-1:]]
-    yield from zip(held_ids, held_sums)
-
-
-def _vector_columns(ids: np.ndarray, sums: np.ndarray, vectors: np.ndarray) -> dict:
-    rated = sums[:, 0] > 0
-    return {"id": ids[rated], "n_ratings": sums[rated, 0].astype(np.int64), "features": from_matrix(vectors[rated])}
-
-
-def _model_batch(model: int, columns: dict) -> pa.RecordBatch:
-    batch = pa.record_batch(columns)
-    return batch.add_column(0, "model", pa.array(np.full(batch.num_rows, model, dtype=np.int32)))
+    sums, rank = sums.reshape(-1, rule.n_terms + 1), math.isqrt(len(gram))
+    return vector_batch(model, item_ids[: len(sums)], sums, finish_sums(rule, sums, gram.reshape(rank, rank)))

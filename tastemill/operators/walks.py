@@ -1,12 +1,13 @@
 """Related items by random walks over shared fans: personalised PageRank from every item at once.
 
 One move of the walk, item to fan to item, is an item-by-item matrix, whose size does not depend on the
-number of users. Its powers fill up quickly, so it is held and multiplied as dense single-precision
-tiles, ``row, column, cells``. Tiles that are entirely zero do not exist.
+number of users. Its powers fill up quickly, so matrices are held and multiplied as square
+single-precision tiles, ``row, column, cells``. Tiles that are entirely zero do not exist.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
 
@@ -15,11 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.functions.arrays import to_values
-from tastemill.functions.records import PAIR
 from tastemill.functions.scores import ROUNDING_MARGIN, best_first
 from tastemill.limits import limits, parallelism
-from tastemill.operators.cooccurrence import both_ways, pair_sums, to_segments
+from tastemill.operators.cooccurrence import Tile, TileSums, to_segments
 from tastemill.operators.matching import best_cells
 from tastemill.operators.ordered import top_k, with_index
 from tastemill.operators.ratings import stack
@@ -27,6 +26,8 @@ from tastemill.operators.skew import lookup
 from tastemill.sources.scratch import materialize
 
 TILE_SCHEMA = "row int, column int, cells binary"
+MOVES_PER_STEP = 3
+# The term number of tiles that are simply added; those of a product carry the block they share.
 ADDEND = -1
 
 
@@ -36,22 +37,20 @@ def walk_neighbors(likes: DataFrame, k: int = 10, stop: float = 0.5, tolerance:
     Before each move a walk ends with probability ``stop``.
     """
     likes = materialize(likes)
-    fans = materialize(likes.groupBy("user_id").count())
-    choices = materialize(lookup(likes, fans, "user_id").select(*PAIR, (1 / F.col("count")).alias("value")))
-    audiences = choices.groupBy("item_id").agg(F.count("*").alias("n_fans"), F.sum("value").alias("weight"))
+    users = materialize(likes.groupBy("user_id").agg(F.count("*").alias("n_liked")))
+    audiences = likes.groupBy("item_id").agg(F.count("*").alias("n_fans"))
     items = materialize(with_index(audiences, [], ["item_id"], "index"))
     n_items = max(1, items.count())
     blocks = math.ceil(n_items / limits(likes.sparkSession).tile_items)
-    grid = _Grid(blocks, math.ceil(n_items / blocks))
+    grid = _Grid(blocks, size=math.ceil(n_items / blocks))
 
-    across = both_ways(pair_sums(to_segments(choices), {"weight": (1, 0)}), "weight")
-    links = across.union(items.select("item_id", "item_id", "weight"))
-    links = lookup(links, items.select("item_id", "index", "n_fans"), "item_id")
-    links = lookup(links, items.select("item_id", "index").toDF("neighbor_id", "to_index"), "neighbor_id")
-    move = grid.from_cells(links.select("index", "to_index", F.col("weight") / F.col("n_fans")))
-    stay = grid.from_cells(items.select("index", "index", F.lit(1.0)))
+    # From a liked item, this is the chance of moving through that fan to any one item they like.
+    chance = 1 / F.col("n_fans") / F.col("n_liked")
+    steps = lookup(lookup(likes, users, "user_id"), items, "item_id").select("user_id", "index", chance)
+    segments = to_segments(steps.toDF("user_id", "item_id", "value"), F.expr(f"int(item_id div {grid.size})"))
+    pieces = TileSums(segments).map([(1, 0), (0, 1)], partial(_move_tiles, grid.size), TILE_SCHEMA)
 
-    endings = _endings(grid, stay, move, stop, tolerance)
+    endings = _endings(grid, grid.combine([(1.0, pieces)]), stop, tolerance)
     best = endings.mapInArrow(partial(_best_in_tiles, grid.size, k), "index bigint, to_index bigint, score double")
     ranked = top_k(best, ["index"], best_first("to_index"), k)
     names = items.select("index", "item_id")
@@ -59,46 +58,17 @@ def walk_neighbors(likes: DataFrame, k: int = 10, stop: float = 0.5, tolerance:
     return named.select("item_id", "rank", "neighbor_id", "score")
 
 
-def _endings(grid: "_Grid", stay: DataFrame, move: DataFrame, stop: float, tolerance: float) -> DataFrame:
-    """Where walks end if they are cut short after an odd number of moves.
-
-    Cutting only misplaces the walks that would have gone on, so the cut comes when those are rarer than
-    ``tolerance``. Each step prefixes two moves: a walk ends before the first, after it, or goes on.
-    """
-    go = 1 - stop
-    moves = math.ceil(math.log(tolerance) / math.log(go)) - 1
-    two_moves = grid.combine([], (1.0, move, move))
-    endings = grid.combine([(stop, stay), (go, move)])
-    for _ in range(moves // 2):
-        endings = grid.combine([(stop, stay), (stop * go, move)], (go * go, two_moves, endings))
-    return endings
-
-
+@dataclass(frozen=True)
 class _Grid:
     """Square matrices of ``blocks`` by ``blocks`` tiles, each ``size`` cells wide."""
 
-    def __init__(self, blocks: int, size: int):
-        self.blocks = blocks
-        self.size = size
-
-    def from_cells(self, cells: DataFrame) -> DataFrame:
-        """Tiles from rows of row index, column index and value."""
-        cells = cells.toDF("i", "j", "value")
-        tile = {name: F.expr(f"int({index} div {self.size})") for name, index in (("row", "i"), ("column", "j"))}
-        placed = cells.withColumns(tile).repartition(parallelism(cells.sparkSession), *tile)
-        size = self.size
-
-        def fill(table: pa.Table) -> pa.Table:
-            values = np.zeros((size, size), np.float32)
-            values[to_values(table["i"]) % size, to_values(table["j"]) % size] = to_values(table["value"])
-            return pa.table(_as_tile(table["row"][0].as_py(), table["column"][0].as_py(), values))
-
-        return _store(placed.groupBy(*tile).applyInArrow(fill, TILE_SCHEMA))
+    blocks: int
+    size: int
 
     def combine(
-        self, addends: Iterable[tuple[float, DataFrame]], product: tuple[float, DataFrame, DataFrame] | None = None
+        self, addends: Sequence[tuple[float, DataFrame]], product: tuple[float, DataFrame, DataFrame] | None = None
     ) -> DataFrame:
-        """A weighted sum of matrices and of one weighted product. A task holds three tiles at a time."""
+        """A weighted sum of matrices and of one weighted product. Tasks stream through the tiles they add."""
 
         def send(tiles: DataFrame, weight: float, row: Column, column: Column, term: Column, part: int) -> DataFrame:
             routed = tiles.select(row, column, term, F.lit(part), F.lit(weight), "cells")
@@ -108,15 +78,34 @@ class _Grid:
         terms = [send(tiles, weight, row, column, F.lit(ADDEND), 0) for weight, tiles in addends]
         if product is not None:
             weight, left, right = product
-            every_block = F.explode(F.sequence(F.lit(0), F.lit(self.blocks - 1)))
-            terms += [send(left, weight, row, every_block, column, 0), send(right, weight, every_block, column, row, 1)]
-        shuffled = stack(terms).repartitionById(parallelism(terms[0].sparkSession), row * self.blocks + column)
-        ordered = shuffled.sortWithinPartitions("row", "column", "term", "part")
-        return _store(ordered.mapInArrow(partial(_sum_terms, self.size), TILE_SCHEMA))
+            every = F.explode(F.sequence(F.lit(0), F.lit(self.blocks - 1)))
+            terms += [send(left, weight, row, every, column, 0), send(right, weight, every, column, row, 1)]
+        dealt = stack(terms).repartitionById(parallelism(terms[0].sparkSession), row * self.blocks + column)
+        ordered = dealt.sortWithinPartitions("row", "column", "term", "part")
+        # A tile is megabytes in one row, and Parquet would buffer such rows by the hundred.
+        return materialize(ordered.mapInArrow(partial(_sum_terms, self.size), TILE_SCHEMA), rows_per_file=1)
+
+
+def _endings(grid: _Grid, move: DataFrame, stop: float, tolerance: float) -> DataFrame:
+    """Where walks end if all are cut short after some number of moves.
+
+    The cut only misplaces the walks that would have gone on, so it comes when those are rarer than
+    ``tolerance``. Each step puts a few moves in front: a walk ends before one of them, or goes on.
+    """
+    go = 1 - stop
+    moves = math.ceil(math.log(tolerance) / math.log(go)) - 1
+    powers = [move.sparkSession.range(grid.blocks).mapInArrow(partial(_identity_tiles, grid.size), TILE_SCHEMA), move]
+    while len(powers) <= MOVES_PER_STEP:
+        powers.append(grid.combine([], (1.0, powers[-1], move)))
+    early_ends = [(stop * go**taken, power) for taken, power in enumerate(powers[:-1])]
+    endings = grid.combine([*early_ends, (go**MOVES_PER_STEP, powers[-1])])
+    for _ in range(math.ceil(moves / MOVES_PER_STEP) - 1):
+        endings = grid.combine(early_ends, (go**MOVES_PER_STEP, powers[-1], endings))
+    return endings
 
 
-def _store(tiles: DataFrame) -> DataFrame:
-    return materialize(tiles)
+def _as_tile(row: int, column: int, cells: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"row": np.int32([row]), "column": np.int32([column]), "cells": [cells.tobytes()]})
 
 
 def _each_tile(size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
@@ -125,8 +114,17 @@ def _each_tile(size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
             yield labels | {"cells": np.frombuffer(cells.as_buffer(), np.float32).reshape(size, size)}
 
 
-def _as_tile(row: int, column: int, cells: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"row": np.int32([row]), "column": np.int32([column]), "cells": [cells.tobytes()]})
+def _identity_tiles(size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (_as_tile(block, block, np.eye(size, dtype=np.float32)) for block in batch["id"].to_pylist())
+
+
+def _move_tiles(size: int, tile: Tile) -> pa.RecordBatch:
+    """The moves from one block to another and, unless they are the same block, those back."""
+    cells = np.zeros((2, size, size), np.float32)
+    cells[:, tile.items[:, None] % size, tile.others % size] = tile.sums
+    there, back = _as_tile(tile.block, tile.other_block, cells[0]), _as_tile(tile.other_block, tile.block, cells[1].T)
+    return there if tile.block == tile.other_block else pa.concat_batches([there, back])
 
 
 def _sum_terms(size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -36,6 +36,7 @@ from tastemill.plans.preparation.jobs import (
     merge_rating_changes,
     rating_file_audit,
     rating_history,
+    ratings_as_of,
     ratings_from_orders,
     split_ratings,
     validate_rating_lines,
@@ -142,6 +143,7 @@ __all__ = [
     "rating_history",
     "rating_spectrum",
     "rating_stats",
+    "ratings_as_of",
     "ratings_from_orders",
     "read_store_lists",
     "recommend_for_items",

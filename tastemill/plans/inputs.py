@@ -67,5 +67,7 @@ class Inputs:
 
     def model(self, model_dir: str | None = None) -> FactorModel:
         """The sound vectors of the model saved in ``model_dir``, or else of the two factor tables."""
-        (users, rank), (items, _) = self.vectors("user", model_dir), self.vectors("item", model_dir)
+        if model_dir is not None:
+            return load_model(self.spark, model_dir)
+        (users, rank), (items, _) = self.vectors("user"), self.vectors("item")
         return FactorModel(users, items, rank)

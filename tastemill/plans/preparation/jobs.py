@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.records import PAIR
 from tastemill.functions.text import first_number
+from tastemill.functions.times import moment
 from tastemill.operators import events, identifiers, lines, ratings
 from tastemill.plans.inputs import Inputs
 from tastemill.sources.folders import Folder
@@ -103,8 +104,7 @@ def merge_rating_changes(
     for version, period in enumerate(arrival_periods(run / "periods", feed, "arrived_at", increments), 1):
         if version > merged:
             merge(version, feed.where(period))
-    current = table.read().where(F.col("rating").isNotNull())
-    return current.select(*PAIR, "rating", F.col("event_time").alias("updated_at"))
+    return events.live_ratings(table.read())
 
 
 def rating_history(spark: SparkSession, tables_dir: str, *, out_dir: str | None = None) -> DataFrame:
@@ -113,20 +113,32 @@ def rating_history(spark: SparkSession, tables_dir: str, *, out_dir: str | None
     return (Run(spark, out_dir, "rating_history", tables_dir) / "history").stage(lambda: events.rating_history(feed))
 
 
+def ratings_as_of(spark: SparkSession, tables_dir: str, *, when: str = "2025-03-15 00:00:00") -> DataFrame:
+    """Rebuild the ratings table as it was known at a past moment, to repeat or audit a fit made then.
+
+    Only events that had both happened and arrived by then change the snapshot.
+    """
+    inputs = Inputs(spark, tables_dir)
+    known = inputs.table("rating_events").where(F.col("event_time") <= moment(when))
+    changes = events.rating_changes(known.where(F.col("arrived_at") <= moment(when)))
+    return events.live_ratings(events.pair_states(events.as_changes(inputs.ratings()).unionByName(changes)))
+
+
 def dense_id_index(spark: SparkSession, tables_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Number user and item ids without gaps: first those of the stored model, then newly rated ones.
 
-    The map is stored under ``index``. New ids are appended to it, so known ids keep their numbers.
+    The map is stored under ``index``. Every run on the same folder appends the ids that are new to it,
+    so no number ever changes.
     """
     inputs, run = Inputs(spark, tables_dir), Run(spark, out_dir, "dense_id_index", tables_dir)
 
     def index_of(side: str) -> DataFrame:
         as_id = F.col(f"{side}_id").alias("id")
         stored, rated = inputs.table(f"{side}_factors").select(as_id), inputs.rated_pairs().select(as_id)
-        folder = run / "index" / f"side={side}"
-        known = (folder / "is_new=false").stage(lambda: identifiers.number_ids(stored))
-        added = (folder / "is_new=true").stage(lambda: identifiers.number_new_ids(rated, known))
-        return ratings.stack_labelled("is_new", {False: known, True: added}).select("id", "dense_id", "is_new")
+        index = MergeTable(run / "index" / side, "id bigint, dense_id bigint, is_new boolean")
+        index.commit(0, lambda: identifiers.number_ids(stored).withColumn("is_new", F.lit(False)))
+        index.append(lambda: identifiers.number_new_ids(rated, index.read()).withColumn("is_new", F.lit(True)))
+        return index.read()
 
     return ratings.stack_labelled("side", {side: index_of(side) for side in ("user", "item")})
 

@@ -1,6 +1,6 @@
 """Jobs that turn a factor model into predictions and lists.
 
-``model_dir`` is a model that a training job saved; without it the stored factor tables are used.
+``model_dir`` is a model or a registry that a training job saved; without it the stored factor tables are used.
 ``store`` is where lists are published; without it a file-backed store in the run's folder is used.
 """
 

@@ -191,7 +191,7 @@ def learned_conversion_model(
     def learn(folder: Folder) -> None:
         settled = examples.where(F.col("served_at") <= moment(cutoff) - span(impressions.RESPONSE_TIME))
         labelled = impressions.with_conversion(settled, feed.where(F.col("arrived_at") < moment(cutoff)))
-        conversion.fit_conversion(labelled).save(folder.path)
+        conversion.fit_conversion(materialize(labelled.select("converted", *conversion.FEATURES))).save(folder.path)
 
     model = PipelineModel.load((run / "conversion_model").once(learn).path)
     later = impressions.with_conversion(examples.where(F.col("served_at") >= moment(cutoff)), feed)

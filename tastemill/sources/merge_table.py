@@ -1,8 +1,10 @@
 """A Parquet table that is kept current by small increments instead of being rewritten."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from tastemill.sources.folders import Folder
 
@@ -13,8 +15,12 @@ class MergeTable:
     """Numbered, write-once increments and the rule that merges their rows by key.
 
     An upsert costs as much as its increment, whatever the size of the table. Committing a version
-    twice changes nothing, and a stop during a commit leaves the previous version readable. Every
-    ``compact_every`` increments a merged snapshot is written, so a read never opens more than that.
+    twice changes nothing, and a stop during a commit leaves the previous version readable.
+
+    Increments are the parts of level 0. Whenever ``fan_in`` parts of a level have piled up they are
+    merged into one part of the next, so reads open few folders and each row is rewritten only a few
+    times. A part lies in ``<level>/<last version it covers>``. Superseded parts are not removed: they
+    keep old versions readable.
 
     Args:
         folder: Where the table lives.
@@ -23,38 +29,49 @@ class MergeTable:
             Without it, increments are simply appended.
     """
 
-    def __init__(self, folder: Folder, schema: str, merge: Transform | None = None, compact_every: int = 32):
-        self._spark = folder.spark
-        self._increments = folder / "increments"
-        self._snapshots = folder / "snapshots"
-        self._schema = schema
+    def __init__(self, folder: Folder, schema: str, merge: Transform | None = None, fan_in: int = 16):
+        self._folder = folder
+        self._schema = StructType.fromDDL(schema)
         self._merge = merge
-        self._compact_every = compact_every
+        self._fan_in = fan_in
 
     def versions(self) -> list[int]:
-        return self._increments.numbers()
+        return (self._folder / 0).numbers()
 
     def commit(self, version: int, build: Callable[[], DataFrame]) -> DataFrame:
         """Add an increment unless that version exists, and return its rows as stored."""
-        if version < max(self.versions(), default=0) and version not in self.versions():
+        versions = self.versions()
+        if version not in versions and version < max(versions, default=0):
             raise ValueError(f"version {version} is older than the table")
-        increment = (self._increments / version).stage(build)
-        if len(self._parts(version)) > self._compact_every:
-            (self._snapshots / version).stage(lambda: self.read(version))
+        increment = (self._folder / 0 / version).stage(lambda: build().to(self._schema))
+        level = 0
+        while len(piled_up := self._parts(version)[level]) >= self._fan_in:
+            level += 1
+            (self._folder / level / version).stage(partial(self._merged, piled_up))
         return increment
 
+    def append(self, build: Callable[[], DataFrame]) -> DataFrame:
+        """``commit`` under the next free version."""
+        return self.commit(max(self.versions(), default=-1) + 1, build)
+
     def read(self, version: int | None = None, select: Transform | None = None) -> DataFrame:
         """The table as of ``version``, by default the latest.
 
         ``select`` picks whole keys before they are merged, so that the others are not shuffled.
         """
         parts = self._parts(max(self.versions(), default=0) if version is None else version)
-        rows = self._spark.read.schema(self._schema).parquet(*parts)
+        return self._merged([path for paths in parts.values() for path in paths], select)
+
+    def _merged(self, paths: list[str], select: Transform | None = None) -> DataFrame:
+        rows = self._folder.spark.read.schema(self._schema).parquet(*paths)
         selected = select(rows) if select else rows
         return self._merge(selected) if self._merge else selected
 
-    def _parts(self, version: int) -> list[str]:
-        """The last snapshot up to ``version`` and the increments since."""
-        base = max((number for number in self._snapshots.numbers() if number <= version), default=-1)
-        snapshot = [f"{self._snapshots.path}/{base}"] if base >= 0 else []
-        return snapshot + [f"{self._increments.path}/{n}" for n in self.versions() if base < n <= version]
+    def _parts(self, version: int) -> dict[int, list[str]]:
+        """By level, the fewest parts that cover each increment up to ``version`` exactly once."""
+        parts, covered = {}, -1
+        for level in reversed(self._folder.numbers()):
+            ends = [end for end in (self._folder / level).numbers() if covered < end <= version]
+            parts[level] = [f"{self._folder.path}/{level}/{end}" for end in ends]
+            covered = max(ends, default=covered)
+        return parts

@@ -15,8 +15,13 @@ def sound_vectors(factors: DataFrame, id_column: str, rank: int) -> DataFrame:
 
 
 def load_model(spark: SparkSession, path: str) -> FactorModel:
-    """Read a model that ``persist_model`` wrote, leaving out any damaged vector."""
+    """Read a model that ``persist_model`` wrote, leaving out any damaged vector.
+
+    The folder of a ``ModelRegistry`` stands for the version it has in service.
+    """
     folder = Folder(spark, path)
+    if not (folder / "model.json").exists():
+        return ModelRegistry(folder).in_service()
     header = (folder / "model.json").read_json()
     users, items = (
         sound_vectors(spark.read.parquet((folder / side).path), "id", header["rank"]) for side in ("users", "items")
@@ -52,6 +57,7 @@ class ModelRegistry:
     """
 
     def __init__(self, folder: Folder):
+        self._path = folder.path
         self._versions = folder / "versions"
         self._switches = folder / "switches"
 
@@ -69,7 +75,7 @@ class ModelRegistry:
     def in_service(self) -> FactorModel:
         version = self.version_in_service()
         if version is None:
-            raise LookupError("no model is in service")
+            raise LookupError(f"no model is saved or in service at {self._path}")
         return load_model(self._versions.spark, (self._versions / version).path)
 
     def promote(self, version: str) -> None:

@@ -35,10 +35,10 @@ def scratch_path(spark: SparkSession) -> Folder:
     return Folder(spark, f"{_current_root(spark)}/{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, rows_per_file: int | None = None) -> DataFrame:
     """Compute ``rows`` once, as a scratch table, and return a scan of it."""
     path = scratch_path(rows.sparkSession).path
-    rows.write.parquet(path)
+    rows.write.option("maxRecordsPerFile", rows_per_file or 0).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 # Only a line feed ends a line: a stray carriage return belongs to the line it is in.
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 BYTE_ORDER_MARK = "\ufeff"
+EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -34,8 +35,9 @@ def write_lines(lines: DataFrame, path: str) -> None:
 def _named_lines(text: DataFrame) -> DataFrame:
     path = F.col("_metadata.file_path")
     folder = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
+    escaped = F.replace(F.substring_index(folder, "=", -1), F.lit(EMPTY_PARTITION_VALUE))
     # The name was escaped three times: by write_lines, as a partition value and as part of a URI.
-    restored = F.url_decode(F.url_decode(F.url_decode(F.substring_index(folder, "=", -1))))
+    restored = F.url_decode(F.url_decode(F.url_decode(escaped)))
     plain = F.url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))
     name = F.when(folder.startswith("file_name="), restored).otherwise(plain)
     return text.select(name.alias("file_name"), F.col("value").alias("raw_line"))

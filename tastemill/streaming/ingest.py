@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.functions.records import PAIR
-from tastemill.operators.lines import parse_lines, with_reason
+from tastemill.operators.lines import judge_lines, parse_lines, valid_and_rejected
 from tastemill.plans.inputs import Inputs
 from tastemill.sources.folders import Folder
 from tastemill.sources.merge_table import MergeTable
@@ -12,6 +12,8 @@ from tastemill.sources.runs import Run
 from tastemill.sources.text_files import watch_lines, write_lines
 from tastemill.streaming.base import StreamJob
 
+RATING_SCHEMA = "user_id bigint, item_id bigint, rating double, n_lines bigint"
+
 
 class FileIngest(StreamJob):
     """Keeps each pair's highest rating and its number of valid lines, on top of a ``snapshot`` of ratings.
@@ -22,16 +24,16 @@ class FileIngest(StreamJob):
     def __init__(self, folder: Folder, snapshot: DataFrame, sep: str = "::"):
         super().__init__(folder)
         self.sep = sep
-        self.ratings = MergeTable(folder / "ratings", "user_id bigint, item_id bigint, rating double, n_lines bigint", _merge)
+        self.ratings = MergeTable(folder / "ratings", RATING_SCHEMA, _merge)
         self.ratings.commit(0, lambda: snapshot.withColumn("n_lines", F.lit(0).cast("bigint")))
 
     def prepare(self, lines: DataFrame) -> DataFrame:
-        return with_reason(parse_lines(lines, self.sep))
+        return judge_lines(parse_lines(lines, self.sep))
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        rejects = batch.where(F.col("reason").isNotNull()).select("file_name", "raw_line", "reason")
+        valid, rejects = valid_and_rejected(batch)
         (self.folder / "quarantine" / f"batch={version}").stage(lambda: rejects)
-        self.ratings.commit(version, lambda: _merge(batch.where(F.col("reason").isNull()).withColumn("n_lines", F.lit(1))))
+        self.ratings.commit(version, lambda: _merge(valid.withColumn("n_lines", F.lit(1))))
 
     def result(self) -> DataFrame:
         return self.ratings.read()
