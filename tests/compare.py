@@ -1,6 +1,8 @@
 """Comparing job results with plain SQL and with rows worked out by other means."""
 
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -45,3 +47,16 @@ def assert_same_frames(actual: pd.DataFrame, expected: pd.DataFrame, tolerance:
     exact_first = sorted(actual.columns, key=lambda name: actual[name].dtype.kind == "f")
     ordered = (frame.sort_values(exact_first).reset_index(drop=True) for frame in (actual, expected))
     pd.testing.assert_frame_equal(*ordered, check_dtype=False, rtol=1e-12, atol=tolerance)
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The plan as ``explain("formatted")`` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+def files_under(path: Path | str) -> dict[Path, int]:
+    """Every file under a local folder with the time it was last written."""
+    root = Path(str(path).removeprefix("file:"))
+    return {file: file.stat().st_mtime_ns for file in root.rglob("*") if file.is_file()}
