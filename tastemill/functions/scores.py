@@ -32,6 +32,11 @@ def rounded_array(scores: np.ndarray) -> np.ndarray:
     return np.copysign(np.floor(np.abs(scores) * scale + 0.5), scores) / scale + 0.0
 
 
+def clamped(value: Column | str, low: float, high: float) -> Column:
+    """The value held within the bounds. A null becomes the lower one."""
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
 def best_first(tie_breaker: str = "item_id", score: str = "score") -> list[Column]:
     """The order of every ranked list: highest score first, ties to the lowest id."""
     return [F.col(score).desc(), F.col(tie_breaker).asc()]

@@ -34,6 +34,11 @@ def limits(spark: SparkSession) -> Limits:
 
 
 def parallelism(spark: SparkSession) -> int:
-    """Task count for compute-heavy stages, which adaptive execution would size by bytes alone."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return max(spark.sparkContext.defaultParallelism, int(configured or 1))
+    """Task count for compute-heavy stages, which adaptive execution would size by bytes alone.
+
+    It is the number of shuffle partitions, at least one per core. A single machine is spared Spark's
+    default of 200.
+    """
+    context, setting = spark.sparkContext, "spark.sql.shuffle.partitions"
+    partitions = spark.conf.get(setting, "1") if context.master.startswith("local") else spark.conf.get(setting)
+    return max(context.defaultParallelism, int(partitions))

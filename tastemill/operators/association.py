@@ -24,26 +24,28 @@ def association_rules(
     n_users = likes.select("user_id").distinct().count()
     support = max(min_users, share_of(n_users, min_share))
     singles = materialize(likes.groupBy("item_id").agg(F.count("*").alias("n_item")).where(F.col("n_item") >= support))
+
     likes = lookup(likes, singles, "item_id", "semi")
     block = block_of(count_blocks(singles))
     segments = to_segments(likes, block)
-    pairs = materialize(both_ways(pair_sums(segments, min_shared=support), "n_shared"))
-    pairs = lookup(lookup(pairs, singles, "item_id"), singles.toDF("neighbor_id", "n_neighbor"), "neighbor_id")
-
+    pairs = both_ways(pair_sums(segments, min_shared=support), "n_shared")
+    pairs = lookup(pairs, singles, "item_id")
+    pairs = materialize(lookup(pairs, singles.toDF("neighbor_id", "n_neighbor"), "neighbor_id"))
     triples = pair_sums(_segments_by_anchor(likes, segments, pairs, block), min_shared=support, by=["anchor"])
-    members = "stack(3, anchor, item_id, other_id, item_id, anchor, other_id, other_id, anchor, item_id)"
-    rotated = triples.select(F.expr(f"{members} AS (item_id, first, second)"), "n_shared")
-    antecedents = pairs.select("item_id", "neighbor_id", "n_shared").toDF("first", "second", "n_antecedent")
-    counted = lookup(lookup(rotated, antecedents, ["first", "second"]), singles, "item_id")
 
-    def rules(sets: DataFrame, antecedent: Column, n_antecedent: str) -> DataFrame:
-        confidence = F.col("n_shared") / F.col(n_antecedent)
-        lift = confidence * n_users / F.col("n_item")
-        described = sets.where(confidence >= min_confidence).select(antecedent, "item_id", "n_shared", confidence, lift)
-        return described.toDF("antecedent", "item_id", "n_users", "confidence", "lift")
-
-    two_ids = F.concat_ws(",", F.least("first", "second"), F.greatest("first", "second"))
-    return rules(pairs, F.col("neighbor_id").cast("string"), "n_neighbor").union(rules(counted, two_ids, "n_antecedent"))
+    confidence = F.col("n_shared") / F.col("n_antecedent")
+    return (
+        _rules_of_pairs(pairs)
+        .unionByName(lookup(_rules_of_triples(triples, pairs), singles, "item_id"))
+        .where(confidence >= min_confidence)
+        .select(
+            "antecedent",
+            "item_id",
+            F.col("n_shared").alias("n_users"),
+            confidence.alias("confidence"),
+            (confidence * n_users / F.col("n_item")).alias("lift"),
+        )
+    )
 
 
 def _segments_by_anchor(likes: DataFrame, segments: DataFrame, pairs: DataFrame, block: Column) -> DataFrame:
@@ -52,10 +54,24 @@ def _segments_by_anchor(likes: DataFrame, segments: DataFrame, pairs: DataFrame,
     Pairs among those complete every frequent triple exactly once, under its rarest member. Popular
     items are thus seldom anchors, and the most popular one never is.
     """
-    rarer = "n_item < n_neighbor OR (n_item = n_neighbor AND item_id < neighbor_id)"
-    partnerships = pairs.where(rarer).select(F.col("item_id").alias("anchor"), F.col("neighbor_id").alias("item_id"))
+    rarer_first = pairs.where("n_item < n_neighbor OR (n_item = n_neighbor AND item_id < neighbor_id)")
+    partnerships = rarer_first.select(F.col("item_id").alias("anchor"), F.col("neighbor_id").alias("item_id"))
     partners = to_segments(partnerships, block, owner="anchor").withColumnRenamed("items", "partners")
     anchored = salted_join(spread(likes.select("user_id", F.col("item_id").alias("anchor"))), segments, ["user_id"])
     kept = F.array_intersect("items", "partners").alias("items")
     narrowed = lookup(anchored, partners, ["anchor", "block"]).select("user_id", "anchor", "block", kept)
     return materialize(narrowed).where("size(items) > 0")
+
+
+def _rules_of_pairs(pairs: DataFrame) -> DataFrame:
+    antecedent = F.col("neighbor_id").cast("string").alias("antecedent")
+    return pairs.select(antecedent, "item_id", "n_shared", F.col("n_neighbor").alias("n_antecedent"), "n_item")
+
+
+def _rules_of_triples(triples: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each member of a triple in turn follows from the other two."""
+    turns = "stack(3, anchor, item_id, other_id, item_id, anchor, other_id, other_id, anchor, item_id)"
+    rotated = triples.select(F.expr(f"{turns} AS (item_id, first, second)"), "n_shared")
+    antecedents = pairs.select("item_id", "neighbor_id", "n_shared").toDF("first", "second", "n_antecedent")
+    antecedent = F.concat_ws(",", F.least("first", "second"), F.greatest("first", "second")).alias("antecedent")
+    return lookup(rotated, antecedents, ["first", "second"]).select(antecedent, "item_id", "n_shared", "n_antecedent")

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.records import PAIR
@@ -33,8 +33,11 @@ def predict_weeks(snapshot: DataFrame, rated: DataFrame, weeks: Sequence[date],
     known_at = F.greatest("event_time", "arrived_at").alias("known_at")
     everything = rated.select(*PAIR, "rating", known_at).unionByName(snapshot, allowMissingColumns=True)
     columns = [f"before_{place}" for place in range(len(weeks))]
-    known = (F.when(F.isnull("known_at") | (F.col("known_at") < moment(week)), F.col("rating")) for week in weeks)
-    training = materialize(everything.groupBy(*PAIR).agg(*(F.max(each).alias(name) for each, name in zip(known, columns))))
+
+    def known_rating(week: date, name: str) -> Column:
+        return F.max(F.when(F.isnull("known_at") | (F.col("known_at") < moment(week)), F.col("rating"))).alias(name)
+
+    training = materialize(everything.groupBy(*PAIR).agg(*map(known_rating, weeks, columns)))
     models = fit_als_together(training, [(column, settings) for column in columns])
 
     summaries = (F.struct(F.lit(week), F.count(column), F.avg(column)) for week, column in zip(weeks, columns))

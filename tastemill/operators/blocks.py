@@ -49,21 +49,17 @@ def compare_all(queries: DataFrame, targets: DataFrame, kernel: Kernel, excluded
     if excluded is not None:
         excluded = lookup(excluded, targets.select(F.col("id").alias("match_id")), "match_id", "semi", n_targets)
     if not _fits(targets, n_targets, kernel):
-        cells = F.lit(math.ceil(n_targets / _block_size(targets, kernel)))
-        visits = queries.withColumn("cell", _every_part(cells))
-        if excluded is not None:
-            visits = _with_excluded(visits, excluded.withColumn("cell", _one_part("match_id", cells, "cell")), "cell")
-        n_rows = F.lit(max(1, math.ceil(queries.count() / _block_size(targets, kernel))))
-        grid = {"grid_rows": n_rows, "grid_columns": F.lit(1)}
-        homes = targets.withColumn("cell", _one_part("id", cells, "cell"))
-        return _in_blocks(visits.withColumns(grid), homes.withColumns(grid), kernel)
+        return _all_in_blocks(materialize(queries), targets, n_targets, kernel, excluded)
 
     if excluded is None:
         queries = spread(queries)
     else:
         queries = _with_excluded(queries.repartition(parallelism(queries.sparkSession), "id"), excluded)
-    rows = _against_copy(queries, targets.toArrow().sort_by("id"), lambda block, copy: [kernel.run(block, copy)], kernel)
-    return Compared(rows, whole=True)
+
+    def meet(block: pa.Table, copy: pa.Table) -> list[pa.Table]:
+        return [kernel.run(block, copy)]
+
+    return Compared(_against_copy(queries, targets.toArrow().sort_by("id"), meet, kernel), whole=True)
 
 
 def compare_few(queries: DataFrame, targets: DataFrame, kernel: Kernel) -> Compared:
@@ -105,12 +101,27 @@ def _against_copy(rows: DataFrame, small: pa.Table | dict, meet: Callable, kerne
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for found in meet(pa.table(batch), copy.value) if len(batch) and len(copy.value) else []:
-                yield from found.to_batches()
+            if len(batch) and len(copy.value):
+                for found in meet(pa.table(batch), copy.value):
+                    yield from found.to_batches()
 
     return rows.mapInArrow(compare, kernel.schema)
 
 
+def _all_in_blocks(
+    queries: DataFrame, targets: DataFrame, n_targets: int, kernel: Kernel, excluded: DataFrame | None
+) -> Compared:
+    """Hash the targets into cells of one block each, and send every query to all of them."""
+    size = _block_size(targets, kernel)
+    cells = F.lit(math.ceil(n_targets / size))
+    grid = {"grid_rows": F.lit(max(1, math.ceil(queries.count() / size))), "grid_columns": F.lit(1)}
+    homes = targets.withColumn("cell", _one_part("id", cells, "cell"))
+    visits = queries.withColumn("cell", _every_part(cells))
+    if excluded is not None:
+        visits = _with_excluded(visits, excluded.withColumn("cell", _one_part("match_id", cells, "cell")), "cell")
+    return _in_blocks(visits.withColumns(grid), homes.withColumns(grid), kernel)
+
+
 def _in_blocks(queries: DataFrame, targets: DataFrame, kernel: Kernel) -> Compared:
     """A query goes to one row of its cell's grid and all the columns, a target to one column and all the rows."""
 
@@ -149,7 +160,7 @@ def _with_excluded(queries: DataFrame, excluded: DataFrame, *also_by: str) -> Da
 
 
 def _one_part(column: str, parts: Column, purpose: str) -> Column:
-    return F.pmod(F.xxhash64(column, F.lit(purpose)), parts).cast("int")
+    return F.pmod(F.xxhash64(F.col(column).cast("bigint"), F.lit(purpose)), parts).cast("int")
 
 
 def _every_part(parts: Column) -> Column:

@@ -55,12 +55,21 @@ def recommend_new_items(ratings: DataFrame, catalog: DataFrame, k: int = 5) -> D
     dimensions = materialize(with_index(new_tags.select("genre").distinct(), [], ["genre"], "dimension"))
     width = max(1, dimensions.count())
 
-    def profiles(tagged: DataFrame, owner: str) -> DataFrame:
-        counts = lookup(tagged, dimensions, "genre", "left").groupBy(owner, "genre", "dimension").count()
-        weights = F.map_from_entries(F.collect_list(F.when(F.isnotnull("dimension"), F.struct("dimension", "count"))))
-        sparse = counts.groupBy(owner).agg(weights.alias("weights"), F.sqrt(F.sum(F.pow("count", 2))).alias("norm"))
-        unit = F.expr(f"transform(sequence(0L, {width - 1}L), at -> zeroifnull(try_element_at(weights, at)) / norm)")
-        return sparse.select(F.col(owner).alias("id"), unit.alias("features"))
+    liked_tags = lookup(ratings.where(is_like()), tags, "item_id")
+    users = _profiles(liked_tags, "user_id", dimensions, width).withColumn("floor", F.lit(ANY_OVERLAP))
+    items = materialize(_profiles(new_tags, "item_id", dimensions, width))
+    return top_matches(users, items, width, k).toDF("user_id", "rank", "item_id", "score")
 
-    users = profiles(lookup(ratings.where(is_like()), tags, "item_id"), "user_id").withColumn("floor", F.lit(ANY_OVERLAP))
-    return top_matches(users, materialize(profiles(new_tags, "item_id")), width, k).toDF("user_id", "rank", "item_id", "score")
+
+def _profiles(tagged: DataFrame, owner: str, dimensions: DataFrame, width: int) -> DataFrame:
+    """Genre counts as unit vectors. A genre without a dimension still counts toward the length."""
+    entry = F.when(F.isnotnull("dimension"), F.struct("dimension", "count"))
+    unit = F.expr(f"transform(sequence(0L, {width - 1}L), at -> zeroifnull(try_element_at(counts, at)) / norm)")
+    return (
+        lookup(tagged, dimensions, "genre", "left", table_rows=width)
+        .groupBy(owner, "genre", "dimension")
+        .count()
+        .groupBy(owner)
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("counts"), F.sqrt(F.sum(F.pow("count", 2))).alias("norm"))
+        .select(F.col(owner).alias("id"), unit.alias("features"))
+    )

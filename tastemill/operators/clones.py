@@ -61,7 +61,8 @@ def _confirmed(likely: DataFrame, contents: DataFrame, min_jaccard: float) -> Da
     segments = to_segments(lookup(contents, involved, "set_id", "semi"), owner="set_id")
     other_segments = segments.toDF("other_set_id", "block", "other_items")
     aligned = lookup(lookup(likely, segments, "set_id"), other_segments, ["other_set_id", "block"])
-    overlaps = aligned.groupBy(*likely.columns).agg(F.sum(F.size(F.array_intersect("items", "other_items"))).alias("n_shared"))
+    in_both = F.size(F.array_intersect("items", "other_items"))
+    overlaps = aligned.groupBy(*likely.columns).agg(F.sum(in_both).alias("n_shared"))
     jaccard = F.col("n_shared") / (F.col("n_items") + F.col("other_n_items") - F.col("n_shared"))
     return overlaps.where(jaccard >= min_jaccard).select("set_id", "other_set_id", "n_shared", jaccard.alias("jaccard"))
 
@@ -80,4 +81,6 @@ def _between_members(set_pairs: DataFrame, members: DataFrame) -> DataFrame:
 
 def _join_crowds(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """A ring yields pairs by the square of its size, so it counts as heavy from the root of the usual limit."""
-    return salted_join(rows, others.hint("merge"), [key], limit=max(1, math.isqrt(limits(rows.sparkSession).group_rows)))
+    limit = math.isqrt(limits(rows.sparkSession).group_rows)
+    # A broadcast join would leave the rows where they are instead of scattering them.
+    return salted_join(rows, others.hint("merge"), [key], limit=limit)

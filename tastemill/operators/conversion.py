@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.records import MAX_RATING, MIN_RATING, PAIR, is_like
+from tastemill.functions.scores import clamped
 from tastemill.model import FactorModel
-from tastemill.operators.ratings import by_side
+from tastemill.operators.frames import SIDES, by_side, one_side
 from tastemill.operators.scoring import predict_ratings
 from tastemill.operators.skew import lookup
 from tastemill.sources.scratch import materialize
@@ -38,19 +39,18 @@ def conversion_features(impressions: DataFrame, ratings: DataFrame, model: Facto
     per_id = by_side(ratings, "rating").groupBy("side", "id")
     habits = materialize(per_id.agg(F.log1p(F.count("*")).alias("activity"), like_share.alias("like_share")))
     rows = lookup(predict_ratings(impressions, model), ratings, PAIR, "left")
-    for side in ("user", "item"):
-        of_side = habits.where(F.col("side") == side).drop("side").toDF(f"{side}_id", f"{side}_activity", f"{side}_like_share")
-        rows = lookup(rows, of_side, f"{side}_id", "left").fillna({f"{side}_activity": 0.0, f"{side}_like_share": 0.5})
+    for side in SIDES:
+        newcomer = {f"{side}_activity": 0.0, f"{side}_like_share": 0.5}
+        rows = lookup(rows, one_side(habits, side), f"{side}_id", "left").fillna(newcomer)
 
     def flag(condition: Column) -> Column:
         return condition.eqNullSafe(True).cast("double")
 
-    on_scale = F.least(F.greatest("prediction", F.lit(MIN_RATING)), F.lit(MAX_RATING))
     derived = {
         "slot_depth": F.log(F.greatest("slot", F.lit(1))),
         "no_slot": flag(F.isnull("slot")),
         "treated": flag(F.col("arm") != "control"),
-        "affinity": on_scale,
+        "affinity": clamped("prediction", MIN_RATING, MAX_RATING),
         "no_affinity": flag(F.isnull("prediction")),
         "rated_before": flag(F.isnotnull("rating")),
         "liked_before": flag(is_like()),
@@ -73,6 +73,5 @@ def fit_conversion(examples: DataFrame, reg: float = 1e-4, iterations: int = 25)
 
 def predict_conversion(examples: DataFrame, model: PipelineModel) -> DataFrame:
     """Add ``probability``, strictly between 0 and 1."""
-    probability = F.get(vector_to_array("outcomes"), 1)
-    bounded = F.least(F.greatest(probability, F.lit(MIN_PROBABILITY)), F.lit(1 - MIN_PROBABILITY))
-    return model.transform(examples).select(*examples.columns, bounded.alias("probability"))
+    probability = clamped(F.get(vector_to_array("outcomes"), 1), MIN_PROBABILITY, 1 - MIN_PROBABILITY)
+    return model.transform(examples).select(*examples.columns, probability.alias("probability"))

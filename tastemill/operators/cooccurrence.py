@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tastemill.functions.arrays import distinct_values, find, list_lengths, list_owners, list_values
 from tastemill.functions.scores import ROUNDING_MARGIN
 from tastemill.limits import limits, parallelism
+from tastemill.operators.frames import sum_by
 from tastemill.operators.skew import heavy_keys
 from tastemill.sources.scratch import materialize
 
@@ -133,10 +134,7 @@ def pair_sums(
     keys = [*by, "item_id", "other_id"]
     schema = ", ".join([f"{name} bigint" for name in [*keys, "n_shared"]] + [f"{name} double" for name in measures])
     found = tiles.map([COUNT, *measures.values()], cells, schema)
-    if whole:
-        return found
-    totals = found.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in ["n_shared", *measures]))
-    return totals.where(F.col("n_shared") >= min_shared)
+    return found if whole else sum_by(keys, found).where(F.col("n_shared") >= min_shared)
 
 
 def both_ways(pairs: DataFrame, *columns: str) -> DataFrame:

@@ -60,10 +60,10 @@ def rating_history(events: DataFrame) -> DataFrame:
     """The periods during which each pair had each rating; ``valid_to`` is null while one is open."""
     changes = rating_changes(events)
     state = F.struct("rating")
-    compared = with_previous(changes.distinct(), PAIR, EVENT_ORDER, state, "before", changes)
+    compared = with_previous(changes.distinct(), PAIR, EVENT_ORDER, state, "before", sized_like=changes)
     turns = compared.where(~state.eqNullSafe(F.col("before"))).drop("before")
     backwards = [F.desc(column) for column in EVENT_ORDER]
-    periods = with_previous(turns, PAIR, backwards, F.col("event_time"), "valid_to", changes)
+    periods = with_previous(turns, PAIR, backwards, F.col("event_time"), "valid_to", sized_like=changes)
     lasting = periods.where(F.col("rating").isNotNull() & ~F.col("event_time").eqNullSafe(F.col("valid_to")))
     return lasting.select("event_id", *PAIR, "rating", F.col("event_time").alias("valid_from"), "valid_to")
 
@@ -72,8 +72,8 @@ def with_session_start(rated: DataFrame, gap: timedelta = SESSION_GAP) -> DataFr
     """Add ``session_start`` to distinct rate events. A pause longer than ``gap`` starts a new session."""
     time = F.col("event_time")
     timed = with_previous(rated, ["user_id"], EVENT_ORDER, time, "before")
-    opening = F.when((time - F.col("before") <= span(gap)).eqNullSafe(True), None).otherwise(time)
-    marked = with_previous(timed, ["user_id"], EVENT_ORDER, opening, "opened", rated)
+    opening = F.when(F.isnull("before") | (time - F.col("before") > span(gap)), time)
+    marked = with_previous(timed, ["user_id"], EVENT_ORDER, opening, "opened", sized_like=rated)
     return marked.withColumn("session_start", F.coalesce(opening, "opened")).drop("before", "opened")
 
 
@@ -93,9 +93,15 @@ def rating_sessions(rated: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame
 def transitions(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """``item_id, next_item_id, n``: how often users rated one item directly after another, within ``gap``."""
     rated = rate_rows(events).select(*PAIR, *EVENT_ORDER)
-    steps = with_previous(rated.distinct(), ["user_id"], EVENT_ORDER, F.struct("item_id", "event_time"), "before", rated)
-    moves = steps.where("item_id != before.item_id").where(F.col("event_time") - F.col("before.event_time") <= span(gap))
-    return moves.groupBy("before.item_id", "item_id").count().toDF("item_id", "next_item_id", "n")
+    step = F.struct("item_id", "event_time")
+    return (
+        with_previous(rated.distinct(), ["user_id"], EVENT_ORDER, step, "before", sized_like=rated)
+        .where(F.col("item_id") != F.col("before.item_id"))
+        .where(F.col("event_time") - F.col("before.event_time") <= span(gap))
+        .groupBy("before.item_id", "item_id")
+        .count()
+        .toDF("item_id", "next_item_id", "n")
+    )
 
 
 def next_items(events: DataFrame, k: int = 10, gap: timedelta = SESSION_GAP) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -10,11 +11,11 @@ from pyspark.sql import functions as F
 from tastemill.functions.records import PAIR, pair_bucket
 from tastemill.functions.vectors import hashed_vector, plus
 from tastemill.model import FactorModel
+from tastemill.operators.frames import OTHER_SIDE, stack_labelled
 from tastemill.operators.metrics import rating_error
-from tastemill.operators.ratings import stack_labelled
 from tastemill.operators.scoring import predict_ratings
 from tastemill.operators.skew import lookup
-from tastemill.operators.solving import OTHER_SIDE, solve_side
+from tastemill.operators.solving import solve_side
 from tastemill.operators.sweeps import Update, prepare_sweeps
 from tastemill.operators.updates import ImplicitLeastSquares, LeastSquares
 from tastemill.sources.folders import Folder
@@ -69,7 +70,7 @@ def single_precision(vectors: DataFrame) -> DataFrame:
 
 
 def fit_als(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorModel:
-    """Fit a vector to every user and item of a ratings table. Both sides also carry ``n_ratings``."""
+    """Fit a vector to every user and item of a stored ratings table. Both sides also carry ``n_ratings``."""
     sides = alternate(ratings, [settings.update()], [settings.start()], settings.iterations)
     users, items = (single_precision(side.drop("model")) for side in sides)
     return FactorModel(users, items, settings.rank, asdict(settings))
@@ -113,8 +114,11 @@ def tune_als(
     trial_table = ratings.sparkSession.createDataFrame(described, "model int, fold bigint, rank int, reg double")
     held_out = folded.join(F.broadcast(trial_table.select("model", "fold")), "fold")
     errors = rating_error(predict_ratings(held_out, models, by=["model"]), by=["model"])
-    per_setting = trial_table.join(errors, "model", "left").groupBy("rank", "reg")
-    results = materialize(per_setting.agg(F.sum(F.zeroifnull("n_scored")).alias("n_scored"), F.avg("rmse").alias("rmse")))
+    results = materialize(
+        trial_table.join(errors, "model", "left")
+        .groupBy("rank", "reg")
+        .agg(F.sum(F.zeroifnull("n_scored")).alias("n_scored"), F.avg("rmse").alias("rmse"))
+    )
     best = results.orderBy(F.asc_nulls_last("rmse"), "rank", "reg").first()
     return results.withColumn("best", (F.col("rank") == best["rank"]) & (F.col("reg") == best["reg"]))
 
@@ -131,9 +135,9 @@ def refit_from(ratings: DataFrame, item_vectors: DataFrame, settings: AlsSetting
     previous = items = sweeper.rated_items.join(item_vectors, "id")
     for iteration in range(1, settings.iterations + 1):
         previous = items
-        items = (progress / iteration).stage(lambda start=previous: sweeper.sweep(start, updates))
-    users = sweeper.users(previous, updates)
-    return FactorModel(users.drop("model"), items.drop("model"), settings.rank, {**asdict(settings), "warm_start": True})
+        items = (progress / iteration).stage(partial(sweeper.sweep, previous, updates))
+    users = sweeper.users(previous, updates).drop("model")
+    return FactorModel(users, items.drop("model"), settings.rank, asdict(settings) | {"warm_start": True})
 
 
 def fold_in(ratings: DataFrame, model: FactorModel, reg: float = 0.1) -> DataFrame:
@@ -145,24 +149,24 @@ def fold_in(ratings: DataFrame, model: FactorModel, reg: float = 0.1) -> DataFra
     return stack_labelled("side", solved)
 
 
-def nudge(ratings: DataFrame, model: FactorModel, side: str, inertia: float) -> DataFrame:
-    """Move one side's vectors toward new ratings: ``id, n_ratings, features`` for the ids that have some.
+def extended(model: FactorModel, added: DataFrame) -> FactorModel:
+    """The model together with the vectors that ``fold_in`` found."""
+
+    def with_added(side: str) -> DataFrame:
+        new = single_precision(added.where(F.col("side") == side))
+        return model.sides()[side].select("id", "features").union(new.select("id", "features"))
+
+    return FactorModel(with_added("user"), with_added("item"), model.rank, model.params)
+
+
+def nudge(predictions: DataFrame, model: FactorModel, side: str, inertia: float) -> DataFrame:
+    """Move one side's vectors toward new ratings, given with the model's ``prediction``: ``id, features``.
 
     Each step minimises the new ratings' squared error plus ``inertia`` times the squared distance
     moved. Unlike a gradient step it cannot overshoot, however many ratings an id gets at once.
     """
-    missed = (F.col("rating") - F.col("prediction")).alias("missed")
-    residuals = materialize(predict_ratings(ratings, model).select(*PAIR, missed))
-    vectors = model.sides()
-    steps = solve_side(residuals, side, vectors[OTHER_SIDE[side]], LeastSquares(model.rank, damping=inertia), "missed")
-    moved = steps.withColumnRenamed("features", "step").join(vectors[side].select("id", "features"), "id")
-    return single_precision(moved.select("id", "n_ratings", plus("features", "step").alias("features")))
-
-
-def extended(model: FactorModel, added: DataFrame) -> FactorModel:
-    """The model together with the vectors that ``fold_in`` found."""
-    users, items = (
-        known.select("id", "features").union(single_precision(added.where(F.col("side") == side).select("id", "features")))
-        for side, known in model.sides().items()
-    )
-    return FactorModel(users, items, model.rank, model.params)
+    vectors, rule = model.sides(), LeastSquares(model.rank, damping=inertia)
+    residuals = predictions.select(*PAIR, (F.col("rating") - F.col("prediction")).alias("missed"))
+    steps = solve_side(residuals, side, vectors[OTHER_SIDE[side]], rule, "missed")
+    moved = steps.select("id", F.col("features").alias("step")).join(vectors[side], "id")
+    return single_precision(moved.select("id", plus("features", "step").alias("features")))

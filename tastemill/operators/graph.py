@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.records import PAIR
-from tastemill.operators.ratings import by_side, stack, stack_labelled
+from tastemill.operators.frames import OTHER_SIDE, by_side, one_side, stack, stack_labelled
 from tastemill.operators.skew import lookup
 from tastemill.sources.scratch import materialize
 
@@ -22,8 +22,8 @@ def rating_core(ratings: DataFrame, min_ratings: int = 5) -> DataFrame:
     enough = F.col("count") >= min_ratings
     while not (falling := standing.where(~enough)).isEmpty():
         losses = {
-            "item": _ratings_of(ratings, falling, "user").select(F.col("item_id").alias("id")),
-            "user": _ratings_of(ratings, falling, "item").select(F.col("user_id").alias("id")),
+            side: _ratings_of(ratings, falling, other).select(F.col(f"{side}_id").alias("id"))
+            for side, other in OTHER_SIDE.items()
         }
         lost = stack_labelled("side", losses).groupBy("side", "id").agg(F.count("*").alias("lost"))
         remaining = standing.where(enough).join(lost, ["side", "id"], "left")
@@ -32,24 +32,23 @@ def rating_core(ratings: DataFrame, min_ratings: int = 5) -> DataFrame:
 
 
 def _ratings_of(ratings: DataFrame, ids: DataFrame, side: str) -> DataFrame:
-    return lookup(ratings, ids.where(F.col("side") == side).select(F.col("id").alias(f"{side}_id")), f"{side}_id", "semi")
+    return lookup(ratings, one_side(ids, side), f"{side}_id", "semi")
 
 
 def rating_components(ratings: DataFrame) -> DataFrame:
     """``side, id, component, n_users, n_items``; a component is named by its smallest item id.
 
     Each user is first replaced by links from their smallest item to their others, so the iterations
-    run on a graph of items alone.
+    run on a graph of items alone. Reads ``ratings`` twice; repeated pairs do no harm.
     """
-    pairs = materialize(ratings.select(*PAIR))
+    pairs = ratings.select(*PAIR)
     anchors = materialize(pairs.groupBy("user_id").agg(F.min("item_id").alias("node")))
     links = materialize(lookup(pairs, anchors, "user_id").select("node", F.col("item_id").alias("other")).distinct())
     labels = connected_labels(links.select(F.col("other").alias("node")).distinct(), links)
-    sides = {
-        "user": lookup(anchors, labels, "node").select(F.col("user_id").alias("id"), "label"),
-        "item": labels.select(F.col("node").alias("id"), "label"),
-    }
-    members, is_item = stack_labelled("side", sides), F.col("side") == "item"
+
+    users = lookup(anchors, labels, "node").select(F.col("user_id").alias("id"), "label")
+    members = stack_labelled("side", {"user": users, "item": labels.withColumnRenamed("node", "id")})
+    is_item = F.col("side") == "item"
     components = members.groupBy("label").agg(
         F.min(F.when(is_item, F.col("id"))).alias("component"),
         F.count_if(~is_item).alias("n_users"),
@@ -61,20 +60,24 @@ def rating_components(ratings: DataFrame) -> DataFrame:
 def connected_labels(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """``node, label`` such that two nodes have the same label exactly if ``node, other`` links join them.
 
-    Nodes that pick the same leader among themselves and their neighbors are merged. Leaders are drawn
-    by a fresh hash each time, so even a long chain shrinks by a steady factor per iteration.
+    Nodes that pick the same leader are merged until no link is left.
     """
     labels = nodes.select("node", F.col("node").alias("label"))
-    links = links.where("node != other")
-    links = stack([links, links.toDF("other", "node")])
+    links = stack([links, links.toDF("other", "node")]).where("node != other")
     for iteration in count():
         if links.isEmpty():
             break
-        choices = links.select("node", F.explode(F.array("node", "other")).alias("choice"))
-        leader = F.min_by("choice", F.xxhash64("choice", F.lit(iteration)))
-        leaders = materialize(choices.groupBy("node").agg(leader.alias("leader")))
+        leaders = _leaders(links, seed=iteration)
         relabelled = lookup(labels, leaders.toDF("label", "leader"), "label", "left")
         labels = materialize(relabelled.select("node", F.coalesce("leader", "label").alias("label")))
         merged = lookup(lookup(links, leaders, "node"), leaders.toDF("other", "other_leader"), "other")
-        links = materialize(merged.select("leader", "other_leader").toDF("node", "other").where("node != other").distinct())
+        between = merged.select(F.col("leader").alias("node"), F.col("other_leader").alias("other"))
+        links = materialize(between.where("node != other").distinct())
     return labels
+
+
+def _leaders(links: DataFrame, seed: int) -> DataFrame:
+    """Each node's pick among itself and its neighbors. A fresh hash makes even a long chain shrink by a factor."""
+    choices = links.select("node", F.explode(F.array("node", "other")).alias("choice"))
+    leader = F.min_by("choice", F.xxhash64("choice", F.lit(seed)))
+    return materialize(choices.groupBy("node").agg(leader.alias("leader")))

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.records import MAX_RATING, MIN_RATING
+from tastemill.functions.scores import clamped
 from tastemill.functions.vectors import divided, dot, hashed_vector, mean_vector, plus
 from tastemill.model import FactorModel
 from tastemill.operators.charts import item_genres
 from tastemill.operators.factorization import alternate, single_precision
-from tastemill.operators.ratings import rating_totals, stack_labelled
+from tastemill.operators.frames import stack_labelled
+from tastemill.operators.ratings import rating_totals
 from tastemill.operators.scoring import with_vectors
 from tastemill.operators.skew import lookup
 from tastemill.operators.sweeps import Update, prepare_sweeps
@@ -25,12 +27,18 @@ def fit_biases(
     at the mean, which keeps thinly rated ids near zero.
     """
     ratings = materialize(ratings)
-    overall = ratings.agg(F.lit(0).cast("bigint").alias("id"), F.count("*").alias("n_ratings"), F.avg("rating").alias("bias"))
+    overall = ratings.agg(F.lit(0).cast("bigint"), F.count("*"), F.avg("rating")).toDF("id", "n_ratings", "bias")
     centred = ratings.withColumn("rating", F.col("rating") - F.lit(overall.first().bias or 0.0))
-    updates = [Update("rating", BiasedLeastSquares(1, damping=user_damping), BiasedLeastSquares(1, damping=item_damping))]
+    user_rule, item_rule = BiasedLeastSquares(1, damping=user_damping), BiasedLeastSquares(1, damping=item_damping)
+    updates = [Update("rating", user_rule, item_rule)]
     sweeper = prepare_sweeps(centred, updates)
-    first_bias = F.array(F.col("total") / (F.col("n_ratings") + item_damping)).alias("features")
-    items = rating_totals(centred, "item_id").select(F.lit(0).alias("model"), F.col("item_id").alias("id"), "n_ratings", first_bias)
+    # With all users' biases still zero, the items' first ones need no sweep.
+    items = rating_totals(centred, "item_id").select(
+        F.lit(0).alias("model"),
+        F.col("item_id").alias("id"),
+        "n_ratings",
+        F.array(F.col("total") / (F.col("n_ratings") + item_damping)).alias("features"),
+    )
     for _ in range(iterations - 1):
         items = sweeper.sweep(items, updates)
     items = materialize(items)
@@ -51,9 +59,9 @@ def fit_hybrid(
     """A factor model around the mean rating in which the first value of every vector is a bias.
 
     Damping pulls a thinly rated item toward zero. That part is given back as the average vector of its
-    genres, so an item that nobody rated is predicted to be typical of its genres.
+    genres, so an item that nobody rated is predicted to be typical of its genres. ``ratings`` is read
+    more than once.
     """
-    ratings = materialize(ratings)
     mean = ratings.agg(F.avg("rating")).first()[0] or (MIN_RATING + MAX_RATING) / 2
     width = rank + 1
     rule = BiasedLeastSquares(width, reg, damping)
@@ -81,4 +89,4 @@ def predict_hybrid(pairs: DataFrame, model: FactorModel) -> DataFrame:
     user_bias, item_bias = (F.get(side, 0).cast("double") for side in ("_user", "_item"))
     affinity = dot("_user", "_item", model.rank) - user_bias * item_bias
     raw = model.params["mean"] + F.zeroifnull(user_bias) + F.zeroifnull(item_bias) + F.zeroifnull(affinity)
-    return with_both.select(*pairs.columns, F.least(F.greatest(raw, F.lit(MIN_RATING)), F.lit(MAX_RATING)).alias("prediction"))
+    return with_both.select(*pairs.columns, clamped(raw, MIN_RATING, MAX_RATING).alias("prediction"))

@@ -36,9 +36,14 @@ def with_conversion(impressions: DataFrame, events: DataFrame, within: timedelta
 
     time, is_own = F.col("event_time"), F.col("period") == period("event_time")
     reached = F.explode(F.array(period("event_time"), period("event_time") - 1))
-    likes = rate_rows(events).where(is_like()).withColumn("period", reached)
-    deciding = likes.groupBy(*PAIR, "period").agg(F.max(F.when(is_own, time)).alias("last"), F.min(F.when(~is_own, time)).alias("next"))
-    joined = lookup(impressions.withColumn("period", period("served_at")), materialize(deciding), [*PAIR, "period"], "left")
+    deciding = materialize(
+        rate_rows(events)
+        .where(is_like())
+        .withColumn("period", reached)
+        .groupBy(*PAIR, "period")
+        .agg(F.max(F.when(is_own, time)).alias("last"), F.min(F.when(~is_own, time)).alias("next"))
+    )
+    joined = lookup(impressions.withColumn("period", period("served_at")), deciding, [*PAIR, "period"], "left")
     converted = (F.col("last") >= F.col("served_at")) | (F.col("next") < F.col("served_at") + span(within))
     return joined.select(*impressions.columns, converted.eqNullSafe(True).alias("converted"))
 
@@ -49,17 +54,23 @@ def experiment_readout(impressions: DataFrame, events: DataFrame, control: str =
     Users seen in more than one arm are left out. ``lift`` is relative to the ``control`` arm.
     """
     labelled = with_conversion(shown(impressions.where(F.col("arm").isNotNull()).drop("slot")), events)
-    per_arm = labelled.groupBy("user_id", "arm").agg(F.count("*").alias("n"), F.count_if("converted").alias("wins"))
-    users = per_arm.groupBy("user_id").agg(F.count("*").alias("n_arms"), *(F.min(c).alias(c) for c in ("arm", "n", "wins")))
+    users = (
+        labelled.groupBy("user_id", "arm")
+        .agg(F.count("*").alias("n"), F.count_if("converted").alias("wins"))
+        .groupBy("user_id")
+        .agg(F.count("*").alias("n_arms"), *(F.min(name).alias(name) for name in ("arm", "n", "wins")))
+        .where("n_arms = 1")
+    )
     rate = F.col("wins") / F.col("n")
-    summary = [
-        F.count("*").alias("n_users"),
-        F.sum("n").alias("n_impressions"),
-        F.sum("wins").alias("n_converted"),
-        F.avg(rate).alias("mean_rate"),
-        (F.stddev_samp(rate) / F.sqrt(F.count("*"))).alias("std_error"),
-    ]
-    arms = materialize(users.where("n_arms = 1").groupBy("arm").agg(*summary))
+    arms = materialize(
+        users.groupBy("arm").agg(
+            F.count("*").alias("n_users"),
+            F.sum("n").alias("n_impressions"),
+            F.sum("wins").alias("n_converted"),
+            F.avg(rate).alias("mean_rate"),
+            (F.stddev_samp(rate) / F.sqrt(F.count("*"))).alias("std_error"),
+        )
+    )
     control_rate = arms.where(F.col("arm") == control).select("mean_rate").scalar()
     return arms.withColumn("lift", F.try_divide("mean_rate", control_rate))
 

@@ -7,9 +7,9 @@ from tastemill.functions.records import PAIR, has_pair
 from tastemill.functions.scores import best_first, is_finite, rounded
 from tastemill.functions.vectors import dot
 from tastemill.model import FactorModel
+from tastemill.operators.frames import stack_labelled
 from tastemill.operators.matching import directions
 from tastemill.operators.ordered import top_k, with_index
-from tastemill.operators.ratings import stack_labelled
 from tastemill.operators.scoring import recommend_for_users, with_vectors
 from tastemill.operators.skew import salted_join
 from tastemill.sources.scratch import materialize
@@ -44,9 +44,12 @@ def popular_fallback(users: DataFrame, recs: DataFrame, ratings: DataFrame, k: i
     counts = ratings.groupBy("item_id").agg(F.count("*").cast("double").alias("score"))
     entry = F.struct((-F.col("score")).alias("order"), "item_id", "score")
     chart = counts.orderBy(*best_first()).limit(k).agg(F.sort_array(F.collect_list(entry)))
-    unserved = users.select("user_id").join(recs.select("user_id").distinct(), "user_id", "anti")
-    entries = unserved.withColumn("chart", chart.scalar()).select("user_id", F.posexplode("chart").alias("place", "entry"))
-    return entries.select("user_id", (F.col("place") + 1).alias("rank"), "entry.item_id", "entry.score")
+    return (
+        users.join(recs.select("user_id").distinct(), "user_id", "anti")
+        .select("user_id", chart.scalar().alias("chart"))
+        .select("user_id", F.posexplode("chart").alias("place", "entry"))
+        .select("user_id", (F.col("place") + 1).alias("rank"), "entry.item_id", "entry.score")
+    )
 
 
 def serve_users(users: DataFrame, offered: DataFrame, ratings: DataFrame, model: FactorModel, k: int = 10) -> DataFrame:
@@ -67,7 +70,8 @@ def serve_users(users: DataFrame, offered: DataFrame, ratings: DataFrame, model:
 def blend_origins(candidates: DataFrame, k: int = 10, rank_offset: int = 60) -> DataFrame:
     """Reciprocal rank fusion: an item earns ``1 / (rank_offset + place)`` from each origin that offers it."""
     offers = candidates.where(F.col("origin").isNotNull())
-    placed = with_index(valid_candidates(offers, "origin"), ["user_id", "origin"], best_first(), "ahead", offers)
+    scored = valid_candidates(offers, "origin")
+    placed = with_index(scored, ["user_id", "origin"], best_first(), "ahead", sized_like=offers)
     blended = placed.groupBy(*PAIR).agg(
         rounded(F.sum(1 / (F.col("ahead") + 1 + rank_offset)), BLEND_PLACES).alias("score"),
         F.count("*").cast("int").alias("n_origins"),

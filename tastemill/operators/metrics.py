@@ -1,20 +1,14 @@
-"""Measures of a model's rating error and of the quality and spread of its lists."""
+"""Measures of a model's rating error."""
 
-import math
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.functions.records import EVENT_ORDER, PAIR, is_like
 from tastemill.model import FactorModel
-from tastemill.operators.events import rate_rows
-from tastemill.operators.matching import match_positions
-from tastemill.operators.ordered import latest, with_sum_before
-from tastemill.operators.ratings import by_side
-from tastemill.operators.scoring import as_matches, predict_ratings
-from tastemill.operators.skew import lookup, salted_join
+from tastemill.operators.frames import SIDES, by_side, one_side
+from tastemill.operators.scoring import predict_ratings
+from tastemill.operators.skew import lookup
 from tastemill.sources.scratch import materialize
 
 # Each band of activity with the number of ratings from which it applies.
@@ -51,13 +45,16 @@ def rating_error(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def compare_models(ratings: DataFrame, stored: FactorModel, new: FactorModel) -> DataFrame:
     """Both models' error on the ratings that both can score; ``promoted`` if the new one's is lower."""
     by_stored = predict_ratings(ratings, stored).select(*ratings.columns, error().alias("stored_error"))
-    by_both = predict_ratings(by_stored, new).dropna(subset=["stored_error", "prediction"])
-    errors = by_both.agg(
-        F.count("*").alias("n_events"),
-        root_mean_square(F.col("stored_error")).alias("stored_rmse"),
-        root_mean_square(error()).alias("new_rmse"),
+    return (
+        predict_ratings(by_stored, new)
+        .dropna(subset=["stored_error", "prediction"])
+        .agg(
+            F.count("*").alias("n_events"),
+            root_mean_square(F.col("stored_error")).alias("stored_rmse"),
+            root_mean_square(error()).alias("new_rmse"),
+        )
+        .withColumn("promoted", (F.col("new_rmse") < F.col("stored_rmse")).eqNullSafe(True))
     )
-    return errors.withColumn("promoted", (F.col("new_rmse") < F.col("stored_rmse")).eqNullSafe(True))
 
 
 def error_by_activity(predictions: DataFrame, history: DataFrame) -> DataFrame:
@@ -65,9 +62,8 @@ def error_by_activity(predictions: DataFrame, history: DataFrame) -> DataFrame:
     band = F.coalesce(*(F.when(F.col("count") >= least, name) for name, least in ACTIVITY_BANDS.items()))
     bands = materialize(by_side(history).groupBy("side", "id").count().select("side", "id", band.alias("band")))
     banded = predictions
-    for side in ("user", "item"):
-        of_side = bands.where(F.col("side") == side).drop("side").toDF(f"{side}_id", f"{side}_band")
-        banded = lookup(banded, of_side, f"{side}_id", "left").fillna({f"{side}_band": "none"})
+    for side in SIDES:
+        banded = lookup(banded, one_side(bands, side), f"{side}_id", "left").fillna({f"{side}_band": "none"})
     return banded.groupBy("user_band", "item_band").agg(
         F.count("*").alias("n_events"),
         F.count("prediction").alias("n_scored"),
@@ -79,70 +75,12 @@ def error_by_activity(predictions: DataFrame, history: DataFrame) -> DataFrame:
 def error_quantiles(predictions: DataFrame, accuracy: int = 2000) -> DataFrame:
     """Per item, the count and quantiles of the absolute error, each within ``1 / accuracy`` in rank.
 
-    Quantile summaries are small and merge, so a popular item's errors are never gathered or sorted.
-    """
-    quantiles = F.percentile_approx(F.abs(error()), list(ERROR_QUANTILES.values()), accuracy).alias("quantiles")
-    per_item = predictions.groupBy("item_id").agg(F.count("prediction").alias("n"), quantiles).where("n > 0")
-    return per_item.select("item_id", "n", *(F.get("quantiles", at).alias(name) for at, name in enumerate(ERROR_QUANTILES)))
-
-
-def ranking_metrics(recs: DataFrame, relevant: DataFrame, k: int = 10) -> DataFrame:
-    """``n_users, precision, recall, map, ndcg`` at ``k``, over users with a list and a relevant item.
-
-    ``relevant`` holds distinct pairs. Precision divides by ``k`` even where a list is shorter.
-    """
-    marked = recs.where(F.col("rank") <= k).join(relevant.select(*PAIR, F.lit(True).alias("hit")), PAIR, "left")
-    hits = marked.groupBy("user_id").agg(F.sort_array(F.collect_list(F.when(F.col("hit"), F.col("rank")))).alias("hits"))
-    users = hits.join(relevant.groupBy("user_id").agg(F.count("*").alias("n_relevant")), "user_id")
-
-    def summed(gains: Column) -> Column:
-        return F.aggregate(gains, F.lit(0.0), lambda total, gain: total + gain)
-
-    possible = F.least("n_relevant", F.lit(k)).cast("int")
-    ideal_gains = F.lit(list(accumulate(1 / math.log2(rank + 1) for rank in range(1, k + 1))))
-    precisions = summed(F.transform("hits", lambda rank, earlier: (earlier + 1) / rank))
-    gain = summed(F.transform("hits", lambda rank: 1 / F.log2(rank + 1)))
-    return users.agg(
-        F.count("*").alias("n_users"),
-        F.avg(F.size("hits") / k).alias("precision"),
-        F.avg(F.size("hits") / F.col("n_relevant")).alias("recall"),
-        F.avg(precisions / possible).alias("map"),
-        F.avg(gain / F.element_at(ideal_gains, possible)).alias("ndcg"),
-    )
-
-
-def last_like_positions(events: DataFrame, seen: DataFrame, model: FactorModel) -> DataFrame:
-    """Where the model ranks each user's latest like of an unseen item among all unseen ones.
-
-    The whole pool is scored, since sampled negatives flatter a model. ``auc`` is the share of the
-    rest of the pool that ranks lower.
-    """
-    likes = lookup(rate_rows(events).where(is_like()), model.items.select(F.col("id").alias("item_id")), "item_id", "semi")
-    last = latest(salted_join(likes, seen, PAIR, "anti"), ["user_id"], EVENT_ORDER)
-    queries = as_matches(last).join(model.users, "id")
-    placed = match_positions(queries, model.items, model.rank, as_matches(seen)).toDF(*PAIR, "position", "n_pool")
-    return placed.withColumn("auc", F.try_divide(F.col("n_pool") - F.col("position"), F.col("n_pool") - 1))
-
-
-def list_coverage(lists: DataFrame, offered: DataFrame, ratings: DataFrame) -> DataFrame:
-    """One row on how widely and how evenly the lists spread over the ``offered`` items.
-
-    The Gini coefficient is taken from the histogram of exposures, so items are never compared in pairs.
+    Quantile summaries are small and merge, so a popular item's errors are never gathered in one task.
     """
-    listed = lists.groupBy("item_id").agg(F.count("*").alias("exposure"), F.count_if(F.col("rank") == 1).alias("n_tops"))
-    popularity = ratings.groupBy("item_id").agg(F.count("*").alias("n_ratings"))
-    known = listed.join(offered.select("item_id", F.lit(True).alias("offered")), "item_id", "full")
-    items = materialize(known.join(popularity, "item_id", "left").fillna(0).fillna(False))
-
-    exposure, is_offered = F.col("exposure").cast("double"), F.col("offered")
-    histogram = with_sum_before(items.where(is_offered).groupBy("exposure").count(), [], ["exposure"], F.col("count"), "below")
-    mass = F.col("count") * exposure
-    gini = F.try_divide(F.sum(mass * (2 * F.col("below") + F.col("count"))), F.sum("count") * F.sum(mass)) - 1
-    totals = items.agg(
-        F.zeroifnull(F.sum("n_tops")).alias("n_lists"),
-        F.count_if(is_offered).alias("n_available"),
-        F.try_divide(F.count_if(is_offered & (exposure > 0)), F.count_if(is_offered)).alias("coverage"),
-        F.try_divide(F.sum(F.when(is_offered, 0.0).otherwise(exposure)), F.sum(exposure)).alias("unavailable_share"),
-        F.try_divide(F.sum(exposure * F.col("n_ratings")), F.sum(exposure)).alias("mean_popularity"),
+    quantiles = F.percentile_approx(F.abs(error()), list(ERROR_QUANTILES.values()), accuracy)
+    return (
+        predictions.groupBy("item_id")
+        .agg(F.count("prediction").alias("n"), quantiles.alias("quantiles"))
+        .where("n > 0")
+        .select("item_id", "n", *(F.get("quantiles", at).alias(name) for at, name in enumerate(ERROR_QUANTILES)))
     )
-    return totals.select(*totals.columns[:3], histogram.agg(gini).scalar().alias("gini"), *totals.columns[3:])

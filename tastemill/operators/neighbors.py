@@ -30,7 +30,9 @@ def cosine_neighbors(likes: DataFrame, k: int = 20) -> DataFrame:
     return _nearest(pairs.withColumn("score", rounded(F.expr("n_shared / sqrt(double(n_item) * n_other)"))), k)
 
 
-def centred_cosine_neighbors(ratings: DataFrame, k: int = 20, min_shared: int = 3, shrinkage: float = 10.0) -> DataFrame:
+def centred_cosine_neighbors(
+    ratings: DataFrame, k: int = 20, min_shared: int = 3, shrinkage: float = 10.0
+) -> DataFrame:
     """Each item's ``k`` positively related neighbors by the cosine of user-centred ratings.
 
     Centring evens out generous and harsh raters; ``shrinkage`` discounts pairs that few users share.
@@ -51,10 +53,15 @@ def recommend_from_neighbors(ratings: DataFrame, neighbors: DataFrame, k: int =
     vote = F.struct(F.col("neighbor_id").alias("item_id"), F.col("score").alias("similarity"))
     per_item = materialize(neighbors.groupBy("item_id").agg(F.collect_list(vote).alias("votes")))
     seen = F.struct("item_id", F.lit(None).cast("double").alias("similarity"))
-    cast = F.coalesce(F.when(is_like(), F.array_append("votes", seen)), F.array(seen))
-    votes = lookup(cluster_by(ratings, "user_id"), per_item, "item_id", "left").select("user_id", F.inline(cast))
-    tally = votes.groupBy(*PAIR).agg(F.sum("similarity").alias("total"), F.bool_or(F.isnull("similarity")).alias("seen"))
-    return top_lists(tally.where("NOT seen").withColumn("score", rounded("total")), k)
+    votes = F.coalesce(F.when(is_like(), F.array_append("votes", seen)), F.array(seen))
+    unseen = (
+        lookup(cluster_by(ratings, "user_id"), per_item, "item_id", "left")
+        .select("user_id", F.inline(votes))
+        .groupBy(*PAIR)
+        .agg(F.sum("similarity").alias("total"), F.bool_or(F.isnull("similarity")).alias("seen"))
+        .where("NOT seen")
+    )
+    return top_lists(unseen.withColumn("score", rounded("total")), k)
 
 
 def _likes_and_audiences(likes: DataFrame) -> tuple[DataFrame, DataFrame]:

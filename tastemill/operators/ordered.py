@@ -101,8 +101,9 @@ def _in_slices(rows: DataFrame, by: Sequence[str], order: Order, name: str, fold
     sliced = materialize(placed).withColumn("_group", F.struct(*by))
     keys = ["_group", "_slice"]
     totals = sliced.groupBy(*keys).agg(fold.whole_slice(name).alias("_total"))
+    of_earlier_slices = fold.running("_total").over(_earlier_rows(["_group"], ["_slice"]))
     # One row per slice, plus one for each heavy group that begins inside a slice.
-    inherited = totals.select(*keys, fold.running("_total").over(_earlier_rows(["_group"], ["_slice"])).alias("_inherited"))
+    inherited = totals.select(*keys, of_earlier_slices.alias("_inherited"))
     within = fold.running(name).over(_earlier_rows(["_slice", *by], ["_place"]))
     joined = sliced.repartitionById(parallelism(rows.sparkSession), "_slice").join(F.broadcast(inherited), keys)
     return joined.withColumn(name, fold.combine(F.col("_inherited"), within)).select(*rows.columns)

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tastemill.functions.records import MAX_RATING, MIN_RATING
 from tastemill.functions.scores import rounded
 from tastemill.functions.vectors import is_sound, norm
-from tastemill.operators.ratings import by_side, rating_totals, stack_labelled
+from tastemill.operators.frames import SIDES, by_side, stack_labelled
+from tastemill.operators.ratings import rating_totals
 from tastemill.operators.skew import lookup
 from tastemill.sources.scratch import materialize
 
@@ -17,9 +18,16 @@ def rating_stats(ratings: DataFrame) -> DataFrame:
     One pass sums the ratings per id and star. All levels roll up from that small table, where a distinct
     count is a count of rows.
     """
-    sides = by_side(ratings, "rating", F.floor("rating").alias("stars"))
-    first = [F.count("*").alias("n"), F.sum("rating").alias("total"), F.min("rating").alias("min"), F.max("rating").alias("max")]
-    per_star = materialize(sides.groupBy("side", "id", "stars").agg(*first))
+    per_star = materialize(
+        by_side(ratings, "rating")
+        .groupBy("side", "id", F.floor("rating").alias("stars"))
+        .agg(
+            F.count("*").alias("n"),
+            F.sum("rating").alias("total"),
+            F.min("rating").alias("min"),
+            F.max("rating").alias("max"),
+        )
+    )
     extremes = [F.min("min").alias("min"), F.max("max").alias("max")]
     per_id = per_star.groupBy("side", "id").agg(F.sum("n").alias("n"), F.sum("total").alias("total"), *extremes)
 
@@ -51,15 +59,18 @@ def rating_stats(ratings: DataFrame) -> DataFrame:
 def suspicious_raters(ratings: DataFrame, min_ratings: int = 20, min_deviation: float = 1.2) -> DataFrame:
     """How far each active user's ratings lie, on average, from the mean of everyone else's on the same items."""
     ratings = materialize(ratings)
-    compared = lookup(ratings, materialize(rating_totals(ratings, "item_id")), "item_id")
     mean_of_others = F.try_divide(F.col("total") - F.col("rating"), F.col("n_ratings") - 1)
-    users = compared.groupBy("user_id").agg(
-        F.count("*").alias("n_ratings"),
-        F.avg(F.col("rating").isin(MIN_RATING, MAX_RATING).cast("double")).alias("extreme_share"),
-        rounded(F.avg(F.abs(F.col("rating") - mean_of_others))).alias("deviation"),
+    return (
+        lookup(ratings, materialize(rating_totals(ratings, "item_id")), "item_id")
+        .groupBy("user_id")
+        .agg(
+            F.count("*").alias("n_ratings"),
+            F.avg(F.col("rating").isin(MIN_RATING, MAX_RATING).cast("double")).alias("extreme_share"),
+            rounded(F.avg(F.abs(F.col("rating") - mean_of_others))).alias("deviation"),
+        )
+        .where(F.col("n_ratings") >= min_ratings)
+        .withColumn("flagged", (F.col("deviation") >= min_deviation).eqNullSafe(True))
     )
-    flagged = (F.col("deviation") >= min_deviation).eqNullSafe(True)
-    return users.where(F.col("n_ratings") >= min_ratings).withColumn("flagged", flagged)
 
 
 def rating_drift(before: DataFrame, after: DataFrame, min_ratings: int = 10) -> DataFrame:
@@ -82,27 +93,30 @@ def rating_drift(before: DataFrame, after: DataFrame, min_ratings: int = 10) ->
 
 def audit_model(user_factors: DataFrame, item_factors: DataFrame, rank: int, ratings: DataFrame) -> DataFrame:
     """Per side: broken, zero and shared vectors, and how the vectors and the rated ids cover each other."""
-    factors = stack_labelled("side", {"user": user_factors.toDF("id", "features"), "item": item_factors.toDF("id", "features")})
-    sound = is_sound("features", rank)
-    measured = factors.select("side", "id", F.lit(True).alias("stored"), F.when(sound, norm("features", rank)).alias("norm"))
+    tables = {"user": user_factors.toDF("id", "features"), "item": item_factors.toDF("id", "features")}
+    factors, sound = stack_labelled("side", tables), is_sound("features", rank)
+    stored = factors.withColumns({"stored": F.lit(True), "norm": F.when(sound, norm("features", rank))})
     rated = by_side(ratings).distinct().withColumn("rated", F.lit(True))
     twins = factors.where(sound).groupBy("side", "features").agg(F.count("*").alias("n_twins")).where("n_twins > 1")
     # A row for each side keeps it in the report even when it has neither vectors nor ratings.
-    sides = ratings.sparkSession.createDataFrame([("user",), ("item",)], "side string")
-    facts = measured.join(rated, ["side", "id"], "full")
-    for more in (twins.drop("features"), sides):
-        facts = facts.unionByName(more, allowMissingColumns=True)
-
-    def count_where(condition: str, name: str) -> Column:
-        return F.count_if(F.expr(condition)).alias(name)
-
-    return facts.groupBy("side").agg(
-        count_where("stored", "n_rows"),
-        count_where("stored AND norm IS NULL", "n_broken"),
-        count_where("norm = 0", "n_zero"),
-        F.zeroifnull(F.sum("n_twins")).alias("n_shared"),
-        count_where("norm IS NOT NULL AND rated IS NULL", "n_unrated"),
-        count_where("rated AND norm IS NULL", "n_uncovered"),
-        F.avg("norm").alias("mean_norm"),
-        F.max("norm").alias("max_norm"),
+    sides = ratings.sparkSession.range(1).select(F.explode(F.lit(list(SIDES))).alias("side"))
+
+    def count_where(condition: str) -> Column:
+        return F.count_if(F.expr(condition))
+
+    return (
+        stored.join(rated, ["side", "id"], "full")
+        .unionByName(twins, allowMissingColumns=True)
+        .unionByName(sides, allowMissingColumns=True)
+        .groupBy("side")
+        .agg(
+            count_where("stored").alias("n_rows"),
+            count_where("stored AND norm IS NULL").alias("n_broken"),
+            count_where("norm = 0").alias("n_zero"),
+            F.zeroifnull(F.sum("n_twins")).alias("n_shared"),
+            count_where("norm IS NOT NULL AND rated IS NULL").alias("n_unrated"),
+            count_where("rated AND norm IS NULL").alias("n_uncovered"),
+            F.avg("norm").alias("mean_norm"),
+            F.max("norm").alias("max_norm"),
+        )
     )

@@ -16,12 +16,19 @@ from tastemill.functions.text import (
 from tastemill.operators.skew import lookup
 
 
-def kv_payload(ranked: DataFrame, key_col: str = "user_id", member_col: str = "item_id", prefix: str = "user") -> DataFrame:
+def kv_payload(
+    ranked: DataFrame, key_col: str = "user_id", member_col: str = "item_id", prefix: str = "user"
+) -> DataFrame:
     """Collapse top-k lists to ``key, value``, such as ``user:1`` and ``11:3.000000,13:2.000000``."""
     values = ranked.groupBy(key_col).agg(joined_entries("rank", list_entry(member_col, "score")).alias("value"))
     return values.select(list_key(prefix, key_col).alias("key"), "value")
 
 
+def payload_for(users: DataFrame, lists: DataFrame) -> DataFrame:
+    """``kv_payload`` for exactly these users. One who has no list gets a null, which deletes the old one."""
+    return users.select(list_key("user", "user_id").alias("key")).join(kv_payload(lists), "key", "left")
+
+
 def user_values(content: DataFrame) -> DataFrame:
     """The rows of a store that lie under a user's key, with that ``user_id``."""
     return content.withColumn("user_id", key_owner("user", "key")).where(F.col("user_id").isNotNull())
@@ -29,15 +36,21 @@ def user_values(content: DataFrame) -> DataFrame:
 
 def stored_entries(content: DataFrame) -> DataFrame:
     """Every entry under a user's key: ``key, user_id, position, entry``, and ``item_id`` if it is sound."""
-    filled = user_values(content).where("value != ''")
-    entries = filled.select("key", "user_id", F.posexplode(F.split("value", ENTRY_SEPARATOR)).alias("position", "entry"))
-    return entries.withColumns({"position": F.col("position") + 1, "item_id": entry_member(F.col("entry"))})
+    return (
+        user_values(content)
+        .where("value != ''")
+        .select("key", "user_id", F.posexplode(F.split("value", ENTRY_SEPARATOR)).alias("position", "entry"))
+        .withColumns({"position": F.col("position") + 1, "item_id": entry_member(F.col("entry"))})
+    )
 
 
 def stored_lists(content: DataFrame) -> DataFrame:
     """The sound entries as ``user_id, rank, item_id, score``. Unsound ones leave gaps in ``rank``."""
-    sound = stored_entries(content).where(F.col("item_id").isNotNull())
-    return sound.select("user_id", F.col("position").alias("rank"), "item_id", entry_score(F.col("entry")).alias("score"))
+    return (
+        stored_entries(content)
+        .where(F.col("item_id").isNotNull())
+        .select("user_id", F.col("position").alias("rank"), "item_id", entry_score(F.col("entry")).alias("score"))
+    )
 
 
 def unsound_entries(content: DataFrame) -> DataFrame:
@@ -46,7 +59,7 @@ def unsound_entries(content: DataFrame) -> DataFrame:
 
 
 def store_changes(content: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``key, change, value``: the least writes that make the store's user keys equal ``wanted``.
+    """``key, change, value``: the fewest writes that make the store's user keys equal ``wanted``.
 
     ``change`` is ``insert``, ``update`` or ``delete``. Keys that are not a user's are never touched.
     """
@@ -58,10 +71,15 @@ def store_changes(content: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def purged_payload(content: DataFrame, offered: DataFrame, ratings: DataFrame) -> DataFrame:
     """The stored lists without unsound, repeated, no longer offered and already rated entries."""
-    entries = lookup(stored_entries(content), offered.select("item_id"), "item_id", "semi")
-    firsts = entries.groupBy(*PAIR).agg(F.min("position").alias("position"), F.min_by("entry", "position").alias("entry"))
-    kept = firsts.join(ratings, PAIR, "anti").groupBy("user_id").agg(joined_entries("position", "entry").alias("value"))
-    return kept.select(list_key("user", "user_id").alias("key"), "value")
+    return (
+        lookup(stored_entries(content), offered.select("item_id"), "item_id", "semi")
+        .groupBy(*PAIR)
+        .agg(F.min("position").alias("position"), F.min_by("entry", "position").alias("entry"))
+        .join(ratings, PAIR, "anti")
+        .groupBy("user_id")
+        .agg(joined_entries("position", "entry").alias("value"))
+        .select(list_key("user", "user_id").alias("key"), "value")
+    )
 
 
 def list_churn(lists: DataFrame, content: DataFrame) -> DataFrame:

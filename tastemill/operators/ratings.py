@@ -1,9 +1,6 @@
 """Turning raw rows into ratings tables: ``user_id, item_id, rating`` with one row per pair."""
 
-from collections.abc import Iterable, Mapping
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.records import PAIR, has_pair, is_like, is_rating, pair_bucket
@@ -42,7 +39,7 @@ def ratings_from_orders(orders: DataFrame, lineitem: DataFrame, units_per_star:
     lines = lineitem.where(is_finite("l_quantity")).join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
     stars = F.col("l_quantity") / units_per_star
     rating = F.when(F.abs(stars) < LARGEST_FRACTIONAL, F.ceil(stars).cast("double")).otherwise(stars)
-    rows = lines.select(F.col("o_custkey").alias("user_id"), F.col("l_partkey").alias("item_id"), rating.alias("rating"))
+    rows = lines.select("o_custkey", "l_partkey", rating).toDF(*PAIR, "rating")
     return highest_per_pair(rows.where(has_pair()))
 
 
@@ -67,18 +64,3 @@ def centre_by_user(ratings: DataFrame) -> DataFrame:
     value = F.col("rating") - F.col("total") / F.col("n_ratings")
     centred = F.when(F.abs(value) > CENTRING_NOISE, value).otherwise(0.0)
     return lookup(ratings, totals, "user_id").select(*PAIR, centred.alias("value"))
-
-
-def by_side(pairs: DataFrame, *columns: Column | str) -> DataFrame:
-    """Each row twice, as ``side, id``: once for its user and once for its item."""
-    return pairs.select(F.expr("stack(2, 'user', user_id, 'item', item_id) AS (side, id)"), *columns)
-
-
-def stack(tables: Iterable[DataFrame]) -> DataFrame:
-    """The rows of one or more tables with the same columns."""
-    return reduce(lambda upper, lower: upper.unionByName(lower), tables)
-
-
-def stack_labelled(label: str, tables: Mapping[object, DataFrame]) -> DataFrame:
-    """``stack`` with a first column that says which table each row came from."""
-    return stack(table.select(F.lit(name).alias(label), "*") for name, table in tables.items())

@@ -13,16 +13,20 @@ from tastemill.functions.records import PAIR
 from tastemill.functions.scores import best_first, rounded, rounded_array, share_of
 from tastemill.functions.vectors import dot
 from tastemill.limits import parallelism
+from tastemill.operators.frames import stack
 from tastemill.operators.lists import top_lists
 from tastemill.operators.matching import directions
 from tastemill.operators.ordered import top_k, with_index
-from tastemill.operators.ratings import stack
 from tastemill.operators.scoring import with_vectors
 from tastemill.operators.skew import heavy_keys, lookup
 from tastemill.sources.scratch import materialize
 
+PICK_SCHEMA = "user_id bigint, rank int, item_id bigint, gain double"
 
-def diversify(candidates: DataFrame, item_vectors: DataFrame, rank: int, k: int = 10, penalty: float = 2.0) -> DataFrame:
+
+def diversify(
+    candidates: DataFrame, item_vectors: DataFrame, rank: int, k: int = 10, penalty: float = 2.0
+) -> DataFrame:
     """Maximal marginal relevance over all of a user's valid candidates: ``user_id, rank, item_id, gain``.
 
     Each pick is the item whose score, less ``penalty`` times its highest cosine with an earlier pick,
@@ -35,7 +39,7 @@ def diversify(candidates: DataFrame, item_vectors: DataFrame, rank: int, k: int
     by_user = ordinary.repartition(parallelism(candidates.sparkSession), "user_id")
     options = F.collect_list(F.struct("item_id", "score", "features")).alias("options")
     packed = with_vectors(by_user, units, "item_id", "features").groupBy("user_id").agg(options)
-    picks = packed.mapInArrow(partial(_pick_in_task, k, penalty), "user_id bigint, rank int, item_id bigint, gain double")
+    picks = packed.mapInArrow(partial(_pick_in_task, k, penalty), PICK_SCHEMA)
     if heavy is None:
         return picks
     crowded = with_vectors(candidates.where(heavy.matches), units, "item_id", "features")
@@ -56,8 +60,8 @@ def _pick_in_task(k: int, penalty: float, batches: Iterable[pa.RecordBatch]) ->
             best_item = np.minimum.reduceat(np.where(gains == best_gain[owners], items, items.max()), starts)
             picked = np.flatnonzero(items == best_item[owners])
             ranks = np.full(batch.num_rows, place, dtype=np.int32)
-            picks = pa.record_batch({"user_id": batch["user_id"], "rank": ranks, "item_id": best_item, "gain": best_gain})
-            yield picks.filter(best_gain > -np.inf)
+            picks = {"user_id": batch["user_id"], "rank": ranks, "item_id": best_item, "gain": best_gain}
+            yield pa.record_batch(picks).filter(best_gain > -np.inf)
             scores[picked] = -np.inf
             cosines = np.einsum("ij,ij->i", vectors, vectors[picked[owners]])
             closest = cosines if place == 1 else np.maximum(closest, cosines)
@@ -89,13 +93,12 @@ def cap_exposure(candidates: DataFrame, k: int = 10, max_share: float = 0.02) ->
     in_time = F.col("closes_at").isNull() | (turn < F.col("closes_at"))
     open_pairs = pairs = materialize(candidates.select(*PAIR, "score"))
     capacity = share_of(pairs.select("user_id").distinct().count(), max_share)
-    closings = []
+    closings = pairs.select("item_id", turn.alias("closes_at")).limit(0)
     while True:
         requests = materialize(top_lists(open_pairs, k))
         queues = with_index(requests, ["item_id"], best_first("user_id"), "ahead")
         refused = materialize(queues.where(F.col("ahead") == capacity).select("item_id", turn.alias("closes_at")))
         if refused.isEmpty():
             return requests
-        earliest = stack([refused, *closings]).groupBy("item_id").agg(F.min("closes_at").alias("closes_at"))
-        closings = [materialize(earliest)]
-        open_pairs = lookup(pairs, closings[0], "item_id", "left").where(in_time)
+        closings = materialize(closings.union(refused).groupBy("item_id").agg(F.min("closes_at").alias("closes_at")))
+        open_pairs = lookup(pairs, closings, "item_id", "left").where(in_time)

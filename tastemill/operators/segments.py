@@ -18,23 +18,32 @@ def taste_segments(
     A centre is exactly the mean of its members. Equal vectors share a segment, and every segment is used
     if there are enough different vectors.
     """
-    points = spread(vectors.select("id", "features")).withColumn("point", array_to_vector("features"))
-    if n_segments == 1 or vectors.isEmpty():
-        members = points.withColumn("segment", F.lit(0))
-    else:
-        k_means = KMeans(featuresCol="point", predictionCol="segment", k=n_segments, maxIter=iterations, seed=seed)
-        members = k_means.fit(points).transform(points)
-    members = materialize(members.drop("point"))
+    members = materialize(_k_means(vectors.select("id", "features"), n_segments, iterations, seed))
     while True:
-        varied = F.min(F.xxhash64("features")) != F.max(F.xxhash64("features"))
-        summary = [F.count("*").alias("n_members"), mean_vector("features", rank).alias("centre"), varied.alias("varied")]
-        centres = materialize(members.groupBy("segment").agg(*summary))
-        offsets = members.join(F.broadcast(centres), "segment").withColumn("offset", plus("features", "centre", -1.0))
-        measured = offsets.withColumn("distance", norm("offset", rank))
+        centres = materialize(
+            members.groupBy("segment").agg(
+                F.count("*").alias("n_members"),
+                mean_vector("features", rank).alias("centre"),
+                (F.min(F.xxhash64("features")) != F.max(F.xxhash64("features"))).alias("varied"),
+            )
+        )
+        measured = (
+            members.join(F.broadcast(centres), "segment")
+            .withColumn("offset", plus("features", "centre", -1.0))
+            .withColumn("distance", norm("offset", rank))
+        )
         unused = set(range(n_segments)) - {row.segment for row in centres.select("segment").collect()}
-        outlier = unused and measured.where("varied").orderBy(F.desc("distance"), "id").first()
-        if not outlier:
+        outlier = measured.where("varied").orderBy(F.desc("distance"), "id").first() if unused else None
+        if outlier is None:
             return measured.select("id", "segment", "distance"), centres.drop("varied")
         # k-means can leave a segment empty; the vector that fits worst then founds it.
         founder = F.col("features").cast("array<double>") == F.lit(outlier.features)
         members = members.withColumn("segment", F.when(founder, min(unused)).otherwise(F.col("segment")))
+
+
+def _k_means(vectors: DataFrame, n_segments: int, iterations: int, seed: int) -> DataFrame:
+    if n_segments == 1 or vectors.isEmpty():
+        return vectors.withColumn("segment", F.lit(0))
+    points = spread(vectors).withColumn("point", array_to_vector("features"))
+    k_means = KMeans(featuresCol="point", predictionCol="segment", k=n_segments, maxIter=iterations, seed=seed)
+    return k_means.fit(points).transform(points).drop("point")

@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.arrays import from_matrix, to_matrix, to_values
 from tastemill.limits import parallelism
+from tastemill.operators.frames import OTHER_SIDE
 from tastemill.operators.scoring import with_vectors
 from tastemill.operators.skew import heavy_keys
 from tastemill.operators.updates import Rule, finish_sums, sum_terms
 
 VECTOR_SCHEMA = "model int, id bigint, n_ratings bigint, features array<double>"
-OTHER_SIDE = {"user": "item", "item": "user"}
 
 Batches = Iterable[pa.RecordBatch]
 

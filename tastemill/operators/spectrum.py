@@ -24,7 +24,9 @@ OVERSAMPLING = 3
 NEGLIGIBLE = 1e-13
 
 
-def leading_singular(entries: DataFrame, count: int, tolerance: float = 0.002, seed: int = 42) -> tuple[np.ndarray, DataFrame]:
+def leading_singular(
+    entries: DataFrame, count: int, tolerance: float = 0.002, seed: int = 42
+) -> tuple[np.ndarray, DataFrame]:
     """The ``count`` largest singular values of the matrix ``user_id, item_id, value``, and the item vectors.
 
     The vectors, ``id, features``, are the right singular vectors scaled by the roots of the values.
@@ -49,7 +51,8 @@ def leading_singular(entries: DataFrame, count: int, tolerance: float = 0.002, s
 
     def project(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch({"id": batch["id"], "features": from_matrix(to_matrix(batch["features"]) @ projection)})
+            projected = to_matrix(batch["features"]) @ projection
+            yield pa.record_batch({"id": batch["id"], "features": from_matrix(projected)})
 
     return values, items.select("id", "features").mapInArrow(project, "id bigint, features array<double>")
 

@@ -50,9 +50,12 @@ class Sweeper(Protocol):
 
 
 def prepare_sweeps(ratings: DataFrame, updates: Sequence[Update]) -> Sweeper:
-    """Choose a layout for updates like these by the number of items. ``ratings`` has one row per pair."""
+    """Choose a layout for updates like these by the number of items.
+
+    ``ratings`` has one row per pair and is read twice, so it should be a stored table.
+    """
     values = (F.col(column).cast("double") for column in sorted({update.column for update in updates}))
-    ratings = materialize(ratings.select(*(F.col(column).cast("bigint") for column in PAIR), *values))
+    ratings = ratings.select(*(F.col(column).cast("bigint") for column in PAIR), *values)
     counts = F.array(*(F.count(update.column) for update in updates)).alias("counts")
     items = materialize(ratings.groupBy(F.col("item_id").alias("id")).agg(counts))
     rated_items = items.select("id", F.posexplode("counts").alias("model", "n")).where("n > 0").select("model", "id")
@@ -68,7 +71,7 @@ class _JoinSweeper:
 
     def __init__(self, ratings: DataFrame, rated_items: DataFrame):
         self.rated_items = rated_items
-        self._ratings = ratings
+        self._ratings = materialize(ratings)
 
     def users(self, items: DataFrame, updates: Sequence[Update]) -> DataFrame:
         return self._solve("user", items, [update.user_rule for update in updates], updates)

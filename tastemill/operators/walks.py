@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from tastemill.functions.scores import ROUNDING_MARGIN, best_first
 from tastemill.limits import limits, parallelism
 from tastemill.operators.cooccurrence import Tile, TileSums, to_segments
+from tastemill.operators.frames import stack
 from tastemill.operators.matching import best_cells
 from tastemill.operators.ordered import top_k, with_index
-from tastemill.operators.ratings import stack
 from tastemill.operators.skew import lookup
 from tastemill.sources.scratch import materialize
 

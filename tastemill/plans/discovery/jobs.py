@@ -25,8 +25,9 @@ def item_rating_neighbors(
 
 def item_based_recommend(spark: SparkSession, tables_dir: str, *, k: int = 10, n_neighbors: int = 20) -> DataFrame:
     """Recommend unseen items from the neighbors of the items a user likes."""
-    ratings = materialize(Inputs(spark, tables_dir).ratings())
-    return neighbors.recommend_from_neighbors(ratings, neighbors.cosine_neighbors(ratings.where(is_like()), n_neighbors), k)
+    ratings = Inputs(spark, tables_dir).stored_ratings()
+    nearest = neighbors.cosine_neighbors(ratings.where(is_like()), n_neighbors)
+    return neighbors.recommend_from_neighbors(ratings, nearest, k)
 
 
 def slope_one_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:

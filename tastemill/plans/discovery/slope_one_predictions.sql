@@ -6,7 +6,12 @@ differences AS (
     FROM train a JOIN train b USING (user_id)
     GROUP BY ALL
 )
-SELECT user_id, item_id, rating, sum(n * (known + difference)) / sum(n) AS prediction, coalesce(sum(n), 0)::BIGINT AS support
+SELECT
+    user_id,
+    item_id,
+    rating,
+    sum(n * (known + difference)) / sum(n) AS prediction,
+    coalesce(sum(n), 0)::BIGINT AS support
 FROM labelled_ratings LEFT JOIN train USING (user_id) LEFT JOIN differences USING (item_id, other_id)
 WHERE split = 'test'
 GROUP BY ALL

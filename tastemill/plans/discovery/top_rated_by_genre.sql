@@ -6,7 +6,12 @@ WITH scored AS (
     FROM clean_ratings
     GROUP BY item_id
 )
-SELECT genre, row_number() OVER (PARTITION BY genre ORDER BY score DESC, item_id)::INT AS rank, item_id, n_ratings, score
+SELECT
+    genre,
+    row_number() OVER (PARTITION BY genre ORDER BY score DESC, item_id)::INT AS rank,
+    item_id,
+    n_ratings,
+    score
 FROM scored JOIN item_genres USING (item_id)
 WHERE available
 QUALIFY rank <= 20

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.functions.records import is_like
-from tastemill.operators import backtest, impressions, metrics, scoring
+from tastemill.operators import backtest, impressions, list_metrics, metrics, scoring
 from tastemill.operators.factorization import AlsSettings
-from tastemill.operators.ratings import liked_pairs, split_ratings, stack, train_and_test
+from tastemill.operators.frames import stack
+from tastemill.operators.ratings import liked_pairs, split_ratings, train_and_test
 from tastemill.plans.inputs import Inputs
 from tastemill.plans.training.jobs import stage_tuned_model
 from tastemill.sources.merge_table import MergeTable
@@ -44,14 +45,18 @@ def evaluate_model_job(
     predictions = (run / "predictions").stage(lambda: scoring.predict_ratings(with_baseline, model))
     lists = (run / "lists").stage(lambda: scoring.recommend_for_users(model, k, seen=train))
 
-    quality = metrics.ranking_metrics(lists, test.where(is_like()), k).select(F.struct("*")).scalar()
+    quality = list_metrics.ranking_metrics(lists, test.where(is_like()), k).select(F.struct("*")).scalar()
     figures = metrics.rating_error(predictions).withColumn("quality", quality)
     return figures.select(
         F.lit(model.rank).alias("rank"),
         F.lit(model.params["reg"]).alias("reg"),
         F.lit(n_train).cast("bigint").alias("n_train"),
         (F.col("n_scored") + F.col("n_unscored")).alias("n_test"),
-        *("n_scored", "baseline_rmse", "rmse", "mae", "quality.*"),
+        "n_scored",
+        "baseline_rmse",
+        "rmse",
+        "mae",
+        "quality.*",
     )
 
 
@@ -91,20 +96,21 @@ def error_by_activity(spark: SparkSession, tables_dir: str, *, model_dir: str |
 def ranking_metrics(spark: SparkSession, tables_dir: str, *, k: int = 10) -> DataFrame:
     """Measure the suggested lists against what users went on to like: precision, recall, MAP and NDCG."""
     inputs = Inputs(spark, tables_dir)
-    return metrics.ranking_metrics(inputs.lists(k), liked_pairs(inputs.table("rating_events").where("kind = 'rate'")), k)
+    liked_later = liked_pairs(inputs.table("rating_events").where("kind = 'rate'"))
+    return list_metrics.ranking_metrics(inputs.lists(k), liked_later, k)
 
 
 def last_like_position(spark: SparkSession, tables_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Find where the model ranks each user's latest newly liked item among all the items they had not rated."""
     inputs = Inputs(spark, tables_dir)
     seen = materialize(inputs.rated_pairs().distinct())
-    return metrics.last_like_positions(inputs.table("rating_events"), seen, inputs.model(model_dir))
+    return list_metrics.last_like_positions(inputs.table("rating_events"), seen, inputs.model(model_dir))
 
 
 def list_coverage(spark: SparkSession, tables_dir: str, *, k: int = 10) -> DataFrame:
     """Measure how much of the catalog the suggested lists reach and how strongly they favor a few items."""
     inputs = Inputs(spark, tables_dir)
-    return metrics.list_coverage(inputs.lists(k), inputs.offered(), inputs.ratings())
+    return list_metrics.list_coverage(inputs.lists(k), inputs.offered(), inputs.ratings())
 
 
 def experiment_readout(spark: SparkSession, tables_dir: str, *, control: str = "control") -> DataFrame:
@@ -124,8 +130,7 @@ def approx_item_reach(
     run = Run(spark, out_dir, "approx_item_reach", tables_dir)
     daily = MergeTable(run / "daily", impressions.AUDIENCE_SCHEMA, impressions.fullest_audiences)
     log = Inputs(spark, tables_dir).table("impressions")
-    versions = daily.versions()
-    if versions and (last_day := daily.read().agg(F.max("day")).first()[0]):
+    if daily.versions() and (last_day := daily.read().agg(F.max("day")).first()[0]):
         log = log.where(F.col("served_at") >= F.date_sub(F.lit(last_day), late_days).cast("timestamp_ntz"))
-    daily.commit(len(versions), lambda: impressions.daily_audiences(log))
+    daily.append(lambda: impressions.daily_audiences(log))
     return impressions.trailing_reach(daily.read(), days)

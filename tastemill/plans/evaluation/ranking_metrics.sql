@@ -1,5 +1,7 @@
 WITH relevant AS (
-    SELECT DISTINCT user_id, item_id FROM rating_events WHERE kind = 'rate' AND rating BETWEEN 4 AND 5 AND item_id IS NOT NULL
+    SELECT DISTINCT user_id, item_id
+    FROM rating_events
+    WHERE kind = 'rate' AND rating BETWEEN 4 AND 5 AND item_id IS NOT NULL
 ),
 judged AS (
     SELECT user_id, count(*) AS n_relevant, least(count(*), 10) AS possible
@@ -19,5 +21,10 @@ per_user AS (
     FROM judged LEFT JOIN hits USING (user_id)
     GROUP BY user_id, n_relevant, possible
 )
-SELECT count(*) AS n_users, avg("precision") AS "precision", avg(recall) AS recall, avg("map") AS "map", avg(ndcg) AS ndcg
+SELECT
+    count(*) AS n_users,
+    avg("precision") AS "precision",
+    avg(recall) AS recall,
+    avg("map") AS "map",
+    avg(ndcg) AS ndcg
 FROM per_user

@@ -9,6 +9,7 @@ from tastemill.operators.events import rate_events
 from tastemill.operators.lists import top_lists, valid_candidates
 from tastemill.operators.ratings import clean_ratings, liked_pairs, rated_pairs
 from tastemill.sources.models import load_model, sound_vectors
+from tastemill.sources.scratch import materialize
 from tastemill.sources.tables import read_table
 
 # The length of the vectors in the tables user_factors and item_factors.
@@ -30,6 +31,10 @@ class Inputs:
         """The clean snapshot: one rating from 1 to 5 per pair."""
         return clean_ratings(self.table("ratings"))
 
+    def stored_ratings(self) -> DataFrame:
+        """``ratings`` written once to scratch space, for jobs that read them several times."""
+        return materialize(self.ratings())
+
     def rated_pairs(self) -> DataFrame:
         """The pairs of the clean snapshot, possibly repeated."""
         return rated_pairs(self.table("ratings"))

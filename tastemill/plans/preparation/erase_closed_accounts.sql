@@ -12,6 +12,10 @@ names AS (
         'ratings', 'rating_lines', 'rating_events', 'user_factors', 'candidates', 'impressions', 'store_entries'
     ]) AS table_name
 )
-SELECT names.table_name, count(owners.table_name) AS n_before, count(closed_at) AS n_removed, n_before - n_removed AS n_after
+SELECT
+    names.table_name,
+    count(owners.table_name) AS n_before,
+    count(closed_at) AS n_removed,
+    n_before - n_removed AS n_after
 FROM names LEFT JOIN owners USING (table_name) LEFT JOIN accounts USING (user_id)
 GROUP BY names.table_name

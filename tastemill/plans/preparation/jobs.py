@@ -7,6 +7,7 @@ from tastemill.functions.records import PAIR
 from tastemill.functions.text import first_number
 from tastemill.functions.times import moment
 from tastemill.operators import events, identifiers, lines, ratings
+from tastemill.operators.frames import SIDES, stack_labelled
 from tastemill.plans.inputs import Inputs
 from tastemill.sources.folders import Folder
 from tastemill.sources.merge_table import MergeTable
@@ -140,7 +141,7 @@ def dense_id_index(spark: SparkSession, tables_dir: str, *, out_dir: str | None
         index.append(lambda: identifiers.number_new_ids(rated, index.read()).withColumn("is_new", F.lit(True)))
         return index.read()
 
-    return ratings.stack_labelled("side", {side: index_of(side) for side in ("user", "item")})
+    return stack_labelled("side", {side: index_of(side) for side in SIDES})
 
 
 def erase_closed_accounts(spark: SparkSession, tables_dir: str, *, out_dir: str | None = None) -> DataFrame:
@@ -155,11 +156,8 @@ def erase_closed_accounts(spark: SparkSession, tables_dir: str, *, out_dir: str
         # The schema is the file's own here, so that no column is lost in the copy.
         rows = spark.read.parquet(table_path(tables_dir, name))
         copy = Folder(spark, table_path(run.path, name)).stage(lambda: identifiers.without_users(rows, owner, closed))
-        return ratings.stack_labelled("copied", {False: rows.select(), True: copy.select(), None: spark.range(1).select()})
+        return rows.agg(F.count("*").alias("n_before")).withColumn("n_after", copy.agg(F.count("*")).scalar())
 
     owners = {name: first_number(text) if text else F.col("user_id") for name, text in PERSONAL_TABLES.items()}
-    rows = ratings.stack_labelled("table_name", {name: erase(name, owner) for name, owner in owners.items()})
-    n_before, n_after = F.count_if(~F.col("copied")), F.count_if("copied")
-    return rows.groupBy("table_name").agg(
-        n_before.alias("n_before"), (n_before - n_after).alias("n_removed"), n_after.alias("n_after")
-    )
+    counts = stack_labelled("table_name", {name: erase(name, owner) for name, owner in owners.items()})
+    return counts.select("table_name", "n_before", F.expr("n_before - n_after AS n_removed"), "n_after")

@@ -20,7 +20,9 @@ def suspicious_raters(
     return profiling.suspicious_raters(Inputs(spark, tables_dir).ratings(), min_ratings, min_deviation)
 
 
-def cloned_raters(spark: SparkSession, tables_dir: str, *, min_ratings: int = 20, min_jaccard: float = 0.8) -> DataFrame:
+def cloned_raters(
+    spark: SparkSession, tables_dir: str, *, min_ratings: int = 20, min_jaccard: float = 0.8
+) -> DataFrame:
     """Find pairs of active accounts that rated almost the same items, as rating rings do."""
     return clones.cloned_raters(Inputs(spark, tables_dir).ratings(), min_ratings, min_jaccard)
 

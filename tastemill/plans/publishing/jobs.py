@@ -5,6 +5,7 @@ file-backed copy of the dump in ``store_entries``.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,8 +26,8 @@ def publish_lists(
 
 def read_store_lists(spark: SparkSession, tables_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Read the lists of the store's dump back into typed rows. Unsound entries go to ``quarantine``."""
-    content = Inputs(spark, tables_dir).store_dump()
-    (Run(spark, out_dir, "read_store_lists", tables_dir) / "quarantine").stage(lambda: published.unsound_entries(content))
+    content, run = Inputs(spark, tables_dir).store_dump(), Run(spark, out_dir, "read_store_lists", tables_dir)
+    (run / "quarantine").stage(lambda: published.unsound_entries(content))
     return published.stored_lists(content).withColumnRenamed("rank", "position")
 
 
@@ -43,7 +44,8 @@ def purge_store_lists(
 ) -> DataFrame:
     """Between full runs, strip withdrawn and already rated items from a store's lists. Returns the changes."""
     inputs, run = Inputs(spark, tables_dir), Run(spark, out_dir, "purge_store_lists", tables_dir)
-    return _change_store(run, inputs, store, lambda now: published.purged_payload(now, inputs.offered(), inputs.ratings()))
+    purged = partial(published.purged_payload, offered=inputs.offered(), ratings=inputs.ratings())
+    return _change_store(run, inputs, store, purged)
 
 
 def list_churn(spark: SparkSession, tables_dir: str, *, k: int = 10) -> DataFrame:

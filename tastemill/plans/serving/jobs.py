@@ -108,16 +108,14 @@ def refresh_active_users(
     """Republish the lists of just those users whose ratings arrived in the ``hours`` before ``cutoff``."""
     inputs = Inputs(spark, tables_dir)
     run = Run(spark, out_dir, "refresh_active_users", tables_dir, model_dir=model_dir, cutoff=cutoff, hours=hours, k=k)
-
-    def score() -> DataFrame:
-        arrived = events.rate_rows(inputs.table("rating_events")).where(F.col("arrived_at") < moment(cutoff))
-        recent = arrived.where(F.col("arrived_at") >= moment(cutoff) - span(timedelta(hours=hours)))
-        active = materialize(recent.select("user_id").distinct())
-        seen = lookup(inputs.rated_pairs().union(arrived.select(*PAIR)), active, "user_id", "semi")
-        return scoring.recommend_for_users(inputs.model(model_dir), k, users=active, seen=seen)
-
-    refreshed = (run / "lists").stage(score)
-    run.publish(run.store(store), published.kv_payload(refreshed))
+    model = inputs.model(model_dir)
+    arrived = events.rate_rows(inputs.table("rating_events")).where(F.col("arrived_at") < moment(cutoff))
+    recent = arrived.where(F.col("arrived_at") >= moment(cutoff) - span(timedelta(hours=hours)))
+    scorable = model.users.select(F.col("id").alias("user_id"))
+    active = (run / "users").stage(lambda: recent.select("user_id").distinct().join(scorable, "user_id", "semi"))
+    seen = lookup(inputs.rated_pairs().union(arrived.select(*PAIR)), active, "user_id", "semi")
+    refreshed = (run / "lists").stage(lambda: scoring.recommend_for_users(model, k, users=active, seen=seen))
+    run.publish(run.store(store), published.payload_for(active, refreshed))
     return refreshed
 
 
@@ -157,12 +155,16 @@ def predict_ratings(spark: SparkSession, tables_dir: str, *, model_dir: str | No
     return scoring.predict_ratings(pairs, inputs.model(model_dir))
 
 
-def recommend_for_users(spark: SparkSession, tables_dir: str, *, model_dir: str | None = None, k: int = 10) -> DataFrame:
+def recommend_for_users(
+    spark: SparkSession, tables_dir: str, *, model_dir: str | None = None, k: int = 10
+) -> DataFrame:
     """Find the best items for every user of the model, rated or not."""
     return scoring.recommend_for_users(Inputs(spark, tables_dir).model(model_dir), k)
 
 
-def recommend_for_items(spark: SparkSession, tables_dir: str, *, model_dir: str | None = None, k: int = 10) -> DataFrame:
+def recommend_for_items(
+    spark: SparkSession, tables_dir: str, *, model_dir: str | None = None, k: int = 10
+) -> DataFrame:
     """Find the most promising users for every item of the model, as audiences for campaigns."""
     return scoring.recommend_for_items(Inputs(spark, tables_dir).model(model_dir), k)
 

@@ -6,7 +6,12 @@ scored AS (
     UNION ALL
     SELECT user_id, item_id, n, 'popular' FROM (FROM accounts ANTI JOIN user_vectors USING (user_id)), popularity
 )
-SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item_id)::INT AS rank, item_id, score, basis
+SELECT
+    user_id,
+    row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item_id)::INT AS rank,
+    item_id,
+    score,
+    basis
 FROM scored ANTI JOIN clean_ratings USING (user_id, item_id)
 WHERE user_id IN (SELECT user_id FROM accounts WHERE closed_at IS NULL)
     AND item_id IN (SELECT item_id FROM item_catalog WHERE available)

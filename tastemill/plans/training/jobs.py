@@ -14,7 +14,8 @@ from tastemill.functions.times import moment, span
 from tastemill.model import FactorModel
 from tastemill.operators import conversion, embeddings, factorization, hybrid, impressions, metrics, scoring
 from tastemill.operators.factorization import AlsSettings
-from tastemill.operators.ratings import split_ratings, stack_labelled, train_and_test
+from tastemill.operators.frames import stack_labelled
+from tastemill.operators.ratings import split_ratings, train_and_test
 from tastemill.operators.skew import salted_join
 from tastemill.plans.inputs import Inputs
 from tastemill.sources.folders import Folder
@@ -34,9 +35,9 @@ def train_and_save_model(
     seed: int = 42,
 ) -> DataFrame:
     """Fit user and item vectors to all clean ratings, save them and return them as reloaded."""
-    settings = AlsSettings(rank, reg, iterations, seed)
+    inputs, settings = Inputs(spark, tables_dir), AlsSettings(rank, reg, iterations, seed)
     run = Run(spark, out_dir, "train_and_save_model", tables_dir, settings=settings)
-    model = model_stage(run / "model", lambda: factorization.fit_als(Inputs(spark, tables_dir).ratings(), settings))
+    model = model_stage(run / "model", lambda: factorization.fit_als(inputs.stored_ratings(), settings))
     return stack_labelled("side", model.sides())
 
 
@@ -51,7 +52,7 @@ def tune_factor_model(
 ) -> DataFrame:
     """Compare factor model settings by cross-validated error, then refit the best on all ratings and save it."""
     run = Run(spark, out_dir, "tune_factor_model", tables_dir, ranks=ranks, regs=regs, folds=folds)
-    results, _ = stage_tuned_model(run, Inputs(spark, tables_dir).ratings(), ranks, regs, folds)
+    results, _ = stage_tuned_model(run, Inputs(spark, tables_dir).stored_ratings(), ranks, regs, folds)
     return results
 
 
@@ -131,8 +132,12 @@ def warm_start_refit(
     start, rank = inputs.vectors("item", model_dir)
     settings = AlsSettings(rank, reg, iterations)
     run = Run(spark, out_dir, "warm_start_refit", tables_dir, model_dir=model_dir, settings=settings)
-    model = model_stage(run / "model", lambda: factorization.refit_from(inputs.ratings(), start, settings, run / "progress"))
-    return stack_labelled("side", model.sides()).select("side", "id", F.posexplode("features").alias("dim", "value"))
+
+    def refit() -> FactorModel:
+        return factorization.refit_from(inputs.stored_ratings(), start, settings, run / "progress")
+
+    vectors = stack_labelled("side", model_stage(run / "model", refit).sides())
+    return vectors.select("side", "id", F.posexplode("features").alias("dim", "value"))
 
 
 def bias_baseline(spark: SparkSession, tables_dir: str, *, iterations: int = 10) -> DataFrame:

@@ -32,8 +32,12 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
-    def create(self) -> None:
+    def is_file(self) -> bool:
+        return self._files.getFileStatus(self._location).isFile()
+
+    def create(self) -> "Folder":
         self._files.mkdirs(self._location)
+        return self
 
     def names(self) -> list[str]:
         """The visible entries, sorted."""

@@ -1,7 +1,7 @@
 """Structured Streaming jobs.
 
-Each module has a ``StreamJob`` that runs on any stream, and a function that backfills it from the
-archived tables. Results do not depend on the order of arrival, on batch sizes or on restarts, except
+Each module has a ``StreamJob`` that runs on any stream, and a function that runs it on the input
+tables. Results do not depend on the order of arrival, on batch sizes or on restarts, except
 that online training by its nature learns in the order given.
 """
 

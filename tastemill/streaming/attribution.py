@@ -10,12 +10,12 @@ from tastemill.functions.times import moment, span
 from tastemill.operators.impressions import RESPONSE_TIME, TIMELINE_SCHEMA, credit_ratings, timeline
 from tastemill.operators.ordered import latest
 from tastemill.operators.skew import lookup
-from tastemill.plans.inputs import Inputs
 from tastemill.sources.folders import Folder
 from tastemill.sources.merge_table import MergeTable
 from tastemill.sources.runs import Run
 from tastemill.sources.scratch import materialize
 from tastemill.streaming.base import StreamJob
+from tastemill.streaming.feeds import run_on_feeds, table_feed
 
 CREDIT_SCHEMA = (
     "event_id bigint, impression_id bigint, user_id bigint, item_id bigint, "
@@ -57,9 +57,15 @@ class RatingAttribution(StreamJob):
 
 
 def stream_rating_attribution(
-    spark: SparkSession, tables_dir: str, *, out_dir: str | None = None, hours: int = 24, batches: int = 3
+    spark: SparkSession,
+    tables_dir: str,
+    *,
+    out_dir: str | None = None,
+    hours: int = 24,
+    batches: int = 3,
+    every: str | None = None,
 ) -> DataFrame:
     """Stream impressions and ratings, and credit each rating to the last time its item was shown to its user."""
-    inputs = Inputs(spark, tables_dir)
-    job = RatingAttribution(Run(spark, out_dir, "stream_rating_attribution", tables_dir, hours=hours), timedelta(hours=hours))
-    return job.replay({"served_at": inputs.table("impressions"), "arrived_at": inputs.table("rating_events")}, batches)
+    run = Run(spark, out_dir, "stream_rating_attribution", tables_dir, hours=hours)
+    feeds = [table_feed(run, tables_dir, name, batches) for name in ("impressions", "rating_events")]
+    return run_on_feeds(RatingAttribution(run, timedelta(hours=hours)), *feeds, every=every)

@@ -1,20 +1,23 @@
 """Each item's rating count and mean, kept current while ratings are given, changed and withdrawn."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.functions.records import PAIR, is_like
 from tastemill.operators.events import CHANGE_SCHEMA, pair_states, rating_changes
-from tastemill.operators.ratings import stack_labelled
+from tastemill.operators.frames import stack_labelled, sum_by
 from tastemill.operators.skew import lookup
-from tastemill.plans.inputs import Inputs
 from tastemill.sources.folders import Folder
 from tastemill.sources.merge_table import MergeTable
 from tastemill.sources.runs import Run
 from tastemill.streaming.base import StreamJob
+from tastemill.streaming.feeds import run_on_feeds, table_feed
 
 # Decimal totals let a withdrawn rating cancel exactly, so no error builds up over the life of the stream.
 TOTAL_TYPE = "decimal(38, 16)"
+ITEM_SCHEMA = f"item_id bigint, n_ratings bigint, n_likes bigint, total {TOTAL_TYPE}"
 
 
 class ItemAverages(StreamJob):
@@ -23,7 +26,7 @@ class ItemAverages(StreamJob):
     def __init__(self, folder: Folder):
         super().__init__(folder)
         self.pairs = MergeTable(folder / "pairs", CHANGE_SCHEMA, pair_states)
-        self.items = MergeTable(folder / "items", f"item_id bigint, n_ratings bigint, n_likes bigint, total {TOTAL_TYPE}", _add_up)
+        self.items = MergeTable(folder / "items", ITEM_SCHEMA, partial(sum_by, ["item_id"]))
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return rating_changes(events)
@@ -38,18 +41,22 @@ class ItemAverages(StreamJob):
             (F.col("sign") * is_like().cast("int")).alias("n_likes"),
             (F.col("sign") * F.col("rating")).cast(TOTAL_TYPE).alias("total"),
         )
-        self.items.commit(version, lambda: _add_up(effects))
+        self.items.commit(version, lambda: sum_by(["item_id"], effects))
 
     def result(self) -> DataFrame:
         mean = (F.col("total").cast("double") / F.col("n_ratings")).alias("mean_rating")
         return self.items.read().where("n_ratings > 0").select("item_id", "n_ratings", "n_likes", mean)
 
 
-def _add_up(effects: DataFrame) -> DataFrame:
-    return effects.groupBy("item_id").agg(*(F.sum(name).alias(name) for name in ("n_ratings", "n_likes", "total")))
-
-
-def stream_item_averages(spark: SparkSession, tables_dir: str, *, out_dir: str | None = None, batches: int = 3) -> DataFrame:
+def stream_item_averages(
+    spark: SparkSession,
+    tables_dir: str,
+    *,
+    out_dir: str | None = None,
+    batches: int = 3,
+    every: str | None = None,
+) -> DataFrame:
     """Stream the change feed and keep each item's count of ratings, count of likes and mean up to date."""
-    job = ItemAverages(Run(spark, out_dir, "stream_item_averages", tables_dir))
-    return job.replay({"arrived_at": Inputs(spark, tables_dir).table("rating_events")}, batches)
+    run = Run(spark, out_dir, "stream_item_averages", tables_dir)
+    job = ItemAverages(run)
+    return run_on_feeds(job, table_feed(run, tables_dir, "rating_events", batches), every=every)

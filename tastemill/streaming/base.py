@@ -1,10 +1,8 @@
-"""What all streaming jobs share: starting a query, applying a batch exactly once, and replaying archives."""
+"""What all streaming jobs share: starting a query and applying each batch exactly once."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from functools import partial
-from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +12,6 @@ from tastemill.functions.times import moment, whole_seconds
 from tastemill.limits import parallelism
 from tastemill.operators.events import rate_rows
 from tastemill.sources.folders import Folder
-from tastemill.sources.periods import arrival_periods
 from tastemill.sources.scratch import scratch_path, scratch_scope
 
 # State that grows with the data belongs on disk rather than in the executors' heap.
@@ -61,26 +58,6 @@ class StreamJob(ABC):
         """Process whatever has arrived since the last run."""
         self.start(*streams).awaitTermination()
 
-    def replay(self, archives: Mapping[str, DataFrame], batches: int) -> DataFrame:
-        """Backfill from archived feeds, each given under the name of its column of arrival times.
-
-        Every feed is delivered to an inbox of its own period by period, and the job is started from its
-        checkpoint after each delivery. A second replay delivers only the rows that are new.
-        """
-        inboxes = {time: self.folder / "inbox" / time for time in archives}
-        streams, deliveries = [], []
-        for time, feed in archives.items():
-            inboxes[time].create()
-            reader = self.spark.readStream.schema(feed.schema).option("recursiveFileLookup", "true")
-            streams.append(reader.parquet(inboxes[time].path))
-            periods = enumerate(arrival_periods(self.folder / "periods" / time, feed, time, batches))
-            deliveries.append([partial((inboxes[time] / n).stage, partial(feed.where, period)) for n, period in periods])
-        for together in zip_longest(*deliveries):
-            for deliver in filter(None, together):
-                deliver()
-            self.catch_up(*streams)
-        return self.result()
-
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Writing the batch runs its stateful operators once; the copy is then read with adaptive execution.
         with scratch_scope(self.spark):

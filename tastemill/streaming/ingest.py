@@ -9,8 +9,9 @@ from tastemill.plans.inputs import Inputs
 from tastemill.sources.folders import Folder
 from tastemill.sources.merge_table import MergeTable
 from tastemill.sources.runs import Run
-from tastemill.sources.text_files import watch_lines, write_lines
+from tastemill.sources.text_files import watch_lines
 from tastemill.streaming.base import StreamJob
+from tastemill.streaming.feeds import Feed, archived_files_feed, run_on_feeds
 
 RATING_SCHEMA = "user_id bigint, item_id bigint, rating double, n_lines bigint"
 
@@ -44,18 +45,19 @@ def _merge(rows: DataFrame) -> DataFrame:
 
 
 def stream_ingest_rating_files(
-    spark: SparkSession, tables_dir: str, *, out_dir: str | None = None, sep: str = "::", batches: int = 3
+    spark: SparkSession,
+    tables_dir: str,
+    *,
+    out_dir: str | None = None,
+    files_dir: str | None = None,
+    sep: str = "::",
+    batches: int = 3,
+    every: str | None = None,
 ) -> DataFrame:
-    """Deliver the files archived in ``rating_lines`` to a watched folder and upsert them into the snapshot."""
-    inputs = Inputs(spark, tables_dir)
-    run = Run(spark, out_dir, "stream_ingest_rating_files", tables_dir, sep=sep, batches=batches)
-    job, inbox = FileIngest(run, inputs.ratings(), sep), run / "inbox"
-
-    def deliver(number: int) -> None:
-        files = inputs.table("rating_lines").where(F.pmod(F.xxhash64("file_name"), F.lit(batches)) == number)
-        (inbox / number).once(lambda folder: write_lines(files, folder.path))
-
-    for number in range(batches):
-        deliver(number)
-        job.catch_up(watch_lines(spark, inbox.path))
-    return job.result()
+    """Watch a folder for rating files and upsert their valid lines into the snapshot.
+
+    Without ``files_dir``, the files archived in ``rating_lines`` are delivered again.
+    """
+    run = Run(spark, out_dir, "stream_ingest_rating_files", tables_dir, files_dir=files_dir, sep=sep, batches=batches)
+    feed = archived_files_feed(run, tables_dir, batches) if files_dir is None else Feed(watch_lines(spark, files_dir))
+    return run_on_feeds(FileIngest(run, Inputs(spark, tables_dir).ratings(), sep), feed, every=every)

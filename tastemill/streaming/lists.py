@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.functions.records import EVENT_ORDER, is_like
-from tastemill.functions.text import list_key
 from tastemill.functions.vectors import mean_vector
 from tastemill.model import FactorModel
 from tastemill.operators.events import CHANGE_SCHEMA, pair_states, rating_changes
 from tastemill.operators.ordered import top_k
-from tastemill.operators.published import kv_payload, stored_lists
+from tastemill.operators.published import payload_for, stored_lists
 from tastemill.operators.scoring import recommend_for_users, with_vectors
 from tastemill.operators.skew import lookup
 from tastemill.plans.inputs import Inputs
@@ -19,6 +18,7 @@ from tastemill.sources.runs import Run, StoreChoice
 from tastemill.sources.scratch import materialize
 from tastemill.sources.stores import KeyValueStore
 from tastemill.streaming.base import StreamJob
+from tastemill.streaming.feeds import run_on_feeds, table_feed
 
 
 class ListRefresh(StreamJob):
@@ -50,7 +50,7 @@ class ListRefresh(StreamJob):
         recent = top_k(liked, ["user_id"], [F.desc(column) for column in EVENT_ORDER], self.n_recent)
         profiles = recent.groupBy("user_id").agg(mean_vector("features", self.rank)).toDF("id", "features")
         lists = recommend_for_users(FactorModel(profiles, self.item_vectors, self.rank), self.k, seen=rated)
-        self.store.publish(users.select(list_key("user", "user_id").alias("key")).join(kv_payload(lists), "key", "left"))
+        self.store.publish(payload_for(users, lists))
 
     def result(self) -> DataFrame:
         return stored_lists(self.store.read())
@@ -65,9 +65,9 @@ def stream_refresh_lists(
     model_dir: str | None = None,
     k: int = 10,
     batches: int = 3,
+    every: str | None = None,
 ) -> DataFrame:
     """Stream the change feed and republish a user's list whenever they rate. Returns the store's lists."""
-    inputs = Inputs(spark, tables_dir)
     run = Run(spark, out_dir, "stream_refresh_lists", tables_dir, model_dir=model_dir, k=k)
-    job = ListRefresh(run, run.store(store), *inputs.vectors("item", model_dir), k)
-    return job.replay({"arrived_at": inputs.table("rating_events")}, batches)
+    job = ListRefresh(run, run.store(store), *Inputs(spark, tables_dir).vectors("item", model_dir), k)
+    return run_on_feeds(job, table_feed(run, tables_dir, "rating_events", batches), every=every)

@@ -1,10 +1,13 @@
 """The served model's daily error, watched as new ratings arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.functions.times import day_of
 from tastemill.model import FactorModel
+from tastemill.operators.frames import sum_by
 from tastemill.operators.metrics import error
 from tastemill.operators.scoring import predict_ratings
 from tastemill.plans.inputs import Inputs
@@ -12,6 +15,7 @@ from tastemill.sources.folders import Folder
 from tastemill.sources.merge_table import MergeTable
 from tastemill.sources.runs import Run
 from tastemill.streaming.base import StreamJob, first_deliveries
+from tastemill.streaming.feeds import run_on_feeds, table_feed
 
 DAY_SCHEMA = "day date, n_scored bigint, n_unscored bigint, squared double, absolute double"
 
@@ -23,7 +27,7 @@ class PredictionError(StreamJob):
         super().__init__(folder)
         self.model = model
         self.max_disorder = max_disorder
-        self.days = MergeTable(folder / "days", DAY_SCHEMA, _add_up)
+        self.days = MergeTable(folder / "days", DAY_SCHEMA, partial(sum_by, ["day"]))
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return first_deliveries(events, self.max_disorder)
@@ -36,17 +40,13 @@ class PredictionError(StreamJob):
             (error() * error()).alias("squared"),
             F.abs(error()).alias("absolute"),
         )
-        self.days.commit(version, lambda: _add_up(errors))
+        self.days.commit(version, lambda: sum_by(["day"], errors))
 
     def result(self) -> DataFrame:
         rmse, mae = F.sqrt(F.try_divide("squared", "n_scored")), F.try_divide("absolute", "n_scored")
         return self.days.read().select("day", "n_scored", "n_unscored", rmse.alias("rmse"), mae.alias("mae"))
 
 
-def _add_up(errors: DataFrame) -> DataFrame:
-    return errors.groupBy("day").agg(*(F.sum(name).alias(name) for name in errors.drop("day").columns))
-
-
 def stream_prediction_error(
     spark: SparkSession,
     tables_dir: str,
@@ -55,9 +55,9 @@ def stream_prediction_error(
     model_dir: str | None = None,
     max_disorder: str | None = None,
     batches: int = 3,
+    every: str | None = None,
 ) -> DataFrame:
     """Stream the change feed against the model and keep a table of its error per day."""
-    inputs = Inputs(spark, tables_dir)
     run = Run(spark, out_dir, "stream_prediction_error", tables_dir, model_dir=model_dir, max_disorder=max_disorder)
-    job = PredictionError(run, inputs.model(model_dir), max_disorder)
-    return job.replay({"arrived_at": inputs.table("rating_events")}, batches)
+    job = PredictionError(run, Inputs(spark, tables_dir).model(model_dir), max_disorder)
+    return run_on_feeds(job, table_feed(run, tables_dir, "rating_events", batches), every=every)

@@ -10,12 +10,12 @@ from tastemill.functions.times import moment, span
 from tastemill.operators.events import SESSION_GAP, rate_rows, rating_sessions
 from tastemill.operators.ordered import latest
 from tastemill.operators.skew import lookup
-from tastemill.plans.inputs import Inputs
 from tastemill.sources.folders import Folder
 from tastemill.sources.merge_table import MergeTable
 from tastemill.sources.runs import Run
 from tastemill.sources.scratch import materialize
 from tastemill.streaming.base import StreamJob
+from tastemill.streaming.feeds import run_on_feeds, table_feed
 
 SESSION = ["user_id", "session_start"]
 EVENT_SCHEMA = "user_id bigint, item_id bigint, event_time timestamp_ntz, event_id bigint"
@@ -56,16 +56,23 @@ class RatingSessions(StreamJob):
             return lookup(recent, starts, "user_id").where("event_time >= since").drop("since")
 
         rebuilt = rating_sessions(materialize(self.events.read(version, affected)), self.gap)
-        self.sessions.commit(version, lambda: rebuilt.join(reopened, SESSION, "full").withColumn("version", F.lit(version)))
+        with_withdrawn = rebuilt.join(reopened, SESSION, "full")
+        self.sessions.commit(version, lambda: with_withdrawn.withColumn("version", F.lit(version)))
 
     def result(self) -> DataFrame:
         return self.sessions.read().where(F.col("session_end").isNotNull()).drop("version")
 
 
 def stream_rating_sessions(
-    spark: SparkSession, tables_dir: str, *, out_dir: str | None = None, gap_minutes: int = 30, batches: int = 3
+    spark: SparkSession,
+    tables_dir: str,
+    *,
+    out_dir: str | None = None,
+    gap_minutes: int = 30,
+    batches: int = 3,
+    every: str | None = None,
 ) -> DataFrame:
     """Stream the change feed and group each user's ratings into sessions."""
     run = Run(spark, out_dir, "stream_rating_sessions", tables_dir, gap_minutes=gap_minutes)
     job = RatingSessions(run, timedelta(minutes=gap_minutes))
-    return job.replay({"arrived_at": Inputs(spark, tables_dir).table("rating_events")}, batches)
+    return run_on_feeds(job, table_feed(run, tables_dir, "rating_events", batches), every=every)

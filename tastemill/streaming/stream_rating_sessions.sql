@@ -3,7 +3,10 @@ WITH marked AS (
     FROM rate_events
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (pause > INTERVAL 30 MINUTES) OVER (PARTITION BY user_id ORDER BY event_time, event_id) AS session
+    SELECT
+        *,
+        count(*) FILTER (pause > INTERVAL 30 MINUTES)
+            OVER (PARTITION BY user_id ORDER BY event_time, event_id) AS session
     FROM marked
 )
 SELECT

@@ -1,5 +1,7 @@
 """Adjusting a factor model to new ratings between full retrainings."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,17 +9,19 @@ from tastemill.functions.records import EVENT_ORDER, PAIR
 from tastemill.functions.vectors import mean_vector
 from tastemill.model import FactorModel
 from tastemill.operators.factorization import nudge, single_precision
+from tastemill.operators.frames import SIDES, by_side, stack_labelled
 from tastemill.operators.metrics import rating_error
 from tastemill.operators.ordered import latest
-from tastemill.operators.ratings import by_side, stack_labelled
 from tastemill.operators.scoring import predict_ratings
 from tastemill.operators.skew import lookup
 from tastemill.plans.inputs import Inputs
 from tastemill.sources.folders import Folder
 from tastemill.sources.merge_table import MergeTable
+from tastemill.sources.models import ModelRegistry
 from tastemill.sources.runs import Run
 from tastemill.sources.scratch import materialize
 from tastemill.streaming.base import StreamJob, first_deliveries
+from tastemill.streaming.feeds import run_on_feeds, table_feed
 
 VECTOR = ["side", "id"]
 VECTOR_SCHEMA = "side string, id bigint, features array<float>, version int"
@@ -29,6 +33,7 @@ class OnlineTraining(StreamJob):
     A batch moves the vectors of its users and then of its items toward its ratings. Items move less, as
     they rest on more history. New ids start from their side's mean vector. Before learning from a batch,
     the job writes its error on that batch to ``errors``, which is an honest measure of held-out accuracy.
+    Withdrawn ratings are not unlearned; that is left to the next full retraining.
     """
 
     def __init__(
@@ -54,16 +59,14 @@ class OnlineTraining(StreamJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         ratings = materialize(latest(batch, PAIR, EVENT_ORDER).select(*PAIR, "rating"))
-        ids = materialize(by_side(ratings).distinct())
-        stored = self.vectors.read(version - 1, lambda vectors: lookup(vectors, ids, VECTOR, "semi"))
-        known = lookup(ids, self.typical, "side", "left").join(stored, VECTOR, "left")
-        features = F.coalesce("features", "typical", F.array_repeat(F.lit(self.rank**-0.5), self.rank))
-        before = self._as_model(materialize(known.select(*VECTOR, features.alias("features"))))
-        (self.folder / "errors" / f"version={version}").stage(lambda: rating_error(predict_ratings(ratings, before)))
+        model = self._vectors_for(ratings, version - 1)
+        predictions = materialize(predict_ratings(ratings, model))
+        (self.folder / "errors" / f"version={version}").stage(lambda: rating_error(predictions))
 
-        users = materialize(nudge(ratings, before, "user", self.user_inertia))
-        items = nudge(ratings, FactorModel(users, before.items, self.rank), "item", self.item_inertia)
-        self.vectors.commit(version, lambda: _as_rows(FactorModel(users, items, self.rank), version))
+        model = replace(model, users=materialize(nudge(predictions, model, "user", self.user_inertia)))
+        predictions = materialize(predict_ratings(ratings, model))
+        model = replace(model, items=nudge(predictions, model, "item", self.item_inertia))
+        self.vectors.commit(version, lambda: _as_rows(model, version))
 
     def model(self, version: int | None = None) -> FactorModel:
         """The model as of a version, by default the latest. Both sides always come from the same one."""
@@ -73,8 +76,22 @@ class OnlineTraining(StreamJob):
         """Every vector, with the ``version`` that last changed it."""
         return self.vectors.read()
 
+    def release(self, registry: ModelRegistry) -> None:
+        """Save the latest version as a whole model and put it in service."""
+        version = max(self.vectors.versions())
+        registry.add(f"online-{version}", lambda: self.model(version))
+        registry.promote(f"online-{version}")
+
+    def _vectors_for(self, ratings: DataFrame, version: int) -> FactorModel:
+        """The part of a version that these ratings touch, with starting vectors for the ids it lacks."""
+        ids = materialize(by_side(ratings).distinct())
+        stored = self.vectors.read(version, lambda vectors: lookup(vectors, ids, VECTOR, "semi"))
+        known = lookup(ids, self.typical, "side", "left", table_rows=len(SIDES)).join(stored, VECTOR, "left")
+        features = F.coalesce("features", "typical", F.array_repeat(F.lit(self.rank**-0.5), self.rank))
+        return self._as_model(materialize(known.select(*VECTOR, features.alias("features"))))
+
     def _as_model(self, rows: DataFrame) -> FactorModel:
-        users, items = (rows.where(F.col("side") == side).select("id", "features") for side in ("user", "item"))
+        users, items = (rows.where(F.col("side") == side).select("id", "features") for side in SIDES)
         return FactorModel(users, items, self.rank)
 
 
@@ -91,9 +108,14 @@ def stream_online_training(
     model_dir: str | None = None,
     max_disorder: str | None = None,
     batches: int = 3,
+    every: str | None = None,
 ) -> DataFrame:
-    """Stream the change feed and keep adjusting the model's vectors to it. Returns the final vectors."""
-    inputs = Inputs(spark, tables_dir)
+    """Stream the change feed and keep adjusting the model's vectors to it. Returns the final vectors.
+
+    The last version is also put in service in the run's ``registry``, which scoring jobs can read.
+    """
     run = Run(spark, out_dir, "stream_online_training", tables_dir, model_dir=model_dir, max_disorder=max_disorder)
-    job = OnlineTraining(run, inputs.model(model_dir), max_disorder=max_disorder)
-    return job.replay({"arrived_at": inputs.table("rating_events")}, batches)
+    job = OnlineTraining(run, Inputs(spark, tables_dir).model(model_dir), max_disorder=max_disorder)
+    vectors = run_on_feeds(job, table_feed(run, tables_dir, "rating_events", batches), every=every)
+    job.release(ModelRegistry(run / "registry"))
+    return vectors

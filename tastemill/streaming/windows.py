@@ -1,19 +1,22 @@
 """Ratings per item and hour, counted as they arrive."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.functions.times import hour_of, moment, span
-from tastemill.plans.inputs import Inputs
+from tastemill.operators.frames import sum_by
 from tastemill.sources.folders import Folder
 from tastemill.sources.merge_table import MergeTable
 from tastemill.sources.runs import Run
 from tastemill.streaming.base import StreamJob, first_deliveries
+from tastemill.streaming.feeds import run_on_feeds, table_feed
 
 WINDOW = ["window_start", "item_id"]
-WINDOW_SCHEMA = "window_start timestamp_ntz, item_id bigint"
+RATER_SCHEMA = "window_start timestamp_ntz, item_id bigint, user_id bigint"
+HOUR_SCHEMA = "window_start timestamp_ntz, item_id bigint, n_events bigint, n_users bigint, total double"
 
 
 class ItemWindows(StreamJob):
@@ -27,8 +30,8 @@ class ItemWindows(StreamJob):
         super().__init__(folder)
         self.max_delay = max_delay
         self.max_disorder = max_disorder
-        self.raters = MergeTable(folder / "raters", f"{WINDOW_SCHEMA}, user_id bigint")
-        self.hours = MergeTable(folder / "hours", f"{WINDOW_SCHEMA}, n_events bigint, n_users bigint, total double", _add_up)
+        self.raters = MergeTable(folder / "raters", RATER_SCHEMA)
+        self.hours = MergeTable(folder / "hours", HOUR_SCHEMA, partial(sum_by, WINDOW))
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return first_deliveries(events, self.max_disorder)
@@ -44,17 +47,14 @@ class ItemWindows(StreamJob):
         known = self.raters.read(version - 1).where(F.col("window_start") >= moment(earliest))
         raters = counted.select(*known.columns).distinct()
         newcomers = self.raters.commit(version, lambda: raters.join(known, known.columns, "anti"))
-        events = counted.select(*WINDOW, F.lit(1).alias("n_events"), F.lit(0).alias("n_users"), F.col("rating").alias("total"))
-        self.hours.commit(version, lambda: _add_up(events.union(newcomers.select(*WINDOW, F.lit(0), F.lit(1), F.lit(0.0)))))
+        events = counted.selectExpr(*WINDOW, "1 AS n_events", "0 AS n_users", "rating AS total")
+        users = newcomers.selectExpr(*WINDOW, "0 AS n_events", "1 AS n_users", "0d AS total")
+        self.hours.commit(version, lambda: sum_by(WINDOW, events.union(users)))
 
     def result(self) -> DataFrame:
         return self.hours.read().withColumn("mean_rating", F.col("total") / F.col("n_events")).drop("total")
 
 
-def _add_up(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(*WINDOW).agg(*(F.sum(name).alias(name) for name in ("n_events", "n_users", "total")))
-
-
 def stream_item_windows(
     spark: SparkSession,
     tables_dir: str,
@@ -63,8 +63,9 @@ def stream_item_windows(
     late_hours: int = 24,
     max_disorder: str | None = None,
     batches: int = 3,
+    every: str | None = None,
 ) -> DataFrame:
     """Stream the change feed and count ratings and raters per item and hour, setting late events aside."""
     run = Run(spark, out_dir, "stream_item_windows", tables_dir, late_hours=late_hours, max_disorder=max_disorder)
     job = ItemWindows(run, timedelta(hours=late_hours), max_disorder)
-    return job.replay({"arrived_at": Inputs(spark, tables_dir).table("rating_events")}, batches)
+    return run_on_feeds(job, table_feed(run, tables_dir, "rating_events", batches), every=every)

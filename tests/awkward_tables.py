@@ -96,7 +96,7 @@ def awkward_rows(seed: int = 1) -> dict[str, list[tuple]]:
         "store_entries": maker.store_entries(),
         "impressions": impressions,
         "orders": [(order, maker.pair()[0]) for order in range(80)],
-        "lineitem": [(maker.pick(range(90)), maker.pair()[1], maker.spoiled(maker.pick(range(-5, 70)))) for _ in range(300)],
+        "lineitem": maker.order_lines(),
     }
 
 
@@ -135,7 +135,8 @@ class _Maker:
         texts = ["{}::{}::{}".format(*self.pair(), self.rating()) for _ in range(400)]
         texts = self.with_copies(texts + BROKEN_LINES + ODD_VALID_LINES)
         names = ["a.txt"] * 5 + ["A.txt", "_hidden", "café 50%+=.txt", "deep/er:1.txt", ""]
-        return [(line_id, self.pick(names), text) for line_id, text in enumerate(texts)] + [(-1, "mark", "\ufeff4::34::5")]
+        starts_with_a_mark = (-1, "marked.txt", "\ufeff4::34::5")
+        return [(line_id, self.pick(names), text) for line_id, text in enumerate(texts)] + [starts_with_a_mark]
 
     def impressions(self) -> list[tuple]:
         def arm(user):
@@ -143,15 +144,17 @@ class _Maker:
 
         pairs = [self.pair() for _ in range(500)]
         slots = [None, *range(1, 9)]
-        return self.with_copies([(key, *pair, self.pick(slots), arm(pair[0]), self.time()) for key, pair in enumerate(pairs)])
+        rows = [(key, *pair, self.pick(slots), arm(pair[0]), self.time()) for key, pair in enumerate(pairs)]
+        return self.with_copies(rows)
 
     def events(self, impressions: list[tuple]) -> list[tuple]:
         delays = [timedelta(0), timedelta(seconds=1.7), timedelta(hours=24), timedelta(hours=24, microseconds=-1)]
         reactions = [(row[1:3], row[5] + self.pick(delays)) for row in self.chance.sample(impressions, 150)]
+        lags = [*delays, timedelta(hours=-3), timedelta(hours=24, microseconds=1), timedelta(days=15)]
         rows = []
         for key, (pair, time) in enumerate(reactions + [(self.pair(), self.time()) for _ in range(700)]):
             kind = self.spoiled(self.pick(["rate"] * 5 + ["delete"]), ["RATE", "skip", "", None])
-            arrived = time + self.pick([*delays, timedelta(hours=-3), timedelta(hours=24, microseconds=1), timedelta(days=15)])
+            arrived = time + self.pick(lags)
             rows.append((key, *pair, kind, self.rating(), self.spoiled(time, [None]), arrived))
         return self.with_copies(rows)
 
@@ -163,8 +166,9 @@ class _Maker:
 
     def catalog(self) -> list[tuple]:
         tags = ["drama", " Drama ", "COMEDY", "café", "CAFÉ", "\tsport", "crime", "", " ", None]
+        available = [True] * 6 + [False, None]
         return [
-            (item, None, self.spoiled(self.chance.choices(tags, k=item % 4), [None]), self.pick([True] * 6 + [False, None]))
+            (item, None, self.spoiled(self.chance.choices(tags, k=item % 4), [None]), self.pick(available))
             for item in [*ITEMS[:-1], *range(500, 516)]
         ]
 
@@ -177,6 +181,9 @@ class _Maker:
         ]
         return self.with_copies([row for row in rows if row[0] not in range(40, 48)])
 
+    def order_lines(self) -> list[tuple]:
+        return [(self.pick(range(90)), self.pair()[1], self.spoiled(self.pick(range(-5, 70)))) for _ in range(300)]
+
     def store_entries(self) -> list[tuple]:
         def value() -> str:
             items = self.chance.choices(ITEMS, k=self.pick([1, 2, 12]))

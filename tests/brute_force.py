@@ -28,7 +28,8 @@ def predictions(pairs: pd.DataFrame, users: Vectors, items: Vectors) -> np.ndarr
 
 
 def als_loss(ratings: pd.DataFrame, users: Vectors, items: Vectors, reg: float = 0.1) -> float:
-    lengths = sum(users[user] @ users[user] + items[item] @ items[item] for user, item in zip(ratings.user_id, ratings.item_id))
+    vectors = [*map(users.get, ratings.user_id), *map(items.get, ratings.item_id)]
+    lengths = sum(vector @ vector for vector in vectors)
     return ((predictions(ratings, users, items) - ratings.rating) ** 2).sum() + reg * lengths
 
 

@@ -33,7 +33,7 @@ def assert_matches_sql(result: DataFrame | pa.Table, tables_dir: str, job: str)
     """The result has the columns, types and rows of the job's SQL definition."""
     actual = result.toArrow() if isinstance(result, DataFrame) else result
     expected = run_sql(tables_dir, sql_definitions()[job])
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_frames(actual.to_pandas(integer_object_nulls=True), expected.to_pandas(integer_object_nulls=True))
 
 

@@ -91,7 +91,8 @@ def every_customer_gets_parts_not_bought(result, tables):
 
 
 def fitted_sides(result: pd.DataFrame) -> list[Vectors]:
-    return [as_vectors(result.id[result.side == side], result.features[result.side == side]) for side in ("user", "item")]
+    sides = (result[result.side == side] for side in ("user", "item"))
+    return [as_vectors(rows.id, rows.features) for rows in sides]
 
 
 @checks(EXACT, "train_and_save_model")
@@ -190,9 +191,10 @@ def new_vectors_solve_their_least_squares(result, tables):
     ratings, rows = cleaned(tables, "FROM clean_ratings"), []
     stored = {side: stored_vectors(tables, f"{side}_vectors") for side in ("user", "item")}
     for side, other in (("user", "item"), ("item", "user")):
-        usable = ratings[~ratings[f"{side}_id"].isin(list(stored[side])) & ratings[f"{other}_id"].isin(list(stored[other]))]
-        counts = Counter(usable[f"{side}_id"])
-        rows += [(*row, counts[row[1]]) for row in value_rows(side, brute_force.ridge_side(usable, side, stored[other]))]
+        unknown = ratings[~ratings[f"{side}_id"].isin(list(stored[side]))]
+        usable = unknown[unknown[f"{other}_id"].isin(list(stored[other]))]
+        counts, solved = Counter(usable[f"{side}_id"]), brute_force.ridge_side(usable, side, stored[other])
+        rows += [(*row, counts[row[1]]) for row in value_rows(side, solved)]
     assert_equal_rows(result, rows)
 
 

@@ -43,7 +43,8 @@ def test_store_changes_are_completed_after_a_stop_and_then_none_remain(spark, aw
     store.publish(spark.read.parquet(f"{awkward_tables}/store_entries.parquet").toDF("key", "value"))
     with pytest.raises(ConnectionError):
         job(spark, awkward_tables, out_dir=(folder / "run").path, store=StoppingStore(store.folder))
-    assert_matches_sql(job(spark, awkward_tables, out_dir=(folder / "run").path, store=store), awkward_tables, job.__name__)
+    changes = job(spark, awkward_tables, out_dir=(folder / "run").path, store=store)
+    assert_matches_sql(changes, awkward_tables, job.__name__)
     assert job(spark, awkward_tables, store=store).isEmpty()
     assert ("lock:7", "1:1.000000") in store.read().collect()
 

@@ -11,7 +11,7 @@ from pyspark.ml.evaluation import RankingEvaluator
 
 from tastemill.functions.scores import rounded_array, share_of
 from tastemill.model import FactorModel
-from tastemill.operators import lists, metrics, published, scoring
+from tastemill.operators import list_metrics, lists, metrics, published, scoring
 from tastemill.operators.matching import best_cells
 from tests.compare import assert_rows, physical_plan
 
@@ -79,7 +79,8 @@ def test_an_unknown_user_is_counted_and_served_popular_items(model, train, held_
 
 
 def test_ranking_metrics_agree_with_mllib(spark, model, train, held_out):
-    measured = metrics.ranking_metrics(scoring.recommend_for_users(model, 2, seen=train), held_out.where("rating >= 4"), 2)
+    unseen = scoring.recommend_for_users(model, 2, seen=train)
+    measured = list_metrics.ranking_metrics(unseen, held_out.where("rating >= 4"), 2)
     judged = [([11.0, 13.0], [11.0]), ([10.0, 13.0], [14.0]), ([12.0, 10.0], [10.0])]
     table = spark.createDataFrame(judged, ["prediction", "label"])
     names = ["precisionAtK", "recallAtK", "meanAveragePrecisionAtK", "ndcgAtK"]

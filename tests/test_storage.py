@@ -20,7 +20,7 @@ def never_called():
 
 def failing_rows(spark):
     """Seven of eight tasks write their rows before the last one fails."""
-    return spark.range(8, numPartitions=8).select("id", F.when(F.col("id") < 7, 1).otherwise(F.raise_error("stop")).alias("n"))
+    return spark.range(8, numPartitions=8).selectExpr("id", "if(id < 7, 1, raise_error('stop')) AS n")
 
 
 def tiny_model(spark, value):

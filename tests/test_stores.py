@@ -64,7 +64,7 @@ def test_values_are_replaced_whole_and_nulls_delete(spark, store):
 
 def test_a_publication_that_stopped_midway_is_completed_by_the_next(spark, store):
     payload = numbered_payload(spark, 64, tasks=32)
-    broken = payload.withColumn("value", F.when(F.col("value") != "63", F.col("value")).otherwise(F.raise_error("stop")))
+    broken = payload.withColumn("value", F.expr("if(value != '63', value, raise_error('stop'))"))
     with pytest.raises(Exception, match="stop"):
         store.publish(broken)
     assert 0 < store.read().count() < 64

@@ -12,7 +12,7 @@ from tastemill.sources.stores import FileStore
 from tastemill.sources.tables import SCHEMAS
 from tastemill.sources.text_files import watch_lines, write_lines
 from tastemill.streaming.attribution import RatingAttribution
-from tastemill.streaming.averages import ItemAverages
+from tastemill.streaming.averages import ItemAverages, stream_item_averages
 from tastemill.streaming.ingest import FileIngest
 from tastemill.streaming.lists import ListRefresh
 from tastemill.streaming.monitoring import PredictionError
@@ -28,7 +28,9 @@ JOBS = {
     "stream_prediction_error": lambda folder, inputs: PredictionError(folder, inputs.model()),
     "stream_rating_attribution": lambda folder, inputs: RatingAttribution(folder),
     "stream_rating_sessions": lambda folder, inputs: RatingSessions(folder),
-    "stream_refresh_lists": lambda folder, inputs: ListRefresh(folder, FileStore(folder / "kv"), *inputs.vectors("item")),
+    "stream_refresh_lists": lambda folder, inputs: ListRefresh(
+        folder, FileStore(folder / "kv"), *inputs.vectors("item")
+    ),
 }
 
 
@@ -134,8 +136,19 @@ def test_online_training_predicts_later_ratings_better_than_the_frozen_model(spa
     inputs = Inputs(spark, sample_tables)
     earlier = inputs.table("rating_events").where("arrived_at < '2025-03-22'")
     job = OnlineTraining(folder, inputs.model())
-    job.replay({"arrived_at": earlier}, batches=2)
+    inbox = Inbox(folder)
+    for half in ("arrived_at < '2025-03-11'", "arrived_at >= '2025-03-11'"):
+        inbox.deliver(earlier.where(half))
+        job.catch_up(inbox.stream)
     new_pairs = inputs.rate_events().join(earlier, ["user_id", "item_id"], "anti")
     errors = compare_models(new_pairs, job.model(version=0), job.model()).first()
     assert errors.n_events > 500 and errors.new_rmse < 0.98 * errors.stored_rmse
     assert spark.read.parquet((folder / "errors").path).count() == 2
+
+
+def test_a_table_that_is_a_folder_is_watched_in_place(spark, awkward_tables, tmp_path, folder):
+    feed, tables = Inputs(spark, awkward_tables).table("rating_events"), str(tmp_path / "in")
+    for parity in range(2):
+        feed.where(F.col("event_id") % 2 == parity).write.mode("append").parquet(f"{tables}/rating_events.parquet")
+        assert_matches_sql(stream_item_averages(spark, tables, out_dir=folder.path), tables, "stream_item_averages")
+    assert "inbox" not in folder.names()
