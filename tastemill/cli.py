@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from tastemill import plans, streaming
-from tastemill.session import build_session
+from tastemill.session import build_session, local_settings
 
 Job = Callable[..., DataFrame]
 
@@ -30,15 +30,17 @@ def build_parser() -> argparse.ArgumentParser:
         for option in options:
             _add_option(command, option)
         command.add_argument("--result", metavar="DIR", help="write the result here as Parquet instead of showing it")
+        command.add_argument("--local", action="store_true", help="run on this machine, with settings to suit")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
-    name, source, result_dir = (arguments.pop(key) for key in ("job", "source", "result"))
+    name, source, result_dir, local = (arguments.pop(key) for key in ("job", "source", "result", "local"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tastemill").setLevel(logging.INFO)
-    result = all_jobs()[name](build_session(f"tastemill {name}"), source, **arguments)
+    spark = build_session(f"tastemill {name}", local_settings() if local else None)
+    result = all_jobs()[name](spark, source, **arguments)
     if result_dir is None:
         result.show(truncate=100)
     else:

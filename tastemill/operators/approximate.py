@@ -10,8 +10,6 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +27,7 @@ from tastemill.operators.matching import (
     merge_matches,
 )
 from tastemill.operators.ordered import top_k
+from tastemill.operators.segments import fit_k_means
 from tastemill.operators.skew import lookup, spread
 from tastemill.sources.scratch import materialize
 
@@ -53,16 +52,15 @@ class Cells:
         sample = directions(vectors.where(_about(wanted * TRAINING_VECTORS_PER_CELL, n_vectors, seed)), width)
         centres = np.ones((1, width))
         if wanted > 1 and not sample.isEmpty():
-            k_means = KMeans(k=wanted, initMode="random", maxIter=TRAINING_ITERATIONS, seed=seed)
-            points = materialize(sample).select(array_to_vector("features").alias("features"))
-            centres = np.array(k_means.fit(points).clusterCenters())
+            clusters = fit_k_means(materialize(sample), wanted, TRAINING_ITERATIONS, seed, start="random")
+            centres = np.array(clusters.clusterCenters())
         centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), np.finfo(float).tiny)
         self.count = len(centres)
         self.table = spark.createDataFrame(pa.table({"id": np.arange(self.count), "features": from_matrix(centres)}))
         self._centres = spark.sparkContext.broadcast(centres)
 
-    def nearest(self, vectors: DataFrame, how_many: int = 1) -> DataFrame:
-        """Each row once for each of its nearest cells, with that ``cell`` and its ``closeness`` from 0."""
+    def nearest(self, vectors: DataFrame, how_many: int) -> DataFrame:
+        """Add each row's nearest ``cells``, nearest first."""
         centres, how_many = self._centres, min(how_many, self.count)
 
         def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,12 +71,11 @@ class Cells:
                 yield batch.append_column("cells", from_matrix(cells.reshape(-1, how_many)))
 
         schema = vectors.withColumn("cells", F.lit(None).cast("array<bigint>")).schema
-        assigned = vectors.mapInArrow(assign, schema)
-        return assigned.select(*vectors.columns, F.posexplode("cells").alias("closeness", "cell"))
+        return vectors.mapInArrow(assign, schema)
 
     def home(self, vectors: DataFrame) -> DataFrame:
         """Add each row's nearest ``cell``."""
-        return self.nearest(vectors).drop("closeness")
+        return self.nearest(vectors, 1).withColumn("cell", F.get("cells", 0)).drop("cells")
 
 
 def approximate_recommendations(model: FactorModel, k: int = 10, recall: float = 0.99, seed: int = 42) -> DataFrame:
@@ -125,9 +122,11 @@ def approximate_neighbors(
     log.info("searching %d of %d cells per vector", n_visits, cells.count)
 
     visits, kernel = materialize(cells.nearest(queries, n_visits)), best_matches_kernel(width, k)
-    at_home = materialize(compare_within_cells(visits.where("closeness = 0"), targets, kernel).rows)
+    first_visits = visits.withColumn("cell", F.get("cells", 0)).drop("cells")
+    at_home = materialize(compare_within_cells(first_visits, targets, kernel).rows)
     floors = at_home.where(F.col("rank") == k).groupBy("id").agg((F.max("score") - ROUNDING_MARGIN).alias("floor"))
-    nearby = compare_within_cells(visits.where("closeness > 0").join(floors, "id", "left"), targets, kernel).rows
+    later_visits = visits.join(floors, "id", "left").withColumn("cell", F.explode(F.slice("cells", 2, n_visits)))
+    nearby = compare_within_cells(later_visits.drop("cells"), targets, kernel).rows
     found = materialize(top_k(at_home.unionByName(nearby), ["id"], best_first("match_id"), k))
 
     # The rare vector whose cells hold too few others is answered exactly.

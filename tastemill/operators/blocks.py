@@ -96,18 +96,30 @@ def compare_with_shortlists(queries: DataFrame, targets: DataFrame, kernel: Kern
 
 
 def _against_copy(rows: DataFrame, small: pa.Table | dict, meet: Callable, kernel: Kernel) -> DataFrame:
-    """The tables that ``meet`` makes of each batch of ``rows`` and a broadcast copy of ``small``."""
-    copy = rows.sparkSession.sparkContext.broadcast(small)
+    """The tables that ``meet`` makes of each block of ``rows`` and a broadcast copy of ``small``."""
+    copy, size = rows.sparkSession.sparkContext.broadcast(small), _block_size(rows, kernel)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if len(batch) and len(copy.value):
-                for found in meet(pa.table(batch), copy.value):
+        for block in _gathered(batches, size):
+            if len(copy.value):
+                for found in meet(block, copy.value):
                     yield from found.to_batches()
 
     return rows.mapInArrow(compare, kernel.schema)
 
 
+def _gathered(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """A task's batches joined into blocks of about ``size`` rows."""
+    waiting = []
+    for batch in filter(len, batches):
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= size:
+            yield pa.table(pa.concat_batches(waiting))
+            waiting = []
+    if waiting:
+        yield pa.table(pa.concat_batches(waiting))
+
+
 def _all_in_blocks(
     queries: DataFrame, targets: DataFrame, n_targets: int, kernel: Kernel, excluded: DataFrame | None
 ) -> Compared:

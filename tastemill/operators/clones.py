@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tastemill.functions.records import PAIR
 from tastemill.limits import limits
 from tastemill.operators.cooccurrence import to_segments
-from tastemill.operators.skew import lookup, salted_join, spread
+from tastemill.operators.skew import cluster_by, lookup, salted_join
 from tastemill.sources.scratch import materialize
 
 # Two unrelated users are taken to share at most this much; bands are sized to keep such pairs apart.
@@ -47,7 +47,7 @@ def _likely_pairs(contents: DataFrame, n_sets: int, min_jaccard: float, miss_rat
     width = max(MIN_BAND_HASHES, math.ceil(math.log(n_sets + 1) / -math.log(CHANCE_OVERLAP)))
     bands = 1 if min_jaccard >= 1 else math.ceil(math.log(miss_rate) / math.log1p(-(min_jaccard**width)))
     minima = ", ".join(f"min(xxhash64(item_id, band, {place}))" for place in range(width))
-    banded = spread(contents).withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+    banded = cluster_by(contents, "set_id").withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
     signed = banded.groupBy("set_id", "n_items", "band").agg(F.expr(f"xxhash64({minima})").alias("bucket"))
     buckets = materialize(signed.drop("band"))
     met = _join_crowds(buckets, buckets.toDF("other_set_id", "other_n_items", "bucket"), "bucket")

@@ -77,7 +77,16 @@ def connected_labels(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    """Each node's pick among itself and its neighbors. A fresh hash makes even a long chain shrink by a factor."""
-    choices = links.select("node", F.explode(F.array("node", "other")).alias("choice"))
-    leader = F.min_by("choice", F.xxhash64("choice", F.lit(seed)))
-    return materialize(choices.groupBy("node").agg(leader.alias("leader")))
+    """Each node's pick among those at most two links away: the one with the lowest hash.
+
+    Two links let all nodes around a hub agree at once, and a fresh hash shrinks even a long chain by a
+    steady factor.
+    """
+
+    def lowest(offers: DataFrame) -> DataFrame:
+        leader = F.min_by("leader", F.xxhash64("leader", F.lit(seed)))
+        return materialize(offers.groupBy("node").agg(leader.alias("leader")))
+
+    within_one = lowest(links.select("node", F.explode(F.array("node", "other")).alias("leader")))
+    passed_on = lookup(links, within_one.toDF("other", "leader"), "other").select("node", "leader")
+    return lowest(passed_on.union(within_one))

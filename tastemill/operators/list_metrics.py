@@ -16,18 +16,22 @@ from tastemill.operators.skew import lookup, salted_join
 from tastemill.sources.scratch import materialize
 
 
-def ranking_metrics(recs: DataFrame, relevant: DataFrame, k: int = 10) -> DataFrame:
-    """``n_users, precision, recall, map, ndcg`` at ``k``, over users with a list and a relevant item.
+def ranking_metrics(recs: DataFrame, relevant: DataFrame, k: int = 10, users: DataFrame | None = None) -> DataFrame:
+    """``n_users, precision, recall, map, ndcg`` at ``k``, over the ``users`` who have a relevant item.
 
-    ``relevant`` holds distinct pairs. Precision divides by ``k`` even where a list is shorter.
+    By default those with a list are judged. ``relevant`` holds distinct pairs. Precision divides by ``k``
+    even where a list is shorter.
     """
-    users = (
+    hits = (
         recs.where(F.col("rank") <= k)
         .join(relevant.select(*PAIR, F.lit(True).alias("hit")), PAIR, "left")
         .groupBy("user_id")
         .agg(F.sort_array(F.collect_list(F.when(F.col("hit"), F.col("rank")))).alias("hits"))
-        .join(relevant.groupBy("user_id").agg(F.count("*").alias("n_relevant")), "user_id")
     )
+    if users is not None:
+        everyone = users.select("user_id").distinct().join(hits, "user_id", "left")
+        hits = everyone.withColumn("hits", F.coalesce("hits", F.array()))
+    judged = hits.join(relevant.groupBy("user_id").agg(F.count("*").alias("n_relevant")), "user_id")
 
     def summed(gains: Column) -> Column:
         return F.aggregate(gains, F.lit(0.0), lambda total, gain: total + gain)
@@ -36,7 +40,7 @@ def ranking_metrics(recs: DataFrame, relevant: DataFrame, k: int = 10) -> DataFr
     ideal_gains = F.lit(list(accumulate(1 / math.log2(rank + 1) for rank in range(1, k + 1))))
     precisions = summed(F.transform("hits", lambda rank, earlier: (earlier + 1) / rank))
     gain = summed(F.transform("hits", lambda rank: 1 / F.log2(rank + 1)))
-    return users.agg(
+    return judged.agg(
         F.count("*").alias("n_users"),
         F.avg(F.size("hits") / k).alias("precision"),
         F.avg(F.size("hits") / F.col("n_relevant")).alias("recall"),

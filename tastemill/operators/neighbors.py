@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.records import PAIR, is_like
-from tastemill.functions.scores import best_first, rounded
+from tastemill.functions.scores import SCORE_PLACES, best_first, rounded
 from tastemill.operators.cooccurrence import block_of, both_ways, count_blocks, pair_sums, to_segments
 from tastemill.operators.lists import top_lists
 from tastemill.operators.ordered import top_k
@@ -12,20 +12,24 @@ from tastemill.operators.ratings import centre_by_user
 from tastemill.operators.skew import cluster_by, lookup
 from tastemill.sources.scratch import materialize
 
+# Rounded similarities add up exactly as decimals, so their sums need no rounding before they are ranked.
+SIMILARITY_TYPE = f"decimal({SCORE_PLACES + 1}, {SCORE_PLACES})"
+
 
 def jaccard_neighbors(likes: DataFrame, k: int = 10, min_shared: int = 2) -> DataFrame:
     """Each item's ``k`` neighbors by the share of either audience that likes both."""
-    likes, audiences = _likes_and_audiences(likes)
-    pairs = _with_audiences(pair_sums(to_segments(likes), min_shared=min_shared), audiences)
+    likes = materialize(likes.select(*PAIR))
+    audiences = _audiences(likes, min_shared)
+    pairs = _with_audiences(pair_sums(_segments(likes, audiences), min_shared=min_shared), audiences)
     return _nearest(pairs.withColumn("score", F.expr("n_shared / (n_item + n_other - n_shared)")), k)
 
 
 def cosine_neighbors(likes: DataFrame, k: int = 20) -> DataFrame:
     """Each item's ``k`` neighbors by common likers over the geometric mean of the two audiences."""
-    likes, audiences = _likes_and_audiences(likes)
+    likes = materialize(likes.select(*PAIR))
+    audiences = _audiences(likes, 1)
     # Summing these weights gives the cosine closely enough for a tile to drop its hopeless pairs.
-    weighted = lookup(likes, audiences, "item_id").select(*PAIR, F.expr("1 / sqrt(n_item) AS value"))
-    segments = to_segments(weighted, block_of(count_blocks(audiences)))
+    segments = _segments(likes, audiences.withColumn("value", 1 / F.sqrt("n_item")))
     pairs = _with_audiences(pair_sums(segments, {"rough_cosine": (1, 1)}, best=k), audiences)
     return _nearest(pairs.withColumn("score", rounded(F.expr("n_shared / sqrt(double(n_item) * n_other)"))), k)
 
@@ -37,7 +41,8 @@ def centred_cosine_neighbors(
 
     Centring evens out generous and harsh raters; ``shrinkage`` discounts pairs that few users share.
     """
-    segments = to_segments(materialize(centre_by_user(materialize(ratings))))
+    ratings = materialize(ratings)
+    segments = _segments(centre_by_user(ratings), _audiences(ratings, min_shared))
     sums = pair_sums(segments, {"product": (1, 1), "squares": (2, 0), "other_squares": (0, 2)}, min_shared)
     cosine = F.try_divide("product", F.sqrt(F.col("squares") * F.col("other_squares")))
     score = rounded(cosine * F.col("n_shared") / (F.col("n_shared") + shrinkage))
@@ -50,23 +55,27 @@ def recommend_from_neighbors(ratings: DataFrame, neighbors: DataFrame, k: int =
     A rating also votes, without a similarity, for its own item. That marks the item as seen in the
     same aggregation that adds up the similarities.
     """
-    vote = F.struct(F.col("neighbor_id").alias("item_id"), F.col("score").alias("similarity"))
+    vote = F.struct(F.col("neighbor_id").alias("item_id"), F.col("score").cast(SIMILARITY_TYPE).alias("similarity"))
     per_item = materialize(neighbors.groupBy("item_id").agg(F.collect_list(vote).alias("votes")))
-    seen = F.struct("item_id", F.lit(None).cast("double").alias("similarity"))
+    seen = F.struct("item_id", F.lit(None).cast(SIMILARITY_TYPE).alias("similarity"))
     votes = F.coalesce(F.when(is_like(), F.array_append("votes", seen)), F.array(seen))
     unseen = (
         lookup(cluster_by(ratings, "user_id"), per_item, "item_id", "left")
         .select("user_id", F.inline(votes))
         .groupBy(*PAIR)
-        .agg(F.sum("similarity").alias("total"), F.bool_or(F.isnull("similarity")).alias("seen"))
+        .agg(F.sum("similarity").alias("score"), F.bool_or(F.isnull("similarity")).alias("seen"))
         .where("NOT seen")
     )
-    return top_lists(unseen.withColumn("score", rounded("total")), k)
+    return top_lists(unseen, k).withColumn("score", F.col("score").cast("double"))
 
 
-def _likes_and_audiences(likes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    likes = materialize(likes.select(*PAIR))
-    return likes, materialize(likes.groupBy("item_id").agg(F.count("*").alias("n_item")))
+def _audiences(pairs: DataFrame, least: int) -> DataFrame:
+    """``item_id, n_item`` for the items with enough users to share ``least`` of them with another."""
+    return materialize(pairs.groupBy("item_id").agg(F.count("*").alias("n_item")).where(F.col("n_item") >= least))
+
+
+def _segments(pairs: DataFrame, items: DataFrame) -> DataFrame:
+    return to_segments(lookup(pairs, items, "item_id"), block_of(count_blocks(items)))
 
 
 def _with_audiences(pairs: DataFrame, audiences: DataFrame) -> DataFrame:

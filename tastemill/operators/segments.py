@@ -1,6 +1,6 @@
 """Taste segments: k-means over factor vectors."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ def taste_segments(
     A centre is exactly the mean of its members. Equal vectors share a segment, and every segment is used
     if there are enough different vectors.
     """
-    members = materialize(_k_means(vectors.select("id", "features"), n_segments, iterations, seed))
+    members = materialize(_first_segments(vectors.select("id", "features"), n_segments, iterations, seed))
     while True:
         centres = materialize(
             members.groupBy("segment").agg(
@@ -41,9 +41,19 @@ def taste_segments(
         members = members.withColumn("segment", F.when(founder, min(unused)).otherwise(F.col("segment")))
 
 
-def _k_means(vectors: DataFrame, n_segments: int, iterations: int, seed: int) -> DataFrame:
+def fit_k_means(vectors: DataFrame, k: int, iterations: int, seed: int, start: str = "k-means||") -> KMeansModel:
+    """Cluster ``features``. The model reads the column ``point`` and writes ``segment``."""
+    # The block solver fails when there are fewer different vectors than clusters.
+    k_means = KMeans(k=k, initMode=start, maxIter=iterations, seed=seed, solver="row")
+    return k_means.setFeaturesCol("point").setPredictionCol("segment").fit(_with_point(vectors))
+
+
+def _with_point(vectors: DataFrame) -> DataFrame:
+    return vectors.withColumn("point", array_to_vector("features"))
+
+
+def _first_segments(vectors: DataFrame, n_segments: int, iterations: int, seed: int) -> DataFrame:
     if n_segments == 1 or vectors.isEmpty():
         return vectors.withColumn("segment", F.lit(0))
-    points = spread(vectors).withColumn("point", array_to_vector("features"))
-    k_means = KMeans(featuresCol="point", predictionCol="segment", k=n_segments, maxIter=iterations, seed=seed)
-    return k_means.fit(points).transform(points).drop("point")
+    vectors = spread(vectors)
+    return fit_k_means(vectors, n_segments, iterations, seed).transform(_with_point(vectors)).drop("point")

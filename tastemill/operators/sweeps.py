@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tastemill.functions.arrays import find, list_owners, to_matrix, to_values
 from tastemill.functions.records import PAIR
 from tastemill.limits import limits, parallelism
+from tastemill.operators.skew import heavy_keys
 from tastemill.operators.solving import VECTOR_SCHEMA, Batches, model_batch, solve_sides, vector_batch
 from tastemill.operators.updates import Rule, finish_sums, sum_terms
 from tastemill.sources.scratch import materialize
@@ -50,7 +51,7 @@ class Sweeper(Protocol):
 
 
 def prepare_sweeps(ratings: DataFrame, updates: Sequence[Update]) -> Sweeper:
-    """Choose a layout for updates like these by the number of items.
+    """Choose a layout for updates like these by the number of items and the size of the busiest user.
 
     ``ratings`` has one row per pair and is read twice, so it should be a stored table.
     """
@@ -61,7 +62,9 @@ def prepare_sweeps(ratings: DataFrame, updates: Sequence[Update]) -> Sweeper:
     rated_items = items.select("id", F.posexplode("counts").alias("model", "n")).where("n > 0").select("model", "id")
     n_items, bounds = items.count(), limits(ratings.sparkSession)
     n_sums = n_items * sum(update.item_rule.n_terms + 1 for update in updates)
-    if n_items <= bounds.broadcast_rows and n_sums <= bounds.task_values:
+    items_fit = n_items <= bounds.broadcast_rows and n_sums <= bounds.task_values
+    # No user has more ratings than there are items, so only a large catalog can hide a heavy one.
+    if items_fit and (n_items <= bounds.group_rows or heavy_keys(ratings, ["user_id"]) is None):
         return _BroadcastSweeper(ratings, rated_items, np.sort(to_values(items.select("id").toArrow()["id"])))
     return _JoinSweeper(ratings, rated_items)
 
@@ -105,14 +108,14 @@ class _BroadcastSweeper:
 
     def sweep(self, items: DataFrame, updates: Sequence[Update]) -> DataFrame:
         add_up = partial(_item_sums, self._ids, self._share(items), updates, self._tasks)
-        pieces = self._packed.mapInArrow(add_up, "model int, first_item int, sums binary, gram binary")
-        item_ids = self._ids
+        pieces = self._packed.mapInArrow(add_up, "model int, piece int, places binary, sums binary, gram binary")
+        item_ids, tasks = self._ids, self._tasks
 
         def solve(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            model, first_item = (part.as_py() for part in key)
-            yield _item_vectors(model, item_ids.value[first_item:], updates[model].item_rule, batches)
+            model, piece = (part.as_py() for part in key)
+            yield _item_vectors(model, item_ids.value[piece::tasks], updates[model].item_rule, batches)
 
-        return pieces.groupBy("model", "first_item").applyInArrow(solve, VECTOR_SCHEMA)
+        return pieces.groupBy("model", "piece").applyInArrow(solve, VECTOR_SCHEMA)
 
     def _share(self, items: DataFrame) -> Broadcast:
         """For each model that has vectors, a matrix with a column per rated item, zero where it has none."""
@@ -163,27 +166,35 @@ def _user_vectors(item_ids: Broadcast, matrices: Broadcast, updates: Sequence[Up
 def _item_sums(
     item_ids: Broadcast, matrices: Broadcast, updates: Sequence[Update], pieces: int, batches: Batches
 ) -> Batches:
-    """One task's sums for every item, cut into ranges of items so that many tasks can add them up."""
-    n_items, sums, grams = len(item_ids.value), {}, {}
+    """One task's sums for the items it met, dealt into ``pieces`` so that many tasks can add them up."""
+    sums = {model: np.zeros((len(item_ids.value), updates[model].item_rule.n_terms + 1)) for model in matrices.value}
+    grams = dict.fromkeys(sums, 0)
     for batch in batches:
         for solved in _solve_users(batch, item_ids.value, matrices.value, updates):
+            met = np.flatnonzero(np.bincount(solved.items))
+            owners, _ = find(met, solved.items)
             raters = np.ascontiguousarray(solved.vectors.T).take(solved.users, axis=1)
-            added = sum_terms(updates[solved.model].item_rule, solved.items, n_items, raters, solved.values)
-            sums[solved.model] = sums.get(solved.model, 0) + added
-            grams[solved.model] = grams.get(solved.model, 0) + solved.vectors.T @ solved.vectors
-    step = n_items // pieces + 1
-    firsts = np.arange(0, n_items, step, dtype=np.int32)
+            rule = updates[solved.model].item_rule
+            sums[solved.model][met] += sum_terms(rule, owners, len(met), raters, solved.values)
+            grams[solved.model] += solved.vectors.T @ solved.vectors if rule.uses_gram else np.empty(0)
     for model, total in sums.items():
-        gram = grams[model].tobytes() if updates[model].item_rule.uses_gram else b""
-        ranges = [total[first : first + step].tobytes() for first in firsts]
-        yield model_batch(model, {"first_item": firsts, "sums": ranges, "gram": [gram] * len(firsts)})
+        if total.any():
+            dealt = [total[piece::pieces] for piece in range(min(pieces, len(total)))]
+            columns = {
+                "piece": np.arange(len(dealt), dtype=np.int32),
+                "places": [np.flatnonzero(rows[:, 0]).tobytes() for rows in dealt],
+                "sums": [rows[rows[:, 0] > 0].tobytes() for rows in dealt],
+                "gram": [grams[model].tobytes()] * len(dealt),
+            }
+            yield model_batch(model, columns)
 
 
 def _item_vectors(model: int, item_ids: np.ndarray, rule: Rule, batches: Batches) -> pa.RecordBatch:
-    """Add up all tasks' sums for the range of items that begins with the first of ``item_ids``."""
-    sums = gram = 0
+    """Add up all tasks' sums for the items of one piece, and solve those."""
+    sums, gram = np.zeros((len(item_ids), rule.n_terms + 1)), 0
     for batch in batches:
-        sums = sum(map(np.frombuffer, batch["sums"].to_pylist()), sums)
-        gram = sum(map(np.frombuffer, batch["gram"].to_pylist()), gram)
-    sums, rank = sums.reshape(-1, rule.n_terms + 1), math.isqrt(len(gram))
-    return vector_batch(model, item_ids[: len(sums)], sums, finish_sums(rule, sums, gram.reshape(rank, rank)))
+        for row in batch.to_pylist():
+            sums[np.frombuffer(row["places"], np.int64)] += np.frombuffer(row["sums"]).reshape(-1, sums.shape[1])
+            gram = gram + np.frombuffer(row["gram"])
+    rank = math.isqrt(len(gram))
+    return vector_batch(model, item_ids, sums, finish_sums(rule, sums, gram.reshape(rank, rank)))

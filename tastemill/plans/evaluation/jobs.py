@@ -45,7 +45,7 @@ def evaluate_model_job(
     predictions = (run / "predictions").stage(lambda: scoring.predict_ratings(with_baseline, model))
     lists = (run / "lists").stage(lambda: scoring.recommend_for_users(model, k, seen=train))
 
-    quality = list_metrics.ranking_metrics(lists, test.where(is_like()), k).select(F.struct("*")).scalar()
+    quality = list_metrics.ranking_metrics(lists, test.where(is_like()), k, users=train).select(F.struct("*")).scalar()
     figures = metrics.rating_error(predictions).withColumn("quality", quality)
     return figures.select(
         F.lit(model.rank).alias("rank"),

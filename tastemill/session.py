@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit these jobs."""
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -10,6 +11,21 @@ SQL_DEFAULTS = {
 }
 
 
+def local_settings(cores: int | None = None, memory: str = "4g") -> dict[str, str]:
+    """Settings for one machine, where the fixed cost of many short stages outweighs everything else."""
+    return {
+        "spark.master": f"local[{cores or '*'}]",
+        "spark.driver.memory": memory,
+        "spark.sql.shuffle.partitions": str(cores or os.cpu_count()),
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower(),
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+    }
+
+
 def build_session(name: str = "tastemill", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Whatever ``spark-submit`` or ``settings`` sets wins over the defaults."""
     spark = SparkSession.builder.appName(name).config(map=dict(settings or {})).getOrCreate()

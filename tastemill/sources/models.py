@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tastemill.functions.vectors import is_sound
 from tastemill.model import FactorModel
 from tastemill.sources.folders import Folder
+from tastemill.sources.scratch import scratch_scope
 
 
 def sound_vectors(factors: DataFrame, id_column: str, rank: int) -> DataFrame:
@@ -41,9 +42,10 @@ def model_stage(folder: Folder, fit: Callable[[], FactorModel]) -> FactorModel:
     """The model saved in ``folder``, fitted and saved first unless an earlier run finished that."""
 
     def write(attempt: Folder) -> None:
-        model = fit()
-        model.users.write.parquet((attempt / "users").path)
-        model.items.write.parquet((attempt / "items").path)
+        with scratch_scope(folder.spark):
+            model = fit()
+            model.users.write.parquet((attempt / "users").path)
+            model.items.write.parquet((attempt / "items").path)
         (attempt / "model.json").record(lambda: {"rank": model.rank, "params": model.params})
 
     return load_model(folder.spark, folder.once(write).path)

@@ -44,7 +44,7 @@ def materialize(rows: DataFrame, rows_per_file: int | None = None) -> DataFrame:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch tables made inside the block when it ends, for applications that never do."""
+    """Remove the scratch tables made inside the block as soon as it ends."""
     folder = TemporaryFolder(Folder(spark, _current_root(spark)))
     token = _scope_root.set(folder.path)
     try:

@@ -100,6 +100,25 @@ def awkward_rows(seed: int = 1) -> dict[str, list[tuple]]:
     }
 
 
+def lone_user_rows() -> dict[str, list[tuple]]:
+    """A shop with one user, in which every group, fold and cluster is as small as it can be."""
+    time = datetime(2025, 3, 28, 5)
+    return {
+        "ratings": [(1, item, 4.0) for item in range(1, 8)],
+        "rating_lines": [(1, "a.txt", "1::1::4")],
+        "rating_events": [(1, 1, 9, "rate", 5.0, time, time)],
+        "user_factors": [(1, [1.0] * 12)],
+        "item_factors": [(9, [1.0] * 12)],
+        "accounts": [(1, None, None)],
+        "item_catalog": [(1, None, ["drama"], True), (9, None, ["drama"], True)],
+        "candidates": [(1, 9, 1e15, "personal")],
+        "store_entries": [("user:1", "9:1.000000")],
+        "impressions": [(1, 1, 9, 1, "control", time)],
+        "orders": [(1, 1)],
+        "lineitem": [(1, 1, 0.0)],
+    }
+
+
 class _Maker:
     def __init__(self, chance: random.Random):
         self.chance = chance

@@ -6,24 +6,16 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from tastemill.session import build_session
+from tastemill.session import build_session, local_settings
 from tastemill.sources.folders import Folder
-from tests.awkward_tables import awkward_rows, write_tables
+from tests.awkward_tables import awkward_rows, lone_user_rows, write_tables
 from tests.settings import TIGHT_LIMITS, session_settings
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     """The session's zone has summer time, which no result may depend on."""
-    settings = {
-        "spark.master": "local[*]",
-        "spark.driver.memory": "4g",
-        "spark.sql.shuffle.partitions": "8",
-        "spark.sql.session.timeZone": "America/New_York",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-    }
+    settings = local_settings() | {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "US/Eastern"}
     session = build_session("tastemill tests", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
@@ -40,9 +32,9 @@ def awkward_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_rows())
 
 
-@pytest.fixture(scope="session")
-def empty_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"))
+@pytest.fixture(scope="session", params=[{}, lone_user_rows()], ids=["empty", "lone_user"])
+def minimal_tables(request: pytest.FixtureRequest, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("minimal"), **request.param)
 
 
 @pytest.fixture

@@ -65,5 +65,5 @@ def test_when_nothing_fits_one_task(spark, awkward_tables, tight_limits, job):
 
 @pytest.mark.thorough
 @pytest.mark.parametrize("job", TABLE_JOBS)
-def test_on_empty_tables(spark, empty_tables, job):
-    run_and_check(spark, job, empty_tables)
+def test_on_minimal_tables(spark, minimal_tables, job):
+    run_and_check(spark, job, minimal_tables)

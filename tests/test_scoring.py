@@ -1,18 +1,21 @@
 """Scoring, ranking and their measures on a model small enough to work out by hand."""
 
 import math
+import subprocess
+import sys
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import array_shapes, arrays
+from pyspark import cloudpickle
 from pyspark.ml.evaluation import RankingEvaluator
 
 from tastemill.functions.scores import rounded_array, share_of
 from tastemill.model import FactorModel
 from tastemill.operators import list_metrics, lists, metrics, published, scoring
-from tastemill.operators.matching import best_cells
+from tastemill.operators.matching import best_cells, best_matches_kernel
 from tests.compare import assert_rows, physical_plan
 
 VECTORS = "id bigint, features array<float>"
@@ -91,6 +94,12 @@ def test_top_lists_are_cut_before_the_shuffle(train):
     assert "row_number(), 3, Partial" in physical_plan(lists.top_lists(train.withColumnRenamed("rating", "score"), 3))
 
 
+def test_task_code_loads_where_the_package_is_not_installed(tmp_path):
+    load = "import pickle, sys; sys.modules['tastemill'] = None; pickle.load(sys.stdin.buffer)"
+    kernel = cloudpickle.dumps(best_matches_kernel(width=2, k=1))
+    subprocess.run([sys.executable, "-c", load], input=kernel, cwd=tmp_path, check=True, timeout=60)
+
+
 def test_a_share_is_not_pushed_over_a_whole_number_by_binary_fractions():
     assert (share_of(100, 0.07), share_of(101, 0.07), share_of(0, 0.07)) == (7, 8, 0)
 

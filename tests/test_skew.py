@@ -5,8 +5,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tastemill.operators import ordered, segments
+from tastemill.operators.factorization import AlsSettings
 from tastemill.operators.graph import connected_labels
 from tastemill.operators.skew import heavy_keys, lookup
+from tastemill.operators.sweeps import prepare_sweeps
 from tastemill.sources.scratch import materialize
 from tests.compare import assert_rows, physical_plan
 from tests.settings import session_settings
@@ -64,3 +66,19 @@ def test_every_segment_is_used_although_nearly_all_vectors_are_equal(spark, n_di
     vectors = spark.range(2000).selectExpr("id", f"array(float(if(id < {n_different}, id, 0) * 1e-30), 1f) AS features")
     members, centres = segments.taste_segments(vectors, rank=2, n_segments=4)
     assert members.select("segment").distinct().count() == centres.count() == n_different
+
+
+def test_a_heavy_user_is_not_packed_into_one_row(spark):
+    ratings = spark.range(300).selectExpr("if(id < 100, -1, id) AS user_id", "id % 100 AS item_id", "3d AS rating")
+    updates = [AlsSettings(rank=2).update()]
+    for group_rows, packed in ((1000, True), (50, False)):
+        with session_settings(spark, {"spark.tastemill.group_rows": group_rows}):
+            sweeper = prepare_sweeps(ratings, updates)
+            users = sweeper.users(sweeper.rated_items.withColumn("features", F.lit([1.0, 0.0])), updates)
+        assert ("entries" in physical_plan(users)) == packed
+        assert users.where("id = -1").first().features == pytest.approx([3 / 1.1, 0])
+
+
+def test_a_single_vector_makes_a_single_segment(spark):
+    members, _ = segments.taste_segments(spark.range(1).selectExpr("id", "array_repeat(1f, 12) AS features"), rank=12)
+    assert_rows(members, [(0, 0, 0.0)])
