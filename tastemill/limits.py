@@ -13,7 +13,7 @@ class Limits:
 
     Attributes:
         broadcast_rows: Most rows of a table that is copied to every executor.
-        task_values: Most numbers that a task holds as one dense matrix.
+        task_values: Most numbers in a matrix, or in lists, that a task holds or that is broadcast.
         group_rows: Rows of one key above which its work is spread over several tasks.
         block_vectors: Vectors per side in one block of a shuffled vector comparison.
         tile_items: Items per side in one tile of an item-by-item matrix.

@@ -95,7 +95,7 @@ def approximate_recommendations(model: FactorModel, k: int = 10, recall: float =
     log.info("scoring %d centres and %d of %d items per user", cells.count, length, n_items)
 
     listed = _exact_matches(cells.table, items, width, length).select("id", "match_id").toDF("cell", "id")
-    shortlists = materialize(lookup(listed, items, "id", table_rows=n_items))
+    shortlists = materialize(lookup(listed, items, "id"))
     compared = compare_with_shortlists(cells.home(spread(users)), shortlists, best_matches_kernel(width, k))
     return merge_matches(compared, k).toDF("user_id", "rank", "item_id", "score")
 

@@ -47,7 +47,7 @@ def compare_all(queries: DataFrame, targets: DataFrame, kernel: Kernel, excluded
     """
     n_targets = targets.count()
     if excluded is not None:
-        excluded = lookup(excluded, targets.select(F.col("id").alias("match_id")), "match_id", "semi", n_targets)
+        excluded = lookup(excluded, targets.select(F.col("id").alias("match_id")), "match_id", "semi")
     if not _fits(targets, n_targets, kernel):
         return _all_in_blocks(materialize(queries), targets, n_targets, kernel, excluded)
 

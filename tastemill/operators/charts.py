@@ -66,7 +66,7 @@ def _profiles(tagged: DataFrame, owner: str, dimensions: DataFrame, width: int)
     entry = F.when(F.isnotnull("dimension"), F.struct("dimension", "count"))
     unit = F.expr(f"transform(sequence(0L, {width - 1}L), at -> zeroifnull(try_element_at(counts, at)) / norm)")
     return (
-        lookup(tagged, dimensions, "genre", "left", table_rows=width)
+        lookup(tagged, dimensions, "genre", "left")
         .groupBy(owner, "genre", "dimension")
         .count()
         .groupBy(owner)

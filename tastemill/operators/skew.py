@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import ArrayType, AtomicType
 
 from tastemill.limits import limits, parallelism
 
@@ -71,15 +71,19 @@ def salted_join(
     return scattered.join(same_types.withColumn("_piece", heavy.every_piece()), [*on, "_piece"], how).drop("_piece")
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", table_rows: int | None = None
-) -> DataFrame:
-    """Join a stored or materialized table: by broadcast if it is small, else by ``salted_join``.
+def fits_broadcast(table: DataFrame) -> bool:
+    """Count a table's rows, and the values in its lists, against the limits."""
+    lists = [field.name for field in table.schema if isinstance(field.dataType, ArrayType)]
+    lengths = (F.zeroifnull(F.sum(F.array_size(name))) for name in lists)
+    n_rows, *n_values = table.agg(F.count("*"), *lengths).first()
+    bounds = limits(table.sparkSession)
+    return n_rows <= bounds.broadcast_rows and sum(n_values) <= bounds.task_values
 
-    The table is counted, unless the caller has done so and passes ``table_rows``.
-    """
+
+def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a stored or materialized table: by broadcast if it is counted small, else by ``salted_join``."""
     keys = [on] if isinstance(on, str) else list(on)
-    if (table.count() if table_rows is None else table_rows) <= limits(table.sparkSession).broadcast_rows:
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
     return salted_join(rows, table, keys, how)
 

@@ -86,7 +86,7 @@ class OnlineTraining(StreamJob):
         """The part of a version that these ratings touch, with starting vectors for the ids it lacks."""
         ids = materialize(by_side(ratings).distinct())
         stored = self.vectors.read(version, lambda vectors: lookup(vectors, ids, VECTOR, "semi"))
-        known = lookup(ids, self.typical, "side", "left", table_rows=len(SIDES)).join(stored, VECTOR, "left")
+        known = ids.join(F.broadcast(self.typical), "side", "left").join(stored, VECTOR, "left")
         features = F.coalesce("features", "typical", F.array_repeat(F.lit(self.rank**-0.5), self.rank))
         return self._as_model(materialize(known.select(*VECTOR, features.alias("features"))))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tastemill.operators import ordered, segments
 from tastemill.operators.factorization import AlsSettings
 from tastemill.operators.graph import connected_labels
-from tastemill.operators.skew import heavy_keys, lookup
+from tastemill.operators.skew import fits_broadcast, heavy_keys, lookup
 from tastemill.operators.sweeps import prepare_sweeps
 from tastemill.sources.scratch import materialize
 from tests.compare import assert_rows, physical_plan
@@ -39,6 +39,13 @@ def test_a_large_table_is_joined_without_broadcast(skewed, names, tight_limits,
     assert_rows(joined, skewed.join(names, "key", how).collect())
 
 
+def test_a_few_rows_of_long_lists_are_not_broadcast(spark):
+    table = spark.range(3).withColumn("values", F.array_repeat("id", 200))
+    assert fits_broadcast(table)
+    with session_settings(spark, {"spark.tastemill.task_values": 599}):
+        assert not fits_broadcast(table)
+
+
 def test_no_task_of_a_salted_join_gets_the_whole_heavy_key(spark, skewed, names, tight_limits):
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         per_task = lookup(skewed, names, "key").groupBy(F.spark_partition_id()).agg(F.count_if(F.col("key") == 0))
