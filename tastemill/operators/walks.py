@@ -1,8 +1,9 @@
 """Related items by random walks over shared fans: personalised PageRank from every item at once.
 
 One move of the walk, item to fan to item, is an item-by-item matrix, whose size does not depend on the
-number of users. Its powers fill up quickly, so matrices are held and multiplied as square
-single-precision tiles, ``row, column, cells``. Tiles that are entirely zero do not exist.
+number of users. Its powers fill up quickly, so matrices are held as square single-precision tiles,
+``row, column, cells``. Tiles that are entirely zero do not exist. If the matrix is small enough, several
+tasks get a copy and each walks from its share of the items; otherwise it is multiplied tile by tile.
 """
 
 import math
@@ -26,7 +27,10 @@ from tastemill.operators.skew import lookup
 from tastemill.sources.scratch import materialize
 
 TILE_SCHEMA = "row int, column int, cells binary"
+BEST_SCHEMA = "index bigint, to_index bigint, score double"
 MOVES_PER_STEP = 3
+# Walking from fewer items than this does not repay a task's copy of the matrix.
+MIN_STARTS_PER_TASK = 256
 # The term number of tiles that are simply added; those of a product carry the block they share.
 ADDEND = -1
 
@@ -49,9 +53,15 @@ def walk_neighbors(likes: DataFrame, k: int = 10, stop: float = 0.5, tolerance:
     steps = lookup(lookup(likes, users, "user_id"), items, "item_id").select("user_id", "index", chance)
     segments = to_segments(steps.toDF("user_id", "item_id", "value"), F.expr(f"int(item_id div {grid.size})"))
     pieces = TileSums(segments).map([(1, 0), (0, 1)], partial(_move_tiles, grid.size), TILE_SCHEMA)
-
-    endings = _endings(grid, grid.combine([(1.0, pieces)]), stop, tolerance)
-    best = endings.mapInArrow(partial(_best_in_tiles, grid.size, k), "index bigint, to_index bigint, score double")
+    move = grid.combine([(1.0, pieces)])
+
+    # Cutting all walks short only misplaces those that would have gone on, so those must be rare enough.
+    moves = max(1, math.ceil(math.log(tolerance) / math.log(1 - stop)) - 1)
+    # Single precision fits twice as many values into a task.
+    if grid.width**2 <= 2 * limits(likes.sparkSession).task_values:
+        best = _best_from_copies(grid, move, stop, moves, k)
+    else:
+        best = _endings(grid, move, stop, moves).mapInArrow(partial(_best_in_tiles, grid.size, k), BEST_SCHEMA)
     ranked = top_k(best, ["index"], best_first("to_index"), k)
     names = items.select("index", "item_id")
     named = lookup(lookup(ranked, names, "index"), names.toDF("to_index", "neighbor_id"), "to_index")
@@ -65,6 +75,10 @@ class _Grid:
     blocks: int
     size: int
 
+    @property
+    def width(self) -> int:
+        return self.blocks * self.size
+
     def combine(
         self, addends: Sequence[tuple[float, DataFrame]], product: tuple[float, DataFrame, DataFrame] | None = None
     ) -> DataFrame:
@@ -86,14 +100,35 @@ class _Grid:
         return materialize(ordered.mapInArrow(partial(_sum_terms, self.size), TILE_SCHEMA), rows_per_file=1)
 
 
-def _endings(grid: _Grid, move: DataFrame, stop: float, tolerance: float) -> DataFrame:
-    """Where walks end if all are cut short after some number of moves.
+def _best_from_copies(grid: _Grid, move: DataFrame, stop: float, moves: int, k: int) -> DataFrame:
+    """Each item's ``k`` likeliest other endings of a walk of at most ``moves`` moves."""
+    blocks, size, width, go = grid.blocks, grid.size, grid.width, 1 - stop
+    tasks = min(math.ceil(width / MIN_STARTS_PER_TASK), max(blocks, parallelism(move.sparkSession)))
+
+    def walk(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matrix = np.zeros((width, width), np.float32)
+        for tile in _each_tile(size, batches):
+            matrix.reshape(blocks, size, blocks, size)[tile["row"], :, tile["column"]] = tile["cells"]
+        starts = np.arange(key[0].as_py(), width, tasks)
+        reached, endings = matrix[starts], np.zeros((len(starts), width))
+        for taken in range(1, moves):
+            endings += stop * go**taken * reached
+            reached = reached @ matrix
+        endings += go**moves * reached
+        endings[np.arange(len(starts)), starts] = 0
+        rows, columns, values, _ = best_cells(endings, k, floor=ROUNDING_MARGIN)
+        yield pa.record_batch({"index": starts[rows], "to_index": columns, "score": values})
+
+    copies = move.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+    return copies.repartitionById(tasks, "task").groupBy("task").applyInArrow(walk, BEST_SCHEMA)
+
+
+def _endings(grid: _Grid, move: DataFrame, stop: float, moves: int) -> DataFrame:
+    """The matrix of where walks end that are cut short after no fewer than ``moves`` moves.
 
-    The cut only misplaces the walks that would have gone on, so it comes when those are rarer than
-    ``tolerance``. Each step puts a few moves in front: a walk ends before one of them, or goes on.
+    Each step puts a few moves in front: a walk ends before one of them, or goes on.
     """
     go = 1 - stop
-    moves = math.ceil(math.log(tolerance) / math.log(go)) - 1
     powers = [move.sparkSession.range(grid.blocks).mapInArrow(partial(_identity_tiles, grid.size), TILE_SCHEMA), move]
     while len(powers) <= MOVES_PER_STEP:
         powers.append(grid.combine([], (1.0, powers[-1], move)))
