@@ -47,3 +47,14 @@ def find(known: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The place of each id among the ``known`` ones, and whether it is there at all."""
     places = to_values(pc.index_in(ids, pa.array(known)).fill_null(-1)).astype(np.int64)
     return places, places >= 0
+
+
+def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Join the sets of each ``left`` and ``right`` position. A set's label is its smallest position."""
+    labels = labels.copy()
+    while (apart := labels[left] != labels[right]).any():
+        left, right = labels[left[apart]], labels[right[apart]]
+        np.minimum.at(labels, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(onward := labels[labels], labels):
+            labels = onward
+    return labels

@@ -1,11 +1,15 @@
 """The ratings as a graph of users and items: its dense core and its connected components."""
 
-from itertools import count
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastemill.functions.arrays import merge_labels, to_values
 from tastemill.functions.records import PAIR
+from tastemill.limits import limits
 from tastemill.operators.frames import OTHER_SIDE, by_side, one_side, stack, stack_labelled
 from tastemill.operators.skew import lookup
 from tastemill.sources.scratch import materialize
@@ -58,22 +62,30 @@ def rating_components(ratings: DataFrame) -> DataFrame:
 
 
 def connected_labels(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """``node, label`` such that two nodes have the same label exactly if ``node, other`` links join them.
+    """``node, label`` such that two nodes have the same label exactly if stored ``node, other`` links join them."""
+    return lookup(nodes, linked_labels(links), "node", "left").select("node", F.coalesce("label", "node").alias("label"))
 
-    Nodes that pick the same leader are merged until no link is left.
+
+def linked_labels(links: DataFrame, seed: int = 0) -> DataFrame:
+    """``connected_labels`` for just the nodes that occur in ``links``. A label is one of the nodes that carry it.
+
+    Nodes that pick the same leader are merged until the links that are left are few enough for one task.
     """
-    labels = nodes.select("node", F.col("node").alias("label"))
-    links = stack([links, links.toDF("other", "node")]).where("node != other")
-    for iteration in count():
-        if links.isEmpty():
-            break
-        leaders = _leaders(links, seed=iteration)
-        relabelled = lookup(labels, leaders.toDF("label", "leader"), "label", "left")
-        labels = materialize(relabelled.select("node", F.coalesce("leader", "label").alias("label")))
-        merged = lookup(lookup(links, leaders, "node"), leaders.toDF("other", "other_leader"), "other")
-        between = merged.select(F.col("leader").alias("node"), F.col("other_leader").alias("other"))
-        links = materialize(between.where("node != other").distinct())
-    return labels
+    if links.count() <= limits(links.sparkSession).broadcast_rows:
+        return materialize(links.coalesce(1).mapInArrow(_label_all, "node long, label long"))
+    links = stack([links, links.toDF("other", "node")])
+    leaders = _leaders(links, seed)
+    merged = lookup(lookup(links, leaders, "node"), leaders.toDF("other", "other_leader"), "other")
+    between = merged.select(F.col("leader").alias("node"), F.col("other_leader").alias("other"))
+    labels = linked_labels(materialize(between.where("node < other").distinct()), seed + 1)
+    labelled = lookup(leaders, labels.toDF("leader", "label"), "leader", "left")
+    return materialize(labelled.select("node", F.coalesce("label", "leader").alias("label")))
+
+
+def _label_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if ends := [np.stack([to_values(batch["node"]), to_values(batch["other"])]) for batch in batches]:
+        nodes, places = np.unique(np.hstack(ends), return_inverse=True)
+        yield pa.record_batch({"node": nodes, "label": nodes[merge_labels(np.arange(len(nodes)), *places)]})
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:

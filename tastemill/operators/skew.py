@@ -55,13 +55,19 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", limit: int | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    limit: int | None = None,
+    sized_like: DataFrame | None = None,
 ) -> DataFrame:
     """A shuffled join that scatters the heavy keys of ``rows`` and repeats their partners in ``table``.
 
-    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
+    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. Looking for heavy keys computes ``rows`` an extra
+    time, unless ``sized_like`` names a stored table that has each key at least about as often.
     """
-    heavy = heavy_keys(rows, on, limit)
+    heavy = heavy_keys(rows if sized_like is None else sized_like, on, limit)
     if heavy is None:
         return rows.join(table, list(on), how)
     plain_columns = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
@@ -80,12 +86,14 @@ def fits_broadcast(table: DataFrame) -> bool:
     return n_rows <= bounds.broadcast_rows and sum(n_values) <= bounds.task_values
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", sized_like: DataFrame | None = None
+) -> DataFrame:
     """Join a stored or materialized table: by broadcast if it is counted small, else by ``salted_join``."""
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    return salted_join(rows, table, keys, how)
+    return salted_join(rows, table, keys, how, sized_like=sized_like)
 
 
 def cluster_by(rows: DataFrame, key: str) -> DataFrame:
