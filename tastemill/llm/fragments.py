@@ -39,6 +39,7 @@ def split_fragments(texts: pa.Array) -> pa.ListArray:
     earlier, later = classes[:-1], classes[1:]
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[:-2] = (earlier == SPACE) & (later != SPACE) & (later != UNSURE)
+    is_cut[offsets - 1] = False  # What follows the last byte of a text belongs to another.
     is_cut[1:-1] |= (earlier == LETTER) & (later == SIGN)
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
