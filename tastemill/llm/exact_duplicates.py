@@ -33,7 +33,7 @@ def exact_duplicates(
         broadcast_words: Most 64-bit words of the filter that is copied to every executor.
     """
     digests = materialize(docs.select(F.col(id_column).alias("doc_id"), _digest(text_column)))
-    unique, suspects = _sieve(digests, broadcast_words)
+    unique, suspects = sieve(digests, broadcast_words)
     suspects = materialize(suspects.withColumn("claim", F.struct("doc_id", F.monotonically_increasing_id())))
     groups = materialize(suspects.groupBy("digest").agg(F.max("claim").alias("best"), F.count("*").alias("size")))
 
@@ -54,7 +54,7 @@ def drop_exact_duplicates(
     A task sends on one row of each text it holds, so a huge group of copies is no burden.
     """
     rows = docs.select(F.struct("*").alias("row"), F.col(id_column).alias("id"), _digest(text_column))
-    unique, suspects = _sieve(rows, broadcast_words)
+    unique, suspects = sieve(rows, broadcast_words)
     return unique.select("row.*").union(top_k(suspects, ["digest"], [F.desc("id")], 1).select("row.*"))
 
 
@@ -62,7 +62,7 @@ def _digest(text_column: str) -> Column:
     return F.unhex(F.sha2(F.coalesce(text_column, F.lit("")), 256)).alias("digest")
 
 
-def _sieve(rows: DataFrame, broadcast_words: int) -> tuple[DataFrame, DataFrame]:
+def sieve(rows: DataFrame, broadcast_words: int = BROADCAST_WORDS) -> tuple[DataFrame, DataFrame]:
     """The rows whose ``digest`` is certainly unique, and those whose digest may be repeated."""
     n_words = max(1, rows.count() // ROWS_PER_WORD)
     choices = F.hash("digest")
