@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 SCORE_PLACES = 6
 # Two scores further apart than this cannot become equal by rounding.
 ROUNDING_MARGIN = 1.5 * 10**-SCORE_PLACES
+# From here on a double has no digits that rounding could remove, and scaling it up might overflow.
+LARGEST_ROUNDED = 2.0**53 / 10**SCORE_PLACES
 
 
 def is_finite(value: Column | str) -> Column:
@@ -29,7 +31,8 @@ def rounded(score: Column | str, places: int = SCORE_PLACES) -> Column:
 def rounded_array(scores: np.ndarray) -> np.ndarray:
     """``rounded`` for scores inside a task. Zero comes out unsigned."""
     scale = 10.0**SCORE_PLACES
-    return np.copysign(np.floor(np.abs(scores) * scale + 0.5), scores) / scale + 0.0
+    sizes = np.minimum(np.abs(scores), LARGEST_ROUNDED)
+    return np.where(sizes < LARGEST_ROUNDED, np.copysign(np.floor(sizes * scale + 0.5), scores) / scale, scores) + 0.0
 
 
 def clamped(value: Column | str, low: float, high: float) -> Column:

@@ -11,6 +11,7 @@ from tastemill.functions.records import MAX_RATING, MIN_RATING, PAIR, is_like
 from tastemill.functions.scores import clamped
 from tastemill.model import FactorModel
 from tastemill.operators.frames import SIDES, by_side, one_side
+from tastemill.operators.impressions import shown
 from tastemill.operators.scoring import predict_ratings
 from tastemill.operators.skew import lookup
 from tastemill.sources.scratch import materialize
@@ -32,16 +33,19 @@ FEATURES = [
 MIN_PROBABILITY = 1e-9
 
 
-def conversion_features(impressions: DataFrame, ratings: DataFrame, model: FactorModel) -> DataFrame:
-    """Add ``FEATURES``, never null. They come from the snapshot and the stored model, not from any outcome."""
-    ratings = materialize(ratings)
+def conversion_features(log: DataFrame, ratings: DataFrame, model: FactorModel) -> DataFrame:
+    """What a stored log of impressions has shown, with ``FEATURES``, never null.
+
+    They come from the snapshot and the stored model, not from any outcome.
+    """
+    impressions, ratings = shown(log), materialize(ratings)
     like_share = (F.count_if(is_like()) + 1) / (F.count("*") + 2)
     per_id = by_side(ratings, "rating").groupBy("side", "id")
     habits = materialize(per_id.agg(F.log1p(F.count("*")).alias("activity"), like_share.alias("like_share")))
-    rows = lookup(predict_ratings(impressions, model), ratings, PAIR, "left")
+    rows = lookup(predict_ratings(impressions, model, sized_like=log), ratings, PAIR, "left", sized_like=log)
     for side in SIDES:
         newcomer = {f"{side}_activity": 0.0, f"{side}_like_share": 0.5}
-        rows = lookup(rows, one_side(habits, side), f"{side}_id", "left").fillna(newcomer)
+        rows = lookup(rows, one_side(habits, side), f"{side}_id", "left", sized_like=log).fillna(newcomer)
 
     def flag(condition: Column) -> Column:
         return condition.eqNullSafe(True).cast("double")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tastemill.functions.records import PAIR, has_pair, is_like
 from tastemill.functions.times import day_of, moment, span, whole_seconds
 from tastemill.operators.events import rate_rows
-from tastemill.operators.ordered import latest, with_previous
+from tastemill.operators.ordered import with_previous
 from tastemill.operators.skew import lookup
 from tastemill.sources.scratch import materialize
 
@@ -106,9 +106,10 @@ def daily_audiences(impressions: DataFrame) -> DataFrame:
     return days.groupBy("item_id", "day").agg(F.count("*").alias("n_impressions"), sketch)
 
 
-def fullest_audiences(audiences: DataFrame) -> DataFrame:
-    """Of several summaries of one item and day, the one made when the most impressions had been logged."""
-    return latest(audiences, ["item_id", "day"], ["n_impressions"])
+def joint_audiences(audiences: DataFrame) -> DataFrame:
+    """Add up the summaries of each item and day. No impression may be in two of them."""
+    totals = F.sum("n_impressions").alias("n_impressions"), F.hll_union_agg("sketch").alias("sketch")
+    return audiences.groupBy("item_id", "day").agg(*totals)
 
 
 def trailing_reach(audiences: DataFrame, days: int = 7) -> DataFrame:

@@ -46,7 +46,7 @@ def compare_models(ratings: DataFrame, stored: FactorModel, new: FactorModel) ->
     """Both models' error on the ratings that both can score; ``promoted`` if the new one's is lower."""
     by_stored = predict_ratings(ratings, stored).select(*ratings.columns, error().alias("stored_error"))
     return (
-        predict_ratings(by_stored, new)
+        predict_ratings(by_stored, new, sized_like=ratings)
         .dropna(subset=["stored_error", "prediction"])
         .agg(
             F.count("*").alias("n_events"),
@@ -57,13 +57,16 @@ def compare_models(ratings: DataFrame, stored: FactorModel, new: FactorModel) ->
     )
 
 
-def error_by_activity(predictions: DataFrame, history: DataFrame) -> DataFrame:
-    """Error by how many ratings the user and the item have in ``history``: none, few, some or many."""
+def error_by_activity(predictions: DataFrame, history: DataFrame, sized_like: DataFrame) -> DataFrame:
+    """Error by how many ratings the user and the item have in ``history``: none, few, some or many.
+
+    Heavy ids are looked for in ``sized_like``, the stored table that the predictions come from.
+    """
     band = F.coalesce(*(F.when(F.col("count") >= least, name) for name, least in ACTIVITY_BANDS.items()))
     bands = materialize(by_side(history).groupBy("side", "id").count().select("side", "id", band.alias("band")))
     banded = predictions
     for side in SIDES:
-        banded = lookup(banded, one_side(bands, side), f"{side}_id", "left").fillna({f"{side}_band": "none"})
+        banded = lookup(banded, one_side(bands, side), f"{side}_id", "left", sized_like).fillna("none", f"{side}_band")
     return banded.groupBy("user_band", "item_band").agg(
         F.count("*").alias("n_events"),
         F.count("prediction").alias("n_scored"),

@@ -15,6 +15,9 @@ from tastemill.functions.text import (
 )
 from tastemill.operators.skew import lookup
 
+# How the key of every user's list begins.
+USER_KEYS = "user:"
+
 
 def kv_payload(
     ranked: DataFrame, key_col: str = "user_id", member_col: str = "item_id", prefix: str = "user"
@@ -24,9 +27,14 @@ def kv_payload(
     return values.select(list_key(prefix, key_col).alias("key"), "value")
 
 
+def owner_keys(owners: DataFrame, key_col: str = "user_id", prefix: str = "user") -> DataFrame:
+    """The ``key`` under which each row's owner has its list."""
+    return owners.select(list_key(prefix, key_col).alias("key"))
+
+
 def payload_for(users: DataFrame, lists: DataFrame) -> DataFrame:
     """``kv_payload`` for exactly these users. One who has no list gets a null, which deletes the old one."""
-    return users.select(list_key("user", "user_id").alias("key")).join(kv_payload(lists), "key", "left")
+    return owner_keys(users).join(kv_payload(lists), "key", "left")
 
 
 def user_values(content: DataFrame) -> DataFrame:

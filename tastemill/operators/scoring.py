@@ -14,10 +14,17 @@ from tastemill.operators.skew import lookup
 
 
 def with_vectors(
-    rows: DataFrame, vectors: DataFrame, on: str, name: str, how: str = "inner", by: Sequence[str] = ()
+    rows: DataFrame,
+    vectors: DataFrame,
+    on: str,
+    name: str,
+    how: str = "inner",
+    by: Sequence[str] = (),
+    sized_like: DataFrame | None = None,
 ) -> DataFrame:
     """Attach, as ``name``, the vector of the id in column ``on``."""
-    return lookup(rows, vectors.select(*by, F.col("id").alias(on), F.col("features").alias(name)), [*by, on], how)
+    named = vectors.select(*by, F.col("id").alias(on), F.col("features").alias(name))
+    return lookup(rows, named, [*by, on], how, sized_like)
 
 
 def as_matches(pairs: DataFrame) -> DataFrame:
@@ -25,13 +32,17 @@ def as_matches(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.col("user_id").alias("id"), F.col("item_id").alias("match_id"))
 
 
-def predict_ratings(pairs: DataFrame, model: FactorModel, by: Sequence[str] = ()) -> DataFrame:
+def predict_ratings(
+    pairs: DataFrame, model: FactorModel, by: Sequence[str] = (), sized_like: DataFrame | None = None
+) -> DataFrame:
     """Add ``prediction``, the unclipped dot product; null if the user or the item has no vector.
 
-    ``by`` names further key columns, for a model that stacks the vectors of several fits.
+    ``by`` names further key columns, for a model that stacks the vectors of several fits. ``sized_like``
+    is the stored table that the pairs come from, in which heavy ids are cheaper to find.
     """
-    with_users = with_vectors(pairs, model.users, "user_id", "_user", "left", by)
-    with_both = with_vectors(with_users, model.items, "item_id", "_item", "left", by)
+    sized_like = pairs if sized_like is None else sized_like
+    with_users = with_vectors(pairs, model.users, "user_id", "_user", "left", by, sized_like)
+    with_both = with_vectors(with_users, model.items, "item_id", "_item", "left", by, sized_like)
     return with_both.select(*pairs.columns, dot("_user", "_item", model.rank).alias("prediction"))
 
 

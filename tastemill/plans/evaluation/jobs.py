@@ -14,8 +14,9 @@ from tastemill.operators.frames import stack
 from tastemill.operators.ratings import liked_pairs, split_ratings, train_and_test
 from tastemill.plans.inputs import Inputs
 from tastemill.plans.training.jobs import stage_tuned_model
+from tastemill.sources.arrivals import Intake
 from tastemill.sources.merge_table import MergeTable
-from tastemill.sources.runs import Run
+from tastemill.sources.runs import ContinuingRun, Run
 from tastemill.sources.scratch import materialize
 
 # Weekly models that share their passes over the ratings, and that a stopped backtest has to repeat.
@@ -76,21 +77,20 @@ def rolling_backtest(
 
 def rating_error(spark: SparkSession, tables_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Measure the model's error on the clean ratings and count the pairs it cannot score."""
-    inputs = Inputs(spark, tables_dir)
-    return metrics.rating_error(scoring.predict_ratings(inputs.ratings(), inputs.model(model_dir)))
+    return metrics.rating_error(_predicted_snapshot(Inputs(spark, tables_dir), model_dir))
 
 
 def approx_error_quantiles(spark: SparkSession, tables_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Estimate the median and the tail of the model's absolute error for each item."""
-    inputs = Inputs(spark, tables_dir)
-    return metrics.error_quantiles(scoring.predict_ratings(inputs.ratings(), inputs.model(model_dir)))
+    return metrics.error_quantiles(_predicted_snapshot(Inputs(spark, tables_dir), model_dir))
 
 
 def error_by_activity(spark: SparkSession, tables_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Show where the model is weak: its error on new ratings by how much history user and item have."""
     inputs = Inputs(spark, tables_dir)
-    predictions = scoring.predict_ratings(inputs.rate_events(), inputs.model(model_dir))
-    return metrics.error_by_activity(predictions, inputs.ratings())
+    feed = inputs.table("rating_events")
+    predictions = scoring.predict_ratings(inputs.rate_events(), inputs.model(model_dir), sized_like=feed)
+    return metrics.error_by_activity(predictions, inputs.ratings(), sized_like=feed)
 
 
 def ranking_metrics(spark: SparkSession, tables_dir: str, *, k: int = 10) -> DataFrame:
@@ -119,18 +119,18 @@ def experiment_readout(spark: SparkSession, tables_dir: str, *, control: str = "
     return impressions.experiment_readout(inputs.table("impressions"), inputs.table("rating_events"), control)
 
 
-def approx_item_reach(
-    spark: SparkSession, tables_dir: str, *, out_dir: str | None = None, days: int = 7, late_days: int = 2
-) -> DataFrame:
+def approx_item_reach(spark: SparkSession, tables_dir: str, *, out_dir: str | None = None, days: int = 7) -> DataFrame:
     """Estimate, for every day, how many different users were shown each item over the trailing ``days``.
 
-    A sketch per item and day is kept in ``daily``. Running again on the same folder reads only the
-    impressions of new days and of the last ``late_days``, whose log may have been incomplete.
+    A sketch per item and day is kept in ``daily``. Running again on the same folder reads only new files of
+    the log, and adds the impressions that are new in them to their days, however old those are.
     """
-    run = Run(spark, out_dir, "approx_item_reach", tables_dir)
-    daily = MergeTable(run / "daily", impressions.AUDIENCE_SCHEMA, impressions.fullest_audiences)
-    log = Inputs(spark, tables_dir).table("impressions")
-    if daily.versions() and (last_day := daily.read().agg(F.max("day")).first()[0]):
-        log = log.where(F.col("served_at") >= F.date_sub(F.lit(last_day), late_days).cast("timestamp_ntz"))
-    daily.append(lambda: impressions.daily_audiences(log))
+    run = ContinuingRun(spark, out_dir, "approx_item_reach", tables_dir)
+    daily = MergeTable(run / "daily", impressions.AUDIENCE_SCHEMA, impressions.joint_audiences)
+    for version, batch in enumerate(Intake(run / "intake", tables_dir, "impressions").batches(1)):
+        daily.commit(version, partial(impressions.daily_audiences, batch))
     return impressions.trailing_reach(daily.read(), days)
+
+
+def _predicted_snapshot(inputs: Inputs, model_dir: str | None) -> DataFrame:
+    return scoring.predict_ratings(inputs.ratings(), inputs.model(model_dir), sized_like=inputs.table("ratings"))

@@ -9,10 +9,10 @@ from tastemill.functions.times import moment
 from tastemill.operators import events, identifiers, lines, ratings
 from tastemill.operators.frames import SIDES, stack_labelled
 from tastemill.plans.inputs import Inputs
+from tastemill.sources.arrivals import Intake
 from tastemill.sources.folders import Folder
 from tastemill.sources.merge_table import MergeTable
-from tastemill.sources.periods import arrival_periods
-from tastemill.sources.runs import Run
+from tastemill.sources.runs import ContinuingRun, Run
 from tastemill.sources.tables import table_path
 from tastemill.sources.text_files import write_lines
 
@@ -89,12 +89,11 @@ def merge_rating_changes(
     """Keep a ratings table current by merging the change feed into the snapshot, in order of arrival.
 
     A pair's latest event by the user's clock decides, however late it arrives. Running again on the same
-    folder finishes any unmerged increment and then merges what has arrived since. Invalid events go to
-    ``quarantine``.
+    folder finishes any unmerged increment and then merges every event that is new, whatever its times.
+    Invalid events go to ``quarantine``.
     """
-    inputs, run = Inputs(spark, tables_dir), Run(spark, out_dir, "merge_rating_changes", tables_dir)
+    inputs, run = Inputs(spark, tables_dir), ContinuingRun(spark, out_dir, "merge_rating_changes", tables_dir)
     table = MergeTable(run / "ratings", events.CHANGE_SCHEMA, events.pair_states)
-    feed = inputs.table("rating_events")
 
     def merge(version: int, arrived: DataFrame) -> None:
         (run / "quarantine" / f"increment={version}").stage(lambda: events.invalid_events(arrived))
@@ -102,9 +101,9 @@ def merge_rating_changes(
 
     table.commit(0, lambda: events.as_changes(inputs.ratings()))
     merged = max(table.versions())
-    for version, period in enumerate(arrival_periods(run / "periods", feed, "arrived_at", increments), 1):
+    for version, batch in enumerate(Intake(run / "intake", tables_dir, "rating_events").batches(increments), 1):
         if version > merged:
-            merge(version, feed.where(period))
+            merge(version, batch)
     return events.live_ratings(table.read())
 
 
@@ -131,7 +130,7 @@ def dense_id_index(spark: SparkSession, tables_dir: str, *, out_dir: str | None
     The map is stored under ``index``. Every run on the same folder appends the ids that are new to it,
     so no number ever changes.
     """
-    inputs, run = Inputs(spark, tables_dir), Run(spark, out_dir, "dense_id_index", tables_dir)
+    inputs, run = Inputs(spark, tables_dir), ContinuingRun(spark, out_dir, "dense_id_index", tables_dir)
 
     def index_of(side: str) -> DataFrame:
         as_id = F.col(f"{side}_id").alias("id")

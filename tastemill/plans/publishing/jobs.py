@@ -1,7 +1,7 @@
 """Jobs that publish lists, read them back and keep a store up to date.
 
-The jobs that change an existing store work on ``store``. Without one they rehearse the change on a
-file-backed copy of the dump in ``store_entries``.
+The jobs that read or change an existing store work on ``store``. Without one they read the dump in
+``store_entries``, or rehearse the change on a file-backed copy of it.
 """
 
 from collections.abc import Callable
@@ -12,21 +12,27 @@ from pyspark.sql import DataFrame, SparkSession
 from tastemill.operators import published
 from tastemill.plans.inputs import Inputs
 from tastemill.sources.runs import Run, StoreChoice
+from tastemill.sources.stores import open_store
 
 
 def publish_lists(
     spark: SparkSession, tables_dir: str, *, out_dir: str | None = None, store: StoreChoice = None, k: int = 10
 ) -> DataFrame:
-    """Publish each user's best suggestions as one value per key, and return the store's content."""
+    """Publish each user's best suggestions as one value per key, and return the stored values."""
     run = Run(spark, out_dir, "publish_lists", tables_dir, k=k)
     target = run.store(store)
-    run.publish(target, published.kv_payload(Inputs(spark, tables_dir).lists(k)))
-    return target.read()
+    payload = (run / "payload").stage(lambda: published.kv_payload(Inputs(spark, tables_dir).lists(k)))
+    run.publish(target, payload)
+    return target.read_keys(payload.select("key"))
 
 
-def read_store_lists(spark: SparkSession, tables_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Read the lists of the store's dump back into typed rows. Unsound entries go to ``quarantine``."""
-    content, run = Inputs(spark, tables_dir).store_dump(), Run(spark, out_dir, "read_store_lists", tables_dir)
+def read_store_lists(
+    spark: SparkSession, tables_dir: str, *, out_dir: str | None = None, store: StoreChoice = None
+) -> DataFrame:
+    """Read a store's lists back into typed rows. Unsound entries go to ``quarantine``."""
+    run = Run(spark, out_dir, "read_store_lists", tables_dir)
+    read = partial(_user_values, Inputs(spark, tables_dir), store)
+    content = read() if store is None else (run / "content").stage(read)
     (run / "quarantine").stage(lambda: published.unsound_entries(content))
     return published.stored_lists(content).withColumnRenamed("rank", "position")
 
@@ -48,10 +54,14 @@ def purge_store_lists(
     return _change_store(run, inputs, store, purged)
 
 
-def list_churn(spark: SparkSession, tables_dir: str, *, k: int = 10) -> DataFrame:
-    """Before publishing, measure how much each user's new list differs from the one in the store's dump."""
+def list_churn(spark: SparkSession, tables_dir: str, *, store: StoreChoice = None, k: int = 10) -> DataFrame:
+    """Before publishing, measure how much each user's new list differs from the one in the store."""
     inputs = Inputs(spark, tables_dir)
-    return published.list_churn(inputs.lists(k), inputs.store_dump())
+    return published.list_churn(inputs.lists(k), _user_values(inputs, store))
+
+
+def _user_values(inputs: Inputs, store: StoreChoice) -> DataFrame:
+    return inputs.store_dump() if store is None else open_store(inputs.spark, store).read(published.USER_KEYS)
 
 
 def _change_store(run: Run, inputs: Inputs, store: StoreChoice, wanted: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -61,7 +71,7 @@ def _change_store(run: Run, inputs: Inputs, store: StoreChoice, wanted: Callable
         run.publish(target, inputs.store_dump(), step="restored")
 
     def compare() -> DataFrame:
-        content = target.read()
+        content = target.read(published.USER_KEYS)
         return published.store_changes(content, wanted(content))
 
     changes = (run / "changes").stage(compare)

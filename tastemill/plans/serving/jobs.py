@@ -80,17 +80,20 @@ def serve_all_accounts(
     model_dir: str | None = None,
     k: int = 10,
 ) -> DataFrame:
-    """Publish available, unseen items for every open account; popular ones where the model lacks the user."""
+    """Publish available, unseen items for every open account; popular ones where the model lacks the user.
+
+    An open account for which no item is left loses the list it had.
+    """
     inputs = Inputs(spark, tables_dir)
     run = Run(spark, out_dir, "serve_all_accounts", tables_dir, model_dir=model_dir, k=k)
+    accounts = inputs.table("accounts").where(F.col("closed_at").isNull())
 
     def score() -> DataFrame:
-        accounts = inputs.table("accounts").where(F.col("closed_at").isNull())
         seen = materialize(inputs.rated_pairs().distinct())
         return lists.serve_users(accounts, inputs.offered(), seen, inputs.model(model_dir), k)
 
     served = (run / "lists").stage(score)
-    run.publish(run.store(store), published.kv_payload(served))
+    run.publish(run.store(store), published.payload_for(accounts, served))
     return served
 
 
@@ -128,12 +131,12 @@ def similar_items_job(
     model_dir: str | None = None,
     k: int = 10,
 ) -> DataFrame:
-    """Publish each item's nearest items by cosine. Writes ``neighbors`` and returns the store's content."""
+    """Publish each item's nearest items by cosine. Writes ``neighbors`` and returns the stored values."""
     run = Run(spark, out_dir, "similar_items_job", tables_dir, model_dir=model_dir, k=k)
     neighbors = (run / "neighbors").stage(lambda: similar_items(spark, tables_dir, model_dir=model_dir, k=k))
     target = run.store(store)
     run.publish(target, published.kv_payload(neighbors, "item_id", "neighbor_id", prefix="item"))
-    return target.read()
+    return target.read_keys(published.owner_keys(neighbors.where("rank = 1"), "item_id", prefix="item"))
 
 
 def similar_items(spark: SparkSession, tables_dir: str, *, model_dir: str | None = None, k: int = 10) -> DataFrame:
@@ -151,8 +154,8 @@ def item_similarity(
 def predict_ratings(spark: SparkSession, tables_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Score every distinct suggested pair with the model; null where it lacks the user or the item."""
     inputs = Inputs(spark, tables_dir)
-    pairs = inputs.table("candidates").where(has_pair()).select(*PAIR).distinct()
-    return scoring.predict_ratings(pairs, inputs.model(model_dir))
+    pairs = inputs.table("candidates").where(has_pair()).select(*PAIR)
+    return scoring.predict_ratings(pairs.distinct(), inputs.model(model_dir), sized_like=pairs)
 
 
 def recommend_for_users(
@@ -172,7 +175,7 @@ def recommend_for_items(
 def approx_recommend(
     spark: SparkSession, tables_dir: str, *, model_dir: str | None = None, k: int = 10, recall: float = 0.99
 ) -> DataFrame:
-    """Find nearly the best items for every user while scoring only a shortlist for each."""
+    """Find nearly the best items for every user while scoring only a shortlist of the catalog."""
     return approximate.approximate_recommendations(Inputs(spark, tables_dir).model(model_dir), k, recall)
 
 
@@ -191,6 +194,6 @@ def _stage_lists(run: Run, ratings: DataFrame, settings: AlsSettings, k: int) ->
 
 
 def _train_and_publish(run: Run, ratings: DataFrame, settings: AlsSettings, k: int, store: StoreChoice) -> DataFrame:
-    target = run.store(store)
-    run.publish(target, published.kv_payload(_stage_lists(run, ratings, settings, k)))
-    return published.stored_lists(target.read())
+    target, ranked = run.store(store), _stage_lists(run, ratings, settings, k)
+    run.publish(target, published.kv_payload(ranked))
+    return published.stored_lists(target.read_keys(published.owner_keys(ranked.where("rank = 1"))))

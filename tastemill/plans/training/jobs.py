@@ -21,7 +21,7 @@ from tastemill.plans.inputs import Inputs
 from tastemill.sources.folders import Folder
 from tastemill.sources.models import ModelRegistry, model_stage
 from tastemill.sources.runs import Run
-from tastemill.sources.scratch import materialize
+from tastemill.sources.scratch import materialize, scratch_scope
 
 
 def train_and_save_model(
@@ -60,7 +60,8 @@ def stage_tuned_model(
     run: Folder, ratings: DataFrame, ranks: Sequence[int], regs: Sequence[float], folds: int
 ) -> tuple[DataFrame, FactorModel]:
     """The stages that write a run's ``tuning`` results and the ``model`` refitted with the best setting."""
-    results = (run / "tuning").stage(lambda: factorization.tune_als(ratings, ranks, regs, folds))
+    with scratch_scope(run.spark):
+        results = (run / "tuning").stage(lambda: factorization.tune_als(ratings, ranks, regs, folds))
     best = results.where("best").first()
     return results, model_stage(run / "model", lambda: factorization.fit_als(ratings, AlsSettings(best.rank, best.reg)))
 
@@ -188,9 +189,9 @@ def learned_conversion_model(
     """
     inputs = Inputs(spark, tables_dir)
     run = Run(spark, out_dir, "learned_conversion_model", tables_dir, model_dir=model_dir, cutoff=cutoff)
-    shown, feed = impressions.shown(inputs.table("impressions")), inputs.table("rating_events")
+    log, feed = inputs.table("impressions"), inputs.table("rating_events")
     examples = (run / "features").stage(
-        lambda: conversion.conversion_features(shown, inputs.ratings(), inputs.model(model_dir))
+        lambda: conversion.conversion_features(log, inputs.ratings(), inputs.model(model_dir))
     )
 
     def learn(folder: Folder) -> None:
@@ -218,4 +219,5 @@ def session_item_embeddings(
 
 def _events_on_new_pairs(inputs: Inputs, ratings: DataFrame) -> DataFrame:
     """The rate events that a model fitted on ``ratings`` cannot have seen."""
-    return salted_join(inputs.rate_events(), ratings, PAIR, "anti").select("event_id", *PAIR, "rating")
+    unseen = salted_join(inputs.rate_events(), ratings, PAIR, "anti", sized_like=inputs.table("rating_events"))
+    return unseen.select("event_id", *PAIR, "rating")

@@ -49,6 +49,11 @@ class Folder:
         """The entries that are named by a number, in numeric order."""
         return sorted(int(name) for name in self.names() if name.isdecimal())
 
+    def files(self) -> DataFrame:
+        """``path, length, modified`` for every visible file at or below this path. No file is opened."""
+        listed = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(self.path)
+        return listed.selectExpr("path", "length", "unix_millis(modificationTime) AS modified")
+
     def once(self, write: Callable[["Folder"], object]) -> "Folder":
         """Unless this path exists, let ``write`` fill a hidden sibling and rename that into place."""
         if not self.exists():

@@ -3,9 +3,10 @@
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
+from tastemill.sources.clustering import BUCKET, clustered, near_to
 from tastemill.sources.folders import Folder
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -27,11 +28,21 @@ class MergeTable:
         schema: Its columns, as DDL.
         merge: Reduces rows to one per key. Merging in steps must equal merging all at once.
             Without it, increments are simply appended.
+        cluster_by: A whole number made from the key, by which files are sorted for reading ``near`` some rows.
     """
 
-    def __init__(self, folder: Folder, schema: str, merge: Transform | None = None, fan_in: int = 16):
+    def __init__(
+        self,
+        folder: Folder,
+        schema: str,
+        merge: Transform | None = None,
+        fan_in: int = 16,
+        cluster_by: Column | None = None,
+    ):
         self._folder = folder
         self._schema = StructType.fromDDL(schema)
+        self._stored_schema = schema if cluster_by is None else f"{schema}, {BUCKET} int"
+        self._cluster_by = cluster_by
         self._merge = merge
         self._fan_in = fan_in
 
@@ -43,27 +54,37 @@ class MergeTable:
         versions = self.versions()
         if version not in versions and version < max(versions, default=0):
             raise ValueError(f"version {version} is older than the table")
-        increment = (self._folder / 0 / version).stage(lambda: build().to(self._schema))
+        increment = (self._folder / 0 / version).stage(lambda: self._laid_out(build()))
         level = 0
         while len(piled_up := self._parts(version)[level]) >= self._fan_in:
             level += 1
-            (self._folder / level / version).stage(partial(self._merged, piled_up))
-        return increment
+            (self._folder / level / version).stage(partial(self._laid_out, self._merged(piled_up)))
+        return increment.drop(BUCKET)
 
     def append(self, build: Callable[[], DataFrame]) -> DataFrame:
         """``commit`` under the next free version."""
         return self.commit(max(self.versions(), default=-1) + 1, build)
 
-    def read(self, version: int | None = None, select: Transform | None = None) -> DataFrame:
+    def read(
+        self, version: int | None = None, select: Transform | None = None, near: DataFrame | None = None
+    ) -> DataFrame:
         """The table as of ``version``, by default the latest.
 
-        ``select`` picks whole keys before they are merged, so that the others are not shuffled.
+        ``near`` spares reading most keys whose ``cluster_by`` is not that of one of its rows. ``select`` picks
+        whole keys before they are merged, so that the others are not shuffled.
         """
         parts = self._parts(max(self.versions(), default=0) if version is None else version)
-        return self._merged([path for paths in parts.values() for path in paths], select)
+        return self._merged([path for paths in parts.values() for path in paths], select, near)
 
-    def _merged(self, paths: list[str], select: Transform | None = None) -> DataFrame:
-        rows = self._folder.spark.read.schema(self._schema).parquet(*paths)
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        rows = rows.to(self._schema)
+        return rows if self._cluster_by is None else clustered(rows, self._cluster_by)
+
+    def _merged(self, paths: list[str], select: Transform | None = None, near: DataFrame | None = None) -> DataFrame:
+        rows = self._folder.spark.read.schema(self._stored_schema).parquet(*paths)
+        if paths and near is not None:
+            rows = rows.where(near_to(near, self._cluster_by))
+        rows = rows.drop(BUCKET)
         selected = select(rows) if select else rows
         return self._merge(selected) if self._merge else selected
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemill.functions.vectors import is_sound
@@ -15,12 +16,21 @@ def sound_vectors(factors: DataFrame, id_column: str, rank: int) -> DataFrame:
     return factors.where(is_sound("features", rank)).withColumnRenamed(id_column, "id")
 
 
+def from_mllib(model: ALSModel) -> FactorModel:
+    """The vectors of a model that MLlib fitted, with their ids widened."""
+    sides = (factors.selectExpr("bigint(id) AS id", "features") for factors in (model.userFactors, model.itemFactors))
+    return FactorModel(*(sound_vectors(side, "id", model.rank) for side in sides), model.rank)
+
+
 def load_model(spark: SparkSession, path: str) -> FactorModel:
     """Read a model that ``persist_model`` wrote, leaving out any damaged vector.
 
-    The folder of a ``ModelRegistry`` stands for the version it has in service.
+    The folder of a ``ModelRegistry`` stands for the version it has in service. A saved ``ALSModel`` of MLlib
+    is read as well.
     """
     folder = Folder(spark, path)
+    if (folder / "userFactors").exists():
+        return from_mllib(ALSModel.load(folder.path))
     if not (folder / "model.json").exists():
         return ModelRegistry(folder).in_service()
     header = (folder / "model.json").read_json()

@@ -5,6 +5,7 @@ import json
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tastemill.sources.folders import Folder
 from tastemill.sources.scratch import scratch_path
@@ -19,7 +20,8 @@ class Run(Folder):
     """A job's output folder. Starting the job again on the same folder resumes it.
 
     Without ``out_dir`` the run lives in the scratch folder until the application ends. A folder that
-    was begun by another job or with other settings is refused, so stages of two runs never mix.
+    was begun by another job, with other settings or on other input files is refused, so no stale stage is
+    ever taken for a fresh one.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str | None, job: str, source: str, **settings: object):
@@ -28,12 +30,12 @@ class Run(Folder):
         recorded = (self / "run.json").record(lambda: wanted)
         if recorded != wanted:
             raise ValueError(f"{self.path} holds the run {recorded}; choose a new folder for {wanted}")
+        if out_dir is not None:
+            self._check_inputs([Folder(spark, path) for path in (source, settings.get("model_dir")) if path])
 
     def store(self, choice: StoreChoice) -> KeyValueStore:
         """The store given as an object or an address, or else one inside this run's folder."""
-        if choice is None:
-            return FileStore(self / "store")
-        return choice if isinstance(choice, KeyValueStore) else open_store(self.spark, choice)
+        return FileStore(self / "store") if choice is None else open_store(self.spark, choice)
 
     def publish(self, store: KeyValueStore, payload: DataFrame, step: str = "published") -> int:
         """Publish unless this run has already finished doing so, and report the number of keys written."""
@@ -41,3 +43,19 @@ class Run(Folder):
         n_keys = receipt.record(lambda: {"n_keys": store.publish(payload)})["n_keys"]
         log.info("%s %d keys", step, n_keys)
         return n_keys
+
+    def _check_inputs(self, inputs: list[Folder]) -> None:
+        present = {folder.path: self._fingerprint(folder) for folder in inputs if folder.exists()}
+        if (self / "inputs.json").record(lambda: present) != present:
+            raise ValueError(f"the input files have changed since {self.path} was begun; choose a new folder")
+
+    def _fingerprint(self, folder: Folder) -> int | None:
+        files = folder.files().where(~F.col("path").startswith(f"{self.path}/"))
+        return files.agg(F.bit_xor(F.xxhash64("*"))).first()[0]
+
+
+class ContinuingRun(Run):
+    """The folder of a job that carries on from where it was, and so expects its inputs to change."""
+
+    def _check_inputs(self, inputs: list[Folder]) -> None:
+        """New files are this job's work."""

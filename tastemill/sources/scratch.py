@@ -7,15 +7,38 @@ size. The application's scratch folder is removed when the application ends.
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemill.sources.folders import Folder, TemporaryFolder
 
+
+class _Scope:
+    """A folder for scratch tables, and the broadcasts that were made along with them."""
+
+    def __init__(self, spark: SparkSession):
+        self.folder = TemporaryFolder(Folder(spark, _current_root(spark)))
+        self.broadcasts: list[Broadcast] = []
+
+    @contextmanager
+    def entered(self) -> Iterator[None]:
+        token = _scope.set(self)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+
+    def free(self) -> None:
+        self.folder.remove()
+        for copy in self.broadcasts:
+            copy.destroy()
+
+
 _application_roots: dict[tuple[str, str], str] = {}
-_scope_root: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_scope: ContextVar[_Scope | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,21 +65,43 @@ def materialize(rows: DataFrame, rows_per_file: int | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def broadcast(spark: SparkSession, value: object) -> Broadcast:
+    """A copy of a small value for every executor. It lasts as long as a scratch table made now would."""
+    copy = spark.sparkContext.broadcast(value)
+    if scope := _scope.get():
+        scope.broadcasts.append(copy)
+    return copy
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch tables made inside the block as soon as it ends."""
-    folder = TemporaryFolder(Folder(spark, _current_root(spark)))
-    token = _scope_root.set(folder.path)
+    """Remove the scratch tables and broadcasts made inside the block as soon as it ends."""
+    scope = _Scope(spark)
     try:
-        yield
+        with scope.entered():
+            yield
     finally:
-        _scope_root.reset(token)
-        folder.remove()
+        scope.free()
+
+
+class Iterations:
+    """Scratch space for a loop in which each iteration reads only the tables of the one before."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._recent: list[_Scope] = []
+
+    def next(self) -> AbstractContextManager[None]:
+        """The block of one iteration. The tables of the last two outlast the loop."""
+        if len(self._recent) == 2:
+            self._recent.pop(0).free()
+        self._recent.append(_Scope(self._spark))
+        return self._recent[-1].entered()
 
 
 def _current_root(spark: SparkSession) -> str:
-    if scoped := _scope_root.get():
-        return scoped
+    if scope := _scope.get():
+        return scope.folder.path
     shared = shared_folder(spark)
     key = (spark.sparkContext.applicationId, shared)
     if key not in _application_roots:

@@ -4,6 +4,7 @@ Executors only ever replace or delete whole values. A repeated task or a repeate
 therefore leaves the same content as a single one.
 """
 
+import re
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping
@@ -24,6 +25,7 @@ from tastemill.sources.folders import Folder
 from tastemill.sources.scratch import materialize
 
 BATCH_SIZE = 1000
+PUBLICATIONS_PER_SNAPSHOT = 16
 PAYLOAD_SCHEMA = "key string, value string"
 _ARROW_PAYLOAD = pa.schema([("key", pa.string()), ("value", pa.string())])
 
@@ -70,28 +72,43 @@ class KeyValueStore(ABC):
         """Replace the values of these keys, deleting those whose value is null. Returns the key count."""
 
     @abstractmethod
-    def read(self) -> DataFrame:
-        """The present content as ``key, value``. Later publications do not change it."""
+    def read(self, prefix: str = "") -> DataFrame:
+        """``key, value`` for the keys that begin with ``prefix``. Later publications do not change it."""
+
+    @abstractmethod
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """``read`` for those of the distinct values of ``key`` that the store has, without listing its keys."""
 
 
 class FileStore(KeyValueStore):
-    """One numbered folder of Parquet files per publication; a key's latest publication wins."""
+    """One numbered folder of Parquet files per publication; a key's latest publication wins.
+
+    Now and then the whole content is written to ``snapshots``, and reading starts from the latest of those.
+    """
 
     def __init__(self, folder: Folder):
         self.folder = folder
         self.address = folder.path
 
     def publish(self, payload: DataFrame) -> int:
-        publication = self.folder / (max(self.folder.numbers(), default=0) + 1)
-        publication.create()
-        return publish_kv(payload, partial(_FileClient, publication.path))
+        last = max(self.folder.numbers(), default=0)
+        if len(self._current_parts()) >= PUBLICATIONS_PER_SNAPSHOT:
+            (self.folder / "snapshots" / last).stage(self.read)
+        return publish_kv(payload, partial(_FileClient, (self.folder / (last + 1)).create().path))
 
-    def read(self) -> DataFrame:
-        spark = self.folder.spark
-        paths = [f"{self.folder.path}/{number}" for number in self.folder.numbers()]
+    def read(self, prefix: str = "") -> DataFrame:
+        writes = self.folder.spark.read.schema(PAYLOAD_SCHEMA).parquet(*self._current_parts())
         publication = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1).cast("bigint")
-        writes = spark.read.schema(PAYLOAD_SCHEMA).parquet(*paths).withColumn("publication", publication)
-        return writes.groupBy("key").agg(F.max_by("value", "publication").alias("value")).dropna(subset="value")
+        wanted = writes.withColumn("publication", publication).where(F.col("key").startswith(prefix))
+        return wanted.groupBy("key").agg(F.max_by("value", "publication").alias("value")).dropna(subset="value")
+
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        return self.read().join(keys, "key", "semi")
+
+    def _current_parts(self) -> list[str]:
+        snapshots = (self.folder / "snapshots").numbers()[-1:]
+        later = [number for number in self.folder.numbers() if number > max(snapshots, default=0)]
+        return [f"{self.address}/snapshots/{number}" for number in snapshots] + [f"{self.address}/{n}" for n in later]
 
 
 class _FileClient:
@@ -125,16 +142,19 @@ class RedisStore(KeyValueStore):
     def publish(self, payload: DataFrame) -> int:
         return publish_kv(payload, self.connect)
 
-    def read(self) -> DataFrame:
-        """Redis lists keys through a single cursor; their values are then fetched in parallel."""
-        listed = self.spark.range(1, numPartitions=1).mapInArrow(partial(_scan_keys, self.connect), "key string")
-        keys = listed.repartition(parallelism(self.spark), "key").distinct()
+    def read(self, prefix: str = "") -> DataFrame:
+        """Redis lists the matching keys through a single cursor; their values are then fetched in parallel."""
+        scan = partial(_scan_keys, self.connect, re.sub(r"[\\*?\[\]]", r"\\\g<0>", prefix) + "*")
+        return self.read_keys(self.spark.range(1, numPartitions=1).mapInArrow(scan, "key string"))
+
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        keys = keys.select("key").repartition(parallelism(self.spark), "key").distinct()
         return materialize(keys.mapInArrow(partial(_fetch_values, self.connect), PAYLOAD_SCHEMA).dropna(subset="value"))
 
 
-def _scan_keys(connect: Callable[[], Any], _: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scan_keys(connect: Callable[[], Any], pattern: str, _: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     with closing(connect()) as client:
-        for keys in batched(client.scan_iter(count=BATCH_SIZE), BATCH_SIZE):
+        for keys in batched(client.scan_iter(match=pattern, count=BATCH_SIZE), BATCH_SIZE):
             yield pa.record_batch({"key": keys})
 
 
@@ -153,8 +173,10 @@ def _connect_redis(url: str) -> Any:
     return redis.Redis.from_url(url, decode_responses=True)
 
 
-def open_store(spark: SparkSession, address: str) -> KeyValueStore:
-    """A ``redis://`` or ``rediss://`` address opens Redis; anything else is a folder."""
+def open_store(spark: SparkSession, address: KeyValueStore | str) -> KeyValueStore:
+    """A ``redis://`` or ``rediss://`` address opens Redis, and any other a folder. A store stands for itself."""
+    if isinstance(address, KeyValueStore):
+        return address
     if address.startswith(("redis://", "rediss://")):
         return RedisStore(spark, address)
     return FileStore(Folder(spark, address))

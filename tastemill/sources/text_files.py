@@ -1,7 +1,7 @@
 """Folders of delivered text files.
 
 A delivery is a plain file, or a folder ``file_name=<name>`` of parts when it is too large for one
-task to write.
+task to write. A long name goes on in the folders ``file_name_1=<more>`` and so on below that.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 BYTE_ORDER_MARK = "\ufeff"
 EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
+NAME_CHARACTERS_PER_FOLDER = 220
+# No file system allows a longer name. One that is longer all the same is shortened and ends in its hash.
+LONGEST_NAME = 255
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -28,16 +31,23 @@ def write_lines(lines: DataFrame, path: str) -> None:
     line = F.col("raw_line")
     # Readers drop a byte order mark at the start of a part, so no line that has one may come first.
     text = F.when(line.startswith(BYTE_ORDER_MARK), F.concat(F.lit("\n"), line)).otherwise(line)
-    named = lines.select(F.url_encode("file_name").alias("file_name"), text.alias("value"))
-    named.write.partitionBy("file_name").text(path)
+    name = F.col("file_name")
+    name = F.when(F.length(name) > LONGEST_NAME, F.concat(name.substr(1, LONGEST_NAME), F.md5(name))).otherwise(name)
+    # With a tilde for the per cent sign, nothing is left that a partition value or a URI would escape again.
+    escaped = F.translate(F.replace(F.url_encode(name), F.lit("*"), F.lit("%2A")), "%", "~")
+    longest = lines.select("file_name").distinct().agg(F.max(F.length(escaped))).first()[0] or 1
+    folders = {
+        f"file_name_{level}" if level else "file_name": escaped.substr(first + 1, NAME_CHARACTERS_PER_FOLDER)
+        for level, first in enumerate(range(0, longest, NAME_CHARACTERS_PER_FOLDER))
+    }
+    lines.select("file_name", text.alias("value")).withColumns(folders).write.partitionBy(*folders).text(path)
 
 
 def _named_lines(text: DataFrame) -> DataFrame:
     path = F.col("_metadata.file_path")
-    folder = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
-    escaped = F.replace(F.substring_index(folder, "=", -1), F.lit(EMPTY_PARTITION_VALUE))
-    # The name was escaped three times: by write_lines, as a partition value and as part of a URI.
-    restored = F.url_decode(F.url_decode(F.url_decode(escaped)))
+    folders = F.regexp_extract(path, r"(/file_name=[^/]*(?:/file_name_\d+=[^/]*)*)/[^/]*$", 1)
+    escaped = F.regexp_replace(folders, rf"/file_name(?:_\d+)?=(?:{EMPTY_PARTITION_VALUE})?", "")
+    restored = F.url_decode(F.translate(escaped, "~", "%"))
     plain = F.url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))
-    name = F.when(folder.startswith("file_name="), restored).otherwise(plain)
+    name = F.when(folders != "", restored).otherwise(plain)
     return text.select(name.alias("file_name"), F.col("value").alias("raw_line"))

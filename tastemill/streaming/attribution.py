@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.functions.records import PAIR
-from tastemill.functions.times import moment, span
+from tastemill.functions.times import day_of, span
 from tastemill.operators.impressions import RESPONSE_TIME, TIMELINE_SCHEMA, credit_ratings, timeline
 from tastemill.operators.ordered import latest
 from tastemill.operators.skew import lookup
 from tastemill.sources.folders import Folder
 from tastemill.sources.merge_table import MergeTable
-from tastemill.sources.runs import Run
+from tastemill.sources.runs import ContinuingRun
 from tastemill.sources.scratch import materialize
 from tastemill.streaming.base import StreamJob
 from tastemill.streaming.feeds import run_on_feeds, table_feed
@@ -27,14 +27,15 @@ class RatingAttribution(StreamJob):
     """Takes the impression log and the change feed, and matches them however late either side arrives.
 
     A stream-stream join would pair all of a busy pair's impressions with all of its ratings. Instead both
-    streams feed one stored timeline, and a batch revisits its own pairs within reach of its own times.
+    streams feed one stored timeline, and a batch revisits its own pairs on the days that its rows can reach.
     A later impression that turns up afterwards takes over the credit.
     """
 
     def __init__(self, folder: Folder, within: timedelta = RESPONSE_TIME):
         super().__init__(folder)
         self.within = within
-        self.timeline = MergeTable(folder / "timeline", TIMELINE_SCHEMA, lambda rows: rows.distinct())
+        day = F.unix_date(day_of("time"))
+        self.timeline = MergeTable(folder / "timeline", TIMELINE_SCHEMA, lambda rows: rows.distinct(), cluster_by=day)
         self.credits = MergeTable(
             folder / "credits", CREDIT_SCHEMA, lambda rows: latest(rows, ["event_id"], ["served_at", "impression_id"])
         )
@@ -43,13 +44,11 @@ class RatingAttribution(StreamJob):
         return timeline(impressions, events)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        first, last = batch.agg(F.min("time"), F.max("time")).first()
-        if first is None:
-            return
         self.timeline.commit(version, lambda: batch)
         pairs = materialize(batch.select(*PAIR).distinct())
-        in_reach = F.col("time").between(moment(first) - span(self.within), moment(last) + span(self.within))
-        moments = self.timeline.read(version, lambda rows: lookup(rows.where(in_reach), pairs, PAIR, "semi"))
+        first, last = ((F.col("time") + span(reach)).cast("date") for reach in (-self.within, self.within))
+        days = batch.select(F.explode(F.sequence(first, last)).alias("time"))
+        moments = self.timeline.read(version, lambda rows: lookup(rows, pairs, PAIR, "semi"), near=days)
         self.credits.commit(version, lambda: credit_ratings(materialize(moments), self.within))
 
     def result(self) -> DataFrame:
@@ -66,6 +65,6 @@ def stream_rating_attribution(
     every: str | None = None,
 ) -> DataFrame:
     """Stream impressions and ratings, and credit each rating to the last time its item was shown to its user."""
-    run = Run(spark, out_dir, "stream_rating_attribution", tables_dir, hours=hours)
+    run = ContinuingRun(spark, out_dir, "stream_rating_attribution", tables_dir, hours=hours)
     feeds = [table_feed(run, tables_dir, name, batches) for name in ("impressions", "rating_events")]
     return run_on_feeds(RatingAttribution(run, timedelta(hours=hours)), *feeds, every=every)

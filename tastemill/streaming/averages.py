@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.functions.records import PAIR, is_like
-from tastemill.operators.events import CHANGE_SCHEMA, pair_states, rating_changes
+from tastemill.operators.events import pair_states, rating_changes
 from tastemill.operators.frames import stack_labelled, sum_by
-from tastemill.operators.skew import lookup
 from tastemill.sources.folders import Folder
 from tastemill.sources.merge_table import MergeTable
-from tastemill.sources.runs import Run
+from tastemill.sources.runs import ContinuingRun
+from tastemill.sources.scratch import materialize
 from tastemill.streaming.base import StreamJob
 from tastemill.streaming.feeds import run_on_feeds, table_feed
+from tastemill.streaming.states import PairStates
 
 # Decimal totals let a withdrawn rating cancel exactly, so no error builds up over the life of the stream.
 TOTAL_TYPE = "decimal(38, 16)"
@@ -25,15 +26,15 @@ class ItemAverages(StreamJob):
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
-        self.pairs = MergeTable(folder / "pairs", CHANGE_SCHEMA, pair_states)
+        self.pairs = PairStates(folder / "pairs")
         self.items = MergeTable(folder / "items", ITEM_SCHEMA, partial(sum_by, ["item_id"]))
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return rating_changes(events)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        touched = self.pairs.commit(version, lambda: pair_states(batch))
-        before = self.pairs.read(version - 1, lambda pairs: lookup(pairs, touched, PAIR, "semi"))
+        touched = self.pairs.add(batch, version)
+        before = materialize(self.pairs.of(touched.select(*PAIR), version - 1))
         signed = stack_labelled("sign", {-1: before, 1: pair_states(before.unionByName(touched))})
         effects = signed.where(F.col("rating").isNotNull()).select(
             "item_id",
@@ -57,6 +58,6 @@ def stream_item_averages(
     every: str | None = None,
 ) -> DataFrame:
     """Stream the change feed and keep each item's count of ratings, count of likes and mean up to date."""
-    run = Run(spark, out_dir, "stream_item_averages", tables_dir)
+    run = ContinuingRun(spark, out_dir, "stream_item_averages", tables_dir)
     job = ItemAverages(run)
     return run_on_feeds(job, table_feed(run, tables_dir, "rating_events", batches), every=every)

@@ -1,27 +1,13 @@
 """What all streaming jobs share: starting a query and applying each batch exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tastemill.functions.times import moment, whole_seconds
-from tastemill.limits import parallelism
-from tastemill.operators.events import rate_rows
 from tastemill.sources.folders import Folder
 from tastemill.sources.scratch import scratch_path, scratch_scope
 
-# State that grows with the data belongs on disk rather than in the executors' heap.
-STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 class StreamJob(ABC):
     """A Structured Streaming query whose checkpoint and tables live in one folder.
@@ -51,42 +37,13 @@ class StreamJob(ABC):
         """Process a batch ``every`` interval, such as ``"5 minutes"``; without one, stop when caught up."""
         writer = self.prepare(*streams).writeStream.outputMode("update").foreachBatch(self._on_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with _defaults(self.spark, STATE_DEFAULTS | {"spark.sql.shuffle.partitions": str(parallelism(self.spark))}):
-            return writer.option("checkpointLocation", (self.folder / "checkpoint").path).start()
+        return writer.option("checkpointLocation", (self.folder / "checkpoint").path).start()
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process whatever has arrived since the last run."""
         self.start(*streams).awaitTermination()
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Writing the batch runs its stateful operators once; the copy is then read with adaptive execution.
+        # The batch is computed once; its written copy is then read with adaptive execution.
         with scratch_scope(self.spark):
             self.apply(scratch_path(self.spark).stage(lambda: batch), batch_id + 1)
-
-
-def first_deliveries(events: DataFrame, max_disorder: str | None = None) -> DataFrame:
-    """A stream's rate events, each the first time it is delivered.
-
-    By default every event id is remembered, which is right in any order of delivery. If the feed is
-    never more than ``max_disorder`` (such as ``"2 days"``) out of ``arrived_at`` order, saying so lets
-    Spark forget older ids: anything older can only be a copy. A late ``event_time`` is never a reason to drop.
-    """
-    rated = rate_rows(events)
-    if max_disorder is None:
-        return rated.dropDuplicates(["event_id"])
-    arrival = F.timestamp_seconds(whole_seconds(moment("1970-01-01"), F.col("arrived_at")))
-    marked = rated.withColumn("arrival", arrival).withWatermark("arrival", max_disorder)
-    return marked.dropDuplicates(["event_id", "arrival"]).drop("arrival")
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset settings just while a query starts, which is when it takes its own copy of them."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

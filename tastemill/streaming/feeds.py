@@ -9,14 +9,12 @@ from itertools import zip_longest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastemill.sources.arrivals import Intake
 from tastemill.sources.folders import Folder
-from tastemill.sources.periods import arrival_periods
 from tastemill.sources.tables import read_table, table_path
 from tastemill.sources.text_files import watch_lines, write_lines
 from tastemill.streaming.base import StreamJob
 
-ARRIVAL_TIMES = {"rating_events": "arrived_at", "impressions": "served_at"}
-
 
 @dataclass(frozen=True)
 class Feed:
@@ -30,7 +28,7 @@ def table_feed(run: Folder, tables_dir: str, name: str, batches: int) -> Feed:
     """A table as a stream whose present rows come in about ``batches`` batches.
 
     A table that is a folder is watched in place, so files that are added later are picked up. A single
-    file cannot arrive in parts: it is cut by time of arrival and delivered to an inbox period by period.
+    file cannot arrive in parts: the rows that are new in it are delivered to an inbox batch by batch.
     """
     spark = run.spark
     table, location = read_table(spark, tables_dir, name), Folder(spark, table_path(tables_dir, name))
@@ -40,13 +38,13 @@ def table_feed(run: Folder, tables_dir: str, name: str, batches: int) -> Feed:
         return Feed(reader.option("maxFilesPerTrigger", files_per_batch).parquet(location.path))
 
     inbox = (run / "inbox" / name).create()
-    periods = arrival_periods(run / "periods" / name, table, ARRIVAL_TIMES[name], batches)
+    arrivals = Intake(run / "intake" / name, tables_dir, name).batches(batches)
 
     def deliver(number: int) -> None:
-        (inbox / number).stage(lambda: table.where(periods[number]))
+        (inbox / number).stage(lambda: arrivals[number])
 
     stream = reader.option("recursiveFileLookup", "true").parquet(inbox.path)
-    return Feed(stream, [partial(deliver, number) for number in range(len(periods))])
+    return Feed(stream, [partial(deliver, number) for number in range(len(arrivals))])
 
 
 def archived_files_feed(run: Folder, tables_dir: str, batches: int) -> Feed:
@@ -60,16 +58,19 @@ def archived_files_feed(run: Folder, tables_dir: str, batches: int) -> Feed:
     return Feed(watch_lines(run.spark, inbox.path), [partial(deliver, number) for number in range(batches)])
 
 
-def run_on_feeds(job: StreamJob, *feeds: Feed, every: str | None = None) -> DataFrame:
-    """Process all that the feeds hold and return the job's result.
+def run_on_feeds(
+    job: StreamJob, *feeds: Feed, every: str | None = None, then: Callable[[], object] = lambda: None
+) -> DataFrame:
+    """Process all that the feeds hold, call ``then``, and return the job's result.
 
-    With ``every``, such as ``"5 minutes"``, the job then keeps following them until it is stopped.
+    With ``every``, such as ``"5 minutes"``, the job keeps following them before it returns, until it is stopped.
     """
     streams = [feed.stream for feed in feeds]
     for together in list(zip_longest(*(feed.deliveries for feed in feeds))) or [()]:
         for deliver in filter(None, together):
             deliver()
         job.catch_up(*streams)
+    then()
     if every is not None:
         job.start(*streams, every=every).awaitTermination()
     return job.result()

@@ -8,7 +8,7 @@ from tastemill.operators.lines import judge_lines, parse_lines, valid_and_reject
 from tastemill.plans.inputs import Inputs
 from tastemill.sources.folders import Folder
 from tastemill.sources.merge_table import MergeTable
-from tastemill.sources.runs import Run
+from tastemill.sources.runs import ContinuingRun, Run
 from tastemill.sources.text_files import watch_lines
 from tastemill.streaming.base import StreamJob
 from tastemill.streaming.feeds import Feed, archived_files_feed, run_on_feeds
@@ -58,6 +58,7 @@ def stream_ingest_rating_files(
 
     Without ``files_dir``, the files archived in ``rating_lines`` are delivered again.
     """
-    run = Run(spark, out_dir, "stream_ingest_rating_files", tables_dir, files_dir=files_dir, sep=sep, batches=batches)
+    kind = Run if files_dir is None else ContinuingRun
+    run = kind(spark, out_dir, "stream_ingest_rating_files", tables_dir, files_dir=files_dir, sep=sep, batches=batches)
     feed = archived_files_feed(run, tables_dir, batches) if files_dir is None else Feed(watch_lines(spark, files_dir))
     return run_on_feeds(FileIngest(run, Inputs(spark, tables_dir).ratings(), sep), feed, every=every)

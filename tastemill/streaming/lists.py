@@ -6,19 +6,18 @@ from pyspark.sql import functions as F
 from tastemill.functions.records import EVENT_ORDER, is_like
 from tastemill.functions.vectors import mean_vector
 from tastemill.model import FactorModel
-from tastemill.operators.events import CHANGE_SCHEMA, pair_states, rating_changes
+from tastemill.operators.events import rating_changes
 from tastemill.operators.ordered import top_k
-from tastemill.operators.published import payload_for, stored_lists
+from tastemill.operators.published import USER_KEYS, payload_for, stored_lists
 from tastemill.operators.scoring import recommend_for_users, with_vectors
-from tastemill.operators.skew import lookup
 from tastemill.plans.inputs import Inputs
 from tastemill.sources.folders import Folder
-from tastemill.sources.merge_table import MergeTable
-from tastemill.sources.runs import Run, StoreChoice
+from tastemill.sources.runs import ContinuingRun, StoreChoice
 from tastemill.sources.scratch import materialize
 from tastemill.sources.stores import KeyValueStore
 from tastemill.streaming.base import StreamJob
 from tastemill.streaming.feeds import run_on_feeds, table_feed
+from tastemill.streaming.states import PairStates
 
 
 class ListRefresh(StreamJob):
@@ -37,15 +36,14 @@ class ListRefresh(StreamJob):
         self.rank = rank
         self.k = k
         self.n_recent = n_recent
-        self.pairs = MergeTable(folder / "pairs", CHANGE_SCHEMA, pair_states)
+        self.pairs = PairStates(folder / "pairs")
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return rating_changes(events)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        users = materialize(self.pairs.commit(version, lambda: pair_states(batch)).select("user_id").distinct())
-        states = self.pairs.read(version, lambda pairs: lookup(pairs, users, "user_id", "semi"))
-        rated = materialize(states.where(F.col("rating").isNotNull()))
+        users = materialize(self.pairs.add(batch, version).select("user_id").distinct())
+        rated = materialize(self.pairs.of(users, version).where(F.col("rating").isNotNull()))
         liked = with_vectors(rated.where(is_like()), self.item_vectors, "item_id", "features")
         recent = top_k(liked, ["user_id"], [F.desc(column) for column in EVENT_ORDER], self.n_recent)
         profiles = recent.groupBy("user_id").agg(mean_vector("features", self.rank)).toDF("id", "features")
@@ -53,7 +51,7 @@ class ListRefresh(StreamJob):
         self.store.publish(payload_for(users, lists))
 
     def result(self) -> DataFrame:
-        return stored_lists(self.store.read())
+        return stored_lists(self.store.read(USER_KEYS))
 
 
 def stream_refresh_lists(
@@ -68,6 +66,6 @@ def stream_refresh_lists(
     every: str | None = None,
 ) -> DataFrame:
     """Stream the change feed and republish a user's list whenever they rate. Returns the store's lists."""
-    run = Run(spark, out_dir, "stream_refresh_lists", tables_dir, model_dir=model_dir, k=k)
+    run = ContinuingRun(spark, out_dir, "stream_refresh_lists", tables_dir, model_dir=model_dir, k=k)
     job = ListRefresh(run, run.store(store), *Inputs(spark, tables_dir).vectors("item", model_dir), k)
     return run_on_feeds(job, table_feed(run, tables_dir, "rating_events", batches), every=every)

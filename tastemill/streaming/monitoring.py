@@ -7,15 +7,19 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.times import day_of
 from tastemill.model import FactorModel
-from tastemill.operators.frames import sum_by
+from tastemill.operators.events import rate_rows
+from tastemill.operators.frames import by_side, sum_by
 from tastemill.operators.metrics import error
 from tastemill.operators.scoring import predict_ratings
 from tastemill.plans.inputs import Inputs
+from tastemill.sources.arrivals import SeenIds
 from tastemill.sources.folders import Folder
 from tastemill.sources.merge_table import MergeTable
-from tastemill.sources.runs import Run
-from tastemill.streaming.base import StreamJob, first_deliveries
+from tastemill.sources.runs import ContinuingRun
+from tastemill.sources.scratch import materialize, scratch_path
+from tastemill.streaming.base import StreamJob
 from tastemill.streaming.feeds import run_on_feeds, table_feed
+from tastemill.streaming.states import VectorTable
 
 DAY_SCHEMA = "day date, n_scored bigint, n_unscored bigint, squared double, absolute double"
 
@@ -23,17 +27,19 @@ DAY_SCHEMA = "day date, n_scored bigint, n_unscored bigint, squared double, abso
 class PredictionError(StreamJob):
     """Takes the change feed. Each batch adds its error sums to the days on which its ratings were given."""
 
-    def __init__(self, folder: Folder, model: FactorModel, max_disorder: str | None = None):
+    def __init__(self, folder: Folder, model: FactorModel):
         super().__init__(folder)
-        self.model = model
-        self.max_disorder = max_disorder
+        self.vectors = VectorTable(scratch_path(self.spark), model)
+        self.seen = SeenIds(folder / "seen", "rating_events")
         self.days = MergeTable(folder / "days", DAY_SCHEMA, partial(sum_by, ["day"]))
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        return first_deliveries(events, self.max_disorder)
+        return rate_rows(events)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        errors = predict_ratings(batch, self.model).select(
+        rated = self.seen.first_deliveries(batch, version)
+        model = self.vectors.as_model(materialize(self.vectors.of(materialize(by_side(rated).distinct()))))
+        errors = predict_ratings(rated, model).select(
             day_of("event_time").alias("day"),
             F.isnotnull("prediction").cast("int").alias("n_scored"),
             F.isnull("prediction").cast("int").alias("n_unscored"),
@@ -53,11 +59,10 @@ def stream_prediction_error(
     *,
     out_dir: str | None = None,
     model_dir: str | None = None,
-    max_disorder: str | None = None,
     batches: int = 3,
     every: str | None = None,
 ) -> DataFrame:
     """Stream the change feed against the model and keep a table of its error per day."""
-    run = Run(spark, out_dir, "stream_prediction_error", tables_dir, model_dir=model_dir, max_disorder=max_disorder)
-    job = PredictionError(run, Inputs(spark, tables_dir).model(model_dir), max_disorder)
+    run = ContinuingRun(spark, out_dir, "stream_prediction_error", tables_dir, model_dir=model_dir)
+    job = PredictionError(run, Inputs(spark, tables_dir).model(model_dir))
     return run_on_feeds(job, table_feed(run, tables_dir, "rating_events", batches), every=every)

@@ -1,6 +1,7 @@
 """Rating sessions, kept right even when a late event extends one or joins two."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from tastemill.operators.ordered import latest
 from tastemill.operators.skew import lookup
 from tastemill.sources.folders import Folder
 from tastemill.sources.merge_table import MergeTable
-from tastemill.sources.runs import Run
+from tastemill.sources.runs import ContinuingRun
 from tastemill.sources.scratch import materialize
 from tastemill.streaming.base import StreamJob
 from tastemill.streaming.feeds import run_on_feeds, table_feed
@@ -35,8 +36,9 @@ class RatingSessions(StreamJob):
     def __init__(self, folder: Folder, gap: timedelta = SESSION_GAP):
         super().__init__(folder)
         self.gap = gap
-        self.events = MergeTable(folder / "events", EVENT_SCHEMA, lambda rows: rows.distinct())
-        self.sessions = MergeTable(folder / "sessions", SESSION_SCHEMA, lambda rows: latest(rows, SESSION, ["version"]))
+        user, newest = F.xxhash64("user_id"), partial(latest, by=SESSION, order=["version"])
+        self.events = MergeTable(folder / "events", EVENT_SCHEMA, lambda rows: rows.distinct(), cluster_by=user)
+        self.sessions = MergeTable(folder / "sessions", SESSION_SCHEMA, newest, cluster_by=user)
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return rate_rows(events).select(*PAIR, *EVENT_ORDER)
@@ -44,7 +46,7 @@ class RatingSessions(StreamJob):
     def apply(self, batch: DataFrame, version: int) -> None:
         self.events.commit(version, lambda: batch)
         firsts = materialize(batch.groupBy("user_id").agg(F.min("event_time").alias("since")))
-        stored = self.sessions.read(version - 1, lambda sessions: lookup(sessions, firsts, "user_id"))
+        stored = self.sessions.read(version - 1, lambda sessions: lookup(sessions, firsts, "user_id"), near=firsts)
         reopened = materialize(stored.where(F.col("since") - F.col("session_end") <= span(self.gap)).select(*SESSION))
         starts = materialize(firsts.union(reopened).groupBy("user_id").agg(F.min("since").alias("since")))
         earliest = starts.agg(F.min("since")).first()[0]
@@ -55,7 +57,7 @@ class RatingSessions(StreamJob):
             recent = events.where(F.col("event_time") >= moment(earliest))
             return lookup(recent, starts, "user_id").where("event_time >= since").drop("since")
 
-        rebuilt = rating_sessions(materialize(self.events.read(version, affected)), self.gap)
+        rebuilt = rating_sessions(materialize(self.events.read(version, affected, near=firsts)), self.gap)
         with_withdrawn = rebuilt.join(reopened, SESSION, "full")
         self.sessions.commit(version, lambda: with_withdrawn.withColumn("version", F.lit(version)))
 
@@ -73,6 +75,6 @@ def stream_rating_sessions(
     every: str | None = None,
 ) -> DataFrame:
     """Stream the change feed and group each user's ratings into sessions."""
-    run = Run(spark, out_dir, "stream_rating_sessions", tables_dir, gap_minutes=gap_minutes)
+    run = ContinuingRun(spark, out_dir, "stream_rating_sessions", tables_dir, gap_minutes=gap_minutes)
     job = RatingSessions(run, timedelta(minutes=gap_minutes))
     return run_on_feeds(job, table_feed(run, tables_dir, "rating_events", batches), every=every)

@@ -1,0 +1,49 @@
+"""The state that streams keep by key, laid out so that a batch reads little besides its own keys."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tastemill.model import FactorModel
+from tastemill.operators.events import CHANGE_SCHEMA, pair_states
+from tastemill.operators.frames import SIDES, stack_labelled
+from tastemill.operators.ordered import latest
+from tastemill.operators.skew import lookup
+from tastemill.sources.folders import Folder
+from tastemill.sources.merge_table import MergeTable
+
+VECTOR = ["side", "id"]
+
+
+class _KeyedTable(MergeTable):
+    def of(self, keys: DataFrame, version: int | None = None) -> DataFrame:
+        """The rows that agree with a row of a stored table in all its columns, as of a version."""
+        return self.read(version, lambda rows: lookup(rows, keys, keys.columns, "semi"), near=keys)
+
+
+class PairStates(_KeyedTable):
+    """Each pair's deciding change, laid out by user."""
+
+    def __init__(self, folder: Folder):
+        super().__init__(folder, CHANGE_SCHEMA, pair_states, cluster_by=F.xxhash64("user_id"))
+
+    def add(self, changes: DataFrame, version: int) -> DataFrame:
+        """Commit a batch, and return the deciding change of each pair within it."""
+        return self.commit(version, lambda: pair_states(changes))
+
+
+class VectorTable(_KeyedTable):
+    """``side, id, features, version``: each vector as the version that last changed it left it."""
+
+    def __init__(self, folder: Folder, start: FactorModel):
+        schema = f"side string, id bigint, features {dict(start.users.dtypes)['features']}, version int"
+        super().__init__(folder, schema, lambda rows: latest(rows, VECTOR, ["version"]), cluster_by=F.xxhash64("id"))
+        self.rank = start.rank
+        self.add(start, 0)
+
+    def add(self, model: FactorModel, version: int) -> None:
+        sides = {side: vectors.select("id", "features") for side, vectors in model.sides().items()}
+        self.commit(version, lambda: stack_labelled("side", sides).withColumn("version", F.lit(version)))
+
+    def as_model(self, rows: DataFrame) -> FactorModel:
+        users, items = (rows.where(F.col("side") == side).select("id", "features") for side in SIDES)
+        return FactorModel(users, items, self.rank)

@@ -5,35 +5,34 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.functions.records import EVENT_ORDER, PAIR
+from tastemill.functions.records import PAIR
 from tastemill.functions.vectors import mean_vector
 from tastemill.model import FactorModel
-from tastemill.operators.factorization import nudge, single_precision
-from tastemill.operators.frames import SIDES, by_side, stack_labelled
+from tastemill.operators.events import pair_states, rating_changes
+from tastemill.operators.factorization import nudge
+from tastemill.operators.frames import by_side
 from tastemill.operators.metrics import rating_error
-from tastemill.operators.ordered import latest
 from tastemill.operators.scoring import predict_ratings
-from tastemill.operators.skew import lookup
 from tastemill.plans.inputs import Inputs
 from tastemill.sources.folders import Folder
-from tastemill.sources.merge_table import MergeTable
 from tastemill.sources.models import ModelRegistry
-from tastemill.sources.runs import Run
+from tastemill.sources.runs import ContinuingRun
 from tastemill.sources.scratch import materialize
-from tastemill.streaming.base import StreamJob, first_deliveries
+from tastemill.streaming.base import StreamJob
 from tastemill.streaming.feeds import run_on_feeds, table_feed
-
-VECTOR = ["side", "id"]
-VECTOR_SCHEMA = "side string, id bigint, features array<float>, version int"
+from tastemill.streaming.states import VECTOR, PairStates, VectorTable
 
 
 class OnlineTraining(StreamJob):
     """Takes the change feed and saves a model version per batch; version 0 is the ``start`` model.
 
-    A batch moves the vectors of its users and then of its items toward its ratings. Items move less, as
-    they rest on more history. New ids start from their side's mean vector. Before learning from a batch,
-    the job writes its error on that batch to ``errors``, which is an honest measure of held-out accuracy.
-    Withdrawn ratings are not unlearned; that is left to the next full retraining.
+    A batch moves the vectors of its users and then of its items toward the ratings that it makes current. A
+    copy, or a rating that the user has since changed or withdrawn, moves nothing. Items move less, as they
+    rest on more history. New ids start from their side's mean vector. Before learning from a batch, the job
+    writes its error on that batch to ``errors``, which is an honest measure of held-out accuracy. What was
+    learned from a rating that is withdrawn later is left to the next full retraining to undo.
+
+    Every ``release_every`` versions, the whole model is saved and put in service in ``registry``.
     """
 
     def __init__(
@@ -42,62 +41,60 @@ class OnlineTraining(StreamJob):
         start: FactorModel,
         user_inertia: float = 6.0,
         item_inertia: float = 20.0,
-        max_disorder: str | None = None,
+        release_every: int = 12,
     ):
         super().__init__(folder)
         self.rank = start.rank
         self.user_inertia = user_inertia
         self.item_inertia = item_inertia
-        self.max_disorder = max_disorder
-        self.vectors = MergeTable(folder / "vectors", VECTOR_SCHEMA, lambda rows: latest(rows, VECTOR, ["version"]))
-        first = self.vectors.commit(0, lambda: _as_rows(start, 0))
-        means = first.groupBy("side").agg(mean_vector("features", self.rank).alias("typical"))
+        self.release_every = release_every
+        self.registry = ModelRegistry(folder / "registry")
+        self.pairs = PairStates(folder / "pairs")
+        self.vectors = VectorTable(folder / "vectors", start)
+        means = self.vectors.read(0).groupBy("side").agg(mean_vector("features", self.rank).alias("typical"))
         self.typical = (folder / "typical").stage(lambda: means)
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        return first_deliveries(events, self.max_disorder)
+        return rating_changes(events)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        ratings = materialize(latest(batch, PAIR, EVENT_ORDER).select(*PAIR, "rating"))
+        ratings = self._newly_current(batch, version)
         model = self._vectors_for(ratings, version - 1)
         predictions = materialize(predict_ratings(ratings, model))
         (self.folder / "errors" / f"version={version}").stage(lambda: rating_error(predictions))
 
         model = replace(model, users=materialize(nudge(predictions, model, "user", self.user_inertia)))
         predictions = materialize(predict_ratings(ratings, model))
-        model = replace(model, items=nudge(predictions, model, "item", self.item_inertia))
-        self.vectors.commit(version, lambda: _as_rows(model, version))
+        self.vectors.add(replace(model, items=nudge(predictions, model, "item", self.item_inertia)), version)
+        if version % self.release_every == 0:
+            self.release()
 
     def model(self, version: int | None = None) -> FactorModel:
         """The model as of a version, by default the latest. Both sides always come from the same one."""
-        return self._as_model(self.vectors.read(version))
+        return self.vectors.as_model(self.vectors.read(version))
 
     def result(self) -> DataFrame:
         """Every vector, with the ``version`` that last changed it."""
         return self.vectors.read()
 
-    def release(self, registry: ModelRegistry) -> None:
+    def release(self) -> None:
         """Save the latest version as a whole model and put it in service."""
         version = max(self.vectors.versions())
-        registry.add(f"online-{version}", lambda: self.model(version))
-        registry.promote(f"online-{version}")
+        self.registry.add(f"online-{version}", lambda: self.model(version))
+        self.registry.promote(f"online-{version}")
+
+    def _newly_current(self, changes: DataFrame, version: int) -> DataFrame:
+        touched = self.pairs.add(changes, version)
+        before = materialize(self.pairs.of(touched.select(*PAIR), version - 1))
+        deciding = pair_states(before.unionByName(touched)).join(before, "event_id", "anti")
+        return materialize(deciding.where(F.col("rating").isNotNull()).select(*PAIR, "rating"))
 
     def _vectors_for(self, ratings: DataFrame, version: int) -> FactorModel:
         """The part of a version that these ratings touch, with starting vectors for the ids it lacks."""
         ids = materialize(by_side(ratings).distinct())
-        stored = self.vectors.read(version, lambda vectors: lookup(vectors, ids, VECTOR, "semi"))
-        known = ids.join(F.broadcast(self.typical), "side", "left").join(stored, VECTOR, "left")
+        known = ids.join(F.broadcast(self.typical), "side", "left").join(self.vectors.of(ids, version), VECTOR, "left")
         features = F.coalesce("features", "typical", F.array_repeat(F.lit(self.rank**-0.5), self.rank))
-        return self._as_model(materialize(known.select(*VECTOR, features.alias("features"))))
-
-    def _as_model(self, rows: DataFrame) -> FactorModel:
-        users, items = (rows.where(F.col("side") == side).select("id", "features") for side in SIDES)
-        return FactorModel(users, items, self.rank)
-
-
-def _as_rows(model: FactorModel, version: int) -> DataFrame:
-    sides = {side: single_precision(vectors.select("id", "features")) for side, vectors in model.sides().items()}
-    return stack_labelled("side", sides).withColumn("version", F.lit(version))
+        return self.vectors.as_model(materialize(known.select(*VECTOR, features.alias("features"))))
 
 
 def stream_online_training(
@@ -106,16 +103,15 @@ def stream_online_training(
     *,
     out_dir: str | None = None,
     model_dir: str | None = None,
-    max_disorder: str | None = None,
+    release_every: int = 12,
     batches: int = 3,
     every: str | None = None,
 ) -> DataFrame:
     """Stream the change feed and keep adjusting the model's vectors to it. Returns the final vectors.
 
-    The last version is also put in service in the run's ``registry``, which scoring jobs can read.
+    The model is put in service in the run's ``registry``, which scoring jobs can read, once the stream has
+    caught up and after every ``release_every`` batches.
     """
-    run = Run(spark, out_dir, "stream_online_training", tables_dir, model_dir=model_dir, max_disorder=max_disorder)
-    job = OnlineTraining(run, Inputs(spark, tables_dir).model(model_dir), max_disorder=max_disorder)
-    vectors = run_on_feeds(job, table_feed(run, tables_dir, "rating_events", batches), every=every)
-    job.release(ModelRegistry(run / "registry"))
-    return vectors
+    run = ContinuingRun(spark, out_dir, "stream_online_training", tables_dir, model_dir=model_dir)
+    job = OnlineTraining(run, Inputs(spark, tables_dir).model(model_dir), release_every=release_every)
+    return run_on_feeds(job, table_feed(run, tables_dir, "rating_events", batches), every=every, then=job.release)

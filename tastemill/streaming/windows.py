@@ -6,12 +6,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.functions.times import hour_of, moment, span
+from tastemill.functions.times import day_of, hour_of, span
+from tastemill.operators.events import rate_rows
 from tastemill.operators.frames import sum_by
+from tastemill.sources.arrivals import SeenIds
 from tastemill.sources.folders import Folder
 from tastemill.sources.merge_table import MergeTable
-from tastemill.sources.runs import Run
-from tastemill.streaming.base import StreamJob, first_deliveries
+from tastemill.sources.runs import ContinuingRun
+from tastemill.streaming.base import StreamJob
 from tastemill.streaming.feeds import run_on_feeds, table_feed
 
 WINDOW = ["window_start", "item_id"]
@@ -26,25 +28,22 @@ class ItemWindows(StreamJob):
     are cut, and one device with its clock set ahead could close everybody's windows.
     """
 
-    def __init__(self, folder: Folder, max_delay: timedelta = timedelta(hours=24), max_disorder: str | None = None):
+    def __init__(self, folder: Folder, max_delay: timedelta = timedelta(hours=24)):
         super().__init__(folder)
         self.max_delay = max_delay
-        self.max_disorder = max_disorder
-        self.raters = MergeTable(folder / "raters", RATER_SCHEMA)
+        self.seen = SeenIds(folder / "seen", "rating_events")
+        self.raters = MergeTable(folder / "raters", RATER_SCHEMA, cluster_by=F.unix_date(day_of("window_start")))
         self.hours = MergeTable(folder / "hours", HOUR_SCHEMA, partial(sum_by, WINDOW))
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        return first_deliveries(events, self.max_disorder)
+        return rate_rows(events)
 
     def apply(self, batch: DataFrame, version: int) -> None:
+        batch = self.seen.first_deliveries(batch, version)
         is_late = F.col("arrived_at") - F.col("event_time") > span(self.max_delay)
         (self.folder / "late" / f"batch={version}").stage(lambda: batch.where(is_late))
         counted = batch.where(~is_late).withColumn("window_start", hour_of("event_time"))
-        earliest = counted.agg(F.min("window_start")).first()[0]
-        if earliest is None:
-            return
-        # Only the hours that this batch reaches are read to tell which users are new to a window.
-        known = self.raters.read(version - 1).where(F.col("window_start") >= moment(earliest))
+        known = self.raters.read(version - 1, near=counted)
         raters = counted.select(*known.columns).distinct()
         newcomers = self.raters.commit(version, lambda: raters.join(known, known.columns, "anti"))
         events = counted.selectExpr(*WINDOW, "1 AS n_events", "0 AS n_users", "rating AS total")
@@ -61,11 +60,10 @@ def stream_item_windows(
     *,
     out_dir: str | None = None,
     late_hours: int = 24,
-    max_disorder: str | None = None,
     batches: int = 3,
     every: str | None = None,
 ) -> DataFrame:
     """Stream the change feed and count ratings and raters per item and hour, setting late events aside."""
-    run = Run(spark, out_dir, "stream_item_windows", tables_dir, late_hours=late_hours, max_disorder=max_disorder)
-    job = ItemWindows(run, timedelta(hours=late_hours), max_disorder)
+    run = ContinuingRun(spark, out_dir, "stream_item_windows", tables_dir, late_hours=late_hours)
+    job = ItemWindows(run, timedelta(hours=late_hours))
     return run_on_feeds(job, table_feed(run, tables_dir, "rating_events", batches), every=every)

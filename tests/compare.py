@@ -56,6 +56,13 @@ def physical_plan(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def rows_scanned(result: DataFrame) -> int:
+    """The rows that Parquet decodes for the first scan of the plan, after skipping what its statistics rule out."""
+    scan = result._jdf.queryExecution().sparkPlan().collectLeaves().head()
+    scan.executeColumnar().count()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def files_under(path: Path | str) -> dict[Path, int]:
     """Every file under a local folder with the time it was last written."""
     root = Path(str(path).removeprefix("file:"))

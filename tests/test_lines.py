@@ -1,7 +1,10 @@
 """Reading delivered text files."""
 
-from tastemill import plans
+import pytest
+
+from tastemill import plans, streaming
 from tastemill.sources.text_files import read_lines, write_lines
+from tests.awkward_tables import write_tables
 from tests.compare import assert_rows, cleaned
 
 # Made-up lines, most of them deliberately broken, with the reason each must be rejected for.
@@ -37,6 +40,14 @@ def test_the_separator_is_taken_literally(spark, tmp_path):
     assert_rows(plans.ingest_files(spark, str(tmp_path), sep="|"), [(1, 2, 3.5)])
 
 
+@pytest.mark.parametrize("job", [plans.ingest_rating_files, streaming.stream_ingest_rating_files])
+def test_any_file_name_reaches_the_quarantine(spark, tmp_path, folder, job):
+    names = ["щ" * 200 + ".txt", "🙂" * 255, "a*b~2F+ %20/c=d", "", "_hidden"]
+    lines = [(number, name, "broken") for number, name in enumerate(names)] + [(9, names[0], "1::2::3")]
+    assert job(spark, write_tables(tmp_path / "in", rating_lines=lines), out_dir=folder.path).count() == 1
+    assert_rows(spark.read.parquet((folder / "quarantine").path).select("file_name"), zip(names))
+
+
 def test_restored_deliveries_keep_every_name_and_line(spark, awkward_tables, folder):
     write_lines(spark.read.parquet(f"{awkward_tables}/rating_lines.parquet"), folder.path)
     archived = cleaned(awkward_tables, "SELECT file_name, raw_line FROM rating_lines WHERE raw_line <> ''")

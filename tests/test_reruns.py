@@ -7,6 +7,7 @@ import pytest
 from tastemill import plans
 from tastemill.sources.models import ModelRegistry
 from tastemill.sources.stores import FileStore
+from tastemill.sources.tables import SCHEMAS
 from tests.awkward_tables import awkward_rows, write_tables
 from tests.compare import assert_matches_sql, assert_rows, files_under
 
@@ -65,6 +66,31 @@ def test_merging_goes_on_with_what_has_arrived_since(spark, tmp_path, folder):
     assert_rows(reasons, [("bad_id",), ("no_time",), ("bad_kind",), ("bad_rating",)])
 
 
+def test_an_event_that_is_no_newer_than_the_last_merged_one_is_merged_too(spark, tmp_path, folder):
+    events = [(key, key, 7, "rate", 4.0, MIDDLE, time) for key, time in enumerate([MIDDLE, MIDDLE, datetime(2020, 1, 1)])]
+    for delivered in (events[:1], events):
+        tables = write_tables(tmp_path / "in", rating_events=delivered)
+        merged = plans.merge_rating_changes(spark, tables, out_dir=folder.path)
+    assert_rows(merged, [(user, 7, 4.0, MIDDLE) for user in range(3)])
+
+
+def test_a_used_folder_is_refused_once_the_inputs_have_changed(spark, tmp_path, folder):
+    tables = write_tables(tmp_path / "in", accounts=[(1, None, None)], ratings=[(1, 7, 3.0)])
+    plans.erase_closed_accounts(spark, tables, out_dir=folder.path)
+    write_tables(tmp_path / "in", accounts=[(1, None, MIDDLE)], ratings=[(1, 7, 3.0), (2, 7, 3.0)])
+    with pytest.raises(ValueError, match="input files have changed"):
+        plans.erase_closed_accounts(spark, tables, out_dir=folder.path)
+
+
+def test_a_future_dated_impression_shuts_out_no_day(spark, tmp_path, folder):
+    shown = [(key, key, 1, 1, "control", time) for key, time in enumerate([datetime(2030, 1, 1), MIDDLE, MIDDLE])]
+    for delivered in (shown[:2], shown[1:]):
+        log = spark.createDataFrame(delivered, SCHEMAS["impressions"])
+        log.write.mode("append").parquet(str(tmp_path / "in tables" / "impressions.parquet"))
+        reach = plans.approx_item_reach(spark, str(tmp_path / "in tables"), out_dir=folder.path)
+    assert_rows(reach.selectExpr("year(day)", "n_impressions", "reach"), [(2025, 2, 2), (2030, 1, 1)])
+
+
 def test_erasing_the_erased_copies_removes_nothing_and_inputs_stay(spark, awkward_tables, folder):
     inputs = files_under(awkward_tables)
     first = plans.erase_closed_accounts(spark, awkward_tables, out_dir=folder.path).collect()

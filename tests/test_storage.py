@@ -1,8 +1,10 @@
 """Write-once folders, scratch space, merge tables and saved models."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
 from tastemill.model import FactorModel
@@ -10,7 +12,7 @@ from tastemill.sources.folders import Folder
 from tastemill.sources.merge_table import MergeTable
 from tastemill.sources.models import ModelRegistry, load_model, persist_model
 from tastemill.sources.runs import Run
-from tastemill.sources.scratch import materialize, scratch_scope, shared_folder
+from tastemill.sources.scratch import Iterations, broadcast, materialize, scratch_scope, shared_folder
 from tests.compare import assert_rows
 
 
@@ -56,6 +58,14 @@ def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark)
     assert outside.count() == 2
 
 
+def test_a_loop_keeps_the_tables_and_broadcasts_of_its_last_two_iterations(spark):
+    iterations, made = Iterations(spark), []
+    for _ in range(3):
+        with iterations.next():
+            made += Folder(spark, materialize(spark.range(1)).inputFiles()[0]), Path(broadcast(spark, 1)._path)
+    assert [path.exists() for path in made] == [False] * 2 + [True] * 4
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -96,6 +106,14 @@ def test_a_saved_model_comes_back_unchanged_and_is_never_overwritten(spark, fold
     assert (loaded.items.collect(), loaded.rank, loaded.params) == (model.items.collect(), 2, {"reg": 0.1})
 
 
+def test_a_model_saved_by_mllib_can_be_loaded(spark, folder):
+    ratings = spark.range(12).selectExpr("id % 3 AS user", "id % 4 AS item", "id % 5 + 1 AS rating")
+    fitted = ALS(rank=2, maxIter=1, numUserBlocks=1, numItemBlocks=1).fit(ratings)
+    fitted.save(folder.path)
+    loaded = load_model(spark, folder.path)
+    assert (loaded.rank, sorted(loaded.items.collect())) == (2, sorted(fitted.itemFactors.collect()))
+
+
 def test_the_registry_switches_only_when_told_and_can_roll_back(spark, folder):
     registry = ModelRegistry(folder)
     registry.add("old", lambda: tiny_model(spark, 1.0))

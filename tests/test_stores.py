@@ -7,6 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from tastemill import plans
+from tastemill.sources import stores
 from tastemill.sources.stores import PAYLOAD_SCHEMA, FileStore, RedisStore, open_store, publish_kv
 from tests.compare import assert_rows
 
@@ -30,11 +32,11 @@ def fake_redis_class():
                 (self.keys / key).unlink(missing_ok=True)
 
         def mget(self, keys):
-            return [(self.keys / key).read_text() for key in keys]
+            return [path.read_text() if path.exists() else None for path in map(self.keys.joinpath, keys)]
 
-        def scan_iter(self, count):
+        def scan_iter(self, match, count):
             """Like Redis, this may list a key more than once."""
-            return [path.name for path in self.keys.iterdir()] * 2
+            return [path.name for path in self.keys.glob(match)] * 2
 
         def close(self):
             pass
@@ -72,6 +74,27 @@ def test_a_publication_that_stopped_midway_is_completed_by_the_next(spark, store
     assert_rows(store.read(), payload.collect())
 
 
+def test_reading_by_prefix_and_by_known_keys(spark, store):
+    store.publish(spark.createDataFrame([("user:1", "a"), ("user:2", "b"), ("lock:1", "c")], PAYLOAD_SCHEMA))
+    assert_rows(store.read("user:"), [("user:1", "a"), ("user:2", "b")])
+    assert_rows(store.read_keys(spark.createDataFrame([("lock:1",), ("user:3",)], "key string")), [("lock:1", "c")])
+
+
+def test_published_lists_can_be_read_back_and_compared(spark, awkward_tables, store):
+    n_lists = plans.publish_lists(spark, awkward_tables, store=store).count()
+    assert plans.read_store_lists(spark, awkward_tables, store=store).where("position = 1").count() == n_lists > 0
+    assert plans.list_churn(spark, awkward_tables, store=store).where("jaccard = 1").count() == n_lists
+
+
+def test_a_file_store_is_read_from_its_latest_snapshot(spark, folder, monkeypatch):
+    monkeypatch.setattr(stores, "PUBLICATIONS_PER_SNAPSHOT", 2)
+    store = FileStore(folder)
+    for changes in ([("a", "1"), ("b", "1"), ("c", "1")], [("a", None)], [("b", "2")], [("c", None)]):
+        store.publish(spark.createDataFrame(changes, PAYLOAD_SCHEMA).coalesce(1))
+    assert_rows(store.read(), [("b", "2")])
+    assert len(store.read().inputFiles()) == 2
+
+
 def test_no_batch_exceeds_a_thousand_keys(spark, tmp_path):
     client, address = fake_redis_class(), str(tmp_path)
     assert publish_kv(numbered_payload(spark, 2500, tasks=1), lambda: client(address)) == 2500

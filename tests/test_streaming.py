@@ -6,12 +6,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tastemill.model import FactorModel
 from tastemill.operators.metrics import compare_models
 from tastemill.plans.inputs import Inputs
 from tastemill.sources.stores import FileStore
 from tastemill.sources.tables import SCHEMAS
 from tastemill.sources.text_files import watch_lines, write_lines
-from tastemill.streaming.attribution import RatingAttribution
+from tastemill.streaming.attribution import RatingAttribution, stream_rating_attribution
 from tastemill.streaming.averages import ItemAverages, stream_item_averages
 from tastemill.streaming.ingest import FileIngest
 from tastemill.streaming.lists import ListRefresh
@@ -19,7 +20,9 @@ from tastemill.streaming.monitoring import PredictionError
 from tastemill.streaming.sessions import RatingSessions
 from tastemill.streaming.training import OnlineTraining
 from tastemill.streaming.windows import ItemWindows
-from tests.compare import assert_matches_sql, assert_rows, cleaned
+from tests.awkward_tables import write_tables
+from tests.compare import assert_matches_sql, assert_rows, cleaned, rows_scanned
+from tests.settings import session_settings
 
 NOON = datetime(2025, 3, 1, 12)
 JOBS = {
@@ -119,15 +122,13 @@ def test_a_user_who_withdraws_their_last_like_loses_their_key(spark, folder):
     assert job.store.read().isEmpty()
 
 
-def test_bounded_disorder_forgets_old_ids_but_neither_recounts_nor_drops(spark, folder):
-    inbox, job = Inbox(folder), ItemWindows(folder, max_disorder="1 hour")
+def test_copies_never_count_again_and_old_first_deliveries_still_do(spark, folder):
+    inbox, job = Inbox(folder), ItemWindows(folder)
     first, on_the_limit = event(1, item=7, minutes=0), event(2, item=7, minutes=1, delay=timedelta(hours=24))
-    inbox.deliver_events(first, on_the_limit)
-    job.catch_up(inbox.stream)
-    inbox.deliver_events(first, event(3, item=7, minutes=2, delay=timedelta(days=9)))
-    query = job.start(inbox.stream)
-    query.awaitTermination()
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+    late = event(3, item=7, minutes=2, delay=timedelta(days=9))
+    for batch in ([first, late], [first, late, on_the_limit]):
+        inbox.deliver_events(*batch)
+        job.catch_up(inbox.stream)
     assert_rows(job.result(), [(NOON, 7, 2, 1, 5.0)])
     assert_rows(spark.read.parquet((folder / "late").path).select("event_id"), [(3,)])
 
@@ -146,6 +147,46 @@ def test_online_training_predicts_later_ratings_better_than_the_frozen_model(spa
     assert spark.read.parquet((folder / "errors").path).count() == 2
 
 
+def test_online_training_survives_a_stop_releases_as_it_runs_and_ignores_superseded_ratings(spark, folder):
+    def training() -> OnlineTraining:
+        user, item = (spark.range(key, key + 1).selectExpr("id", "array(1.5f) AS features") for key in (1, 7))
+        return OnlineTraining(folder, FactorModel(user, item, 1), user_inertia=2.25, release_every=1)
+
+    inbox = Inbox(folder)
+    inbox.deliver_events(event(2, item=7, minutes=5))
+    stop_after_applying(training(), inbox.stream)
+    job = training()
+    assert job.registry.version_in_service() == "online-1"
+    job.catch_up(inbox.stream)
+    learned = sorted(job.result().collect())
+    assert learned[1].features == pytest.approx([(1.5 + 5 / 1.5) / 2])
+
+    inbox.deliver_events((1, 1, 7, "rate", 1.0, NOON, NOON + timedelta(days=2)), event(2, item=7, minutes=5))
+    job.catch_up(inbox.stream)
+    assert sorted(job.result().collect()) == learned and job.registry.version_in_service() == "online-2"
+
+
+def test_an_impression_logged_after_the_last_run_still_gets_its_credit(spark, tmp_path, folder):
+    shown = [(1, 1, 8, 1, "control", NOON + timedelta(hours=12)), (2, 1, 7, 4, "control", NOON - timedelta(hours=1))]
+    for logged in (shown[:1], shown):
+        tables = write_tables(tmp_path / "in", impressions=logged, rating_events=[event(5, item=7, minutes=0)])
+        credits = stream_rating_attribution(spark, tables, out_dir=folder.path)
+    assert_rows(credits, [(5, 2, 1, 7, 4, 3600)])
+
+
+def test_a_batch_of_one_event_reads_a_small_part_of_a_large_state(spark, folder):
+    job, n_pairs = ItemAverages(folder), 400_000
+    changes = spark.range(n_pairs).selectExpr(
+        "id AS user_id", "7L AS item_id", "1d AS rating", "timestamp_ntz'2025-03-01' AS event_time", "id AS event_id"
+    )
+    with session_settings(spark, {"spark.sql.shuffle.partitions": 1}):
+        job.apply(changes, 1)
+    one = changes.where("user_id = 5").withColumns({"rating": F.lit(5.0), "event_id": F.col("event_id") + n_pairs})
+    assert 0 < rows_scanned(job.pairs.of(one.select("user_id"))) <= n_pairs / 10
+    job.apply(one, 2)
+    assert_rows(job.result(), [(7, n_pairs, 1, 1 + 4 / n_pairs)])
+
+
 def test_a_table_that_is_a_folder_is_watched_in_place(spark, awkward_tables, tmp_path, folder):
     feed, tables = Inputs(spark, awkward_tables).table("rating_events"), str(tmp_path / "in")
     for parity in range(2):
