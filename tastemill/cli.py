@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -19,10 +19,10 @@ def all_jobs() -> dict[str, Job]:
     return {name: getattr(package, name) for package in (plans, streaming) for name in package.__all__}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tastemill", description="Run a recommendation job on Spark.")
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tastemill", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         _, source, *options = inspect.signature(job).parameters.values()
@@ -34,13 +34,15 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Run one of ``jobs``, by default the recommendation jobs."""
+    jobs = jobs or all_jobs()
+    arguments = vars(build_parser(jobs).parse_args(argv))
     name, source, result_dir, local = (arguments.pop(key) for key in ("job", "source", "result", "local"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tastemill").setLevel(logging.INFO)
     spark = build_session(f"tastemill {name}", local_settings() if local else None)
-    result = all_jobs()[name](spark, source, **arguments)
+    result = jobs[name](spark, source, **arguments)
     if result_dir is None:
         result.show(truncate=100)
     else:

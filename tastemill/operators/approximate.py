@@ -1,4 +1,4 @@
-"""Approximate search: vectors are grouped into cells of similar direction and only some cells meet.
+"""Approximate search: a query meets only a shortlist, or only the vectors in cells of similar direction.
 
 How much to search is not guessed. A sample of queries is answered exactly, and the search is made just
 wide enough to find the wanted share of those answers. Returned scores are always exact.
@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.arrays import from_matrix, to_matrix
 from tastemill.functions.scores import ROUNDING_MARGIN, best_first
-from tastemill.limits import limits
 from tastemill.model import FactorModel
-from tastemill.operators.blocks import compare_few, compare_with_shortlists, compare_within_cells
+from tastemill.operators.blocks import compare_few, compare_within_cells
 from tastemill.operators.matching import (
     CHUNK_SCORES,
     best_cells,
@@ -25,39 +24,40 @@ from tastemill.operators.matching import (
     directions,
     match_positions,
     merge_matches,
+    top_matches,
 )
 from tastemill.operators.ordered import top_k
 from tastemill.operators.segments import fit_k_means
-from tastemill.operators.skew import lookup, spread
-from tastemill.sources.scratch import materialize
+from tastemill.operators.skew import spread
+from tastemill.sources.scratch import broadcast, materialize
 
 log = logging.getLogger(__name__)
 
 CALIBRATION_QUERIES = 1000
-# Scoring this many vectors costs about as much as shuffling a query to their cell.
-MIN_CELL_VECTORS = 500
+FIRST_SHORTLIST_USERS = 4000
+# The most numbers in the centres, which every executor gets. Beyond that, cells simply get larger.
+CENTRE_VALUES = 1_000_000
 TRAINING_VECTORS_PER_CELL = 50
 TRAINING_ITERATIONS = 4
+CELLS_PER_TASK = 200
 
 
 class Cells:
-    """Up to ``wanted`` centres of groups of directions, fitted to a sample of the ``n_vectors`` vectors.
-
-    Their number is held below the broadcast limits; beyond those, cells simply get larger.
-    """
+    """Up to ``wanted`` centres of groups of directions, fitted to a sample of the ``n_vectors`` vectors."""
 
     def __init__(self, vectors: DataFrame, n_vectors: int, width: int, wanted: int, seed: int):
-        spark, bounds = vectors.sparkSession, limits(vectors.sparkSession)
-        wanted = min(wanted, bounds.broadcast_rows, bounds.task_values // width)
+        spark, wanted = vectors.sparkSession, min(wanted, CENTRE_VALUES // width)
         sample = directions(vectors.where(_about(wanted * TRAINING_VECTORS_PER_CELL, n_vectors, seed)), width)
         centres = np.ones((1, width))
         if wanted > 1 and not sample.isEmpty():
-            clusters = fit_k_means(materialize(sample), wanted, TRAINING_ITERATIONS, seed, start="random")
+            # The starting centres are drawn by position, so the sample's layout must depend on nothing else.
+            arranged = materialize(sample).repartition(wanted // CELLS_PER_TASK + 1, "id").sortWithinPartitions("id")
+            clusters = fit_k_means(arranged, wanted, TRAINING_ITERATIONS, seed, start="random")
             centres = np.array(clusters.clusterCenters())
         centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), np.finfo(float).tiny)
         self.count = len(centres)
         self.table = spark.createDataFrame(pa.table({"id": np.arange(self.count), "features": from_matrix(centres)}))
-        self._centres = spark.sparkContext.broadcast(centres)
+        self._centres = broadcast(spark, centres)
 
     def nearest(self, vectors: DataFrame, how_many: int) -> DataFrame:
         """Add each row's nearest ``cells``, nearest first."""
@@ -81,23 +81,21 @@ class Cells:
 def approximate_recommendations(model: FactorModel, k: int = 10, recall: float = 0.99, seed: int = 42) -> DataFrame:
     """``user_id, rank, item_id, score``: about ``recall`` of every user's best ``k`` items.
 
-    Users of similar taste share a shortlist, the items that score highest for their cell's centre, and
-    are scored against that alone. Cells are far fewer than items, or finding one would cost what it saves.
+    Most of a large catalog is in nobody's list, so users are scored only against the items in the exact lists of
+    a sample. An entry whose item no other sampled user has would have been missed without that user. The sample
+    grows until such entries are rare enough.
     """
-    users, items, width = model.users.select("id", "features"), model.items.select("id", "features"), model.rank
-    n_users, n_items = users.count(), items.count()
-    cells = Cells(users, n_users, width, min(n_users // TRAINING_VECTORS_PER_CELL, math.isqrt(n_items)), seed)
-
-    sample = materialize(cells.home(directions(users.where(_about(CALIBRATION_QUERIES, n_users, seed + 1)), width)))
-    answers = _exact_matches(sample, items, width, k).join(sample.select("id", "cell"), "id")
-    seen_from_centre = answers.join(cells.table.withColumnRenamed("id", "cell"), "cell")
-    length = max(k, _depth_for(recall, seen_from_centre, items, width))
-    log.info("scoring %d centres and %d of %d items per user", cells.count, length, n_items)
-
-    listed = _exact_matches(cells.table, items, width, length).select("id", "match_id").toDF("cell", "id")
-    shortlists = materialize(lookup(listed, items, "id"))
-    compared = compare_with_shortlists(cells.home(spread(users)), shortlists, best_matches_kernel(width, k))
-    return merge_matches(compared, k).toDF("user_id", "rank", "item_id", "score")
+    users, items = model.users.select("id", "features"), model.items.select("id", "features")
+    n_users, n_sampled = users.count(), FIRST_SHORTLIST_USERS
+    while True:
+        exact = top_matches(users.where(_about(n_sampled, n_users, seed)), items, model.rank, k)
+        listed = materialize(exact.groupBy(F.col("match_id").alias("id")).count().join(items, "id"))
+        n_listed, missed = listed.agg(F.count("*"), F.count_if(F.col("count") == 1) / F.sum("count")).first()
+        if n_sampled >= n_users or (missed or 0) <= 1 - recall:
+            break
+        n_sampled *= 4
+    log.info("scoring %d items per user", n_listed)
+    return top_matches(users, listed.drop("count"), model.rank, k).toDF("user_id", "rank", "item_id", "score")
 
 
 def approximate_neighbors(
@@ -110,7 +108,7 @@ def approximate_neighbors(
     """
     units = materialize(directions(spread(vectors), width))
     n_vectors = units.count()
-    cells = Cells(units, n_vectors, width, min(n_vectors // MIN_CELL_VECTORS, 4 * math.isqrt(n_vectors)), seed)
+    cells = Cells(units, n_vectors, width, math.isqrt(n_vectors) // 2, seed)
     targets = materialize(cells.home(_without_surplus_copies(units, k + 1)))
     queries = units.withColumn("excluded", F.array("id"))
 

@@ -9,15 +9,13 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tastemill.functions.arrays import to_values
 from tastemill.limits import limits, parallelism
 from tastemill.operators.skew import lookup, spread
-from tastemill.sources.scratch import materialize
+from tastemill.sources.scratch import broadcast, materialize
 
 BLOCK = ["cell", "grid_row", "grid_column"]
 
@@ -39,13 +37,19 @@ class Compared:
     whole: bool
 
 
-def compare_all(queries: DataFrame, targets: DataFrame, kernel: Kernel, excluded: DataFrame | None = None) -> Compared:
+def compare_all(
+    queries: DataFrame,
+    targets: DataFrame,
+    kernel: Kernel,
+    excluded: DataFrame | None = None,
+    n_targets: int | None = None,
+) -> Compared:
     """Let every query meet every target exactly once. Fastest when the targets are few.
 
     ``excluded`` holds ``id, match_id`` pairs, repeats allowed. The kernel finds those that concern
     its target block in the queries' ``excluded`` column, so no such list outgrows a block.
     """
-    n_targets = targets.count()
+    n_targets = targets.count() if n_targets is None else n_targets
     if excluded is not None:
         excluded = lookup(excluded, targets.select(F.col("id").alias("match_id")), "match_id", "semi")
     if not _fits(targets, n_targets, kernel):
@@ -54,12 +58,8 @@ def compare_all(queries: DataFrame, targets: DataFrame, kernel: Kernel, excluded
     if excluded is None:
         queries = spread(queries)
     else:
-        queries = _with_excluded(queries.repartition(parallelism(queries.sparkSession), "id"), excluded)
-
-    def meet(block: pa.Table, copy: pa.Table) -> list[pa.Table]:
-        return [kernel.run(block, copy)]
-
-    return Compared(_against_copy(queries, targets.toArrow().sort_by("id"), meet, kernel), whole=True)
+        queries = with_excluded(queries.repartition(parallelism(queries.sparkSession), "id"), excluded)
+    return Compared(_against_copy(queries, targets.toArrow().sort_by("id"), kernel.run, kernel), whole=True)
 
 
 def compare_few(queries: DataFrame, targets: DataFrame, kernel: Kernel) -> Compared:
@@ -67,15 +67,15 @@ def compare_few(queries: DataFrame, targets: DataFrame, kernel: Kernel) -> Compa
     if not _fits(queries, queries.count(), kernel):
         return compare_all(queries, targets, kernel)
 
-    def meet(block: pa.Table, copy: pa.Table) -> list[pa.Table]:
-        return [kernel.run(copy, block.sort_by("id"))]
+    def meet(block: pa.Table, copy: pa.Table) -> pa.Table:
+        return kernel.run(copy, block.sort_by("id"))
 
     return Compared(_against_copy(spread(targets), queries.toArrow(), meet, kernel), whole=False)
 
 
 def compare_within_cells(queries: DataFrame, targets: DataFrame, kernel: Kernel) -> Compared:
     """Let queries meet the targets that have the same ``cell``. A crowded cell becomes a grid of blocks."""
-    size = _block_size(targets, kernel)
+    size = block_size(targets, kernel)
 
     def parts_per_cell(side: DataFrame, name: str) -> DataFrame:
         return side.groupBy("cell").agg(F.ceil(F.count("*") / size).cast("int").alias(name))
@@ -84,26 +84,26 @@ def compare_within_cells(queries: DataFrame, targets: DataFrame, kernel: Kernel)
     return _in_blocks(lookup(queries, grid, "cell"), lookup(targets, grid, "cell"), kernel)
 
 
-def compare_with_shortlists(queries: DataFrame, targets: DataFrame, kernel: Kernel) -> Compared:
-    """``compare_within_cells`` for when the targets are the few: the queries stay where they are."""
-    if not _fits(targets, targets.count(), kernel):
-        return compare_within_cells(materialize(queries), targets, kernel)
+def block_size(side: DataFrame, kernel: Kernel) -> int:
+    """The vectors per side of one block."""
+    bounds = limits(side.sparkSession)
+    return max(1, min(bounds.block_vectors, bounds.task_values // kernel.width))
 
-    def meet(block: pa.Table, shortlists: dict[int, pa.Table]) -> Iterator[pa.Table]:
-        return (kernel.run(rows, shortlists[cell]) for cell, rows in _by_cell(block).items() if cell in shortlists)
 
-    return Compared(_against_copy(queries, _by_cell(targets.toArrow()), meet, kernel), whole=True)
+def with_excluded(queries: DataFrame, excluded: DataFrame, *also_by: str) -> DataFrame:
+    """Add each query's ``match_id`` values as the list ``excluded``."""
+    sets = excluded.groupBy("id", *also_by).agg(F.collect_set("match_id").alias("excluded"))
+    return queries.join(sets, ["id", *also_by], "left")
 
 
-def _against_copy(rows: DataFrame, small: pa.Table | dict, meet: Callable, kernel: Kernel) -> DataFrame:
+def _against_copy(rows: DataFrame, small: pa.Table, meet: Callable, kernel: Kernel) -> DataFrame:
     """The tables that ``meet`` makes of each block of ``rows`` and a broadcast copy of ``small``."""
-    copy, size = rows.sparkSession.sparkContext.broadcast(small), _block_size(rows, kernel)
+    copy, size = broadcast(rows.sparkSession, small), block_size(rows, kernel)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _gathered(batches, size):
             if len(copy.value):
-                for found in meet(block, copy.value):
-                    yield from found.to_batches()
+                yield from meet(block, copy.value).to_batches()
 
     return rows.mapInArrow(compare, kernel.schema)
 
@@ -124,13 +124,13 @@ def _all_in_blocks(
     queries: DataFrame, targets: DataFrame, n_targets: int, kernel: Kernel, excluded: DataFrame | None
 ) -> Compared:
     """Hash the targets into cells of one block each, and send every query to all of them."""
-    size = _block_size(targets, kernel)
+    size = block_size(targets, kernel)
     cells = F.lit(math.ceil(n_targets / size))
     grid = {"grid_rows": F.lit(max(1, math.ceil(queries.count() / size))), "grid_columns": F.lit(1)}
     homes = targets.withColumn("cell", _one_part("id", cells, "cell"))
     visits = queries.withColumn("cell", _every_part(cells))
     if excluded is not None:
-        visits = _with_excluded(visits, excluded.withColumn("cell", _one_part("match_id", cells, "cell")), "cell")
+        visits = with_excluded(visits, excluded.withColumn("cell", _one_part("match_id", cells, "cell")), "cell")
     return _in_blocks(visits.withColumns(grid), homes.withColumns(grid), kernel)
 
 
@@ -150,27 +150,11 @@ def _in_blocks(queries: DataFrame, targets: DataFrame, kernel: Kernel) -> Compar
     return Compared(paired.applyInArrow(meet, kernel.schema), whole=False)
 
 
-def _by_cell(table: pa.Table) -> dict[int, pa.Table]:
-    order = np.lexsort((to_values(table["id"]), to_values(table["cell"])))
-    cells, starts = np.unique(to_values(table["cell"])[order], return_index=True)
-    return {cell: table.take(rows) for cell, rows in zip(cells.tolist(), np.split(order, starts[1:]))}
-
-
 def _fits(side: DataFrame, n_rows: int, kernel: Kernel) -> bool:
     bounds = limits(side.sparkSession)
     return n_rows <= bounds.broadcast_rows and n_rows * kernel.width <= bounds.task_values
 
 
-def _block_size(side: DataFrame, kernel: Kernel) -> int:
-    bounds = limits(side.sparkSession)
-    return max(1, min(bounds.block_vectors, bounds.task_values // kernel.width))
-
-
-def _with_excluded(queries: DataFrame, excluded: DataFrame, *also_by: str) -> DataFrame:
-    sets = excluded.groupBy("id", *also_by).agg(F.collect_set("match_id").alias("excluded"))
-    return queries.join(sets, ["id", *also_by], "left")
-
-
 def _one_part(column: str, parts: Column, purpose: str) -> Column:
     return F.pmod(F.xxhash64(F.col(column).cast("bigint"), F.lit(purpose)), parts).cast("int")
 

@@ -10,33 +10,31 @@ from pyspark.sql import functions as F
 from tastemill.functions.arrays import merge_labels, to_values
 from tastemill.functions.records import PAIR
 from tastemill.limits import limits
-from tastemill.operators.frames import OTHER_SIDE, by_side, one_side, stack, stack_labelled
+from tastemill.operators.frames import SIDES, by_side, one_side, stack, stack_labelled, sum_by
 from tastemill.operators.skew import lookup
-from tastemill.sources.scratch import materialize
+from tastemill.sources.scratch import Iterations, materialize
 
 
 def rating_core(ratings: DataFrame, min_ratings: int = 5) -> DataFrame:
     """The largest part of the ratings in which every user and every item keeps ``min_ratings``.
 
-    Peeling rewrites only the table of counts: an id that falls short takes one off the count of each id
-    it is linked to. The ratings themselves are filtered once, at the end.
+    An id that falls short takes one off the count of each id it is linked to, and its ratings go. Each step
+    therefore works on what the one before has left, and shuffles only counts.
     """
     ratings = materialize(ratings)
     standing = materialize(by_side(ratings).groupBy("side", "id").count())
-    enough = F.col("count") >= min_ratings
+    enough, iterations = F.col("count") >= min_ratings, Iterations(ratings.sparkSession)
     while not (falling := standing.where(~enough)).isEmpty():
-        losses = {
-            side: _ratings_of(ratings, falling, other).select(F.col(f"{side}_id").alias("id"))
-            for side, other in OTHER_SIDE.items()
-        }
-        lost = stack_labelled("side", losses).groupBy("side", "id").agg(F.count("*").alias("lost"))
-        remaining = standing.where(enough).join(lost, ["side", "id"], "left")
-        standing = materialize(remaining.select("side", "id", (F.col("count") - F.zeroifnull("lost")).alias("count")))
-    return _ratings_of(_ratings_of(ratings, standing, "user"), standing, "item").select(*ratings.columns)
-
-
-def _ratings_of(ratings: DataFrame, ids: DataFrame, side: str) -> DataFrame:
-    return lookup(ratings, one_side(ids, side), f"{side}_id", "semi")
+        with iterations.next():
+            marked = ratings
+            for side in SIDES:
+                marked = lookup(marked, one_side(falling, side), f"{side}_id", "left", sized_like=ratings)
+            goes = F.coalesce("user_count", "item_count").isNotNull().alias("goes")
+            marked = materialize(marked.select(*ratings.columns, goes))
+            lost = by_side(marked.where("goes")).withColumn("count", F.lit(-1))
+            counts = sum_by(["side", "id"], standing.unionByName(lost))
+            standing, ratings = materialize(counts.where("count > 0")), marked.where("NOT goes").drop("goes")
+    return ratings
 
 
 def rating_components(ratings: DataFrame) -> DataFrame:
@@ -63,7 +61,8 @@ def rating_components(ratings: DataFrame) -> DataFrame:
 
 def connected_labels(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """``node, label`` such that two nodes have the same label exactly if stored ``node, other`` links join them."""
-    return lookup(nodes, linked_labels(links), "node", "left").select("node", F.coalesce("label", "node").alias("label"))
+    labelled = lookup(nodes, linked_labels(links), "node", "left")
+    return labelled.select("node", F.coalesce("label", "node").alias("label"))
 
 
 def linked_labels(links: DataFrame, seed: int = 0) -> DataFrame:

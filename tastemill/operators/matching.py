@@ -15,14 +15,17 @@ from pyspark.sql import functions as F
 from tastemill.functions.arrays import find, list_owners, list_values, to_matrix, to_values
 from tastemill.functions.scores import ROUNDING_MARGIN, best_first, rounded_array
 from tastemill.functions.vectors import divided, dot, norm
-from tastemill.operators.blocks import Compared, Kernel, compare_all
-from tastemill.operators.ordered import top_k
+from tastemill.operators.blocks import Compared, Kernel, block_size, compare_all, compare_within_cells, with_excluded
+from tastemill.operators.ordered import top_k, with_index
 from tastemill.operators.skew import lookup
+from tastemill.sources.scratch import materialize
 
 # Scores computed at a time: few enough to stay in the processor's cache while they are sifted.
 CHUNK_SCORES = 1 << 18
 MIN_CHUNK_QUERIES = 16
 STRIPES_PER_MATCH = 16
+# Covers the rounding of a product of lengths.
+LENGTH_MARGIN = 1e-12
 LOWEST_SCORE = np.finfo(np.float64).min
 
 
@@ -40,8 +43,38 @@ def merge_matches(compared: Compared, k: int) -> DataFrame:
 def top_matches(
     queries: DataFrame, targets: DataFrame, width: int, k: int, excluded: DataFrame | None = None
 ) -> DataFrame:
-    """Each query's best ``k`` targets, apart from the ``id, match_id`` pairs in ``excluded``."""
-    return merge_matches(compare_all(queries, targets, best_matches_kernel(width, k), excluded), k)
+    """Each query's best ``k`` targets, apart from the ``id, match_id`` pairs in ``excluded``.
+
+    Targets that fill several blocks are taken longest first. A dot product is at most the product of the lengths,
+    so a query is sent only to the blocks that could beat what it found in the first.
+    """
+    kernel, n_targets = best_matches_kernel(width, k), targets.count()
+    if n_targets <= (size := block_size(targets, kernel)):
+        return merge_matches(compare_all(queries, targets, kernel, excluded, n_targets), k)
+
+    placed = with_index(targets.withColumn("length", norm("features", width)), [], [F.desc("length"), "id"], "cell")
+    queries, targets = materialize(queries), materialize(placed.withColumn("cell", F.expr(f"int(cell div {size})")))
+    longest = targets.where("cell = 0").select("id", "features")
+    first = materialize(merge_matches(compare_all(queries, longest, kernel, excluded, size), k))
+    floors = first.where(F.col("rank") == k).select("id", (F.col("score") - ROUNDING_MARGIN).alias("floor"))
+    visits = promising_visits(queries.join(floors, "id", "left"), targets.where("cell > 0"), width)
+    if excluded is not None:
+        cells = targets.select(F.col("id").alias("match_id"), "cell")
+        visits = with_excluded(visits, lookup(excluded, cells, "match_id"), "cell")
+    later = compare_within_cells(materialize(visits), targets.drop("length"), kernel).rows
+    return top_k(first.unionByName(later), ["id"], best_first("match_id"), k)
+
+
+def promising_visits(queries: DataFrame, targets: DataFrame, width: int) -> DataFrame:
+    """Each query once for every ``cell`` whose targets could reach its ``floor``.
+
+    Cells are numbered from 1 by falling ``length``. One number for each of them is collected.
+    """
+    bounds = sorted((length for _, length in targets.groupBy("cell").max("length").collect()), reverse=True)
+    measured = queries.withColumn("length", norm("features", width) * (1 + LENGTH_MARGIN))
+    promising = F.filter(F.lit(bounds), lambda bound: F.isnull("floor") | (bound * F.col("length") >= F.col("floor")))
+    visits = measured.select(*queries.columns, F.posexplode(promising).alias("cell", "bound"))
+    return visits.withColumn("cell", F.col("cell") + 1).drop("bound")
 
 
 def match_positions(

@@ -19,7 +19,7 @@ from tastemill.operators.matching import directions
 from tastemill.operators.ordered import top_k, with_index
 from tastemill.operators.scoring import with_vectors
 from tastemill.operators.skew import heavy_keys, lookup
-from tastemill.sources.scratch import materialize
+from tastemill.sources.scratch import Iterations, materialize
 
 PICK_SCHEMA = "user_id bigint, rank int, item_id bigint, gain double"
 
@@ -87,18 +87,27 @@ def cap_exposure(candidates: DataFrame, k: int = 10, max_share: float = 0.02) ->
 
     The result is that of accepting pairs one by one, best score first. It is reached in parallel by
     deferred acceptance: all users ask for their best ``k``, each oversubscribed item closes at the first
-    request it has no room for, and the users it turned away ask again until no item is over its cap.
+    request it has no room for, and the users it turned away ask again until no item is over its cap. Only
+    the queues of oversubscribed items are sorted, and only the lists of users turned away are made anew.
     """
     turn = F.struct((-F.col("score")).alias("order"), "user_id")
     in_time = F.col("closes_at").isNull() | (turn < F.col("closes_at"))
-    open_pairs = pairs = materialize(candidates.select(*PAIR, "score"))
-    capacity = share_of(pairs.select("user_id").distinct().count(), max_share)
+    pairs = materialize(candidates.select(*PAIR, "score"))
+    requests = materialize(top_lists(pairs, k))
+    capacity = share_of(requests.where("rank = 1").count(), max_share)
     closings = pairs.select("item_id", turn.alias("closes_at")).limit(0)
+    iterations = Iterations(candidates.sparkSession)
     while True:
-        requests = materialize(top_lists(open_pairs, k))
-        queues = with_index(requests, ["item_id"], best_first("user_id"), "ahead")
-        refused = materialize(queues.where(F.col("ahead") == capacity).select("item_id", turn.alias("closes_at")))
-        if refused.isEmpty():
-            return requests
-        closings = materialize(closings.union(refused).groupBy("item_id").agg(F.min("closes_at").alias("closes_at")))
-        open_pairs = lookup(pairs, closings, "item_id", "left").where(in_time)
+        with iterations.next():
+            crowded = materialize(requests.groupBy("item_id").count().where(F.col("count") > capacity))
+            if crowded.isEmpty():
+                return requests
+            queues = lookup(requests, crowded, "item_id", "semi")
+            numbered = with_index(queues, ["item_id"], best_first("user_id"), "ahead", sized_like=requests)
+            refused = materialize(numbered.where(F.col("ahead") >= capacity).select(*PAIR, turn.alias("closes_at")))
+            closings = closings.union(refused.drop("user_id")).groupBy("item_id")
+            closings = materialize(closings.agg(F.min("closes_at").alias("closes_at")))
+            turned_away = refused.select("user_id").distinct()
+            options = lookup(lookup(pairs, turned_away, "user_id", "semi"), closings, "item_id", "left", pairs)
+            content = lookup(requests, turned_away, "user_id", "anti")
+            requests = materialize(content.unionByName(top_lists(options.where(in_time), k)))

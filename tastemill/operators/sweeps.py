@@ -22,7 +22,10 @@ from tastemill.limits import limits, parallelism
 from tastemill.operators.skew import heavy_keys
 from tastemill.operators.solving import VECTOR_SCHEMA, Batches, model_batch, solve_sides, vector_batch
 from tastemill.operators.updates import Rule, finish_sums, sum_terms
-from tastemill.sources.scratch import materialize
+from tastemill.sources.scratch import broadcast, materialize
+
+# A task sends its item sums on in pieces of this many items, so their number does not grow with the cluster.
+ITEMS_PER_PIECE = 1024
 
 
 @dataclass(frozen=True)
@@ -97,7 +100,7 @@ class _BroadcastSweeper:
         self.rated_items = rated_items
         self._spark = ratings.sparkSession
         self._tasks = parallelism(self._spark)
-        self._ids = self._spark.sparkContext.broadcast(item_ids)
+        self._ids = broadcast(self._spark, item_ids)
         entries = F.collect_list(F.struct(*ratings.drop("user_id").columns)).alias("entries")
         packed = ratings.repartition(self._tasks, "user_id").groupBy("user_id").agg(entries)
         self._packed = materialize(packed).coalesce(self._tasks)
@@ -107,13 +110,13 @@ class _BroadcastSweeper:
         return self._packed.mapInArrow(solve, VECTOR_SCHEMA)
 
     def sweep(self, items: DataFrame, updates: Sequence[Update]) -> DataFrame:
-        add_up = partial(_item_sums, self._ids, self._share(items), updates, self._tasks)
+        item_ids, n_pieces = self._ids, len(self._ids.value) // ITEMS_PER_PIECE + 1
+        add_up = partial(_item_sums, item_ids, self._share(items), updates, n_pieces)
         pieces = self._packed.mapInArrow(add_up, "model int, piece int, places binary, sums binary, gram binary")
-        item_ids, tasks = self._ids, self._tasks
 
         def solve(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             model, piece = (part.as_py() for part in key)
-            yield _item_vectors(model, item_ids.value[piece::tasks], updates[model].item_rule, batches)
+            yield _item_vectors(model, item_ids.value[piece::n_pieces], updates[model].item_rule, batches)
 
         return pieces.groupBy("model", "piece").applyInArrow(solve, VECTOR_SCHEMA)
 
@@ -127,7 +130,7 @@ class _BroadcastSweeper:
             vectors = to_matrix(own["features"])
             matrices[model] = np.zeros((vectors.shape[1], len(self._ids.value)))
             matrices[model][:, places[rated]] = vectors[rated].T
-        return self._spark.sparkContext.broadcast(matrices)
+        return broadcast(self._spark, matrices)
 
 
 @dataclass(frozen=True)

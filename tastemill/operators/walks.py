@@ -57,6 +57,8 @@ def walk_neighbors(likes: DataFrame, k: int = 10, stop: float = 0.5, tolerance:
 
     # Cutting all walks short only misplaces those that would have gone on, so those must be rare enough.
     moves = max(1, math.ceil(math.log(tolerance) / math.log(1 - stop)) - 1)
+    # Both ways of multiplying then make exactly the same moves.
+    moves = MOVES_PER_STEP * math.ceil(moves / MOVES_PER_STEP)
     # Single precision fits twice as many values into a task.
     if grid.width**2 <= 2 * limits(likes.sparkSession).task_values:
         best = _best_from_copies(grid, move, stop, moves, k)
@@ -124,7 +126,7 @@ def _best_from_copies(grid: _Grid, move: DataFrame, stop: float, moves: int, k:
 
 
 def _endings(grid: _Grid, move: DataFrame, stop: float, moves: int) -> DataFrame:
-    """The matrix of where walks end that are cut short after no fewer than ``moves`` moves.
+    """The matrix of where walks end that are cut short after ``moves`` moves.
 
     Each step puts a few moves in front: a walk ends before one of them, or goes on.
     """
@@ -134,7 +136,7 @@ def _endings(grid: _Grid, move: DataFrame, stop: float, moves: int) -> DataFrame
         powers.append(grid.combine([], (1.0, powers[-1], move)))
     early_ends = [(stop * go**taken, power) for taken, power in enumerate(powers[:-1])]
     endings = grid.combine([*early_ends, (go**MOVES_PER_STEP, powers[-1])])
-    for _ in range(math.ceil(moves / MOVES_PER_STEP) - 1):
+    for _ in range(moves // MOVES_PER_STEP - 1):
         endings = grid.combine(early_ends, (go**MOVES_PER_STEP, powers[-1], endings))
     return endings
 

@@ -26,7 +26,8 @@ def near_to(rows: DataFrame, by: Column) -> Column:
     gaps = np.diff(buckets)
     widest = np.argsort(-gaps)[: MAX_RANGES - 1]
     ranges = np.split(buckets, np.sort(widest[gaps[widest] > 1]) + 1)
-    return F.expr(" OR ".join(f"({BUCKET} >= {run[0]} AND {BUCKET} <= {run[-1]})" for run in ranges if len(run)) or "false")
+    conditions = (f"({BUCKET} >= {run[0]} AND {BUCKET} <= {run[-1]})" for run in ranges if len(run))
+    return F.expr(" OR ".join(conditions) or "false")
 
 
 def _bucket(by: Column) -> Column:

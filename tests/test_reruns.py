@@ -67,7 +67,8 @@ def test_merging_goes_on_with_what_has_arrived_since(spark, tmp_path, folder):
 
 
 def test_an_event_that_is_no_newer_than_the_last_merged_one_is_merged_too(spark, tmp_path, folder):
-    events = [(key, key, 7, "rate", 4.0, MIDDLE, time) for key, time in enumerate([MIDDLE, MIDDLE, datetime(2020, 1, 1)])]
+    arrivals = [MIDDLE, MIDDLE, datetime(2020, 1, 1)]
+    events = [(key, key, 7, "rate", 4.0, MIDDLE, arrived) for key, arrived in enumerate(arrivals)]
     for delivered in (events[:1], events):
         tables = write_tables(tmp_path / "in", rating_events=delivered)
         merged = plans.merge_rating_changes(spark, tables, out_dir=folder.path)

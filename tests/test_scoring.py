@@ -12,11 +12,13 @@ from hypothesis.extra.numpy import array_shapes, arrays
 from pyspark import cloudpickle
 from pyspark.ml.evaluation import RankingEvaluator
 
+from tastemill import plans
 from tastemill.functions.scores import rounded_array, share_of
 from tastemill.model import FactorModel
-from tastemill.operators import list_metrics, lists, metrics, published, scoring
-from tastemill.operators.matching import best_cells, best_matches_kernel
+from tastemill.operators import list_metrics, lists, metrics, published, reranking, scoring
+from tastemill.operators.matching import best_cells, best_matches_kernel, promising_visits
 from tests.compare import assert_rows, physical_plan
+from tests.settings import TIGHT_LIMITS, session_settings
 
 VECTORS = "id bigint, features array<float>"
 RATINGS = "user_id bigint, item_id bigint, rating double"
@@ -90,6 +92,25 @@ def test_ranking_metrics_agree_with_mllib(spark, model, train, held_out):
     assert_rows(measured, [(3, *(RankingEvaluator(metricName=name, k=2).evaluate(table) for name in names))])
 
 
+def test_a_query_skips_the_blocks_that_cannot_reach_its_floor(spark):
+    queries = spark.createDataFrame([(1, [2.0], 6.0), (2, [2.0], 9.0), (3, [2.0], None)], f"{VECTORS}, floor double")
+    targets = spark.createDataFrame([(1, 4.0), (2, 3.0), (2, 1.0), (3, 1.0)], "cell int, length double")
+    assert_rows(promising_visits(queries, targets, 1).select("id", "cell"), [(1, 1), (1, 2), (3, 1), (3, 2), (3, 3)])
+
+
+@pytest.mark.parametrize("job", [plans.approx_recommend, plans.approx_similar_users])
+def test_size_limits_do_not_change_an_approximate_search(spark, awkward_tables, job):
+    expected = job(spark, awkward_tables, k=3, recall=0.7).collect()
+    with session_settings(spark, TIGHT_LIMITS):
+        assert_rows(job(spark, awkward_tables, k=3, recall=0.7), expected)
+
+
+def test_extreme_scores_are_ranked_like_any_others(spark, model):
+    candidates = spark.createDataFrame([(1, 10, 1e305), (1, 11, 1e306), (1, 12, -1e305)], RATINGS)
+    picks = reranking.diversify(candidates.withColumnRenamed("rating", "score"), model.items, 2)
+    assert_rows(picks, [(1, 1, 11, 1e306), (1, 2, 10, 1e305), (1, 3, 12, -1e305)])
+
+
 def test_top_lists_are_cut_before_the_shuffle(train):
     assert "row_number(), 3, Partial" in physical_plan(lists.top_lists(train.withColumnRenamed("rating", "score"), 3))
 

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tastemill.operators import ordered, segments
+from tastemill import plans
+from tastemill.operators import ordered, segments, skew
 from tastemill.operators.factorization import AlsSettings
 from tastemill.operators.graph import connected_labels
 from tastemill.operators.skew import fits_broadcast, heavy_keys, lookup
@@ -39,6 +40,19 @@ def test_a_large_table_is_joined_without_broadcast(skewed, names, tight_limits,
     assert_rows(joined, skewed.join(names, "key", how).collect())
 
 
+@pytest.mark.parametrize("job", [plans.error_by_activity, plans.learned_conversion_model])
+def test_looking_for_heavy_keys_repeats_no_join(spark, awkward_tables, tight_limits, monkeypatch, job):
+    sampled = []
+
+    def recording(rows, *arguments):
+        sampled.append(physical_plan(rows))
+        return heavy_keys(rows, *arguments)
+
+    monkeypatch.setattr(skew, "heavy_keys", recording)
+    job(spark, awkward_tables)
+    assert sampled and not any("Exchange" in plan for plan in sampled)
+
+
 def test_a_few_rows_of_long_lists_are_not_broadcast(spark):
     table = spark.range(3).withColumn("values", F.array_repeat("id", 200))
     assert fits_broadcast(table)
@@ -61,10 +75,12 @@ def test_running_values_equal_those_of_a_plain_window(skewed, tight_limits, by):
     assert_rows(found, expected.collect())
 
 
-def test_long_chains_are_labelled_apart(spark):
+@pytest.mark.parametrize("links_per_task", [0, 20, 1000])
+def test_long_chains_are_labelled_apart(spark, links_per_task):
     nodes = spark.range(120).toDF("node")
     links = nodes.where("node % 60 < 59").selectExpr("node", "node + 1 AS other")
-    chains = connected_labels(nodes, links).groupBy("label").agg(F.min("node"), F.max("node"), F.count("*"))
+    with session_settings(spark, {"spark.tastemill.broadcast_rows": links_per_task}):
+        chains = connected_labels(nodes, links).groupBy("label").agg(F.min("node"), F.max("node"), F.count("*"))
     assert_rows(chains.drop("label"), [(0, 59, 60), (60, 119, 60)])
 
 
