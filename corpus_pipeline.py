@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastemill.cli import main
 from tastemill.llm.columns import private_name
 from tastemill.llm.exact_duplicates import drop_exact_duplicates
 from tastemill.llm.language import drop_unidentified, fit_language_model
@@ -20,7 +21,7 @@ from tastemill.sources.runs import Run
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are null, have no letter, or have less than half their letters in any one language.
+    """Drop the texts that are null, have no letter, or have under 65 per cent of their letters in one language.
 
     The model learns from the rows whose ``lang`` is not null. If there are none, every text with a letter stays.
     """
@@ -65,3 +66,7 @@ def run(spark: SparkSession, sf_dir: str, *, out_dir: str | None = None) -> Data
     for name, stage in STAGES:
         docs = (folder / name).stage(partial(stage, spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})

@@ -61,7 +61,7 @@ def decode_ids(rows: DataFrame, ranks: Ranks, ids_column: str = "ids") -> DataFr
     A null or empty list gives no bytes, and an id that is null or not in the vocabulary gives U+FFFD. An
     existing column ``decoded`` is replaced.
     """
-    known, tokens = np.array(list(ranks.values()), np.int64), pa.array([*ranks, "�".encode()], pa.binary())
+    known, tokens = np.array(list(ranks.values()), np.int64), pa.array([*ranks, "\ufffd".encode()], pa.binary())
 
     def decode(ids: pa.Array) -> pa.Array:
         places, found = find(known, ids.flatten().cast(pa.int64()))
@@ -73,7 +73,8 @@ def decode_ids(rows: DataFrame, ranks: Ranks, ids_column: str = "ids") -> DataFr
 
 def sentencepiece_model(ranks: Ranks) -> bytes:
     """A serialised BPE model whose pieces are the tokens, in the order given, and then the unknown piece."""
-    pieces = [_message({PIECE_TEXT: _spell(token).encode(), PIECE_SCORE: -float(rank)}) for token, rank in ranks.items()]
+    scores = {_spell(token).encode(): -float(rank) for token, rank in ranks.items()}
+    pieces = [_message({PIECE_TEXT: text, PIECE_SCORE: score}) for text, score in scores.items()]
     pieces.append(_message({PIECE_TEXT: b"<unk>", PIECE_TYPE: TYPE_UNKNOWN}))
     identity = {NORMALIZER_NAME: b"identity", ADD_DUMMY_PREFIX: 0, REMOVE_EXTRA_WHITESPACES: 0, ESCAPE_WHITESPACES: 0}
     settings = {MODEL_TRAINER: _message({TRAINER_MODEL_TYPE: MODEL_TYPE_BPE}), MODEL_NORMALIZER: _message(identity)}

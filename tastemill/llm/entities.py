@@ -65,27 +65,31 @@ def _ipv6(text: str) -> str | None:
         return None
 
 
+# What stands before \K in a pattern identifies no one and is left in place.
+_EMAIL = r"(?<![\w.+%-])[\w.+%-]{1,64}@(?:[\w-]{1,63}\.){1,8}\p{L}{2,24}"
 _SECRET_NAME = r"(?i:password|passwd|secret|token|api[_-]?key)"
+_ASSIGNED_VALUE = r"""["']?(?: ?= ?["']?| ?: ?["']|: (?=\S*[0-9]))\K[^\s"',;&<>]{5,}[^\s"',;&<>.]"""
+_IBAN = r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"
+_TEN_DIGIT_PHONE = r"(?:\([0-9]{3}\) ?|(?<![\w.])[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"
+_INTERNATIONAL_PHONE = r"(?<!\w)\+(?:[0-9]{1,3}[ .-]|[17]|[0-9]{2})\K(?:[ .()-]{0,2}[0-9]){7,13}(?![0-9])"
+_GROUPED_CARD = r"\b[2-6][0-9]{3}([ -])(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5})\b"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
-# Where two formats overlap, the earlier one wins. What stands before \K identifies no one and is left in place.
+_IPV4 = rf"(?<!\w|[0-9]\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\w|\.[0-9])"
+_IPV6 = r"(?<![\w:])[0-9a-fA-F]{4}(?:::?[0-9a-fA-F]{1,4}){2,7}(?!\w)"
+# Where two formats overlap, the earlier one wins.
 FORMATS = (
-    _Format("email", r"@", r"(?<![\w.+%-])[\w.+%-]{1,64}@(?:[\w-]{1,63}\.){1,8}\p{L}{2,24}", str.lower),
+    _Format("email", r"@", _EMAIL, str.lower),
     _Format("secret", r"A[KS]IA", r"\bA[KS]IA\K[A-Z0-9]{16}\b", str),
     _Format("secret", r"gh[pousr]_", r"\bgh[pousr]_\K[A-Za-z0-9]{36}\b", str),
-    _Format(
-        "secret",
-        _SECRET_NAME,
-        _SECRET_NAME + r"""["']?(?: ?= ?["']?| ?: ?["']|: (?=\S*[0-9]))\K[^\s"',;&<>]{5,255}[^\s"',;&<>.]""",
-        str,
-    ),
-    _Format("iban", r"[A-Z]{2}[0-9]{2}", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", _iban),
-    _Format("phone", r"[0-9]{3}[ .-][0-9]{4}", r"(?<![\w.])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}\b", _phone),
+    _Format("secret", _SECRET_NAME, _SECRET_NAME + _ASSIGNED_VALUE, str),
+    _Format("iban", r"[A-Z]{2}[0-9]{2}", _IBAN, _iban),
+    _Format("phone", r"[0-9]{3}[ .-][0-9]{4}", _TEN_DIGIT_PHONE, _phone),
     _Format("card", r"[0-9]{13}", r"\b[2-6][0-9]{12,18}\b", _card),
-    _Format("card", r"[0-9]{4}[ -][0-9]{4}", r"\b[2-6][0-9]{3}([ -])(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5})\b", _card),
+    _Format("card", r"[0-9]{4}[ -][0-9]{4}", _GROUPED_CARD, _card),
     _Format("national_id", r"-[0-9]{2}-", r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])", _bare),
-    _Format("ipv4", r"[0-9]\.[0-9]+\.[0-9]+\.[0-9]", rf"(?<!\w|[0-9]\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\w|\.[0-9])", str),
-    _Format("ipv6", r"[0-9a-fA-F]{4}:[0-9a-fA-F]*:", r"(?<![\w:])[0-9a-fA-F]{4}(?:::?[0-9a-fA-F]{1,4}){2,7}(?!\w)", _ipv6),
-    _Format("phone", r"\+[0-9]", r"(?<!\w)\+(?:[0-9]{1,3}[ .-]|[17]|[0-9]{2})\K(?:[ .()-]{0,2}[0-9]){7,13}(?![0-9])", _phone),
+    _Format("ipv4", r"[0-9]\.[0-9]+\.[0-9]+\.[0-9]", _IPV4, str),
+    _Format("ipv6", r"[0-9a-fA-F]{4}:[0-9a-fA-F]*:", _IPV6, _ipv6),
+    _Format("phone", r"\+[0-9]", _INTERNATIONAL_PHONE, _phone),
 )
 
 _GIVEN_NAMES = "|".join(
@@ -94,7 +98,8 @@ _GIVEN_NAMES = "|".join(
 _TITLE = rf"(?:{'|'.join(TITLES)})\.? "
 _NAME = r"\p{Lu}\p{Ll}*+(?:['’-]?\p{Lu}\p{Ll}++)*+(?<=\p{Ll})\b"
 _PERSON_HINT = rf"(?:{_TITLE}|(?:{_GIVEN_NAMES}) )\p{{Lu}}"
-_PERSON = rf"\b(?:{_TITLE})++(?P<name>{_NAME})(?: (?P<name>{_NAME}))?|\b(?:(?P<name>{_GIVEN_NAMES}) ){{1,3}}(?P<name>{_NAME})"
+_TITLED_PERSON = rf"\b(?:{_TITLE})++(?P<name>{_NAME})(?: (?P<name>{_NAME}))?"
+_PERSON = rf"{_TITLED_PERSON}|\b(?:(?P<name>{_GIVEN_NAMES}) ){{1,3}}(?P<name>{_NAME})"
 
 
 def find_mentions(texts: pa.Array) -> Iterator[tuple[int, str, list[Mention]]]:
@@ -105,7 +110,8 @@ def find_mentions(texts: pa.Array) -> Iterator[tuple[int, str, list[Mention]]]:
     """
     hints = [form.hint for form in FORMATS] + [_PERSON_HINT]
     rows = np.flatnonzero(to_values(pc.match_substring_regex(texts, "|".join(hints))))
-    hinted = np.array([to_values(pc.match_substring_regex(texts.take(rows), hint)) for hint in hints]).T
+    suspects = texts.take(rows)
+    hinted = np.array([to_values(pc.match_substring_regex(suspects, hint)) for hint in hints]).T
     patterns = [regex.compile(form.pattern) for form in FORMATS]
     for row, (*has_formats, has_person) in zip(rows.tolist(), hinted, strict=True):
         text, mentions = texts[row].as_py(), []

@@ -65,8 +65,8 @@ def _digest(text_column: str) -> Column:
 def sieve(rows: DataFrame, broadcast_words: int = BROADCAST_WORDS) -> tuple[DataFrame, DataFrame]:
     """The rows whose ``digest`` is certainly unique, and those whose digest may be repeated."""
     n_words = max(1, rows.count() // ROWS_PER_WORD)
-    choices = F.hash("digest")
-    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(choices, 6 * i)) for i in range(BITS_PER_ROW))
+    one, choices = F.lit(1).cast("long"), F.hash("digest")
+    bits = (F.call_function("shiftleft", one, F.shiftright(choices, 6 * choice)) for choice in range(BITS_PER_ROW))
     placed = rows.withColumns({"word": F.pmod(F.xxhash64("digest"), n_words), "mask": reduce(_either, bits)})
     slot = (F.col("word") % broadcast_words).alias("slot")
     folded = materialize(_bits_set_twice(placed).groupBy(slot).agg(F.bit_or("twice").alias("twice")))

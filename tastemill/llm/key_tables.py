@@ -63,7 +63,8 @@ def count_keys(texts: DataFrame, keys: KeyFunction, key_type: str) -> DataFrame:
 def sum_over_keys(texts: DataFrame, tables: Mapping[str, KeyTable], head_bytes: int = HEAD_BYTES) -> DataFrame:
     """Replace ``text`` by one column for each value of each table: its sum over the text's keys."""
     functions = {name: table.keys for name, table in tables.items()}
-    heads = texts.sparkSession.sparkContext.broadcast({name: _head(table, head_bytes) for name, table in tables.items()})
+    context = texts.sparkSession.sparkContext
+    heads = context.broadcast({name: _head(table, head_bytes) for name, table in tables.items()})
 
     def sum_heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
@@ -84,7 +85,8 @@ def sum_over_keys(texts: DataFrame, tables: Mapping[str, KeyTable], head_bytes:
     summed = partial_sums.drop(*tables)
     for name, table in tables.items():
         tail = partial_sums.select("row", F.explode(name).alias("key")).join(table.rows, "key")
-        tail_sums = tail.groupBy("row").agg(F.struct(*(F.sum(value).alias(value) for value in table.values)).alias("tail"))
+        sums = F.struct(*(F.sum(value).alias(value) for value in table.values))
+        tail_sums = tail.groupBy("row").agg(sums.alias("tail"))
         totals = {value: F.col(value) + F.zeroifnull(F.col("tail")[value]) for value in table.values}
         summed = summed.join(tail_sums, "row", "left").withColumns(totals).drop("tail")
     return summed.drop("row")

@@ -32,7 +32,8 @@ from tastemill.operators.skew import lookup
 from tastemill.sources.scratch import materialize
 
 UNDETERMINED = "und"
-PREDICTION_SCHEMA = "struct<lang_pred: string, score: double, spans: array<struct<start: long, end: long, lang: string>>>"
+SPAN_SCHEMA = "struct<start: long, end: long, lang: string>"
+PREDICTION_SCHEMA = f"struct<lang_pred: string, score: double, spans: array<{SPAN_SCHEMA}>>"
 FEATURE_BITS = 18
 NGRAM_LETTERS = 3
 AFFIX_LETTERS = 4
@@ -102,7 +103,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
     return with_fields(docs, _prediction(docs, model, text_column))
 
 
-def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5, text_column: str = "text") -> DataFrame:
+def drop_unidentified(
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.65, text_column: str = "text"
+) -> DataFrame:
     """The rows, unchanged, that have letters and at least ``min_score`` of them in one language."""
     return docs.where(_prediction(docs, model, text_column)["score"] >= max(min_score, np.finfo(float).tiny))
 
@@ -137,7 +140,8 @@ def _features(distinct: pa.StringArray, lexicon: Lexicon) -> pa.ListArray:
     to_end, is_first = np.repeat(lengths, lengths) - places, places == 0
     hashes = np.empty((len(characters), AFFIX_LETTERS + 2), np.uint32)
     present = np.empty(hashes.shape, bool)
-    hashes[:, 0], present[:, 0] = np.repeat(lexicon.kinds_of(distinct).astype(np.uint32), lengths) * HASH_FACTOR, is_first
+    hashes[:, 0] = np.repeat(lexicon.kinds_of(distinct).astype(np.uint32) * HASH_FACTOR, lengths)
+    present[:, 0] = is_first
     gram = np.full(len(characters), HASH_FACTOR)
     for n in range(1, AFFIX_LETTERS + 2):
         hashes[:, n] = gram = (gram ^ gram >> 15 ^ np.roll(characters, 1 - n)) * HASH_FACTOR

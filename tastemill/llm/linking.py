@@ -69,11 +69,12 @@ def _block(n_blocks: Column, deal: int) -> Column:
 def _unsettled_groups(divided: DataFrame, block_weight: int) -> DataFrame:
     """The groups with several components: the label of the heaviest, and the blocks that it and the rest fill."""
     parts = divided.groupBy("group", "label").agg(F.sum("weight").alias("weight"))
-    return parts.groupBy("group").agg(
+    groups = parts.groupBy("group").agg(
         F.max_by("label", "weight").alias("core"),
         F.ceil(F.max("weight") / block_weight).alias("n_core"),
         F.ceil((F.sum("weight") - F.max("weight")) / block_weight).alias("n_outer"),
-    ).where("n_outer > 0")
+    )
+    return groups.where("n_outer > 0")
 
 
 def _outsider_tiles(members: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.arrays import to_values
@@ -83,8 +83,9 @@ def _grouped_rows(keyed: DataFrame, similarity: Similarity, block_texts: int) ->
     signatures = distinct.select("node", "signature")
     neighbourhoods = link_within_groups(buckets, signatures, partial(_close_signatures, similarity), block_texts)
 
-    weight: Column = F.least(F.ceil(F.col("n_shingles") / SHINGLES_PER_TEXT), F.lit(block_texts)).alias("weight")
-    members = materialize(distinct.join(neighbourhoods.toDF("node", "group"), "node").select("group", "node", weight, "key"))
+    weight = F.least(F.ceil(F.col("n_shingles") / SHINGLES_PER_TEXT), F.lit(block_texts)).alias("weight")
+    placed = distinct.join(neighbourhoods.toDF("node", "group"), "node")
+    members = materialize(placed.select("group", "node", weight, "key"))
     wanted = lookup(texts.drop("doc_id"), members.select("key", "node"), "key", sized_like=sketches)
     payloads = materialize(top_k(wanted, ["node"], ["key"], 1).select("node", "text"))
     components = link_within_groups(members.drop("key"), payloads, partial(_similar_sets, similarity), block_texts)

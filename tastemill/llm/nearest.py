@@ -142,7 +142,8 @@ def _measure_depth(index: _Index, asked: DataFrame, k: int, settings: SearchSett
     if not len(depths := np.concatenate([[], *depths])):
         return forest.n_leaves
     depth = int(np.quantile(depths, settings.recall, method="inverted_cdf"))
-    log.info("visiting %d of %d leaves; recall %.3f on %d queries", depth, forest.n_leaves, np.mean(depths <= depth), len(ids))
+    recall = np.mean(depths <= depth)
+    log.info("visiting %d of %d leaves; recall %.3f on %d queries", depth, forest.n_leaves, recall, len(ids))
     return depth
 
 
@@ -182,8 +183,9 @@ def _with_leaves_to_visit(asked: DataFrame, index: _Index, depth: int, k: int) -
 def _rerank(index: _Index, visits: DataFrame, k: int, block_rows: int) -> DataFrame:
     """Compare each leaf's visitors with its rows. A crowded leaf is cut into tiles on both sides."""
     width, spark = index.forest.width, visits.sparkSession
-    n_blocks = {"rows": index.leaf_sizes, "queries": _count_by_leaf(visits, index.forest)}
-    shapes = pa.table({"leaf": np.arange(index.forest.n_leaves)} | {side: -(-n // block_rows) for side, n in n_blocks.items()})
+    sizes = {"rows": index.leaf_sizes, "queries": _count_by_leaf(visits, index.forest)}
+    n_blocks = {side: np.ceil(size / block_rows).astype(int) for side, size in sizes.items()}
+    shapes = pa.table({"leaf": np.arange(index.forest.n_leaves)} | n_blocks)
     shapes = F.broadcast(spark.createDataFrame(shapes).where("rows > 0 AND queries > 0"))
 
     def tiled(rows: DataFrame, side: str, other_side: str) -> DataFrame:
@@ -203,7 +205,8 @@ def _rerank(index: _Index, visits: DataFrame, k: int, block_rows: int) -> DataFr
         return _best_lists((hits for batch in whole_groups(batches, "tile") for hits in compare(batch)), k)
 
     tiles = tiled(index.rows, "rows", "queries").union(tiled(visits, "queries", "rows"))
-    return tiles.repartition(parallelism(spark), "tile").sortWithinPartitions("tile", "asks").mapInArrow(compare_all, LISTS_SCHEMA)
+    together = tiles.repartition(parallelism(spark), "tile").sortWithinPartitions("tile", "asks")
+    return together.mapInArrow(compare_all, LISTS_SCHEMA)
 
 
 def _best_hits(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: np.ndarray, k: int) -> Iterator[Hits]:

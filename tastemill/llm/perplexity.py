@@ -37,8 +37,8 @@ def score_texts(
     Args:
         head_bytes: The most of each model that is broadcast. It does not change the result.
     """
-    counted = ~held_out.eqNullSafe(True)
-    texts = docs.select(F.col(id_column).alias("doc_id"), counted.alias("counted"), whole_text(text_column).alias("text"))
+    counted = (~held_out.eqNullSafe(True)).alias("counted")
+    texts = docs.select(F.col(id_column).alias("doc_id"), counted, whole_text(text_column).alias("text"))
     grams = partial(_lower_case_grams, depth=depth)
     gram_table = gram_log_probabilities(count_keys(texts, grams, "long"), depth)
     words = count_keys(texts, _tokens, "string")

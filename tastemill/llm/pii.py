@@ -61,7 +61,7 @@ def replace_personal_data(
     text, (hashed, retried, result) = whole_text(text_column), (private_name() for _ in range(3))
     texts = docs.select(F.xxhash64(text).alias("text_hash"), text.alias("text"))
     mentions = materialize(texts.mapInArrow(detect, _MENTION_SCHEMA))
-    late = lookup(mentions, _later_attempts(mentions.drop("text_hash").distinct(), key), "digest")
+    late = lookup(mentions, _later_attempts(materialize(mentions.drop("text_hash").distinct()), key), "digest")
     by_text = late.groupBy("text_hash").agg(F.collect_set(F.struct("digest", "attempt"))).toDF(hashed, retried)
     prepared = lookup(docs.withColumn(hashed, F.xxhash64(text)), materialize(by_text), hashed, "left")
     columns = {text_column: F.coalesce(F.col(result)["text"], text_column), spans_column: F.col(result)["spans"]}
@@ -77,11 +77,10 @@ def _later_attempts(entities: DataFrame, key: bytes) -> DataFrame:
         pairs = zip((Entity(**fields) for fields in described.to_pylist()), attempts.to_pylist(), strict=True)
         return pa.array([keyed_digest(key, entity.kind, surrogate(entity, n)) for entity, n in pairs], pa.binary())
 
-    pending, granted, originals = entities, [], None
+    pending, granted, originals = entities, [], entities.select(F.col("digest").alias("claim"))
     for attempt in range(MAX_ATTEMPTS):
         numbered = pending.select(*Entity._fields, F.lit(attempt).alias("attempt"))
         claims = materialize(numbered.withColumn("claim", claim_of(F.struct(*Entity._fields), "attempt")))
-        originals = originals or claims.select(F.col("digest").alias("claim"))
         taken = stack([originals, *(earlier.select("claim") for earlier in granted)])
         winners = claims.groupBy("claim").agg(F.min("digest").alias("winner")).join(taken, "claim", "anti")
         judged = materialize(claims.join(winners, "claim", "left").withColumn("won", F.expr("digest <=> winner")))

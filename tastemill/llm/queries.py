@@ -123,6 +123,20 @@ def bpe_round_trips(spark: SparkSession, tables_dir: str, *, tokenizer_dir: str
     )
 
 
+JOBS = (
+    embedding_neighbors,
+    token_matrices,
+    document_languages,
+    pseudonymised_documents,
+    exact_copies,
+    url_verdicts,
+    packed_pieces,
+    text_likelihoods,
+    near_copies,
+    bpe_round_trips,
+)
+
+
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents, dealt out to all cores if the table is so small that a scan would use fewer."""
     docs, cores = _read(spark, tables_dir, "documents"), spark.sparkContext.defaultParallelism

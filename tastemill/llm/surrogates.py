@@ -4,8 +4,9 @@ import hmac
 import ipaddress
 import string
 import unicodedata
-from collections.abc import Sequence
-from hashlib import shake_256
+from collections.abc import Callable, Sequence
+from hashlib import sha256
+from itertools import count
 from typing import NamedTuple
 
 from tastemill.llm.entities import iban_remainder, luhn_remainder
@@ -54,14 +55,14 @@ def surrogate(entity: Entity, attempt: int) -> str:
     extra = attempt // ATTEMPTS_PER_LENGTH
     filler = next(character for character in entity.shape if len(_alphabet(character)) > 1)
     shape = filler * extra + entity.shape
-    choose = _Choices(entity.digest + attempt.to_bytes(4), len(shape))
+    choose = _chooser(entity.digest + attempt.to_bytes(4))
     if entity.kind == "ipv4":
         return ".".join(str(choose(range(256) if extra else OCTETS_BY_DIGITS[len(part)])) for part in shape.split("."))
     if entity.kind == "ipv6":
-        return str(ipaddress.IPv6Address("2" + ":".join("".join(choose(HEX_DIGITS) for _ in range(4)) for _ in range(8))[1:]))
+        return str(ipaddress.IPv6Address(int("2" + "".join(choose(HEX_DIGITS) for _ in range(31)), 16)))
     if entity.kind == "family_name":
-        script = script_of(filler)
-        return "".join(choose(script.vowels if place % 2 else script.consonants) for place in range(max(5, len(shape)) | 1))
+        script, n_letters = script_of(filler), max(5, len(shape)) | 1
+        return "".join(choose(script.vowels if place % 2 else script.consonants) for place in range(n_letters))
     value = entity.prefix + "".join(choose(_alphabet(character)) for character in shape) + entity.suffix
     if entity.kind == "card":
         return value[:-1] + str(-luhn_remainder(value[:-1] + "0") % 10)
@@ -90,15 +91,10 @@ def written_like(original: str, kind: str, value: str) -> str:
     return value
 
 
-class _Choices:
-    """Repeatable choices from a seed."""
-
-    def __init__(self, seed: bytes, about_how_many: int):
-        self._rest = int.from_bytes(shake_256(seed).digest(about_how_many + 48))
-
-    def __call__[Option](self, options: Sequence[Option]) -> Option:
-        self._rest, place = divmod(self._rest, len(options))
-        return options[place]
+def _chooser[Option](seed: bytes) -> Callable[[Sequence[Option]], Option]:
+    """Makes choices that depend on the seed alone, in every version of Python."""
+    draws = (int.from_bytes(sha256(seed + number.to_bytes(4)).digest()) for number in count())
+    return lambda options: options[next(draws) % len(options)]
 
 
 def _alphabet(character: str) -> str:

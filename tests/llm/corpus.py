@@ -39,7 +39,7 @@ def odd_rows(long_words: int = 30_000) -> list[Row]:
         (6, prose(7, 20)),
         (None, prose(8, 25)),
         (None, None),
-        (-7, "It's 12.5°C  in  Köln…\n\n\r\n 日本語 🙂 <|endoftext|> we'll\x00see   a\x1c b\x85 \x0b c  "),
+        (-7, "It's 12.5°C\u00a0 in  Köln…\n\n\r\n 日本語 🙂 <|endoftext|> we'll\x00see \u2003 a\x1c b\x85 \x0b c  "),
         (2**40, "x" * 5000),
     ]
 

@@ -22,7 +22,7 @@ def expected_encoder(ranks):
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.text("ast'1. \n\t\x0b\x1c\x85\xa0 　é日🙂"), min_size=1, max_size=4))
+@given(st.lists(st.text("ast'1. \n\t\x0b\x1c\x85\xa0\u2003\u3000é日🙂"), min_size=1, max_size=4))
 def test_fragments_split_as_their_whole_text_does(texts):
     for text, fragments in zip(texts, split_fragments(pa.array(texts)).to_pylist(), strict=True):
         pre_tokens = [match for fragment in fragments for match in regex.findall(SPLIT_PATTERN, fragment)]
@@ -48,7 +48,7 @@ def test_ties_gaps_in_ranks_and_tokens_that_no_merge_reaches(spark):
 
 def test_missing_and_unknown_ids_decode_to_something_defined(spark):
     rows = spark.createDataFrame([(None,), ([],), ([97, None, 999, 0xC3],)], "ids array<int>")
-    assert [row.decoded for row in decode_ids(rows, BYTES).collect()] == [b"", b"", "a��".encode() + b"\xc3"]
+    assert [row.decoded for row in decode_ids(rows, BYTES).collect()] == [b"", b"", "a\ufffd\ufffd".encode() + b"\xc3"]
 
 
 def test_a_vocabulary_must_cover_every_byte_and_no_rows_give_none(spark):

@@ -64,7 +64,7 @@ def test_switches_of_language_are_found_to_the_character(spark, model):
 
 
 def test_odd_rows(spark, model):
-    docs = documents(spark, [*odd_rows(), (30, "12 + 3 = 15 ́")])
+    docs = documents(spark, [*odd_rows(), (30, "12 + 3 = 15 \u0301")])
     found = identify_languages(docs, model).collect()
     assert model.languages == list(SYLLABLES) and len(found) == docs.count()
     for row in found:

@@ -32,7 +32,8 @@ def by_all_pairs(rows: list[tuple], shingle_words: int) -> list[tuple]:
     for (a, one), (b, other) in combinations(enumerate(sets), 2):
         if (common := len(one & other)) and 100 * common >= 80 * (len(one) + len(other) - common):
             labels[labels == labels[b]] = labels[a]
-    names = [min((rows[at][0] for at in np.flatnonzero(labels == label) if rows[at][0] is not None), default=None) for label in labels]
+    members = ({rows[at][0] for at in np.flatnonzero(labels == label)} - {None} for label in labels)
+    names = [min(ids, default=None) for ids in members]
     return [(doc_id, len(one), name, doc_id == name) for (doc_id, _), one, name in zip(rows, sets, names, strict=True)]
 
 
@@ -78,7 +79,8 @@ def test_the_estimate_is_corrected_for_chance_agreement():
     for bits in (1, 2, 4):
         similarity = Similarity(shingle_words=1, bits=bits)
         for shift, truth in [(0, 1.0), (10, 0.8), (30, 0.5), (90, 0.0)]:
-            texts = [numbered(1000 * pair + moved, 1000 * pair + moved + 90) for pair in range(100) for moved in (0, shift)]
+            firsts = (1000 * pair + moved for pair in range(100) for moved in (0, shift))
+            texts = [numbered(first, first + 90) for first in firsts]
             signatures = similarity.signatures(similarity.minima(similarity.shingles(pa.array(texts))))
             assert signatures.shape[1] == 32 * bits
             assert abs(similarity.estimate(signatures[::2], signatures[1::2]).mean() - truth) < 0.02

@@ -20,8 +20,8 @@ def brute_force(rows: list[tuple], queries: list[tuple], k: int) -> list[tuple]:
             if vec_id != query_id:
                 score = float(np.cumsum([a * b for a, b in zip(query, vector, strict=False)])[-1])
                 best[query_id][vec_id] = max(score, best[query_id].get(vec_id, score))
-    ranked = {query_id: sorted(found.items(), key=lambda hit: (-hit[1], hit[0]))[:k] for query_id, found in best.items()}
-    return [(query_id, rank, *hit) for query_id, hits in ranked.items() for rank, hit in enumerate(hits, 1)]
+    ranked = {asker: sorted(found.items(), key=lambda hit: (-hit[1], hit[0])) for asker, found in best.items()}
+    return [(asker, rank, *hit) for asker, hits in ranked.items() for rank, hit in enumerate(hits[:k], 1)]
 
 
 def recall(found: list, truth: list[tuple]) -> float:
@@ -32,7 +32,8 @@ def recall(found: list, truth: list[tuple]) -> float:
 
 def test_recall_holds_for_unmeasured_queries_and_vectors_of_any_length(spark):
     random = np.random.default_rng(0)
-    vectors = (random.normal(size=(30, 8))[random.integers(30, size=1500)] + random.normal(size=(1500, 8))) * random.lognormal(0, 0.5, (1500, 1))
+    centres = random.normal(size=(30, 8))[random.integers(30, size=1500)]
+    vectors = (centres + random.normal(size=(1500, 8))) * random.lognormal(0, 0.5, (1500, 1))
     rows = list(enumerate(vectors.tolist()))
     table = documents(spark, rows, SCHEMA)
     settings = SearchSettings(sample_values=4000, measured_queries=50)

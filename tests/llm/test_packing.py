@@ -68,7 +68,8 @@ def assert_packed(placed: list, pieces: list[tuple], capacity: int) -> None:
 @given(st.lists(st.integers(3, 18) | st.integers(1, 30), max_size=9))
 def test_the_reduction_never_spoils_the_best_packing(lengths):
     fixed, left = reduce_by_dominance(Counter(lengths), 30)
-    sequences, rest = [pattern.lengths for pattern in fixed for _ in range(pattern.times)], list(Counter(left).elements())
+    sequences = [pattern.lengths for pattern in fixed for _ in range(pattern.times)]
+    rest = list(Counter(left).elements())
     assert sorted([*sum(sequences, ()), *rest]) == sorted(lengths) and all(sum(one) <= 30 for one in sequences)
     assert len(sequences) + fewest_sequences(rest, 30) == fewest_sequences(lengths, 30)
 
@@ -109,7 +110,8 @@ def test_matrices_give_back_every_piece_and_copies_of_a_row_are_spread(spark, vo
         assert positions[mask].tolist() == [place for length in np.diff(bounds) for place in range(length)]
         segments = (segment.tolist() for segment in np.split(ids[mask], bounds[1:-1]))
         found += zip(row["doc_ids"], row["starts"], segments, strict=True)
-    assert in_order(found) == in_order((doc_id, start, ids) for doc_id, _, start, ids in expected_pieces(rows, ids_of, 64))
+    expected = [(doc_id, start, ids) for doc_id, _, start, ids in expected_pieces(rows, ids_of, 64)]
+    assert in_order(found) == in_order(expected)
     assert len({row["shard"] for row in sequences.to_pylist() if 9 in row["doc_ids"]}) > 1
 
 

@@ -42,20 +42,22 @@ def plain_scorer(training: list[str | None], depth: int):
         return np.logaddexp(own, sum(log_weighted(prefix, *child) for child in below.items())) - math.log(2)
 
     def score(text: str | None) -> float:
-        gains = (log_weighted(prefix, b"", tuple(added)) - log_weighted(prefix, b"") for prefix, *added in decisions(text, depth))
-        return sum(gains) / math.log(10)
+        steps = ((prefix, (context, bit)) for prefix, context, bit in decisions(text, depth))
+        return sum(log_weighted(prefix, b"", step) - log_weighted(prefix, b"") for prefix, step in steps) / math.log(10)
 
     return score
 
 
 def expected_rows(rows: list[tuple], held_out: set[int], depth: int):
     training = [text for doc_id, text in rows if doc_id not in held_out]
-    score, counts = plain_scorer(training, depth), Counter(token for text in training for token in [*lower_words(text), ""])
+    score = cache(plain_scorer(training, depth))
+    counts = Counter(token for text in training for token in [*lower_words(text), ""])
     for doc_id, text in rows:
         seen = [counts[token] for token in [*lower_words(text), ""]]
         base = sum(math.log10((n + 1) / (counts.total() + len(counts) + 1)) for n in seen)
         bits_per_byte = -score(text) / math.log10(2) / (len((text or "").encode()) + 1)
-        yield doc_id, doc_id in held_out, len(seen), np.count_nonzero(seen), counts.total(), base, score(text), bits_per_byte
+        n_tokens = len(seen), np.count_nonzero(seen), counts.total()
+        yield doc_id, doc_id in held_out, *n_tokens, base, score(text), bits_per_byte
 
 
 @pytest.mark.parametrize(("depth", "head_bytes"), [(2, 0), (4, 3000)])

@@ -30,7 +30,8 @@ def test_each_stage_removes_or_changes_just_its_own_cases(spark, tmp_path, folde
     texts = {doc_id: text for doc_id, text, _ in clean + planted}
     for stage, dropped in {"language_id": (100, 101), "exact_dedup": (0,), "near_dedup": (103,)}.items():
         texts = {doc_id: text for doc_id, text in texts.items() if doc_id not in dropped}
-        assert in_order(spark.read.parquet((folder / stage).path).select("doc_id", "text").collect()) == in_order(texts.items())
+        kept = spark.read.parquet((folder / stage).path).select("doc_id", "text")
+        assert in_order(kept.collect()) == in_order(texts.items())
     final = {row.doc_id: row.text for row in spark.read.parquet((folder / "pii").path).collect()}
     assert ADDRESS not in final[104] and final == texts | {104: final[104]}
     n_tokens = dict(packed.groupBy("doc_id").sum("length").collect())

@@ -66,7 +66,8 @@ def test_scores_are_those_of_the_power_series_even_around_a_hub(spark, tight_lim
 
 def test_every_sample_page_is_judged_without_any_python(spark, sample_tables):
     result = url_verdicts(spark, sample_tables)
-    assert result.where("verdict IN ('allow', 'block')").count() == spark.read.parquet(f"{sample_tables}/pages.parquet").count()
+    n_pages = spark.read.parquet(f"{sample_tables}/pages.parquet").count()
+    assert result.where("verdict IN ('allow', 'block')").count() == n_pages
     assert "Python" not in physical_plan(result) and "Arrow" not in physical_plan(result)
 
 
