@@ -81,14 +81,16 @@ def fit_language_model(
     """
     rows = labelled.select(whole_text(text_column).alias("text"), F.col(lang_column).cast("string").alias("lang"))
     rows = rows.where("lang IS NOT NULL")
-    draw = F.pmod(F.xxhash64("text"), 1 << 30)
+    draw = F.pmod(F.xxhash64("text"), 1 << 52) / (1 << 52)
     start = F.pmod(F.hash("text"), F.greatest(F.length("text") - sample_characters, F.lit(0)) + 1) + 1
     offers = lookup(rows, materialize(rows.groupBy("lang").count()), "lang").select(
-        (draw * F.col("count").cast("double")).alias("priority"),
+        (draw * F.col("count")).alias("turn"),
         "lang",
         F.substring("text", start, sample_characters).alias("text"),
     )
-    sample = offers.where(F.col("text").rlike(r"\p{L}")).orderBy(*offers.columns).limit(sample_documents).toArrow()
+    # About one text of each language has each turn, so the filter bounds what all tasks together send on.
+    early = offers.where((F.col("turn") < sample_documents) & F.col("text").rlike(r"\p{L}")).distinct()
+    sample = early.orderBy(*offers.columns).limit(sample_documents).toArrow()
     return _fit(sample["text"].combine_chunks(), to_values(sample["lang"]))
 
 
