@@ -1,6 +1,7 @@
 """Documents as token ids, cut into pieces that each fit a training sequence."""
 
 import json
+import os
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
@@ -11,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from tastemill.functions.arrays import list_lengths, list_values, to_values
 from tastemill.llm.batches import as_binary, as_lists, offsets_of, owners_of, places_of, raw_bytes, text_batches
@@ -18,6 +20,7 @@ from tastemill.llm.columns import whole_text
 from tastemill.llm.fragments import FragmentEncoder
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
+FRAGMENTS_PER_CALL = 256
 
 
 @dataclass(frozen=True)
@@ -47,20 +50,26 @@ class Vocabulary:
         return cls(definition, end_id, id_type, token_bytes if _is_plain_byte_level(json.loads(definition)) else None)
 
     def encoder(self) -> Callable[[pa.Array], pa.ListArray]:
-        """A function from texts to their ids, without the end id."""
+        """A function from texts to their ids, without the end id. Like its task, it keeps to one core."""
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        if isinstance(tokenizer.model, BPE):
+            # Its own cache of words outlives it, so a worker that is reused would keep one for every task.
+            tokenizer.model._resize_cache(0)
 
         def encode_texts(texts: pa.Array) -> pa.ListArray:
             ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in to_values(texts)]
             return pa.array(ids, pa.list_(pa.int32()))
 
+        def encode_lot(lot: np.ndarray) -> list[int]:
+            return tokenizer.encode_batch_fast([lot.tolist()], is_pretokenized=True, add_special_tokens=False)[0].ids
+
         def encode_fragments(fragments: pa.Array) -> pa.ListArray:
-            lots = [lot.tolist() for lot in np.array_split(to_values(fragments), len(fragments) // 256 + 1)]
-            encodings = tokenizer.encode_batch_fast(lots, is_pretokenized=True, add_special_tokens=False)
-            ids = np.concatenate([encoding.ids for encoding in encodings], dtype=np.int32)
+            lots = np.array_split(to_values(fragments), len(fragments) // FRAGMENTS_PER_CALL + 1)
+            ids = np.concatenate([np.array(encode_lot(lot), np.int32) for lot in lots])
             return as_lists(np.searchsorted(offsets_of(self.token_bytes[ids]), raw_bytes(fragments)[1]), ids)
 
         return encode_texts if self.token_bytes is None else FragmentEncoder(encode_fragments)
