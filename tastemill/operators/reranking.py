@@ -107,7 +107,7 @@ def cap_exposure(candidates: DataFrame, k: int = 10, max_share: float = 0.02) ->
             refused = materialize(numbered.where(F.col("ahead") >= capacity).select(*PAIR, turn.alias("closes_at")))
             closings = closings.union(refused.drop("user_id")).groupBy("item_id")
             closings = materialize(closings.agg(F.min("closes_at").alias("closes_at")))
-            turned_away = refused.select("user_id").distinct()
+            turned_away = materialize(refused.select("user_id").distinct())
             options = lookup(lookup(pairs, turned_away, "user_id", "semi"), closings, "item_id", "left", pairs)
             content = lookup(requests, turned_away, "user_id", "anti")
             requests = materialize(content.unionByName(top_lists(options.where(in_time), k)))
