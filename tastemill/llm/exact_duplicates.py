@@ -15,7 +15,9 @@ from tastemill.operators.skew import lookup
 from tastemill.sources.scratch import materialize
 
 ROWS_PER_WORD = 2
-BITS_PER_ROW = 3
+# A row sets one bit in each of this many lanes of its word.
+LANES = 3
+LANE_BITS = 64 // LANES
 # Enough for some thirty million repeated texts. Beyond that more unique rows are shuffled, to the same result.
 BROADCAST_WORDS = 1 << 22
 
@@ -65,9 +67,8 @@ def _digest(text_column: str) -> Column:
 def sieve(rows: DataFrame, broadcast_words: int = BROADCAST_WORDS) -> tuple[DataFrame, DataFrame]:
     """The rows whose ``digest`` is certainly unique, and those whose digest may be repeated."""
     n_words = max(1, rows.count() // ROWS_PER_WORD)
-    one, choices = F.lit(1).cast("long"), F.hash("digest")
-    bits = (F.call_function("shiftleft", one, F.shiftright(choices, 6 * choice)) for choice in range(BITS_PER_ROW))
-    placed = rows.withColumns({"word": F.pmod(F.xxhash64("digest"), n_words), "mask": reduce(_either, bits)})
+    mask = reduce(lambda bits, more: bits.bitwiseOR(more), map(_bit_in, range(LANES)))
+    placed = rows.withColumns({"word": F.pmod(F.xxhash64("digest"), n_words), "mask": mask})
     slot = (F.col("word") % broadcast_words).alias("slot")
     folded = materialize(_bits_set_twice(placed).groupBy(slot).agg(F.bit_or("twice").alias("twice")))
     probed = placed.select("*", slot).join(F.broadcast(folded), "slot", "left")
@@ -75,12 +76,13 @@ def sieve(rows: DataFrame, broadcast_words: int = BROADCAST_WORDS) -> tuple[Data
     return probed.where(~suspect).select(*rows.columns), probed.where(suspect).select(*rows.columns)
 
 
-def _either(bits: Column, other_bits: Column) -> Column:
-    return bits.bitwiseOR(other_bits)
+def _bit_in(lane: int) -> Column:
+    place = lane * LANE_BITS + F.pmod(F.hash("digest", F.lit(lane)), LANE_BITS)
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place)
 
 
 def _bits_set_twice(placed: DataFrame) -> DataFrame:
-    """``word, twice``: at least those bits of each word of the filter that two or more rows set.
+    """``word, twice``: at least the bits that two or more rows set, for the words with enough of them for a repeat.
 
     Three numbers per word say so, and tasks combine them before the shuffle. Bits that are set but cancel out
     under XOR were set an even number of times. If counting those twice accounts for every bit that was set, no
@@ -91,4 +93,4 @@ def _bits_set_twice(placed: DataFrame) -> DataFrame:
     )
     even = F.col("seen").bitwiseXOR(F.col("odd"))
     twice = F.when(F.bit_count("seen") + F.bit_count(even) == F.col("n_set"), even).otherwise(F.col("seen"))
-    return words.select("word", twice.alias("twice")).where("twice != 0")
+    return words.select("word", twice.alias("twice")).where(F.bit_count("twice") >= LANES)

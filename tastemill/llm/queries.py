@@ -4,17 +4,12 @@ The folder holds ``documents.parquet``, ``embeddings.parquet`` and ``pages.parqu
 ``tokenizer_dir``, by default the folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
-import hashlib
 import logging
 import os
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.functions.arrays import to_values
-from tastemill.llm.batches import text_udf
 from tastemill.llm.byte_bpe import decode_ids, encode_texts, read_ranks
 from tastemill.llm.exact_duplicates import exact_duplicates
 from tastemill.llm.language import fit_language_model, identify_languages
@@ -32,11 +27,6 @@ from tastemill.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "embeddings": "vec_id bigint, embedding array<float>",
-    "pages": "page_id bigint, url string, html string",
-}
 END_ID = 2
 KEY_SETTING = "spark.tastemill.surrogate.secret"
 URL_RULES = (
@@ -118,7 +108,7 @@ def bpe_round_trips(spark: SparkSession, tables_dir: str, *, tokenizer_dir: str
     return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        text_udf(lambda: _ids_sha256, "string")(F.col("ids")).alias("ids_sha256"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -155,7 +145,7 @@ def surrogate_key(spark: SparkSession) -> bytes:
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    return spark.read.parquet(table_path(tables_dir, name))
 
 
 def _vocabulary_path(tokenizer_dir: str | None, name: str) -> str:
@@ -164,8 +154,3 @@ def _vocabulary_path(tokenizer_dir: str | None, name: str) -> str:
 
 def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)
-
-
-def _ids_sha256(ids: pa.Array) -> pa.Array:
-    spelled = pc.binary_join(ids.cast(pa.list_(pa.string())), " ").view(pa.binary())
-    return pa.array([hashlib.sha256(line).hexdigest() for line in to_values(spelled)], pa.string())

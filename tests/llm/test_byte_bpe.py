@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from tastemill.llm.byte_bpe import decode_ids, encode_texts, read_ranks
 from tastemill.llm.fragments import SPLIT_PATTERN, split_fragments
 from tastemill.llm.queries import bpe_round_trips
+from tests.compare import physical_plan
 from tests.llm.corpus import documents, in_order, odd_rows
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
@@ -66,4 +67,6 @@ def test_the_digests_of_the_sample_table(spark, sample_tables, tokenizer_dir):
 
     docs = spark.read.parquet(f"{sample_tables}/documents.parquet").collect()
     expected = [(row.doc_id, *digests(row.text or "")) for row in docs]
-    assert in_order(bpe_round_trips(spark, sample_tables).collect()) == in_order(expected)
+    result = bpe_round_trips(spark, sample_tables)
+    assert len(regex.findall(r"over_slices\(", physical_plan(result))) == 2, "each text is encoded and decoded once"
+    assert in_order(result.collect()) == in_order(expected)

@@ -3,7 +3,6 @@
 import pytest
 
 import corpus_pipeline
-from tastemill.llm.queries import SCHEMAS
 from tests.llm.corpus import documents, in_order, odd_rows, prose
 
 # A made-up address.
@@ -12,7 +11,7 @@ ADDRESS = "someone@mail.example.org"
 
 def table(spark, rows):
     described = [(doc_id, text, lang, None, len(text or "")) for doc_id, text, lang in rows]
-    return documents(spark, described, SCHEMAS["documents"])
+    return documents(spark, described, "doc_id long, text string, lang string, source string, n_chars long")
 
 
 def test_each_stage_removes_or_changes_just_its_own_cases(spark, tmp_path, folder, ids_of):
