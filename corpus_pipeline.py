@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage is a function of ``(spark, docs, sf_dir)``. Its result is written as Parquet and read again as the
-next stage's ``docs``. All but the last return the columns they were given, and no rows give no rows.
+next stage's ``docs``. All but the last return the columns they were given, whatever extra ones are called. Every
+stage reads whole texts of any length, passes nulls in the other columns on, and gives no rows for no rows.
 """
 
 from functools import partial
@@ -25,22 +26,33 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     """Drop the texts that are null, have no letter, or have under 65 per cent of their letters in one language.
 
     The model learns from the rows whose ``lang`` is not null. If there are none, every text with a letter stays.
+    A tie between languages is below the bar, and repeated rows stay or go together.
     """
     return drop_unidentified(docs, fit_language_model(docs))
 
 
 def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of identical texts keep one row, that with the largest id. Null equals empty."""
+    """Of identical texts keep the row with the largest id, and only one even if ids tie or rows repeat.
+
+    A null text equals the empty one, and a null id loses to any other.
+    """
     return drop_exact_duplicates(docs)
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts linked by 80 per cent of their five-word shingles keep one row, that with the smallest id."""
+    """Of texts linked by 80 per cent of their five-word shingles keep the row with the smallest id.
+
+    Only one stays even if ids tie or rows repeat, and a null id loses to any other. Texts that are null or have no
+    words all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def pseudonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by surrogates, and count ``n_chars`` again where that happened. All rows stay."""
+    """Replace personal data by surrogates, and count ``n_chars`` again where that happened.
+
+    All rows stay. Repeated ones are rewritten alike, and a null or empty text is left as it is.
+    """
     spans = private_name()
     rewritten = replace_personal_data(docs, surrogate_key(spark), spans_column=spans)
     n_chars = F.when(F.size(spans) > 0, F.length("text")).otherwise(F.col("n_chars"))
@@ -48,7 +60,10 @@ def pseudonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each row its place in a sequence of 1024 tokens. A null text is just the end id."""
+    """Give each piece of each row, repeated or not, its place in a sequence of 1024 tokens.
+
+    A null or empty text is just the end id, a long one is cut, and equally long pieces are placed in order of id.
+    """
     return pack_documents(docs, packing_vocabulary())
 
 
