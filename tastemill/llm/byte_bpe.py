@@ -2,6 +2,7 @@
 
 Each byte stands for one character, each token becomes a piece of those characters scored by its negative rank,
 and normalisation is switched off. Sentencepiece then merges the pair of lowest rank first, as rank files intend.
+Decoding maps the characters of the pieces back to bytes.
 """
 
 import base64
@@ -32,8 +33,6 @@ TRAINER_MODEL_TYPE, MODEL_TYPE_BPE = 3, 2
 NORMALIZER_NAME, ADD_DUMMY_PREFIX, REMOVE_EXTRA_WHITESPACES, ESCAPE_WHITESPACES = 1, 3, 4, 5
 WIRE_VARINT, WIRE_BYTES, WIRE_FLOAT = 0, 2, 5
 
-Ranks = Mapping[bytes, int]
-
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """A file with a base64 token and its rank on each line. Only the submitting machine needs it."""
@@ -41,38 +40,41 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
-def encode_texts(docs: DataFrame, ranks: Ranks, text_column: str = "text") -> DataFrame:
-    """Add ``ids``, the ranks of the tokens of each whole text. There are no special tokens.
+def encode_texts(docs: DataFrame, model: bytes, text_column: str = "text") -> DataFrame:
+    """Add ``ids``, the ranks of the tokens of each whole text by a ``sentencepiece_model``, without special tokens.
 
     A null or empty text has no ids. Each row is encoded on its own, so repeated rows stay and no rows give no
     rows. Of two equal merges the left one is made. An existing column ``ids`` is replaced; all others are kept.
     """
-    if any(bytes([byte]) not in ranks for byte in range(256)):
-        raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
-    model = sentencepiece_model(ranks)
-    vocabulary = model, np.array(list(ranks.values()), np.int32), _beyond_merges(model)
-    encode = text_udf(lambda: FragmentEncoder(_PreTokenEncoder(*vocabulary)), "array<int>")
+    pieces, ranks = _pieces_and_ranks(model)
+    merged = SentencePieceProcessor(model_proto=model).encode(pieces, num_threads=1)
+    # A pre-token that is a whole token is that token, even if no order of merges arrives at it.
+    beyond_merges = {piece: [number] for number, piece in enumerate(pieces) if merged[number] != [number]}
+    encode = text_udf(lambda: FragmentEncoder(_PreTokenEncoder(model, ranks, beyond_merges)), "array<int>")
     return docs.withColumn("ids", encode(whole_text(text_column)))
 
 
-def decode_ids(rows: DataFrame, ranks: Ranks, ids_column: str = "ids") -> DataFrame:
+def decode_ids(rows: DataFrame, model: bytes, ids_column: str = "ids") -> DataFrame:
     """Add ``decoded``, the bytes that the ids stand for; they need not end on a whole character.
 
     A null or empty list gives no bytes, and an id that is null or not in the vocabulary gives U+FFFD. An
     existing column ``decoded`` is replaced.
     """
-    known, tokens = np.array(list(ranks.values()), np.int64), pa.array([*ranks, "\ufffd".encode()], pa.binary())
+    pieces, ranks = _pieces_and_ranks(model)
+    tokens = pa.array([*map(_unspell, pieces), "\ufffd".encode()], pa.binary())
 
     def decode(ids: pa.Array) -> pa.Array:
-        places, found = find(known, ids.flatten().cast(pa.int64()))
-        data, offsets = raw_bytes(tokens.take(np.where(found, places, len(known))))
+        places, found = find(ranks, ids.flatten())
+        data, offsets = raw_bytes(tokens.take(np.where(found, places, len(ranks))))
         return as_binary(offsets[offsets_of(list_lengths(ids))], data)
 
     return rows.withColumn("decoded", text_udf(lambda: decode, "binary")(F.col(ids_column)))
 
 
-def sentencepiece_model(ranks: Ranks) -> bytes:
+def sentencepiece_model(ranks: Mapping[bytes, int]) -> bytes:
     """A serialised BPE model whose pieces are the tokens, in the order given, and then the unknown piece."""
+    if any(bytes([byte]) not in ranks for byte in range(256)):
+        raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
     scores = {_spell(token).encode(): -float(rank) for token, rank in ranks.items()}
     pieces = [_message({PIECE_TEXT: text, PIECE_SCORE: score}) for text, score in scores.items()]
     pieces.append(_message({PIECE_TEXT: b"<unk>", PIECE_TYPE: TYPE_UNKNOWN}))
@@ -99,18 +101,20 @@ class _PreTokenEncoder:
         return as_lists(offsets, self._rank_of_piece[list_values(pieces)])
 
 
-def _beyond_merges(model: bytes) -> dict[str, list[int]]:
-    """The pieces that merging does not arrive at. A pre-token that is a whole token is that token regardless."""
+def _pieces_and_ranks(model: bytes) -> tuple[list[str], np.ndarray]:
     processor = SentencePieceProcessor(model_proto=model)
-    pieces = processor.id_to_piece(list(range(processor.unk_id())))
-    merged = processor.encode(pieces, num_threads=1)
-    return {piece: [number] for number, piece in enumerate(pieces) if merged[number] != [number]}
+    numbers = list(range(processor.unk_id()))
+    return processor.id_to_piece(numbers), -np.array(processor.get_score(numbers), np.int32)
 
 
 def _spell(data: bytes) -> str:
     return data.decode("latin-1").translate(BYTE_CHARACTERS)
 
 
+def _unspell(piece: str) -> bytes:
+    return bytes(map(BYTE_CHARACTERS.index, piece))
+
+
 def _message(fields: Mapping[int, int | float | bytes]) -> bytes:
     return b"".join(_field(number, value) for number, value in fields.items())
 

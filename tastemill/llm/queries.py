@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.llm.byte_bpe import decode_ids, encode_texts, read_ranks
+from tastemill.llm.byte_bpe import decode_ids, encode_texts, read_ranks, sentencepiece_model
 from tastemill.llm.exact_duplicates import exact_duplicates
 from tastemill.llm.language import fit_language_model, identify_languages
 from tastemill.llm.minhash import Similarity
@@ -103,8 +103,8 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bpe_round_trips(spark: SparkSession, tables_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of each document's ids and of the bytes that those decode to."""
-    ranks = read_ranks(_vocabulary_path(tokenizer_dir, "byte_bpe_50k.tiktoken"))
-    coded = decode_ids(encode_texts(read_documents(spark, tables_dir), ranks), ranks)
+    model = sentencepiece_model(read_ranks(_vocabulary_path(tokenizer_dir, "byte_bpe_50k.tiktoken")))
+    coded = decode_ids(encode_texts(read_documents(spark, tables_dir), model), model)
     return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

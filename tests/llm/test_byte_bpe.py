@@ -9,11 +9,12 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tastemill.llm.byte_bpe import decode_ids, encode_texts, read_ranks
-from tastemill.llm.fragments import SPLIT_PATTERN, split_fragments
+from tastemill.llm import fragments
+from tastemill.llm.byte_bpe import decode_ids, encode_texts, read_ranks, sentencepiece_model
+from tastemill.llm.fragments import SPLIT_PATTERN, FragmentEncoder, split_fragments
 from tastemill.llm.queries import bpe_round_trips
 from tests.compare import physical_plan
-from tests.llm.corpus import documents, in_order, odd_rows
+from tests.llm.corpus import documents, in_order, odd_rows, prose
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
 
@@ -25,8 +26,8 @@ def expected_encoder(ranks):
 @settings(deadline=None, max_examples=500)
 @given(st.lists(st.text("ast'1. \n\t\x0b\x1c\x85\xa0\u2003\u3000é日🙂"), min_size=1, max_size=4))
 def test_fragments_split_as_their_whole_text_does(texts):
-    for text, fragments in zip(texts, split_fragments(pa.array(texts)).to_pylist(), strict=True):
-        pre_tokens = [match for fragment in fragments for match in regex.findall(SPLIT_PATTERN, fragment)]
+    for text, parts in zip(texts, split_fragments(pa.array(texts)).to_pylist(), strict=True):
+        pre_tokens = [match for part in parts for match in regex.findall(SPLIT_PATTERN, part)]
         assert pre_tokens == regex.findall(SPLIT_PATTERN, text)
 
 
@@ -34,7 +35,8 @@ def test_fragments_split_as_their_whole_text_does(texts):
 def test_odd_texts_encode_as_expected_and_come_back(spark, tokenizer_dir, name):
     ranks = read_ranks(f"{tokenizer_dir}/{name}.tiktoken")
     rows = [*odd_rows(), (20, "".join(map(chr, range(0x3100)))), (21, "<unk> ▁ <s> " + " " * 900 + "!" * 777)]
-    coded = decode_ids(encode_texts(documents(spark, rows), ranks), ranks)
+    model = sentencepiece_model(ranks)
+    coded = decode_ids(encode_texts(documents(spark, rows), model), model)
     encode = expected_encoder(ranks)
     expected = [(doc_id, encode(text or ""), (text or "").encode(), "theirs") for doc_id, text in rows]
     assert in_order(coded.select("doc_id", "ids", "decoded", "key").collect()) == in_order(expected)
@@ -43,19 +45,28 @@ def test_odd_texts_encode_as_expected_and_come_back(spark, tokenizer_dir, name):
 def test_ties_gaps_in_ranks_and_tokens_that_no_merge_reaches(spark):
     ranks = {b"xyz": 900, b"aa": 300, b"bc": 301, b"ab": 302} | BYTES
     texts = ["aaa", "abc", "xyz", "xyzx aaaaa"]
-    coded = encode_texts(documents(spark, enumerate(texts)), ranks).orderBy("doc_id")
+    coded = encode_texts(documents(spark, enumerate(texts)), sentencepiece_model(ranks)).orderBy("doc_id")
     assert [row.ids for row in coded.collect()] == list(map(expected_encoder(ranks), texts))
 
 
 def test_missing_and_unknown_ids_decode_to_something_defined(spark):
     rows = spark.createDataFrame([(None,), ([],), ([97, None, 999, 0xC3],)], "ids array<int>")
-    assert [row.decoded for row in decode_ids(rows, BYTES).collect()] == [b"", b"", "a\ufffd\ufffd".encode() + b"\xc3"]
+    decoded = decode_ids(rows, sentencepiece_model(BYTES))
+    assert [row.decoded for row in decoded.collect()] == [b"", b"", "a\ufffd\ufffd".encode() + b"\xc3"]
+
+
+def test_a_full_cache_of_fragments_changes_no_ids(monkeypatch):
+    monkeypatch.setattr(fragments, "CACHE_BYTES", 2000)
+    encode = FragmentEncoder(lambda new: pa.array([[*one.encode()] for one in new.to_pylist()], pa.list_(pa.int32())))
+    for seed in range(8):
+        texts = [prose(seed, 20), "", prose(seed // 2, 5)]
+        assert encode(pa.array(texts)).to_pylist() == [list(text.encode()) for text in texts]
 
 
 def test_a_vocabulary_must_cover_every_byte_and_no_rows_give_none(spark):
-    assert encode_texts(documents(spark, []), BYTES).collect() == []
+    assert encode_texts(documents(spark, []), sentencepiece_model(BYTES)).collect() == []
     with pytest.raises(ValueError, match="256 bytes"):
-        encode_texts(documents(spark, []), {b"a": 0})
+        sentencepiece_model({b"a": 0})
 
 
 def test_the_digests_of_the_sample_table(spark, sample_tables, tokenizer_dir):
