@@ -18,12 +18,11 @@ from tastemill.sources.stores import open_store
 def publish_lists(
     spark: SparkSession, tables_dir: str, *, out_dir: str | None = None, store: StoreChoice = None, k: int = 10
 ) -> DataFrame:
-    """Publish each user's best suggestions as one value per key, and return the stored values."""
+    """Publish each user's best suggestions as one value per key, and return the store's user keys."""
     run = Run(spark, out_dir, "publish_lists", tables_dir, k=k)
     target = run.store(store)
-    payload = (run / "payload").stage(lambda: published.kv_payload(Inputs(spark, tables_dir).lists(k)))
-    run.publish(target, payload)
-    return target.read_keys(payload.select("key"))
+    run.publish(target, published.kv_payload(Inputs(spark, tables_dir).lists(k)))
+    return target.read(published.USER_KEYS)
 
 
 def read_store_lists(

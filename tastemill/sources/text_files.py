@@ -4,7 +4,7 @@ A delivery is a plain file, or a folder ``file_name=<name>`` of parts when it is
 task to write. A long name goes on in the folders ``file_name_1=<more>`` and so on below that.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Only a line feed ends a line: a stray carriage return belongs to the line it is in.
@@ -34,7 +34,7 @@ def write_lines(lines: DataFrame, path: str) -> None:
     name = F.col("file_name")
     name = F.when(F.length(name) > LONGEST_NAME, F.concat(name.substr(1, LONGEST_NAME), F.md5(name))).otherwise(name)
     # With a tilde for the per cent sign, nothing is left that a partition value or a URI would escape again.
-    escaped = F.translate(F.replace(F.url_encode(name), F.lit("*"), F.lit("%2A")), "%", "~")
+    escaped = _replaced(_replaced(F.url_encode(name), "*", "~2A"), "%", "~")
     longest = lines.select("file_name").distinct().agg(F.max(F.length(escaped))).first()[0] or 1
     folders = {
         f"file_name_{level}" if level else "file_name": escaped.substr(first + 1, NAME_CHARACTERS_PER_FOLDER)
@@ -45,9 +45,14 @@ def write_lines(lines: DataFrame, path: str) -> None:
 
 def _named_lines(text: DataFrame) -> DataFrame:
     path = F.col("_metadata.file_path")
-    folders = F.regexp_extract(path, r"(/file_name=[^/]*(?:/file_name_\d+=[^/]*)*)/[^/]*$", 1)
-    escaped = F.regexp_replace(folders, rf"/file_name(?:_\d+)?=(?:{EMPTY_PARTITION_VALUE})?", "")
-    restored = F.url_decode(F.translate(escaped, "~", "%"))
-    plain = F.url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))
-    name = F.when(folders != "", restored).otherwise(plain)
+    parent = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
+    continued = F.regexp_replace(F.substring_index(path, "/file_name=", -1), r"/file_name_\d+=|/[^/]*$", "")
+    escaped = F.when(parent.startswith("file_name="), F.substring_index(parent, "=", -1))
+    escaped = escaped.when(parent.rlike(r"^file_name_\d+="), continued)
+    restored = _replaced(_replaced(escaped, EMPTY_PARTITION_VALUE, ""), "~", "%")
+    name = F.url_decode(F.coalesce(restored, _replaced(F.substring_index(path, "/", -1), "+", "%2B")))
     return text.select(name.alias("file_name"), F.col("value").alias("raw_line"))
+
+
+def _replaced(text: Column, old: str, new: str) -> Column:
+    return F.replace(text, F.lit(old), F.lit(new))
