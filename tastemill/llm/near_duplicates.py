@@ -1,6 +1,6 @@
 """Groups of near copies, found by b-bit MinHash and confirmed on full sets of shingles.
 
-Each distinct text is sketched once. Texts that share a band are candidates, and candidates whose packed
+Equal sets are searched only once. Texts that share a band are candidates, and candidates whose packed
 signatures are close form neighbourhoods. Only the texts in a neighbourhood are read again and compared exactly.
 """
 
@@ -40,10 +40,10 @@ def near_duplicates(
     has no words is linked with nothing. Repeated rows are all reported, alike. A null id names no component and
     counts as kept only if its component has no other. Other columns are ignored, and no rows give no rows.
     """
-    rows, groups = _grouped_rows(_keyed(docs, id_column, text_column), similarity, block_texts)
-    component = F.coalesce("component_id", "doc_id")
+    rows, groups = _sketches_and_groups(_keyed(docs, id_column, text_column), similarity, block_texts)
+    component = F.coalesce("first.doc_id", "doc_id")
     kept = F.col("doc_id").eqNullSafe(component).alias("kept")
-    return lookup(rows, groups, "label", "left").select("doc_id", "n_shingles", component.alias("component_id"), kept)
+    return lookup(rows, groups, "digest", "left").select("doc_id", "n_shingles", component.alias("component_id"), kept)
 
 
 def drop_near_duplicates(
@@ -54,8 +54,8 @@ def drop_near_duplicates(
     Of a row that is repeated one copy stays. Rows without words all stay.
     """
     keyed = _keyed(docs, id_column, text_column)
-    rows, groups = _grouped_rows(keyed, similarity, BLOCK_TEXTS)
-    copies = lookup(rows, groups, "label").groupBy("key", (F.col("key") == F.col("best")).alias("stays")).count()
+    rows, groups = _sketches_and_groups(keyed, similarity, BLOCK_TEXTS)
+    copies = lookup(rows, groups, "digest").groupBy("key", (F.col("key") == F.col("first.key")).alias("stays")).count()
     surplus = materialize(copies.where("NOT stays OR count > 1").select("key", "stays"))
     untouched = lookup(keyed, surplus, "key", "anti").select("row.*")
     if surplus.where("stays").isEmpty():
@@ -71,8 +71,8 @@ def _keyed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), doc_id.alias("doc_id"), text.alias("text"), key.alias("key"))
 
 
-def _grouped_rows(keyed: DataFrame, similarity: Similarity, block_texts: int) -> tuple[DataFrame, DataFrame]:
-    """``doc_id, key, n_shingles, label`` for all rows, and ``label, component_id, best`` for labels of several."""
+def _sketches_and_groups(keyed: DataFrame, similarity: Similarity, block_texts: int) -> tuple[DataFrame, DataFrame]:
+    """A sketch of every row, and ``digest, first`` for the sets of shingles whose component has several rows."""
     texts = keyed.select("doc_id", "key", "text")
     sketch_schema = "doc_id long, key string, digest binary, n_shingles long, signature binary, bands array<long>"
     sketches = texts.mapInArrow(partial(_sketch, similarity), sketch_schema)
@@ -89,13 +89,17 @@ def _grouped_rows(keyed: DataFrame, similarity: Similarity, block_texts: int) ->
     wanted = lookup(texts.drop("doc_id"), members.select("key", "node"), "key", sized_like=sketches)
     payloads = materialize(top_k(wanted, ["node"], ["key"], 1).select("node", "text"))
     components = link_within_groups(members.drop("key"), payloads, partial(_similar_sets, similarity), block_texts)
+    return sketches, _first_rows(sketches.where("n_shingles > 0"), components)
 
-    labels = distinct.join(components, "node", "left").select("digest", F.coalesce("label", "node").alias("label"))
-    rows = lookup(sketches.select("doc_id", "key", "n_shingles", "digest"), materialize(labels), "digest", "left")
-    rows = materialize(rows.drop("digest"))
-    first = F.min_by("key", F.struct(F.isnull("doc_id"), "doc_id", "key")).alias("best")
-    groups = rows.groupBy("label").agg(F.min("doc_id").alias("component_id"), first, F.count("*").alias("n"))
-    return rows, materialize(groups.where("n > 1 AND label IS NOT NULL").drop("n"))
+
+def _first_rows(sketches: DataFrame, components: DataFrame) -> DataFrame:
+    """``first`` is the ``doc_id`` and ``key`` of the component's first row by id."""
+    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key")).alias("first")
+    sets = sketches.groupBy("digest").agg(F.min("node").alias("node"), first, F.count("*").alias("n_rows"))
+    repeated = sets.join(components, "node", "left").where("n_rows > 1 OR label IS NOT NULL")
+    labelled = materialize(repeated.select("digest", "first", F.coalesce("label", "node").alias("label")))
+    firsts = materialize(labelled.groupBy("label").agg(F.min("first").alias("first")))
+    return materialize(lookup(labelled.drop("first"), firsts, "label").drop("label"))
 
 
 def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
