@@ -29,6 +29,8 @@ SHARD_BYTES = 16 << 20
 # What a row counts for besides its text, so that a shard of empty texts is bounded too.
 ROW_BYTES = 64
 BATCH_TOKENS = 1 << 20
+# Each shard gets a task of its own, up to this many times the usual number of tasks.
+MOST_WAVES = 8
 
 
 def pack_matrices(
@@ -57,7 +59,9 @@ def pack_matrices(
     spread_by = ["doc_id", "piece", "ids_crc32"]
     if repeated := heavy_keys(docs.select(F.col(id_column).cast("long").alias("doc_id")), ["doc_id"]):
         spread_by.append(F.when(repeated.matches, F.monotonically_increasing_id()))
-    shard = F.pmod(F.xxhash64(*spread_by), math.ceil(n_bytes / shard_bytes)).cast("int")
+    n_shards = math.ceil(n_bytes / shard_bytes)
+    n_tasks = min(n_shards, MOST_WAVES * parallelism(docs.sparkSession))
+    shard = F.pmod(F.xxhash64(*spread_by), n_shards).cast("int")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "shard"):
@@ -66,7 +70,7 @@ def pack_matrices(
 
     pieces = token_pieces(docs, vocabulary, width, id_column, text_column).withColumn("shard", shard)
     # Copies of one row are told apart by their order, which only a written table keeps if a task is run again.
-    dealt = (materialize(pieces) if repeated else pieces).repartitionById(parallelism(docs.sparkSession), "shard")
+    dealt = (materialize(pieces) if repeated else pieces).repartitionById(n_tasks, "shard")
     longest_first = dealt.sortWithinPartitions("shard", F.desc("length"), "doc_id", "piece", "ids_crc32")
     return longest_first.mapInArrow(pack, SEQUENCE_SCHEMA)
 
