@@ -1,7 +1,7 @@
 """A linear-chain conditional random field over hashed features (Lafferty et al., 2001), on many chains at once."""
 
+import math
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -9,8 +9,6 @@ import pyarrow as pa
 from tastemill.functions.arrays import list_lengths, list_values
 from tastemill.llm.batches import as_lists, offsets_of, places_of
 
-# Keeps every label possible in single precision, however certain a word is.
-LEAST_EMISSION = 1e-20
 FIT_STEPS = 120
 CHAINS_PER_STEP = 64
 STEP_SIZE = 0.1
@@ -71,36 +69,48 @@ def log_likelihood_gradients(crf: Crf, features: pa.ListArray, labels: np.ndarra
 
 
 class _Lattice:
-    """Scaled forward and backward messages.
-
-    Words are laid out step by step, longest chain first, so that the chains still running at a step are one slice.
-    """
+    """The forward and backward messages that arrive at each word of consecutive chains."""
 
     def __init__(self, scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray):
-        steps = places_of(lengths)
-        self._running = np.bincount(steps)
-        begins = offsets_of(self._running)
-        self._places = begins[steps] + np.repeat(np.argsort(np.argsort(-lengths)), lengths)
+        self._is_first = places_of(lengths) == 0
         self._moves = np.exp(transitions - transitions.max())
-        self._emissions = np.empty_like(scores)
-        self._emissions[self._places] = np.exp(scores - scores.max(axis=1, keepdims=True)) + LEAST_EMISSION
-        neighbours = list(zip(pairwise(begins[:-1].tolist()), self._running[1:].tolist(), strict=True))
-        self._forward = self._pass(self._moves, neighbours)
-        self._backward = self._pass(self._moves.T, [(pair[::-1], n) for pair, n in reversed(neighbours)])
+        self._emissions = np.exp(scores - scores.max(axis=1, keepdims=True))
+        self._forward = _messages(self._emissions, self._moves, self._is_first)
+        self._backward = _messages(self._emissions[::-1], self._moves.T, np.roll(self._is_first, -1)[::-1])[::-1]
 
     def marginals(self) -> np.ndarray:
-        joint = self._forward / self._emissions * self._backward
-        return (joint / joint.sum(axis=1, keepdims=True))[self._places]
+        joint = self._forward * self._emissions * self._backward
+        return joint / joint.sum(axis=1, keepdims=True)
 
     def expected_transitions(self) -> np.ndarray:
-        later = np.arange(self._running[0], len(self._places))
-        before, after = self._forward[later - np.repeat(self._running[:-1], self._running[1:])], self._backward[later]
+        later = np.flatnonzero(~self._is_first)
+        before, after = (self._forward * self._emissions)[later - 1], (self._backward * self._emissions)[later]
         return self._moves * ((before / (before @ self._moves * after).sum(axis=1, keepdims=True)).T @ after)
 
-    def _pass(self, moves: np.ndarray, neighbours: list[tuple[tuple[int, int], int]]) -> np.ndarray:
-        """Each word's message, which includes its own emission."""
-        messages, totals = self._emissions.copy(), np.ones_like(moves)
-        for (source, target), n in neighbours:
-            arriving = messages[source : source + n].dot(moves)
-            messages[target : target + n] *= arriving / arriving.dot(totals)
-        return messages
+
+def _messages(emissions: np.ndarray, moves: np.ndarray, is_first: np.ndarray) -> np.ndarray:
+    """The weight of each label at each word, given the earlier words of its chain.
+
+    The words are cut into equal lanes that advance together, so one long chain is as quick as many short ones.
+    Each lane hands its last message to the next, and all run again until no handover changes. Every run settles
+    at least one more lane; as a chain soon forgets how it began, the second usually settles all.
+    """
+    n_words, n_labels = emissions.shape
+    side = math.isqrt(n_words) + 1
+
+    def in_lanes(values: np.ndarray) -> np.ndarray:
+        padded = np.pad(values, ((0, side * side - n_words), (0, 0)), constant_values=1)
+        return np.ascontiguousarray(padded.reshape(side, side, -1).swapaxes(0, 1))
+
+    emissions, restarts, totals = in_lanes(emissions), in_lanes(is_first[:, None]), np.ones_like(moves)
+    arriving, handed = np.empty_like(emissions), np.ones_like(emissions[0])
+    for _ in range(side):
+        message = handed
+        for step in range(side):
+            arriving[step] = np.where(restarts[step], 1, message)
+            message = (arriving[step] * emissions[step]) @ moves
+            message /= message @ totals
+        if np.allclose(handed[1:], message[:-1], rtol=16 * np.finfo(message.dtype).eps, atol=0):
+            break
+        handed[1:] = message[:-1]
+    return arriving.swapaxes(0, 1).reshape(-1, n_labels)[:n_words]

@@ -41,6 +41,14 @@ def test_forward_backward_equals_enumeration_for_chains_of_any_lengths():
     np.testing.assert_allclose(Crf(scores.T, transitions).marginals(scores, lengths), expected)
 
 
+def test_one_certain_word_is_felt_along_the_whole_of_a_sticky_chain():
+    scores, switch = np.zeros((500, 2)), 0.001
+    scores[0, 1] = -100
+    crf = Crf(scores.T, np.log([[1 - switch, switch], [switch, 1 - switch]]))
+    expected = (1 + (1 - 2 * switch) ** np.arange(500)) / 2
+    np.testing.assert_allclose(crf.marginals(scores, np.array([500]))[:, 0], expected)
+
+
 def test_gradients_equal_enumeration():
     random, truth = np.random.default_rng(1), (0, 2, 2, 1)
     crf = Crf(random.normal(size=(3, 4)), random.normal(size=(3, 3)))
