@@ -1,6 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 import math
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -70,11 +71,12 @@ def salted_join(
     heavy = heavy_keys(rows if sized_like is None else sized_like, on, limit)
     if heavy is None:
         return rows.join(table, list(on), how)
-    plain_columns = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    plain_names = (field.name for field in rows.schema if isinstance(field.dataType, AtomicType))
+    plain_columns, piece = [f"`{name.replace('`', '``')}`" for name in plain_names], f"_piece_{uuid.uuid4().hex}"
     # The partition number keeps even exact copies of a row from all meeting in one task.
-    scattered = rows.withColumn("_piece", heavy.one_piece(F.spark_partition_id(), *plain_columns))
+    scattered = rows.withColumn(piece, heavy.one_piece(F.spark_partition_id(), *plain_columns))
     same_types = table.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in on})
-    return scattered.join(same_types.withColumn("_piece", heavy.every_piece()), [*on, "_piece"], how).drop("_piece")
+    return scattered.join(same_types.withColumn(piece, heavy.every_piece()), [*on, piece], how).drop(piece)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
