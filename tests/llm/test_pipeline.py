@@ -4,6 +4,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import documents, in_order, odd_rows, prose
+from tests.settings import session_settings
 
 # A made-up address.
 ADDRESS = "someone@mail.example.org"
@@ -37,6 +38,18 @@ def test_each_stage_removes_or_changes_just_its_own_cases(spark, tmp_path, folde
     assert n_tokens == {doc_id: len(ids_of(text)) for doc_id, text in final.items()}
 
 
+def test_one_row_repeated_for_a_third_of_the_table_when_tables_are_too_large_to_broadcast(spark, folder):
+    pairs = [(2 * seed + copy, prose(seed, 90) + " ka" * copy, "aa") for seed in range(12) for copy in (0, 1)]
+    docs = table(spark, pairs + [(50, f"{prose(50, 90)} {ADDRESS}", "aa")] * 13 + [(51, prose(50, 90), "aa")])
+    with session_settings(spark, {"spark.tastemill.broadcast_rows": 13, "spark.tastemill.group_rows": 5}):
+        kept = folder.stage(lambda: corpus_pipeline.keep_one_near_copy(spark, docs, "not read"))
+    assert sorted(row.doc_id for row in kept.collect()) == [*range(0, 24, 2), 50]
+
+    with session_settings(spark, {"spark.tastemill.broadcast_rows": -1, "spark.tastemill.group_rows": 5}):
+        shuffled = corpus_pipeline.pseudonymise(spark, docs, "not read").collect()
+    assert in_order(shuffled) == in_order(corpus_pipeline.pseudonymise(spark, docs, "not read").collect())
+
+
 @pytest.mark.parametrize(("rows", "survivors"), [([], set()), (odd_rows(), {4, 5, 6, None, -7, 2**40})])
 def test_stages_pass_on_the_columns_of_empty_and_odd_tables(spark, folder, rows, survivors):
     docs = table(spark, [(*row, None) for row in rows])
