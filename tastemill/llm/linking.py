@@ -20,6 +20,9 @@ from tastemill.operators.graph import linked_labels
 from tastemill.operators.skew import lookup
 from tastemill.sources.scratch import materialize
 
+# Outsiders are copied once for every other block, so their blocks are this many times larger.
+OUTSIDER_FACTOR = 4
+
 # Given two arrays of row numbers in a batch, says which of those pairs are linked.
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
@@ -33,7 +36,7 @@ def link_within_groups(
         members: ``group, node, weight``. Only nodes that share a group can be linked.
         payloads: One row for each node, with the columns that the test needs.
         pair_test: Prepares the test for a batch of rows with those columns.
-        block_weight: About half the weight of the nodes that a task compares at once.
+        block_weight: About half the weight of a block in the first step.
     """
 
     def links_in(tiles: DataFrame) -> DataFrame:
@@ -55,7 +58,7 @@ def link_within_groups(
         return labels
     divided = sharing.where("n_blocks > 1").join(labels, "node", "left")
     divided = materialize(divided.withColumn("label", F.coalesce("label", "node")))
-    unsettled = materialize(_unsettled_groups(divided, block_weight))
+    unsettled = materialize(_unsettled_groups(divided, OUTSIDER_FACTOR * block_weight))
     if unsettled.isEmpty():
         return labels
     more = links_in(_outsider_tiles(lookup(divided, unsettled, "group")))

@@ -22,8 +22,9 @@ from tastemill.operators.ordered import top_k
 from tastemill.operators.skew import lookup
 from tastemill.sources.scratch import materialize
 
-BLOCK_TEXTS = 256
-# A longer text counts as several when blocks are filled.
+BLOCK_TEXTS = 64
+# When blocks are filled, one text counts for this many signatures, and a longer text counts as several.
+SIGNATURES_PER_TEXT = 4
 SHINGLES_PER_TEXT = 2000
 
 
@@ -80,8 +81,8 @@ def _sketches_and_groups(keyed: DataFrame, similarity: Similarity, block_texts:
     distinct = materialize(top_k(sketches.where("n_shingles > 0"), ["digest"], ["node"], 1))
 
     buckets = distinct.select(F.explode("bands").alias("group"), "node", F.lit(1).alias("weight"))
-    signatures = distinct.select("node", "signature")
-    neighbourhoods = link_within_groups(buckets, signatures, partial(_close_signatures, similarity), block_texts)
+    signatures, close = distinct.select("node", "signature"), partial(_close_signatures, similarity)
+    neighbourhoods = link_within_groups(buckets, signatures, close, SIGNATURES_PER_TEXT * block_texts)
 
     weight = F.least(F.ceil(F.col("n_shingles") / SHINGLES_PER_TEXT), F.lit(block_texts)).alias("weight")
     placed = distinct.join(neighbourhoods.toDF("node", "group"), "node")

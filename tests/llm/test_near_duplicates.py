@@ -65,7 +65,7 @@ def test_a_crowd_and_its_fringe_in_tiny_blocks(spark):
     rows += [(200 + step, numbered(8 * step, 100 + 8 * step)) for step in range(40)]
     expected = by_all_pairs(rows, 5)
     assert 10 < len({name for _, _, name, _ in expected}) < 100
-    assert in_order(near_duplicates(documents(spark, rows), block_texts=4).collect()) == in_order(expected)
+    assert in_order(near_duplicates(documents(spark, rows), block_texts=1).collect()) == in_order(expected)
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
