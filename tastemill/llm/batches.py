@@ -77,7 +77,15 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
 
 def text_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The batches cut into the ``text_slices`` of their column ``text``."""
-    return (batch[rows] for batch in batches for rows in text_slices(batch["text"]))
+    for batch in batches:
+        yield from (batch[rows] for rows in text_slices(batch["text"]))
+        _release_freed_memory()
+
+
+def _release_freed_memory() -> None:
+    """A worker outlives its task, and would otherwise hold on to its peak while later stages run."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def text_udf(prepare: Callable[[], TextFunction], returns: str) -> Callable[[Column], Column]:
@@ -89,6 +97,7 @@ def text_udf(prepare: Callable[[], TextFunction], returns: str) -> Callable[[Col
         for texts in columns:
             for rows in text_slices(texts):
                 yield function(texts[rows])
+            _release_freed_memory()
 
     return over_slices
 
