@@ -1,7 +1,7 @@
 """Learning factor models by alternating least squares."""
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 from itertools import product
 
@@ -159,6 +159,17 @@ def extended(model: FactorModel, added: DataFrame) -> FactorModel:
     return FactorModel(with_added("user"), with_added("item"), model.rank, model.params)
 
 
+def refit_users(ratings: DataFrame, model: FactorModel, reg: float = 0.1) -> DataFrame:
+    """``id, features``: the best double-precision vector of each user who rates one of the model's items."""
+    return solve_side(ratings, "user", model.items, LeastSquares(model.rank, reg)).select("id", "features")
+
+
+def with_users_replaced(model: FactorModel, users: DataFrame, vectors: DataFrame) -> FactorModel:
+    """The model with ``vectors`` in place of all those of ``users``, so that a user may also lose theirs."""
+    others = lookup(model.users.select("id", "features"), users.select(F.col("user_id").alias("id")), "id", "anti")
+    return replace(model, users=others.unionByName(vectors))
+
+
 def nudge(predictions: DataFrame, model: FactorModel, side: str, inertia: float) -> DataFrame:
     """Move one side's vectors toward new ratings, given with the model's ``prediction``: ``id, features``.
 

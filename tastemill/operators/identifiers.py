@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from tastemill.operators.ordered import with_index
 from tastemill.operators.skew import lookup
 
+MAX_NARROW_ID = 2**31 - 1
+
 
 def number_ids(ids: DataFrame, first: int = 0) -> DataFrame:
     """``id, dense_id``: distinct ids numbered in ascending order."""
@@ -17,6 +19,13 @@ def number_new_ids(ids: DataFrame, index: DataFrame) -> DataFrame:
     return number_ids(ids.select("id").distinct().join(index, "id", "anti"), first=index.count())
 
 
+def narrow_ids(ids: DataFrame) -> DataFrame:
+    """``id, exported_id``: ``number_ids`` in 32 bits. More ids than those can number are an error."""
+    too_many = F.raise_error(F.lit("there are too many ids to number in 32 bits"))
+    narrow = F.when(F.col("dense_id") <= MAX_NARROW_ID, F.col("dense_id").cast("int")).otherwise(too_many)
+    return number_ids(ids).select("id", narrow.alias("exported_id"))
+
+
 def without_users(rows: DataFrame, owner: Column, users: DataFrame) -> DataFrame:
     """The rows, untouched, whose ``owner`` is not among ``users``. Rows without an owner stay."""
     erased = users.select(F.col("user_id").alias("_owner"))

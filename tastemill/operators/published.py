@@ -105,3 +105,36 @@ def list_churn(lists: DataFrame, content: DataFrame) -> DataFrame:
         (n_kept / (F.size("old") + F.size("new") - n_kept)).alias("jaccard"),
         (F.get("old", 0) == F.col("top")).alias("same_top"),
     )
+
+
+def audit_lists(content: DataFrame, users: DataFrame, offered: DataFrame) -> DataFrame:
+    """``user_id, status, n_items, n_available`` for everyone who has a key or is among the distinct ``users``.
+
+    The counts are of the distinct items of sound entries, and of those that are ``offered``. The status is the
+    first that applies: ``missing`` (no key), ``orphan`` (not among ``users``), ``empty``, ``broken`` (an unsound
+    entry or an item twice), ``stale`` (an item that is not offered), or else ``ok``.
+    """
+    entries = F.split("value", ENTRY_SEPARATOR)
+    lists = user_values(content).select(
+        "user_id",
+        F.when(F.col("value") == "", 0).otherwise(F.size(entries)).alias("n_entries"),
+        F.array_distinct(F.array_compact(F.transform(entries, entry_member))).alias("items"),
+    )
+    listed = lists.select("user_id", "n_entries", F.explode_outer("items").alias("item_id"))
+    marked = lookup(listed, offered.select("item_id", F.lit(True).alias("offered")), "item_id", "left")
+    counts = marked.groupBy("user_id").agg(
+        F.max("n_entries").alias("n_entries"),
+        F.count("item_id").alias("n_items"),
+        F.count("offered").alias("n_available"),
+    )
+    status = (
+        F.when(F.isnull("n_entries"), "missing")
+        .when(F.isnull("expected"), "orphan")
+        .when(F.col("n_entries") == 0, "empty")
+        .when(F.col("n_items") < F.col("n_entries"), "broken")
+        .when(F.col("n_available") < F.col("n_items"), "stale")
+        .otherwise("ok")
+    )
+    everyone = counts.join(users.select("user_id", F.lit(True).alias("expected")), "user_id", "full")
+    sizes = (F.zeroifnull(name).cast("int").alias(name) for name in ("n_items", "n_available"))
+    return everyone.select("user_id", status.alias("status"), *sizes)

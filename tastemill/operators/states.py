@@ -1,4 +1,4 @@
-"""The state that streams keep by key, laid out so that a batch reads little besides its own keys."""
+"""The state that recurring jobs keep by key, laid out so that a batch reads little besides its own keys."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -53,6 +53,7 @@ from tastemill.plans.profiling.jobs import (
     taste_segments,
 )
 from tastemill.plans.publishing.jobs import (
+    audit_live_store,
     list_churn,
     publish_lists,
     purge_store_lists,
@@ -82,6 +83,8 @@ from tastemill.plans.serving.jobs import (
     similar_items,
     similar_items_job,
 )
+from tastemill.plans.serving.nightly import nightly_update_job
+from tastemill.plans.training.exchange import exchange_factor_model, import_factor_model
 from tastemill.plans.training.jobs import (
     bias_baseline,
     fold_in_new_ids,
@@ -101,6 +104,7 @@ __all__ = [
     "approx_item_reach",
     "approx_recommend",
     "approx_similar_users",
+    "audit_live_store",
     "bias_baseline",
     "blend_candidates",
     "cap_item_exposure",
@@ -110,12 +114,14 @@ __all__ = [
     "erase_closed_accounts",
     "error_by_activity",
     "evaluate_model_job",
+    "exchange_factor_model",
     "exclude_seen",
     "experiment_readout",
     "explain_recommendations",
     "fold_in_new_ids",
     "hybrid_rating_predictions",
     "implicit_feedback_recommend",
+    "import_factor_model",
     "ingest_files",
     "ingest_rating_files",
     "item_based_recommend",
@@ -128,6 +134,7 @@ __all__ = [
     "list_coverage",
     "merge_rating_changes",
     "model_audit",
+    "nightly_update_job",
     "offline_recommend_job",
     "popular_fallback",
     "predict_ratings",

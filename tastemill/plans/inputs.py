@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastemill.model import FactorModel
 from tastemill.operators.events import rate_events
+from tastemill.operators.frames import SIDES
 from tastemill.operators.lists import top_lists, valid_candidates
 from tastemill.operators.ratings import clean_ratings, liked_pairs, rated_pairs
-from tastemill.sources.models import load_model, sound_vectors
+from tastemill.sources.models import load_model, load_raw_model, sound_model, sound_vectors
 from tastemill.sources.scratch import materialize
 from tastemill.sources.tables import read_table
 
@@ -47,6 +48,10 @@ class Inputs:
         """The events of the change feed that set a rating, each once."""
         return rate_events(self.table("rating_events"))
 
+    def open_accounts(self) -> DataFrame:
+        """The accounts that have not been closed."""
+        return self.table("accounts").where("closed_at IS NULL")
+
     def offered(self) -> DataFrame:
         """The catalog's available items."""
         return self.table("item_catalog").where("available")
@@ -72,7 +77,11 @@ class Inputs:
 
     def model(self, model_dir: str | None = None) -> FactorModel:
         """The sound vectors of the model saved in ``model_dir``, or else of the two factor tables."""
+        return sound_model(self.raw_model(model_dir))
+
+    def raw_model(self, model_dir: str | None = None) -> FactorModel:
+        """``model`` with the damaged vectors left in."""
         if model_dir is not None:
-            return load_model(self.spark, model_dir)
-        (users, rank), (items, _) = self.vectors("user"), self.vectors("item")
-        return FactorModel(users, items, rank)
+            return load_raw_model(self.spark, model_dir)
+        users, items = (self.table(f"{side}_factors").toDF("id", "features") for side in SIDES)
+        return FactorModel(users, items, STORED_RANK)

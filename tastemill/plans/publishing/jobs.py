@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tastemill.operators import published
 from tastemill.plans.inputs import Inputs
 from tastemill.sources.runs import Run, StoreChoice
-from tastemill.sources.stores import open_store
+from tastemill.sources.stores import KeyValueStore, open_store
 
 
 def publish_lists(
@@ -59,15 +59,33 @@ def list_churn(spark: SparkSession, tables_dir: str, *, store: StoreChoice = Non
     return published.list_churn(inputs.lists(k), _user_values(inputs, store))
 
 
+def audit_live_store(
+    spark: SparkSession, tables_dir: str, *, out_dir: str | None = None, store: StoreChoice = None
+) -> DataFrame:
+    """After publishing, say whose list is usable and whose is missing, orphaned, empty, broken or stale.
+
+    The store is only read. As it may have changed, every start writes a new table, ``audits/<number>``.
+    """
+    inputs, run = Inputs(spark, tables_dir), Run(spark, out_dir, "audit_live_store", tables_dir)
+    content, audits = _live_store(run, inputs, store).read(published.USER_KEYS), run / "audits"
+    audit = partial(published.audit_lists, content, inputs.open_accounts(), inputs.offered())
+    return (audits / (max(audits.numbers(), default=0) + 1)).stage(audit)
+
+
+def _live_store(run: Run, inputs: Inputs, store: StoreChoice) -> KeyValueStore:
+    target = run.store(store)
+    if store is None:
+        run.publish(target, inputs.store_dump(), step="restored")
+    return target
+
+
 def _user_values(inputs: Inputs, store: StoreChoice) -> DataFrame:
     return inputs.store_dump() if store is None else open_store(inputs.spark, store).read(published.USER_KEYS)
 
 
 def _change_store(run: Run, inputs: Inputs, store: StoreChoice, wanted: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Write down the changes that lead to ``wanted(content)`` before applying them, so a stop loses none."""
-    target = run.store(store)
-    if store is None:
-        run.publish(target, inputs.store_dump(), step="restored")
+    target = _live_store(run, inputs, store)
 
     def compare() -> DataFrame:
         content = target.read(published.USER_KEYS)

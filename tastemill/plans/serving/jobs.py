@@ -86,7 +86,7 @@ def serve_all_accounts(
     """
     inputs = Inputs(spark, tables_dir)
     run = Run(spark, out_dir, "serve_all_accounts", tables_dir, model_dir=model_dir, k=k)
-    accounts = inputs.table("accounts").where(F.col("closed_at").isNull())
+    accounts = inputs.open_accounts()
 
     def score() -> DataFrame:
         seen = materialize(inputs.rated_pairs().distinct())

@@ -1,9 +1,7 @@
 """Jobs that learn a model and save it. A saved ``model`` folder serves as any scoring job's ``model_dir``."""
 
-import uuid
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import UTC, datetime
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +17,7 @@ from tastemill.operators.ratings import split_ratings, train_and_test
 from tastemill.operators.skew import salted_join
 from tastemill.plans.inputs import Inputs
 from tastemill.sources.folders import Folder
-from tastemill.sources.models import ModelRegistry, model_stage
+from tastemill.sources.models import ModelRegistry, model_stage, new_version_name
 from tastemill.sources.runs import Run
 from tastemill.sources.scratch import materialize, scratch_scope
 
@@ -88,7 +86,7 @@ def retrain_and_promote(
         registry.promote("initial")
 
     ratings = (run / "ratings").stage(inputs.ratings)
-    version = (run / "version.json").record(lambda: f"{datetime.now(UTC):%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:6]}")
+    version = (run / "version.json").record(new_version_name)
     challenger = registry.add(version, lambda: factorization.fit_als(ratings, settings))
     comparison = (run / "comparison").stage(
         lambda: metrics.compare_models(_events_on_new_pairs(inputs, ratings), registry.in_service(), challenger)

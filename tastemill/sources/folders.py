@@ -71,9 +71,9 @@ class Folder:
         self.once(lambda attempt: rows.write.parquet(attempt.path))
         return self.spark.read.schema(rows.schema).parquet(self.path)
 
-    def record(self, compute: Callable[[], Any]) -> Any:
+    def record(self, compute: Callable[[], Any], indent: int | None = 2) -> Any:
         """The small JSON value at this path, computed and written first unless an earlier run did."""
-        return self.once(lambda attempt: attempt._write_json(compute())).read_json()
+        return self.once(lambda attempt: attempt._write_json(compute(), indent)).read_json()
 
     def read_json(self) -> Any:
         stream = self._files.open(self._location)
@@ -82,10 +82,10 @@ class Folder:
         finally:
             stream.close()
 
-    def _write_json(self, value: Any) -> None:
+    def _write_json(self, value: Any, indent: int | None) -> None:
         stream = self._files.create(self._location, False)
         try:
-            stream.write(json.dumps(value, indent=2, sort_keys=True).encode())
+            stream.write(json.dumps(value, indent=indent, sort_keys=True).encode())
         finally:
             stream.close()
 

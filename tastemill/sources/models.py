@@ -1,13 +1,18 @@
 """Saved factor models, and a registry that knows which version is in service."""
 
+import uuid
 from collections.abc import Callable
+from dataclasses import replace
+from datetime import UTC, datetime
 
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tastemill.functions.vectors import is_sound
 from tastemill.model import FactorModel
 from tastemill.sources.folders import Folder
+from tastemill.sources.mllib import is_mllib_model, read_mllib_model
 from tastemill.sources.scratch import scratch_scope
 
 
@@ -16,6 +21,19 @@ def sound_vectors(factors: DataFrame, id_column: str, rank: int) -> DataFrame:
     return factors.where(is_sound("features", rank)).withColumnRenamed(id_column, "id")
 
 
+def sound_model(model: FactorModel) -> FactorModel:
+    """The model without its damaged vectors."""
+    users, items = (sound_vectors(vectors, "id", model.rank) for vectors in (model.users, model.items))
+    return replace(model, users=users, items=items)
+
+
+def damaged_vectors(vectors: DataFrame, rank: int) -> DataFrame:
+    """``id, features, reason`` for the rows that ``sound_vectors`` leaves out."""
+    reason = F.when(F.isnull("features"), "no_values").when(F.size("features") != rank, "bad_length")
+    damaged = vectors.where(~is_sound("features", rank).eqNullSafe(True))
+    return damaged.select("id", "features", reason.otherwise("bad_value").alias("reason"))
+
+
 def from_mllib(model: ALSModel) -> FactorModel:
     """The vectors of a model that MLlib fitted, with their ids widened."""
     sides = (factors.selectExpr("bigint(id) AS id", "features") for factors in (model.userFactors, model.itemFactors))
@@ -26,17 +44,21 @@ def load_model(spark: SparkSession, path: str) -> FactorModel:
     """Read a model that ``persist_model`` wrote, leaving out any damaged vector.
 
     The folder of a ``ModelRegistry`` stands for the version it has in service. A saved ``ALSModel`` of MLlib
-    is read as well.
+    is read as well, under its original ids if it was exported from here.
     """
+    return sound_model(load_raw_model(spark, path))
+
+
+def load_raw_model(spark: SparkSession, path: str) -> FactorModel:
+    """``load_model`` with the damaged vectors left in."""
     folder = Folder(spark, path)
-    if (folder / "userFactors").exists():
-        return from_mllib(ALSModel.load(folder.path))
+    if is_mllib_model(folder):
+        model = read_mllib_model(folder)
+        return replace(model, users=model.users.drop("exported_id"), items=model.items.drop("exported_id"))
     if not (folder / "model.json").exists():
-        return ModelRegistry(folder).in_service()
+        folder = ModelRegistry(folder).folder_in_service()
     header = (folder / "model.json").read_json()
-    users, items = (
-        sound_vectors(spark.read.parquet((folder / side).path), "id", header["rank"]) for side in ("users", "items")
-    )
+    users, items = (spark.read.parquet((folder / side).path) for side in ("users", "items"))
     return FactorModel(users, items, header["rank"], header["params"])
 
 
@@ -61,6 +83,11 @@ def model_stage(folder: Folder, fit: Callable[[], FactorModel]) -> FactorModel:
     return load_model(folder.spark, folder.once(write).path)
 
 
+def new_version_name() -> str:
+    """A name that no other version has, and that sorts by time."""
+    return f"{datetime.now(UTC):%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:6]}"
+
+
 class ModelRegistry:
     """Named model versions and a log of switches between them.
 
@@ -84,11 +111,17 @@ class ModelRegistry:
         lineage = self._lineage()
         return lineage[-1] if lineage else None
 
+    def load(self, version: str) -> FactorModel:
+        return load_model(self._versions.spark, (self._versions / version).path)
+
     def in_service(self) -> FactorModel:
+        return load_model(self._versions.spark, self.folder_in_service().path)
+
+    def folder_in_service(self) -> Folder:
         version = self.version_in_service()
         if version is None:
             raise LookupError(f"no model is saved or in service at {self._path}")
-        return load_model(self._versions.spark, (self._versions / version).path)
+        return self._versions / version
 
     def promote(self, version: str) -> None:
         """Put a saved version in service."""

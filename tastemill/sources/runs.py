@@ -14,6 +14,8 @@ from tastemill.sources.stores import FileStore, KeyValueStore, open_store
 log = logging.getLogger(__name__)
 
 StoreChoice = KeyValueStore | str | None
+# The settings that name a further input of a job.
+INPUT_SETTINGS = ("model_dir", "id_map_dir")
 
 
 class Run(Folder):
@@ -31,7 +33,7 @@ class Run(Folder):
         if recorded != wanted:
             raise ValueError(f"{self.path} holds the run {recorded}; choose a new folder for {wanted}")
         if out_dir is not None:
-            self._check_inputs([Folder(spark, path) for path in (source, settings.get("model_dir")) if path])
+            self._check_inputs([Folder(spark, path) for path in (source, *map(settings.get, INPUT_SETTINGS)) if path])
 
     def store(self, choice: StoreChoice) -> KeyValueStore:
         """The store given as an object or an address, or else one inside this run's folder."""
@@ -39,11 +41,16 @@ class Run(Folder):
 
     def publish(self, store: KeyValueStore, payload: DataFrame, step: str = "published") -> int:
         """Publish unless this run has already finished doing so, and report the number of keys written."""
-        receipt = self / f"{step}-{hashlib.sha256(store.address.encode()).hexdigest()[:12]}.json"
-        n_keys = receipt.record(lambda: {"n_keys": store.publish(payload)})["n_keys"]
+        n_keys = self._receipt(store, step).record(lambda: {"n_keys": store.publish(payload)})["n_keys"]
         log.info("%s %d keys", step, n_keys)
         return n_keys
 
+    def has_published(self, store: KeyValueStore, step: str = "published") -> bool:
+        return self._receipt(store, step).exists()
+
+    def _receipt(self, store: KeyValueStore, step: str) -> Folder:
+        return self / f"{step}-{hashlib.sha256(store.address.encode()).hexdigest()[:12]}.json"
+
     def _check_inputs(self, inputs: list[Folder]) -> None:
         present = {folder.path: self._fingerprint(folder) for folder in inputs if folder.exists()}
         if (self / "inputs.json").record(lambda: present) != present:

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from tastemill.functions.records import PAIR, is_like
 from tastemill.operators.events import pair_states, rating_changes
 from tastemill.operators.frames import stack_labelled, sum_by
+from tastemill.operators.states import PairStates
 from tastemill.sources.folders import Folder
 from tastemill.sources.merge_table import MergeTable
 from tastemill.sources.runs import ContinuingRun
 from tastemill.sources.scratch import materialize
 from tastemill.streaming.base import StreamJob
 from tastemill.streaming.feeds import run_on_feeds, table_feed
-from tastemill.streaming.states import PairStates
 
 # Decimal totals let a withdrawn rating cancel exactly, so no error builds up over the life of the stream.
 TOTAL_TYPE = "decimal(38, 16)"

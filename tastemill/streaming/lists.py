@@ -10,6 +10,7 @@ from tastemill.operators.events import rating_changes
 from tastemill.operators.ordered import top_k
 from tastemill.operators.published import USER_KEYS, payload_for, stored_lists
 from tastemill.operators.scoring import recommend_for_users, with_vectors
+from tastemill.operators.states import PairStates
 from tastemill.plans.inputs import Inputs
 from tastemill.sources.folders import Folder
 from tastemill.sources.runs import ContinuingRun, StoreChoice
@@ -17,7 +18,6 @@ from tastemill.sources.scratch import materialize
 from tastemill.sources.stores import KeyValueStore
 from tastemill.streaming.base import StreamJob
 from tastemill.streaming.feeds import run_on_feeds, table_feed
-from tastemill.streaming.states import PairStates
 
 
 class ListRefresh(StreamJob):

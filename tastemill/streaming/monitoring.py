@@ -11,6 +11,7 @@ from tastemill.operators.events import rate_rows
 from tastemill.operators.frames import by_side, sum_by
 from tastemill.operators.metrics import error
 from tastemill.operators.scoring import predict_ratings
+from tastemill.operators.states import VectorTable
 from tastemill.plans.inputs import Inputs
 from tastemill.sources.arrivals import SeenIds
 from tastemill.sources.folders import Folder
@@ -19,7 +20,6 @@ from tastemill.sources.runs import ContinuingRun
 from tastemill.sources.scratch import materialize, scratch_path
 from tastemill.streaming.base import StreamJob
 from tastemill.streaming.feeds import run_on_feeds, table_feed
-from tastemill.streaming.states import VectorTable
 
 DAY_SCHEMA = "day date, n_scored bigint, n_unscored bigint, squared double, absolute double"
 

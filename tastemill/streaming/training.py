@@ -13,6 +13,7 @@ from tastemill.operators.factorization import nudge
 from tastemill.operators.frames import by_side
 from tastemill.operators.metrics import rating_error
 from tastemill.operators.scoring import predict_ratings
+from tastemill.operators.states import VECTOR, PairStates, VectorTable
 from tastemill.plans.inputs import Inputs
 from tastemill.sources.folders import Folder
 from tastemill.sources.models import ModelRegistry
@@ -20,7 +21,6 @@ from tastemill.sources.runs import ContinuingRun
 from tastemill.sources.scratch import materialize
 from tastemill.streaming.base import StreamJob
 from tastemill.streaming.feeds import run_on_feeds, table_feed
-from tastemill.streaming.states import VECTOR, PairStates, VectorTable
 
 
 class OnlineTraining(StreamJob):

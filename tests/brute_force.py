@@ -27,6 +27,15 @@ def predictions(pairs: pd.DataFrame, users: Vectors, items: Vectors) -> np.ndarr
     return np.array([users[user] @ items[item] for user, item in zip(pairs.user_id, pairs.item_id)])
 
 
+def unseen_lists(users: Vectors, items: Vectors, ratings: pd.DataFrame, k: int = 10) -> list[tuple]:
+    seen, rows = set(zip(ratings.user_id, ratings.item_id)), []
+    for user, vector in users.items():
+        scores = np.round(np.array(list(items.values())) @ vector, 6).tolist()
+        best = sorted((-score, item) for item, score in zip(items, scores) if (user, item) not in seen)[:k]
+        rows += [(user, rank, item, -order) for rank, (order, item) in enumerate(best, 1)]
+    return rows
+
+
 def als_loss(ratings: pd.DataFrame, users: Vectors, items: Vectors, reg: float = 0.1) -> float:
     vectors = [*map(users.get, ratings.user_id), *map(items.get, ratings.item_id)]
     lengths = sum(vector @ vector for vector in vectors)

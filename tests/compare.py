@@ -6,6 +6,7 @@ from io import StringIO
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -44,7 +45,8 @@ def assert_rows(result: DataFrame, expected: Iterable[tuple], tolerance: float =
 
 
 def assert_same_frames(actual: pd.DataFrame, expected: pd.DataFrame, tolerance: float = 1e-9) -> None:
-    exact_first = sorted(actual.columns, key=lambda name: actual[name].dtype.kind == "f")
+    sortable = (name for name in actual.columns if not any(isinstance(value, np.ndarray) for value in actual[name][:1]))
+    exact_first = sorted(sortable, key=lambda name: actual[name].dtype.kind == "f")
     ordered = (frame.sort_values(exact_first).reset_index(drop=True) for frame in (actual, expected))
     pd.testing.assert_frame_equal(*ordered, check_dtype=False, rtol=1e-12, atol=tolerance)
 

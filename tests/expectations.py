@@ -21,6 +21,10 @@ QUALITY: dict[str, Check] = {}
 
 NEW_PAIR_EVENTS = "FROM rate_events ANTI JOIN clean_ratings USING (user_id, item_id)"
 FILE_RATINGS = "SELECT user_id, item_id, max(rating) AS rating FROM parsed_lines WHERE reason IS NULL GROUP BY ALL"
+CURRENT_RATINGS = """
+FROM clean_ratings ANTI JOIN pair_states USING (user_id, item_id)
+UNION ALL SELECT user_id, item_id, rating FROM pair_states WHERE kind = 'rate'
+"""
 
 
 def checks(registry: dict[str, Check], job: str) -> Callable[[Check], Check]:
@@ -198,6 +202,13 @@ def new_vectors_solve_their_least_squares(result, tables):
     assert_equal_rows(result, rows)
 
 
+@checks(EXACT, "nightly_update_job")
+def nightly_lists_equal_one_refit_from_the_final_ratings(result, tables):
+    ratings = cleaned(tables, f"FROM ({CURRENT_RATINGS}) SEMI JOIN valid_events USING (user_id)")
+    items = stored_vectors(tables, "item_vectors")
+    assert_equal_rows(result, brute_force.unseen_lists(brute_force.ridge_side(ratings, "user", items), items, ratings))
+
+
 @checks(EXACT, "warm_start_refit")
 def the_refit_equals_three_plain_iterations(result, tables):
     items = stored_vectors(tables, "item_vectors")

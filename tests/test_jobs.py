@@ -43,7 +43,7 @@ def run_and_check(spark: SparkSession, job: str, tables: str):
 
 
 def test_every_job_on_tables_has_exactly_one_kind_of_check():
-    assert TABLE_JOBS == sorted(set(all_jobs()) - {"ingest_files", "recommend_from_files"})
+    assert TABLE_JOBS == sorted(set(all_jobs()) - {"import_factor_model", "ingest_files", "recommend_from_files"})
 
 
 @pytest.mark.parametrize("job", TABLE_JOBS)

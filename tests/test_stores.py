@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tastemill import plans
 from tastemill.sources import stores
 from tastemill.sources.stores import PAYLOAD_SCHEMA, FileStore, RedisStore, open_store, publish_kv
+from tests.awkward_tables import START, write_tables
 from tests.compare import assert_rows
 
 
@@ -104,3 +105,25 @@ def test_no_batch_exceeds_a_thousand_keys(spark, tmp_path):
 def test_the_address_decides_the_kind_of_store(spark, folder):
     assert isinstance(open_store(spark, "redis://cache.invalid:6379/0"), RedisStore)
     assert isinstance(open_store(spark, folder.path), FileStore)
+
+
+def test_the_audit_follows_the_live_store_and_leaves_it_alone(spark, store, tmp_path):
+    tables = write_tables(
+        tmp_path / "in",
+        accounts=[(user, None, START if user == 2 else None) for user in range(1, 8)],
+        item_catalog=[(1, None, None, True), (2, None, None, False)],
+        store_entries=[("user:1", "1:1.0")],
+    )
+    # The damaged values are made up for the test.
+    values = {2: "1:1.0", 3: "", 4: "1:1.0,", 5: "1:2.0,1:1.0", 6: "1:1.0,2:1.0,9:1.0", 7: "1:-1.0", "07": ""}
+    content = [(f"user:{user}", value) for user, value in values.items()]
+    store.publish(spark.createDataFrame(content, PAYLOAD_SCHEMA))
+    faults = [(2, "orphan", 1, 1), (3, "empty", 0, 0), (4, "broken", 1, 1), (5, "broken", 1, 1), (6, "stale", 3, 1)]
+
+    plans.audit_live_store(spark, tables, out_dir=str(tmp_path / "run"), store=store)
+    assert_rows(spark.read.parquet(str(tmp_path / "run/audits/1")), [(1, "missing", 0, 0), *faults, (7, "ok", 1, 1)])
+    assert_rows(store.read(), content)
+
+    store.publish(spark.createDataFrame([("user:1", "1:1.0"), ("user:7", None)], PAYLOAD_SCHEMA))
+    later = plans.audit_live_store(spark, tables, out_dir=str(tmp_path / "run"), store=store)
+    assert_rows(later, [(1, "ok", 1, 1), *faults, (7, "missing", 0, 0)])
