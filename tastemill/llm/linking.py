@@ -4,6 +4,9 @@ A task tests the pairs of a bounded block, skips those it has already connected,
 each member. A group that exceeds a block is dealt into blocks twice, which almost always connects a crowd of
 copies in linear work. To be exact, every member left outside the group's largest component then meets all the
 others, block by block. That second step costs the number of such outsiders times the size of their group.
+
+Variants of one original, or fillings of one template, are nearly all outsiders. Where outsiders are many, every
+member therefore first meets a few hubs, and those that provably fit no other member skip the second step.
 """
 
 from collections.abc import Callable, Iterator
@@ -17,18 +20,26 @@ from tastemill.functions.arrays import merge_labels, to_values
 from tastemill.limits import parallelism
 from tastemill.llm.batches import SLICE_BYTES, owners_of, run_offsets, whole_groups
 from tastemill.operators.graph import linked_labels
+from tastemill.operators.ordered import top_k
 from tastemill.operators.skew import lookup
 from tastemill.sources.scratch import materialize
 
 # Outsiders are copied once for every other block, so their blocks are this many times larger.
 OUTSIDER_FACTOR = 4
+# Up to this many blocks of outsiders are cheaper to meet than to thin out.
+FEW_BLOCKS = 4
+HUBS = 8
 
 # Given two arrays of row numbers in a batch, says which of those pairs are linked.
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 def link_within_groups(
-    members: DataFrame, payloads: DataFrame, pair_test: Callable[[pa.RecordBatch], PairTest], block_weight: int
+    members: DataFrame,
+    payloads: DataFrame,
+    pair_test: Callable[[pa.RecordBatch], PairTest],
+    block_weight: int,
+    with_bounds: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """``node, label`` for the nodes that are linked with another: the same label means the same component.
 
@@ -37,6 +48,8 @@ def link_within_groups(
         payloads: One row for each node, with the columns that the test needs.
         pair_test: Prepares the test for a batch of rows with those columns.
         block_weight: About half the weight of a block in the first step.
+        with_bounds: Adds ``oddness`` and ``tolerance`` to the members of whole groups, such that no member is
+            linked with one whose oddness exceeds its own tolerance.
     """
 
     def links_in(tiles: DataFrame) -> DataFrame:
@@ -56,9 +69,14 @@ def link_within_groups(
 
     if groups.where("n_blocks > 1").isEmpty():
         return labels
-    divided = sharing.where("n_blocks > 1").join(labels, "node", "left")
-    divided = materialize(divided.withColumn("label", F.coalesce("label", "node")))
+    divided = _labelled(sharing.where("n_blocks > 1"), labels)
     unsettled = materialize(_unsettled_groups(divided, OUTSIDER_FACTOR * block_weight))
+    if with_bounds and not (scattered := unsettled.where(F.col("n_outer") > FEW_BLOCKS)).isEmpty():
+        hubs, others = _hubs_and_others(materialize(with_bounds(materialize(lookup(divided, scattered, "group")))))
+        labels = linked_labels(materialize(links_in(_hub_tiles(hubs, others)).union(labels).distinct()))
+        finished = hubs.select("group", "node").union(_misfits(others))
+        divided = _labelled(divided.drop("label").join(finished, ["group", "node"], "anti"), labels)
+        unsettled = materialize(_unsettled_groups(divided, OUTSIDER_FACTOR * block_weight))
     if unsettled.isEmpty():
         return labels
     more = links_in(_outsider_tiles(lookup(divided, unsettled, "group")))
@@ -69,6 +87,29 @@ def _block(n_blocks: Column, deal: int) -> Column:
     return F.pmod(F.xxhash64("group", "node", F.lit(deal)), n_blocks)
 
 
+def _labelled(members: DataFrame, labels: DataFrame) -> DataFrame:
+    return materialize(members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")))
+
+
+def _hubs_and_others(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The hubs of a group are the least odd members of its heaviest component, filled up from the rest."""
+    hubs = materialize(top_k(members, ["group"], [F.col("label") != F.col("core"), "oddness", "node"], HUBS))
+    return hubs, lookup(members, hubs.select("group", "node"), ["group", "node"], "anti")
+
+
+def _hub_tiles(hubs: DataFrame, others: DataFrame) -> DataFrame:
+    """A tile for each block of the other members, with all hubs of their group."""
+    n_blocks, columns = F.col("n_core") + F.col("n_outer"), ("xxhash64(group, block) AS tile", "node", "label")
+    everywhere = hubs.withColumn("block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+    return everywhere.selectExpr(*columns).union(others.withColumn("block", _block(n_blocks, 2)).selectExpr(*columns))
+
+
+def _misfits(members: DataFrame) -> DataFrame:
+    """``group, node`` for the members that do not tolerate even the least odd one of their group."""
+    least = materialize(members.groupBy("group").agg(F.min("oddness").alias("least")))
+    return lookup(members, least, "group").where("tolerance < least").select("group", "node")
+
+
 def _unsettled_groups(divided: DataFrame, block_weight: int) -> DataFrame:
     """The groups with several components: the label of the heaviest, and the blocks that it and the rest fill."""
     parts = divided.groupBy("group", "label").agg(F.sum("weight").alias("weight"))

@@ -86,13 +86,36 @@ def _sketches_and_groups(keyed: DataFrame, similarity: Similarity, block_texts:
 
     weight = F.least(F.ceil(F.col("n_shingles") / SHINGLES_PER_TEXT), F.lit(block_texts)).alias("weight")
     placed = distinct.join(neighbourhoods.toDF("node", "group"), "node")
-    members = materialize(placed.select("group", "node", weight, "key"))
+    members = materialize(placed.select("group", "node", weight, "n_shingles", "key"))
     wanted = lookup(texts.drop("doc_id"), members.select("key", "node"), "key", sized_like=sketches)
     payloads = materialize(top_k(wanted, ["node"], ["key"], 1).select("node", "text"))
-    components = link_within_groups(members.drop("key"), payloads, partial(_similar_sets, similarity), block_texts)
+    similar, with_bounds = partial(_similar_sets, similarity), partial(_with_bounds, similarity, payloads)
+    components = link_within_groups(members.drop("key"), payloads, similar, block_texts, with_bounds)
     return sketches, _first_rows(sketches.where("n_shingles > 0"), components)
 
 
+def _with_bounds(similarity: Similarity, texts: DataFrame, members: DataFrame) -> DataFrame:
+    """Add ``oddness``, the number of shingles that no other text of the group has, and ``tolerance``.
+
+    Such shingles add to the union of a pair and never to its intersection. The tolerance is the most of them that
+    a partner can bring before the pair falls below the threshold.
+    """
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches):
+            sets = similarity.shingles(batch["text"])
+            shingles = as_lists(sets.offsets, sets.hashes.view(np.int64))
+            yield batch.drop_columns("text").append_column("shingles", shingles)
+
+    placed = members.join(texts, "node").select("group", "node", "text")
+    lists = placed.mapInArrow(listed, "group long, node long, shingles array<long>")
+    holders = lists.select("group", "node", F.explode("shingles").alias("shingle")).groupBy("group", "shingle")
+    lone = holders.agg(F.min("node").alias("node"), F.count("*").alias("n_texts")).where("n_texts = 1")
+    counted = members.join(lone.groupBy("node").agg(F.count("*").alias("oddness")), "node", "left").fillna(0, "oddness")
+    largest_union = F.try_divide(100 * (F.col("n_shingles") - F.col("oddness")), F.lit(similarity.percent))
+    return counted.withColumn("tolerance", largest_union - F.col("n_shingles"))
+
+
 def _first_rows(sketches: DataFrame, components: DataFrame) -> DataFrame:
     """``first`` is the ``doc_id`` and ``key`` of the component's first row by id."""
     first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key")).alias("first")
