@@ -1,4 +1,4 @@
-"""Finding personal data in a text: contact details, account numbers, credentials and people's names."""
+"""Finding personal data in a text: contact details, addresses, account numbers, credentials and people's names."""
 
 import ipaddress
 from bisect import bisect, insort
@@ -58,6 +58,10 @@ def _phone(text: str) -> str | None:
     return _bare(text) if 7 <= len(_bare(text)) <= 13 else None
 
 
+def _mac(text: str) -> str:
+    return _bare(text).lower()
+
+
 def _ipv6(text: str) -> str | None:
     try:
         return str(ipaddress.IPv6Address(text))
@@ -69,6 +73,9 @@ def _ipv6(text: str) -> str | None:
 _EMAIL = r"(?<![\w.+%-])[\w.+%-]{1,64}@(?:[\w-]{1,63}\.){1,8}\p{L}{2,24}"
 _SECRET_NAME = r"(?i:password|passwd|secret|token|api[_-]?key)"
 _ASSIGNED_VALUE = r"""["']?(?: ?= ?["']?| ?: ?["']|: (?=\S*[0-9]))\K[^\s"',;&<>]{5,}[^\s"',;&<>.]"""
+_URL_PASSWORD = r"://[^\s:/@]{0,64}:\K[^\s/?#@]{3,128}(?=@)"
+_WEB_TOKEN = r"(?<![\w-])eyJ[A-Za-z0-9_-]{8,}\.eyJ\K[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"
+_BEARER_TOKEN = r"\bBearer (?=\S*[0-9])\K[A-Za-z0-9._~+/-]{19,}[A-Za-z0-9]"
 _IBAN = r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"
 _TEN_DIGIT_PHONE = r"(?:\([0-9]{3}\) ?|(?<![\w.])[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"
 _INTERNATIONAL_PHONE = r"(?<!\w)\+(?:[0-9]{1,3}[ .-]|[17]|[0-9]{2})\K(?:[ .()-]{0,2}[0-9]){7,13}(?![0-9])"
@@ -76,11 +83,15 @@ _GROUPED_CARD = r"\b[2-6][0-9]{3}([ -])(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _IPV4 = rf"(?<!\w|[0-9]\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\w|\.[0-9])"
 _IPV6 = r"(?<![\w:])[0-9a-fA-F]{4}(?:::?[0-9a-fA-F]{1,4}){2,7}(?!\w)"
+_MAC = r"(?<![\w-]|\b\w\w:)[0-9a-fA-F]{2}([:-])(?:[0-9a-fA-F]{2}\1){4}[0-9a-fA-F]{2}(?![:-]?\w)"
 # Where two formats overlap, the earlier one wins.
 FORMATS = (
+    _Format("secret", r"://[^/@ ]+@", _URL_PASSWORD, str),
     _Format("email", r"@", _EMAIL, str.lower),
     _Format("secret", r"A[KS]IA", r"\bA[KS]IA\K[A-Z0-9]{16}\b", str),
     _Format("secret", r"gh[pousr]_", r"\bgh[pousr]_\K[A-Za-z0-9]{36}\b", str),
+    _Format("secret", r"\.eyJ", _WEB_TOKEN, str),
+    _Format("secret", r"Bearer ", _BEARER_TOKEN, str),
     _Format("secret", _SECRET_NAME, _SECRET_NAME + _ASSIGNED_VALUE, str),
     _Format("iban", r"[A-Z]{2}[0-9]{2}", _IBAN, _iban),
     _Format("phone", r"[0-9]{3}[ .-][0-9]{4}", _TEN_DIGIT_PHONE, _phone),
@@ -89,6 +100,7 @@ FORMATS = (
     _Format("national_id", r"-[0-9]{2}-", r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])", _bare),
     _Format("ipv4", r"[0-9]\.[0-9]+\.[0-9]+\.[0-9]", _IPV4, str),
     _Format("ipv6", r"[0-9a-fA-F]{4}:[0-9a-fA-F]*:", _IPV6, _ipv6),
+    _Format("mac", r"[:-][0-9a-fA-F]{2}[:-][0-9a-fA-F]{2}[:-]", _MAC, _mac),
     _Format("phone", r"\+[0-9]", _INTERNATIONAL_PHONE, _phone),
 )
 
@@ -101,24 +113,43 @@ _PERSON_HINT = rf"(?:{_TITLE}|(?:{_GIVEN_NAMES}) )\p{{Lu}}"
 _TITLED_PERSON = rf"\b(?:{_TITLE})++(?P<name>{_NAME})(?: (?P<name>{_NAME}))?"
 _PERSON = rf"{_TITLED_PERSON}|\b(?:(?P<name>{_GIVEN_NAMES}) ){{1,3}}(?P<name>{_NAME})"
 
+# Words for kinds of street, and the small words that may follow them. They are left in place.
+_ENGLISH_STREET = "(?:Avenue|Boulevard|Lane|Road|Street)"
+_FRENCH_STREET = "(?:allée|avenue|boulevard|impasse|rue)"
+_GERMAN_STREET = r"(?:allee|gasse|str\.|strasse|straße)"
+_SPANISH_STREET = "(?:Avenida|Calle|Paseo|Plaza)"
+_PARTICLES = "(?:(?:de|del|des|du|la|las|los) ){0,2}"
+_HOUSE = "(?P<house>[1-9][0-9]{0,4})[A-Za-z]?"
+_STREET = rf"(?P<street>{_NAME})(?: (?P<street>{_NAME})){{0,2}}"
+_ADDRESS_HINT = rf" {_ENGLISH_STREET}|[0-9][A-Za-z]?,? {_FRENCH_STREET} |{_GERMAN_STREET} [1-9]|{_SPANISH_STREET} "
+_ADDRESS = (
+    rf"\b{_HOUSE} {_STREET} {_ENGLISH_STREET}\b"
+    rf"|\b{_HOUSE},? {_FRENCH_STREET} {_PARTICLES}{_STREET}"
+    rf"|\b(?P<street>\p{{Lu}}\p{{Ll}}{{2,30}}){_GERMAN_STREET} {_HOUSE}\b"
+    rf"|\b{_SPANISH_STREET} {_PARTICLES}{_STREET},? {_HOUSE}\b"
+)
+
 
 def find_mentions(texts: pa.Array) -> Iterator[tuple[int, str, list[Mention]]]:
     """The row, the text and its mentions in order, for each text that has any.
 
     A person is a listed given name followed by a capitalised word, or a title followed by one or two. Once a
-    person is found, each part of the name is a mention wherever it stands in that text.
+    person is found, each part of the name is a mention wherever it stands in that text. An address is a street
+    with a house number, written the English, French, German or Spanish way.
     """
-    hints = [form.hint for form in FORMATS] + [_PERSON_HINT]
+    hints = [form.hint for form in FORMATS] + [_ADDRESS_HINT, _PERSON_HINT]
     rows = np.flatnonzero(to_values(pc.match_substring_regex(texts, "|".join(hints))))
     suspects = texts.take(rows)
     hinted = np.array([to_values(pc.match_substring_regex(suspects, hint)) for hint in hints]).T
     patterns = [regex.compile(form.pattern) for form in FORMATS]
-    for row, (*has_formats, has_person) in zip(rows.tolist(), hinted, strict=True):
+    for row, (*has_formats, has_address, has_person) in zip(rows.tolist(), hinted, strict=True):
         text, mentions = texts[row].as_py(), []
         for number in np.flatnonzero(has_formats):
             for match in patterns[number].finditer(text):
                 if _bare(match[0]) and (value := FORMATS[number].value(match[0])):
                     _add_unless_covered(mentions, Mention(*match.span(), FORMATS[number].kind, value))
+        for mention in _address_mentions(text) if has_address else ():
+            _add_unless_covered(mentions, mention)
         for mention in _name_mentions(text) if has_person else ():
             _add_unless_covered(mentions, mention)
         if mentions:
@@ -131,6 +162,16 @@ def _add_unless_covered(mentions: list[Mention], new: Mention) -> None:
         insort(mentions, new)
 
 
+def _address_mentions(text: str) -> Iterator[Mention]:
+    """The street and the house are mentions of their own, so people in one street stay in one street."""
+    for address in regex.finditer(_ADDRESS, text):
+        words = [word.lower() for word in address.captures("street")]
+        yield Mention(*address.span("house"), "house_number", " ".join([address["house"], *words]))
+        for span, word in zip(address.spans("street"), words, strict=True):
+            if script_of(word[0]):
+                yield Mention(*span, "street_name", word)
+
+
 def _name_mentions(text: str) -> Iterator[Mention]:
     """The ending that marks the gender of a family name is no part of its mention, so relatives stay related."""
     names = {name for person in regex.finditer(_PERSON, text) for name in person.captures("name")}

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tastemill.llm.batches import as_struct, text_batches
 from tastemill.llm.columns import private_name, whole_text
 from tastemill.llm.entities import Mention, find_mentions
-from tastemill.llm.surrogates import Entity, describe, keyed_digest, other_given_name, surrogate, written_like
+from tastemill.llm.surrogates import EXCHANGES, Entity, describe, keyed_digest, surrogate, written_like
 from tastemill.operators.frames import stack
 from tastemill.operators.skew import lookup
 from tastemill.sources.scratch import materialize
@@ -29,8 +29,8 @@ def replace_personal_data(
     """Rewrite the text column, and list the ``start, end, kind`` of each surrogate in ``spans_column``.
 
     Surrogates keep the format, the script and, for names, the gender. Given names are exchanged among the listed
-    ones; all other values are made up. If two entities propose the same value, the one with the lower digest gets
-    it and the other proposes again.
+    ones and house numbers within their street; all other values are made up. If two entities propose the same
+    value, the one with the lower digest gets it and the other proposes again.
 
     A null text stays null, and a text without personal data stays as it is. Long texts are searched whole.
     Repeated rows are rewritten alike, and no rows give no rows. A column named like ``spans_column`` is replaced;
@@ -45,7 +45,7 @@ def replace_personal_data(
             found = [
                 {"text_hash": batch["text_hash"][row].as_py(), **describe(key, *entity)._asdict()}
                 for row, _, mentions in find_mentions(batch["text"])
-                for entity in {(mention.kind, mention.value) for mention in mentions if mention.kind != "given_name"}
+                for entity in {(mention.kind, mention.value) for mention in mentions if mention.kind not in EXCHANGES}
             ]
             if found:
                 yield pa.RecordBatch.from_pylist(found)
@@ -93,8 +93,8 @@ def _later_attempts(entities: DataFrame, key: bytes) -> DataFrame:
 def _rewritten(text: str, mentions: list[Mention], key: bytes, attempts: dict[bytes, int]) -> tuple[str, list[tuple]]:
     parts, spans, done, shift = [], [], 0, 0
     for start, end, kind, value in mentions:
-        if kind == "given_name":
-            new_value = other_given_name(key, value)
+        if kind in EXCHANGES:
+            new_value = EXCHANGES[kind](key, value)
         else:
             entity = describe(key, kind, value)
             new_value = surrogate(entity, attempts.get(entity.digest, 0))

@@ -41,7 +41,7 @@ def describe(key: bytes, kind: str, value: str) -> Entity:
     n_first = {"card": 1, "iban": 2}.get(kind, 0)
     end = value.rindex(".") if kind == "email" else len(value)
     body = value[n_first:end]
-    is_hex = kind == "secret" and set(body) <= set(HEX_DIGITS) and not body.isdecimal()
+    is_hex = kind == "mac" or (kind == "secret" and set(body) <= set(HEX_DIGITS) and not body.isdecimal())
     shape = HEX_MARK * len(body) if is_hex else "".join(_alphabet(character)[0] for character in body)
     return Entity(keyed_digest(key, kind, value), kind, value[:n_first], shape, value[end:])
 
@@ -60,7 +60,7 @@ def surrogate(entity: Entity, attempt: int) -> str:
         return ".".join(str(choose(range(256) if extra else OCTETS_BY_DIGITS[len(part)])) for part in shape.split("."))
     if entity.kind == "ipv6":
         return str(ipaddress.IPv6Address(int("2" + "".join(choose(HEX_DIGITS) for _ in range(31)), 16)))
-    if entity.kind == "family_name":
+    if entity.kind in ("family_name", "street_name"):
         script, n_letters = script_of(filler), max(5, len(shape)) | 1
         return "".join(choose(script.vowels if place % 2 else script.consonants) for place in range(n_letters))
     value = entity.prefix + "".join(choose(_alphabet(character)) for character in shape) + entity.suffix
@@ -78,6 +78,18 @@ def other_given_name(key: bytes, name: str) -> str:
     return cycle[cycle.index(name) - 1]
 
 
+def other_house_number(key: bytes, house: str) -> str:
+    """For a number followed by its street, another of as many digits. No two houses of a street get the same."""
+    number, _, street = house.partition(" ")
+    numbers = range(10 ** (len(number) - 1), 10 ** len(number))
+    shift = _chooser(keyed_digest(key, "house_number", street))(range(1, len(numbers)))
+    return str(numbers[numbers.index(int(number)) - shift])
+
+
+# Kinds with so few values that they are exchanged one for one instead of being made up.
+EXCHANGES = {"given_name": other_given_name, "house_number": other_house_number}
+
+
 def written_like(original: str, kind: str, value: str) -> str:
     """A surrogate with the capitals and separators of the mention it replaces."""
     if kind.endswith("name"):
@@ -85,8 +97,8 @@ def written_like(original: str, kind: str, value: str) -> str:
     if kind == "email":
         cased = zip(value, original.rjust(len(value)), strict=False)
         return "".join(new.upper() if old.isupper() else new for new, old in cased)
-    if kind in ("card", "iban", "national_id", "phone"):
-        characters = iter(value)
+    if kind in ("card", "iban", "mac", "national_id", "phone"):
+        characters = iter(value.upper() if original.isupper() else value)
         return "".join(next(characters) if old.isalnum() else old for old in original) + "".join(characters)
     return value
 
