@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.cli import main
+from tastemill.llm.batches import limit_batch_bytes
 from tastemill.llm.columns import private_name
 from tastemill.llm.exact_duplicates import drop_exact_duplicates
 from tastemill.llm.language import drop_unidentified, fit_language_model
@@ -28,6 +29,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     The model learns from the rows whose ``lang`` is not null. If there are none, every text with a letter stays.
     A tie between languages is below the bar, and repeated rows stay or go together.
     """
+    limit_batch_bytes(spark)
     return drop_unidentified(docs, fit_language_model(docs))
 
 
@@ -45,6 +47,7 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     Only one stays even if ids tie or rows repeat, and a null id loses to any other. Texts that are null or have no
     words all stay.
     """
+    limit_batch_bytes(spark)
     return drop_near_duplicates(docs)
 
 
@@ -53,6 +56,7 @@ def pseudonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     All rows stay. Repeated ones are rewritten alike, and a null or empty text is left as it is.
     """
+    limit_batch_bytes(spark)
     spans = private_name()
     rewritten = replace_personal_data(docs, surrogate_key(spark), spans_column=spans)
     n_chars = F.when(F.size(spans) > 0, F.length("text")).otherwise(F.col("n_chars"))
@@ -64,6 +68,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text is just the end id, a long one is cut, and equally long pieces are placed in order of id.
     """
+    limit_batch_bytes(spark)
     return pack_documents(docs, packing_vocabulary())
 
 

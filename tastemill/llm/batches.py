@@ -7,13 +7,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.functions.arrays import list_lengths, to_values
 
 # Working arrays are some tens of times as large as the text they describe.
 SLICE_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 TextFunction = Callable[..., pa.Array]
 
@@ -68,6 +69,16 @@ def raw_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Have the session hand texts to Python one slice at a time, unless it names a batch size of its own.
+
+    A batch is copied through several buffers outside the JVM's heap, which at Spark's default size take up much of
+    an executor's memory overhead.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(SLICE_BYTES))
+
+
 def text_slices(texts: pa.Array) -> Iterator[slice]:
     """Consecutive ranges of texts, or of lists of ids, each of at most ``SLICE_BYTES`` besides its last row."""
     sizes = 4 * list_lengths(texts) if pa.types.is_list(texts.type) else to_values(pc.binary_length(texts))
@@ -79,7 +90,7 @@ def text_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The batches cut into the ``text_slices`` of their column ``text``."""
     for batch in batches:
         yield from (batch[rows] for rows in text_slices(batch["text"]))
-        _release_freed_memory()
+    _release_freed_memory()
 
 
 def _release_freed_memory() -> None:
@@ -97,7 +108,7 @@ def text_udf(prepare: Callable[[], TextFunction], returns: str) -> Callable[[Col
         for texts in columns:
             for rows in text_slices(texts):
                 yield function(texts[rows])
-            _release_freed_memory()
+        _release_freed_memory()
 
     return over_slices
 

@@ -10,6 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastemill.llm.batches import limit_batch_bytes
 from tastemill.llm.byte_bpe import decode_ids, encode_texts, read_ranks, sentencepiece_model
 from tastemill.llm.exact_duplicates import exact_duplicates
 from tastemill.llm.language import fit_language_model, identify_languages
@@ -128,7 +129,8 @@ JOBS = (
 
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The documents, dealt out to all cores if the table is so small that a scan would use fewer."""
+    """The documents in small batches, dealt out to all cores if a scan of the table would use fewer."""
+    limit_batch_bytes(spark)
     docs, cores = _read(spark, tables_dir, "documents"), spark.sparkContext.defaultParallelism
     return docs if docs.rdd.getNumPartitions() >= cores else docs.repartition(cores)
 

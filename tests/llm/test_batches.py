@@ -5,9 +5,19 @@ from itertools import batched
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
-
-from tastemill.llm.batches import SLICE_BYTES, as_lists, split_words, text_slices, whole_groups
+from pyspark.sql import functions as F
+
+from tastemill.llm.batches import (
+    BATCH_BYTES_SETTING,
+    SLICE_BYTES,
+    as_lists,
+    limit_batch_bytes,
+    split_words,
+    text_slices,
+    whole_groups,
+)
 from tests.llm.corpus import lower_words
+from tests.settings import session_settings
 
 
 @settings(deadline=None)
@@ -30,3 +40,23 @@ def test_slices_are_bounded_but_hold_whole_texts():
     texts = pa.array(["a", "b" * (3 * SLICE_BYTES), "c", "d"])
     assert list(text_slices(texts)) == [slice(0, 2), slice(2, 4)]
     assert list(text_slices(texts[:0])) == []
+
+
+def test_python_receives_texts_about_a_slice_at_a_time(spark):
+    @F.arrow_udf("long")
+    def size_of_column(texts: pa.Array) -> pa.Array:
+        return pa.array([texts.nbytes] * len(texts))
+
+    def size_of_batch(batches):
+        return (pa.record_batch({"size": [batch.nbytes] * len(batch)}) for batch in batches)
+
+    limit_batch_bytes(spark)
+    texts = spark.range(100, numPartitions=1).select(F.rpad(F.col("id").cast("string"), 100_000, "x").alias("text"))
+    for sizes in (texts.select(size_of_column("text")), texts.mapInArrow(size_of_batch, "size long")):
+        assert [size < 1.1 * SLICE_BYTES for (size,) in sizes.collect()] == [True] * 100
+
+
+def test_a_batch_size_that_the_session_names_is_kept(spark):
+    with session_settings(spark, {BATCH_BYTES_SETTING: "9m"}):
+        limit_batch_bytes(spark)
+        assert spark.conf.get(BATCH_BYTES_SETTING) == "9m"
