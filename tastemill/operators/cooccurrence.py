@@ -20,7 +20,7 @@ from tastemill.functions.arrays import distinct_values, find, list_lengths, list
 from tastemill.functions.scores import ROUNDING_MARGIN
 from tastemill.limits import limits, parallelism
 from tastemill.operators.frames import sum_by
-from tastemill.operators.skew import heavy_keys
+from tastemill.operators.skew import SAMPLE_HITS, heavy_keys
 from tastemill.sources.scratch import materialize
 
 TILE = ["block", "other_block"]
@@ -53,11 +53,18 @@ class TileSums:
     """
 
     def __init__(self, segments: DataFrame, by: Sequence[str] = ()):
-        rows = tile_rows(segments, segments, by).where("block <= other_block")
-        heavy = heavy_keys(rows, [*by, *TILE], limits(segments.sparkSession).tile_users)
+        def upper_tiles(of: DataFrame) -> DataFrame:
+            return tile_rows(of, of, by).where("block <= other_block")
+
+        # A user has at most one row in a tile, so joining a sample of the users is enough to find the heavy tiles.
+        limit = limits(segments.sparkSession).tile_users
+        one_in = max(1, limit // SAMPLE_HITS)
+        sampled = segments.where(F.xxhash64("user_id") % one_in == 0)
+        heavy = heavy_keys(upper_tiles(sampled), [*by, *TILE], limit // one_in)
         self.whole = heavy is None
         self._by = list(by)
-        self._rows = rows.withColumn("piece", F.lit(0) if self.whole else heavy.one_piece("user_id")).drop("user_id")
+        piece = F.lit(0) if self.whole else heavy.one_piece("user_id")
+        self._rows = upper_tiles(segments).withColumn("piece", piece).drop("user_id")
 
     def map(self, powers: Sequence[Powers], emit: Callable[[Tile], pa.RecordBatch], schema: str) -> DataFrame:
         """The rows that ``emit`` makes of each summed tile."""

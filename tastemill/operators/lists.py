@@ -11,7 +11,7 @@ from tastemill.operators.frames import stack_labelled
 from tastemill.operators.matching import directions
 from tastemill.operators.ordered import top_k, with_index
 from tastemill.operators.scoring import recommend_for_users, with_vectors
-from tastemill.operators.skew import salted_join
+from tastemill.operators.skew import lookup, salted_join
 from tastemill.sources.scratch import materialize
 
 LIST_COLUMNS = ["user_id", "rank", "item_id", "score"]
@@ -58,11 +58,12 @@ def serve_users(users: DataFrame, offered: DataFrame, ratings: DataFrame, model:
     Popularity is served as a model of rank one, so both kinds of list skip rated items the same way.
     """
     counts = materialize(ratings.groupBy("item_id").agg(F.array(F.count("*").cast("double"))).toDF("id", "features"))
-    unknown = users.select(F.col("user_id").alias("id")).join(model.users, "id", "anti")
+    unknown = materialize(users.select(F.col("user_id").alias("id")).join(model.users, "id", "anti"))
+    seen_by_unknown = lookup(ratings, unknown.toDF("user_id"), "user_id", "semi")
     popularity = FactorModel(unknown.withColumn("features", F.array(F.lit(1.0))), counts, rank=1)
     lists = {
         "model": recommend_for_users(model, k, users, offered, seen=ratings),
-        "popular": recommend_for_users(popularity, k, items=offered, seen=ratings),
+        "popular": recommend_for_users(popularity, k, items=offered, seen=seen_by_unknown),
     }
     return stack_labelled("basis", lists).select(*LIST_COLUMNS, "basis")
 
