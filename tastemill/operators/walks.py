@@ -1,188 +1,138 @@
 """Related items by random walks over shared fans: personalised PageRank from every item at once.
 
-One move of the walk, item to fan to item, is an item-by-item matrix, whose size does not depend on the
-number of users. Its powers fill up quickly, so matrices are held as square single-precision tiles,
-``row, column, cells``. Tiles that are entirely zero do not exist. If the matrix is small enough, several
-tasks get a copy and each walks from its share of the items; otherwise it is multiplied tile by tile.
+One move of the walk, item to fan to item, is an item-by-item matrix P, whose size does not depend on the number
+of users. The chances of where walks end solve E = stop * I + (1 - stop) * P E. That equation is iterated on a
+sparse E, from which chances below a floor are left out. Each row sums to at most 1, so it keeps at most
+1 / floor of them however large the catalog is.
+
+The rows of P sum to 1 too. So if a step changes no chance in a column by more than r, counting those left out,
+none is further than r * (1 - stop) / stop from the truth. A column is iterated until that proves the tolerance.
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator
 from functools import partial
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.functions.scores import ROUNDING_MARGIN, best_first
+from tastemill.functions.arrays import find, list_lengths, list_owners, to_values
+from tastemill.functions.scores import ROUNDING_MARGIN, best_first, rounded
 from tastemill.limits import limits, parallelism
+from tastemill.operators.blocks import Kernel, compare_all
 from tastemill.operators.cooccurrence import Tile, TileSums, to_segments
 from tastemill.operators.frames import stack
-from tastemill.operators.matching import best_cells
 from tastemill.operators.ordered import top_k, with_index
 from tastemill.operators.skew import lookup
 from tastemill.sources.scratch import materialize
 
-TILE_SCHEMA = "row int, column int, cells binary"
-BEST_SCHEMA = "index bigint, to_index bigint, score double"
-MOVES_PER_STEP = 3
-# Walking from fewer items than this does not repay a task's copy of the matrix.
-MIN_STARTS_PER_TASK = 256
-# The term number of tiles that are simply added; those of a product carry the block they share.
-ADDEND = -1
+STEP_SCHEMA = "id bigint, endings array<struct<start: int, chance: float>>, change float"
+# Sparse columns are multiplied this many at a time, over just the rows that any of them uses.
+COLUMNS_AT_ONCE = 64
 
 
 def walk_neighbors(likes: DataFrame, k: int = 10, stop: float = 0.5, tolerance: float = 0.001) -> DataFrame:
     """``item_id, rank, neighbor_id, score``: where walks from an item most often end, to within ``tolerance``.
 
-    Before each move a walk ends with probability ``stop``.
+    Before each move a walk ends with probability ``stop``. A list is shorter than ``k`` only if no other item's
+    chance reaches twice the tolerance.
     """
+    if not 0 < stop < 1 or tolerance <= ROUNDING_MARGIN:
+        raise ValueError(f"stop must lie between 0 and 1, and the tolerance above {ROUNDING_MARGIN}")
     likes = materialize(likes)
-    users = materialize(likes.groupBy("user_id").agg(F.count("*").alias("n_liked")))
     audiences = likes.groupBy("item_id").agg(F.count("*").alias("n_fans"))
     items = materialize(with_index(audiences, [], ["item_id"], "index"))
     n_items = max(1, items.count())
-    blocks = math.ceil(n_items / limits(likes.sparkSession).tile_items)
-    grid = _Grid(blocks, size=math.ceil(n_items / blocks))
-
-    # From a liked item, this is the chance of moving through that fan to any one item they like.
-    chance = 1 / F.col("n_fans") / F.col("n_liked")
-    steps = lookup(lookup(likes, users, "user_id"), items, "item_id").select("user_id", "index", chance)
-    segments = to_segments(steps.toDF("user_id", "item_id", "value"), F.expr(f"int(item_id div {grid.size})"))
-    pieces = TileSums(segments).map([(1, 0), (0, 1)], partial(_move_tiles, grid.size), TILE_SCHEMA)
-    move = grid.combine([(1.0, pieces)])
-
-    # Cutting all walks short only misplaces those that would have gone on, so those must be rare enough.
-    moves = max(1, math.ceil(math.log(tolerance) / math.log(1 - stop)) - 1)
-    # Both ways of multiplying then make exactly the same moves.
-    moves = MOVES_PER_STEP * math.ceil(moves / MOVES_PER_STEP)
-    # Single precision fits twice as many values into a task.
-    if grid.width**2 <= 2 * limits(likes.sparkSession).task_values:
-        best = _best_from_copies(grid, move, stop, moves, k)
-    else:
-        best = _endings(grid, move, stop, moves).mapInArrow(partial(_best_in_tiles, grid.size, k), BEST_SCHEMA)
-    ranked = top_k(best, ["index"], best_first("to_index"), k)
+    columns = _endings(_moves(likes, items, n_items), n_items, stop, tolerance - ROUNDING_MARGIN)
+    others = columns.select("id", F.inline("endings")).where("start != id").withColumn("score", rounded("chance"))
+    ranked = top_k(others, ["start"], best_first("id"), k)
     names = items.select("index", "item_id")
-    named = lookup(lookup(ranked, names, "index"), names.toDF("to_index", "neighbor_id"), "to_index")
+    named = lookup(lookup(ranked, names.toDF("start", "item_id"), "start"), names.toDF("id", "neighbor_id"), "id")
     return named.select("item_id", "rank", "neighbor_id", "score")
 
 
-@dataclass(frozen=True)
-class _Grid:
-    """Square matrices of ``blocks`` by ``blocks`` tiles, each ``size`` cells wide."""
-
-    blocks: int
-    size: int
-
-    @property
-    def width(self) -> int:
-        return self.blocks * self.size
-
-    def combine(
-        self, addends: Sequence[tuple[float, DataFrame]], product: tuple[float, DataFrame, DataFrame] | None = None
-    ) -> DataFrame:
-        """A weighted sum of matrices and of one weighted product. Tasks stream through the tiles they add."""
-
-        def send(tiles: DataFrame, weight: float, row: Column, column: Column, term: Column, part: int) -> DataFrame:
-            routed = tiles.select(row, column, term, F.lit(part), F.lit(weight), "cells")
-            return routed.toDF("row", "column", "term", "part", "weight", "cells")
-
-        row, column = F.col("row"), F.col("column")
-        terms = [send(tiles, weight, row, column, F.lit(ADDEND), 0) for weight, tiles in addends]
-        if product is not None:
-            weight, left, right = product
-            every = F.explode(F.sequence(F.lit(0), F.lit(self.blocks - 1)))
-            terms += [send(left, weight, row, every, column, 0), send(right, weight, every, column, row, 1)]
-        dealt = stack(terms).repartitionById(parallelism(terms[0].sparkSession), row * self.blocks + column)
-        ordered = dealt.sortWithinPartitions("row", "column", "term", "part")
-        # A tile is megabytes in one row, and Parquet would buffer such rows by the hundred.
-        return materialize(ordered.mapInArrow(partial(_sum_terms, self.size), TILE_SCHEMA), rows_per_file=1)
-
-
-def _best_from_copies(grid: _Grid, move: DataFrame, stop: float, moves: int, k: int) -> DataFrame:
-    """Each item's ``k`` likeliest other endings of a walk of at most ``moves`` moves."""
-    blocks, size, width, go = grid.blocks, grid.size, grid.width, 1 - stop
-    tasks = min(math.ceil(width / MIN_STARTS_PER_TASK), max(blocks, parallelism(move.sparkSession)))
-
-    def walk(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matrix = np.zeros((width, width), np.float32)
-        for tile in _each_tile(size, batches):
-            matrix.reshape(blocks, size, blocks, size)[tile["row"], :, tile["column"]] = tile["cells"]
-        starts = np.arange(key[0].as_py(), width, tasks)
-        reached, endings = matrix[starts], np.zeros((len(starts), width))
-        for taken in range(1, moves):
-            endings += stop * go**taken * reached
-            reached = reached @ matrix
-        endings += go**moves * reached
-        endings[np.arange(len(starts)), starts] = 0
-        rows, columns, values, _ = best_cells(endings, k, floor=ROUNDING_MARGIN)
-        yield pa.record_batch({"index": starts[rows], "to_index": columns, "score": values})
-
-    copies = move.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
-    return copies.repartitionById(tasks, "task").groupBy("task").applyInArrow(walk, BEST_SCHEMA)
-
-
-def _endings(grid: _Grid, move: DataFrame, stop: float, moves: int) -> DataFrame:
-    """The matrix of where walks end that are cut short after ``moves`` moves.
-
-    Each step puts a few moves in front: a walk ends before one of them, or goes on.
-    """
-    go = 1 - stop
-    powers = [move.sparkSession.range(grid.blocks).mapInArrow(partial(_identity_tiles, grid.size), TILE_SCHEMA), move]
-    while len(powers) <= MOVES_PER_STEP:
-        powers.append(grid.combine([], (1.0, powers[-1], move)))
-    early_ends = [(stop * go**taken, power) for taken, power in enumerate(powers[:-1])]
-    endings = grid.combine([*early_ends, (go**MOVES_PER_STEP, powers[-1])])
-    for _ in range(moves // MOVES_PER_STEP - 1):
-        endings = grid.combine(early_ends, (go**MOVES_PER_STEP, powers[-1], endings))
-    return endings
-
-
-def _as_tile(row: int, column: int, cells: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"row": np.int32([row]), "column": np.int32([column]), "cells": [cells.tobytes()]})
-
-
-def _each_tile(size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        for labels, cells in zip(batch.drop_columns("cells").to_pylist(), batch["cells"]):
-            yield labels | {"cells": np.frombuffer(cells.as_buffer(), np.float32).reshape(size, size)}
+def _moves(likes: DataFrame, items: DataFrame, n_items: int) -> DataFrame:
+    """The rows of P as ``id, cells``, in single precision. They are summed in tiles and put together in bands."""
+    spark = likes.sparkSession
+    size = math.ceil(n_items / math.ceil(n_items / limits(spark).tile_items))
+    band_rows = max(1, size * size // n_items)
+    users = materialize(likes.groupBy("user_id").agg(F.count("*").alias("n_liked")))
+    # From a liked item, this is the chance of moving through that fan to any one item they like.
+    chance = 1 / F.col("n_fans") / F.col("n_liked")
+    steps = lookup(lookup(likes, users, "user_id"), items, "item_id").select("user_id", "index", chance)
+    segments = to_segments(steps.toDF("user_id", "item_id", "value"), F.expr(f"int(item_id div {size})"))
+    parts = TileSums(segments).map([(1, 0), (0, 1)], _row_parts, "id bigint, first bigint, cells binary")
 
+    def join_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        band, ids = np.zeros((band_rows, n_items), np.float32), set()
+        for batch in batches:
+            for row, first, cells in zip(*(batch[name].to_pylist() for name in ("id", "first", "cells"))):
+                values = np.frombuffer(cells, np.float32)
+                band[row % band_rows, first : first + len(values)] += values
+                ids.add(row)
+        yield pa.RecordBatch.from_pylist([{"id": row, "cells": band[row % band_rows].tobytes()} for row in sorted(ids)])
 
-def _identity_tiles(size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from (_as_tile(block, block, np.eye(size, dtype=np.float32)) for block in batch["id"].to_pylist())
+    bands = parts.withColumn("band", F.expr(f"int(id div {band_rows})")).repartitionById(parallelism(spark), "band")
+    # Rows are long, and Parquet would buffer them by the thousand.
+    return materialize(bands.groupBy("band").applyInArrow(join_parts, "id bigint, cells binary"), band_rows)
 
 
-def _move_tiles(size: int, tile: Tile) -> pa.RecordBatch:
+def _row_parts(tile: Tile) -> pa.RecordBatch:
     """The moves from one block to another and, unless they are the same block, those back."""
-    cells = np.zeros((2, size, size), np.float32)
-    cells[:, tile.items[:, None] % size, tile.others % size] = tile.sums
-    there, back = _as_tile(tile.block, tile.other_block, cells[0]), _as_tile(tile.other_block, tile.block, cells[1].T)
-    return there if tile.block == tile.other_block else pa.concat_batches([there, back])
-
-
-def _sum_terms(size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for (row, column), tiles in groupby(_each_tile(size, batches), lambda tile: (tile["row"], tile["column"])):
-        total, left = np.zeros((size, size), np.float32), {"term": None}
-        for tile in tiles:
-            if tile["term"] == ADDEND:
-                total += tile["weight"] * tile["cells"]
-            elif tile["part"] == 0:
-                left = tile
-            elif tile["term"] == left["term"]:
-                total += tile["weight"] * (left["cells"] @ tile["cells"])
-        if total.any():
-            yield _as_tile(row, column, total)
-
-
-def _best_in_tiles(size: int, k: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for tile in _each_tile(size, batches):
-        scores = tile["cells"].astype(np.float64)
-        if tile["row"] == tile["column"]:
-            np.fill_diagonal(scores, 0)
-        rows, columns, values, _ = best_cells(scores, k, floor=ROUNDING_MARGIN)
-        indexes = {"index": tile["row"] * size + rows, "to_index": tile["column"] * size + columns}
-        yield pa.record_batch(indexes | {"score": values})
+
+    def parts(rows: np.ndarray, columns: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+        cells = np.zeros((len(rows), columns[-1] - columns[0] + 1), np.float32)
+        cells[:, columns - columns[0]] = sums
+        return pa.record_batch({"id": rows, "first": np.full(len(rows), columns[0]), "cells": list(map(bytes, cells))})
+
+    there = parts(tile.items, tile.others, tile.sums[0])
+    if tile.block == tile.other_block:
+        return there
+    return pa.concat_batches([there, parts(tile.others, tile.items, tile.sums[1].T)])
+
+
+def _endings(moves: DataFrame, n_items: int, stop: float, tolerance: float) -> DataFrame:
+    """The columns of E as ``id, endings``: the starts from which a walk may end at each item, with the chance."""
+    harmless = tolerance * stop / (1 - stop)
+    # What is left out keeps changes of up to floor / stop going, so that must be harmless for the loop to end.
+    floor = 0.9 * min(harmless * stop, tolerance)
+    kernel = Kernel(partial(_step, stop, floor), STEP_SCHEMA, n_items)
+    at_once = F.struct(F.col("id").cast("int").alias("start"), F.lit(1).cast("float").alias("chance"))
+    moving = moves.select("id", F.array(at_once).alias("endings"))
+    settled, n_chances = [], n_items
+    while n_chances:
+        # The sparse columns take the room of this many full ones.
+        pieces = compare_all(moves, moving, kernel, n_targets=math.ceil(n_chances / n_items)).rows
+        merged = pieces.groupBy("id").agg(F.sort_array(F.flatten(F.collect_list("endings"))), F.max("change"))
+        columns = materialize(merged.toDF("id", "endings", "change"))
+        settled.append(columns.where(F.col("change") <= harmless))
+        moving = columns.where(F.col("change") > harmless).drop("change")
+        n_chances = moving.agg(F.sum(F.size("endings"))).first()[0]
+    return stack(settled).select("id", F.col("endings").cast("array<struct<start: bigint, chance: double>>"))
+
+
+def _step(stop: float, floor: float, moves: pa.Table, columns: pa.Table) -> pa.Table:
+    """The next values of some columns of E in the rows of ``moves``, and each column's largest change there."""
+    starts = to_values(moves["id"])
+    moves_into = np.stack([np.frombuffer(cells.as_buffer(), np.float32) for cells in moves["cells"]]).T.copy()
+
+    def advance(some: pa.RecordBatch) -> pa.RecordBatch:
+        owners, (vias, chances) = list_owners(some["endings"]), map(to_values, some["endings"].flatten().flatten())
+        used, places = np.unique(vias, return_inverse=True)
+        weights = np.zeros((len(some), len(used)), np.float32)
+        weights[owners, places] = (1 - stop) * chances
+        values = weights @ moves_into[used]
+        is_own = to_values(some["id"])[:, None] == starts
+        values[is_own] += stop
+
+        kept = is_own | (values >= floor)
+        entries = pa.StructArray.from_arrays([np.int32(starts[kept.nonzero()[1]]), values[kept]], ["start", "chance"])
+        endings = pa.ListArray.from_arrays(np.append(0, kept.sum(axis=1).cumsum()).astype(np.int32), entries)
+        rows, is_here = find(starts, vias.astype(np.int64))
+        values[owners[is_here], rows[is_here]] -= chances[is_here]
+        return pa.record_batch({"id": some["id"], "endings": endings, "change": np.abs(values).max(axis=1)})
+
+    by_length = columns.take(np.argsort(list_lengths(columns["endings"]), kind="stable"))
+    return pa.Table.from_batches(map(advance, by_length.to_batches(COLUMNS_AT_ONCE)))
