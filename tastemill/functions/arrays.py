@@ -43,6 +43,18 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
+def to_binary(values: np.ndarray, lengths: np.ndarray | list[int]) -> pa.Array:
+    """Consecutive runs of rows as binary values, which Spark moves without touching each number."""
+    data = np.ascontiguousarray(values)
+    offsets = pa.array(np.cumulative_sum(lengths, include_initial=True) * data[:1].nbytes, pa.int32())
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, offsets.buffers()[1], pa.py_buffer(data)])
+
+
+def from_binary(column: ArrowColumn, dtype: type = np.float64) -> np.ndarray:
+    """The numbers in all values of ``to_binary``, end to end."""
+    return np.frombuffer(b"".join(column.to_pylist()), dtype)
+
+
 def find(known: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The place of each id among the ``known`` ones, and whether it is there at all."""
     places = to_values(pc.index_in(ids, pa.array(known)).fill_null(-1)).astype(np.int64)

@@ -16,8 +16,8 @@ from tastemill.operators.metrics import rating_error
 from tastemill.operators.scoring import predict_ratings
 from tastemill.operators.skew import lookup
 from tastemill.operators.solving import solve_side
-from tastemill.operators.sweeps import Update, prepare_sweeps
-from tastemill.operators.updates import ImplicitLeastSquares, LeastSquares
+from tastemill.operators.sweeps import prepare_sweeps
+from tastemill.operators.updates import ImplicitLeastSquares, LeastSquares, Update
 from tastemill.sources.folders import Folder
 from tastemill.sources.scratch import materialize
 

@@ -13,8 +13,8 @@ from tastemill.operators.frames import stack_labelled
 from tastemill.operators.ratings import rating_totals
 from tastemill.operators.scoring import with_vectors
 from tastemill.operators.skew import lookup
-from tastemill.operators.sweeps import Update, prepare_sweeps
-from tastemill.operators.updates import BiasedLeastSquares
+from tastemill.operators.sweeps import prepare_sweeps
+from tastemill.operators.updates import BiasedLeastSquares, Update
 from tastemill.sources.scratch import materialize
 
 

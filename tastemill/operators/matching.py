@@ -4,6 +4,7 @@ Matches are ordered by rounded score, ties going to the lowest id. Queries may c
 ``excluded``, a list of target ids to pass over, and ``floor``, the lowest raw score of interest.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -18,14 +19,18 @@ from tastemill.functions.vectors import divided, dot, norm
 from tastemill.operators.blocks import Compared, Kernel, block_size, compare_all, compare_within_cells, with_excluded
 from tastemill.operators.ordered import top_k, with_index
 from tastemill.operators.skew import lookup
+from tastemill.operators.whitening import Whitening, fit_whitening, plain_lengths
 from tastemill.sources.scratch import materialize
 
 # Scores computed at a time: few enough to stay in the processor's cache while they are sifted.
 CHUNK_SCORES = 1 << 18
 MIN_CHUNK_QUERIES = 16
 STRIPES_PER_MATCH = 16
-# Covers the rounding of a product of lengths.
-LENGTH_MARGIN = 1e-12
+# Blocks with this many targets per wanted match are screened before they are scored.
+SCREENED_PER_MATCH = 256
+SCREENED_QUERIES = 128
+# If the screen leaves more than this share of the pairs, as with many ties, scoring them all is faster.
+MAX_SCREENED_SHARE = 1 / 8
 LOWEST_SCORE = np.finfo(np.float64).min
 
 
@@ -45,34 +50,42 @@ def top_matches(
 ) -> DataFrame:
     """Each query's best ``k`` targets, apart from the ``id, match_id`` pairs in ``excluded``.
 
-    Targets that fill several blocks are taken longest first. A dot product is at most the product of the lengths,
+    Targets that fill several blocks are taken outermost first. Their distance from the centre bounds a dot product,
     so a query is sent only to the blocks that could beat what it found in the first.
     """
     kernel, n_targets = best_matches_kernel(width, k), targets.count()
     if n_targets <= (size := block_size(targets, kernel)):
         return merge_matches(compare_all(queries, targets, kernel, excluded, n_targets), k)
 
-    placed = with_index(targets.withColumn("length", norm("features", width)), [], [F.desc("length"), "id"], "cell")
+    whitening = fit_whitening(targets, width, size / n_targets)
+    measured = materialize(targets.withColumn("length", whitening.distance()))
+    placed = with_index(measured, [], [F.desc("length"), "id"], "cell")
     queries, targets = materialize(queries), materialize(placed.withColumn("cell", F.expr(f"int(cell div {size})")))
-    longest = targets.where("cell = 0").select("id", "features")
-    first = materialize(merge_matches(compare_all(queries, longest, kernel, excluded, size), k))
+    outermost = targets.where("cell = 0").select("id", "features")
+    first = materialize(merge_matches(compare_all(queries, outermost, kernel, excluded, size), k))
     floors = first.where(F.col("rank") == k).select("id", (F.col("score") - ROUNDING_MARGIN).alias("floor"))
-    visits = promising_visits(queries.join(floors, "id", "left"), targets.where("cell > 0"), width)
+    with_floors = queries.join(floors, "id", "left")
+    visits = materialize(promising_visits(with_floors, targets.where("cell > 0"), width, whitening))
+    visited = targets.where(F.col("cell").between(1, visits.agg(F.max("cell")).first()[0] or 0))
     if excluded is not None:
-        cells = targets.select(F.col("id").alias("match_id"), "cell")
-        visits = with_excluded(visits, lookup(excluded, cells, "match_id"), "cell")
-    later = compare_within_cells(materialize(visits), targets.drop("length"), kernel).rows
+        cells = visited.select(F.col("id").alias("match_id"), "cell")
+        visits = materialize(with_excluded(visits, lookup(excluded, cells, "match_id"), "cell"))
+    later = compare_within_cells(visits, visited.drop("length"), kernel).rows
     return top_k(first.unionByName(later), ["id"], best_first("match_id"), k)
 
 
-def promising_visits(queries: DataFrame, targets: DataFrame, width: int) -> DataFrame:
+def promising_visits(
+    queries: DataFrame, targets: DataFrame, width: int, whitening: Whitening | None = None
+) -> DataFrame:
     """Each query once for every ``cell`` whose targets could reach its ``floor``.
 
-    Cells are numbered from 1 by falling ``length``. One number for each of them is collected.
+    Cells are numbered from 1 by falling ``length``, which is the distance under ``whitening`` if one is given.
+    One number for each of them is collected.
     """
+    whitening = whitening or plain_lengths(width)
     bounds = sorted((length for _, length in targets.groupBy("cell").max("length").collect()), reverse=True)
-    measured = queries.withColumn("length", norm("features", width) * (1 + LENGTH_MARGIN))
-    promising = F.filter(F.lit(bounds), lambda bound: F.isnull("floor") | (bound * F.col("length") >= F.col("floor")))
+    measured = queries.withColumns({"reach": whitening.reach(), "gap": F.col("floor") - whitening.base()})
+    promising = F.filter(F.lit(bounds), lambda bound: F.isnull("gap") | (bound * F.col("reach") >= F.col("gap")))
     visits = measured.select(*queries.columns, F.posexplode(promising).alias("cell", "bound"))
     return visits.withColumn("cell", F.col("cell") + 1).drop("bound")
 
@@ -110,20 +123,30 @@ def best_cells(
         peaks = scores[:, : n_columns - n_columns % stripes].reshape(n_rows, -1, stripes).max(axis=1)
         bound = np.maximum(bound, np.partition(peaks, -k, axis=1)[:, -k] - ROUNDING_MARGIN)
     rows, columns = np.divmod(np.flatnonzero(scores >= bound[:, None]), n_columns)
-    values = rounded_array(scores[rows, columns])
+    return _ranked(rows, columns, scores[rows, columns], n_columns if k is None else k)
+
+
+def _ranked(rows: np.ndarray, columns: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """``best_cells`` among the given ones, which come in order of row and column."""
+    values = rounded_array(scores)
     ranks = np.arange(len(rows)) - np.searchsorted(rows, rows) + 1
-    kept = ranks <= (n_columns if k is None else k)
+    kept = ranks <= k
     order = np.lexsort((-values, rows))[kept]
     return rows[order], columns[order], values[order], ranks[kept].astype(np.int32)
 
 
+def _excluded_cells(queries: pa.Table, targets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The query's and the target's place for each excluded pair, in order of query."""
+    if "excluded" not in queries.column_names:
+        return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
+    places, present = find(to_values(targets["id"]), list_values(queries["excluded"]))
+    return list_owners(queries["excluded"])[present], places[present]
+
+
 def _score_chunks(queries: pa.Table, targets: pa.Table) -> Iterator[tuple[slice, np.ndarray]]:
     """Scores of successive queries against id-sorted targets; excluded pairs score minus infinity."""
     left, right = to_matrix(queries["features"]), np.ascontiguousarray(to_matrix(targets["features"]).T)
-    rows = columns = np.empty(0, dtype=np.int64)
-    if "excluded" in queries.column_names:
-        places, present = find(to_values(targets["id"]), list_values(queries["excluded"]))
-        rows, columns = list_owners(queries["excluded"])[present], places[present]
+    rows, columns = _excluded_cells(queries, targets)
     step = max(MIN_CHUNK_QUERIES, CHUNK_SCORES // targets.num_rows)
     for start in range(0, queries.num_rows, step):
         chunk = slice(start, start + step)
@@ -138,13 +161,66 @@ def _best_in_block(queries: pa.Table, targets: pa.Table, k: int | None) -> pa.Ta
     floors = np.full(queries.num_rows, LOWEST_SCORE)
     if "floor" in queries.column_names:
         floors = np.fmax(floors, to_values(queries["floor"]))
-    found = []
-    for chunk, scores in _score_chunks(queries, targets):
-        rows, columns, values, ranks = best_cells(scores, k, floors[chunk])
-        found.append((query_ids[chunk][rows], ranks, target_ids[columns], values))
+    found, unsettled = [], np.ones(queries.num_rows, dtype=bool)
+    if k and targets.num_rows >= SCREENED_PER_MATCH * k:
+        for chunk, (rows, columns, values, ranks) in _screened_chunks(queries, targets, k, floors):
+            found.append((query_ids[chunk][rows], ranks, target_ids[columns], values))
+            unsettled[chunk] = False
+    if unsettled.any():
+        query_ids, floors = query_ids[unsettled], floors[unsettled]
+        for chunk, scores in _score_chunks(queries.filter(unsettled), targets):
+            rows, columns, values, ranks = best_cells(scores, k, floors[chunk])
+            found.append((query_ids[chunk][rows], ranks, target_ids[columns], values))
     return pa.table([np.concatenate(column) for column in zip(*found)], names=["id", "rank", "match_id", "score"])
 
 
+def _screened_chunks(
+    queries: pa.Table, targets: pa.Table, k: int, floors: np.ndarray
+) -> Iterator[tuple[np.ndarray, tuple[np.ndarray, ...]]]:
+    """The places of successive queries and their ``best_cells``, leaving out those for which screening fails.
+
+    Targets are dealt into stripes whose highest scores are found in single precision. Only stripes that may
+    hold a match, with every rounding error allowed for, are then scored in double precision.
+    """
+    left, right = to_matrix(queries["features"]), to_matrix(targets["features"])
+    n_targets, width = right.shape
+    longest, lengths = np.linalg.norm(right, axis=1).max(), np.linalg.norm(left, axis=1)
+    if not (0 < longest < np.inf and np.isfinite(lengths).all()):
+        return
+    lengths[lengths == 0] = 1.0
+    n_stripes, error = math.isqrt(2 * k * n_targets), (width + 4) * float(np.finfo(np.float32).eps)
+    layers = np.pad(right, ((0, -n_targets % n_stripes), (0, 0))).reshape(-1, n_stripes, width)
+    # Stripes are filled up with their own first target, which leaves their peaks as they are.
+    filler = slice(n_targets - (len(layers) - 1) * n_stripes, None)
+    layers[-1, filler] = layers[0, filler]
+    stripes, rough = np.ascontiguousarray(layers.swapaxes(0, 1)), np.ascontiguousarray(layers.mT / longest, np.float32)
+    excluded_rows, excluded_columns = _excluded_cells(queries, targets)
+    for start in range(0, len(left), SCREENED_QUERIES):
+        chunk = slice(start, start + SCREENED_QUERIES)
+        units, scales = (left[chunk] / lengths[chunk, None]).astype(np.float32), lengths[chunk] * longest
+        peaks, scores = units @ rough[0], np.empty((len(units), n_stripes), dtype=np.float32)
+        for layer in rough[1:]:
+            np.maximum(peaks, np.matmul(units, layer, out=scores), out=peaks)
+        masked = slice(*np.searchsorted(excluded_rows, [chunk.start, chunk.stop]))
+        barred_rows, barred_columns = excluded_rows[masked] - start, excluded_columns[masked]
+        attainable = peaks.copy()
+        attainable[barred_rows, barred_columns % n_stripes] = -np.inf
+        attainable.partition(-k, axis=1)
+        needed = np.maximum(floors[chunk], (attainable[:, -k].astype(np.float64) - error) * scales - ROUNDING_MARGIN)
+        with np.errstate(over="ignore"):
+            promising = peaks >= (needed / scales - error).astype(np.float32)[:, None]
+        settled = np.flatnonzero(np.count_nonzero(promising, axis=1) <= MAX_SCREENED_SHARE * n_stripes)
+        rows, chosen = np.divmod(np.flatnonzero(promising[settled]), n_stripes)
+        rows = settled[rows]
+        exact = np.einsum("nlw,nw->nl", stripes.take(chosen, axis=0), left[chunk][rows])
+        at, depths = np.divmod(np.flatnonzero(exact >= needed[rows, None]), len(layers))
+        rows, columns, exact = rows[at], depths * n_stripes + chosen[at], exact[at, depths]
+        cells = rows * n_targets + columns
+        kept = np.flatnonzero((columns < n_targets) & ~find(barred_rows * n_targets + barred_columns, cells)[1])
+        kept = kept[np.argsort(cells[kept])]
+        yield start + settled, _ranked(np.searchsorted(settled, rows[kept]), columns[kept], exact[kept], k)
+
+
 def _count_ahead(queries: pa.Table, targets: pa.Table) -> pa.Table:
     target_ids, match_ids = to_values(targets["id"]), to_values(queries["match_id"])
     to_beat = rounded_array(to_values(queries["to_beat"]))

@@ -42,8 +42,7 @@ def solve_sides(
     per_model = F.posexplode(F.array(*columns)).alias("model", "value")
     used = ratings.select(F.col(f"{side}_id").alias("id"), other_id, per_model).dropna()
     rows = with_vectors(used, others, other_id, "features", by=["model"])
-    grams = [_gram(others.where(F.col("model") == at)) if rule.uses_gram else None for at, rule in enumerate(rules)]
-    add_up, finish = partial(_partial_sums, rules), partial(_finished_vectors, rules, grams)
+    add_up, finish = partial(_partial_sums, rules), partial(_finished_vectors, rules, gram_matrices(others, rules))
 
     tasks, owner = parallelism(ratings.sparkSession), ["model", "id"]
     heavy = heavy_keys(used, owner)
@@ -69,6 +68,11 @@ def triangular_factor(vectors: DataFrame) -> np.ndarray:
     return to_matrix(merged[0]["features"]) if merged else np.zeros((0, 0))
 
 
+def gram_matrices(vectors: DataFrame, rules: Sequence[Rule]) -> list[np.ndarray | None]:
+    """The Gram matrix of each model's vectors, if its rule uses one."""
+    return [_gram(vectors.where(F.col("model") == at)) if rule.uses_gram else None for at, rule in enumerate(rules)]
+
+
 def model_batch(model: int, columns: dict) -> pa.RecordBatch:
     """The columns behind a first one that says which model they belong to."""
     batch = pa.record_batch(columns)

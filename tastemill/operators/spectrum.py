@@ -14,8 +14,8 @@ from tastemill.functions.arrays import from_matrix, to_matrix
 from tastemill.functions.vectors import hashed_vector
 from tastemill.operators.ratings import centre_by_user
 from tastemill.operators.solving import triangular_factor
-from tastemill.operators.sweeps import Update, prepare_sweeps
-from tastemill.operators.updates import WeightedSum
+from tastemill.operators.sweeps import prepare_sweeps
+from tastemill.operators.updates import Update, WeightedSum
 from tastemill.sources.scratch import materialize
 
 # Following three times as many directions as wanted makes the last wanted ones settle quickly.

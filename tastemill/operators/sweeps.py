@@ -19,24 +19,16 @@ from pyspark.sql import functions as F
 from tastemill.functions.arrays import find, list_owners, to_matrix, to_values
 from tastemill.functions.records import PAIR
 from tastemill.limits import limits, parallelism
+from tastemill.operators.block_sweeps import BlockSweeper
 from tastemill.operators.skew import heavy_keys
 from tastemill.operators.solving import VECTOR_SCHEMA, Batches, model_batch, solve_sides, vector_batch
-from tastemill.operators.updates import Rule, finish_sums, sum_terms
+from tastemill.operators.updates import Rule, Update, finish_sums, sum_terms
 from tastemill.sources.scratch import broadcast, materialize
 
 # A task sends its item sums on in pieces of this many items, so their number does not grow with the cluster.
 ITEMS_PER_PIECE = 1024
 
 
-@dataclass(frozen=True)
-class Update:
-    """One model in a sweep: the column of its ratings, null where it has none, and a rule per side."""
-
-    column: str
-    user_rule: Rule
-    item_rule: Rule
-
-
 class Sweeper(Protocol):
     """Ratings laid out for repeated passes. Each call computes ``items`` once, so lineage never grows.
 
@@ -54,9 +46,9 @@ class Sweeper(Protocol):
 
 
 def prepare_sweeps(ratings: DataFrame, updates: Sequence[Update]) -> Sweeper:
-    """Choose a layout for updates like these by the number of items and the size of the busiest user.
+    """Choose a layout for updates like these by the number of items and the size of the busiest ids.
 
-    ``ratings`` has one row per pair and is read twice, so it should be a stored table.
+    ``ratings`` has one row per pair and is read several times, so it should be a stored table.
     """
     values = (F.col(column).cast("double") for column in sorted({update.column for update in updates}))
     ratings = ratings.select(*(F.col(column).cast("bigint") for column in PAIR), *values)
@@ -69,11 +61,15 @@ def prepare_sweeps(ratings: DataFrame, updates: Sequence[Update]) -> Sweeper:
     # No user has more ratings than there are items, so only a large catalog can hide a heavy one.
     if items_fit and (n_items <= bounds.group_rows or heavy_keys(ratings, ["user_id"]) is None):
         return _BroadcastSweeper(ratings, rated_items, np.sort(to_values(items.select("id").toArrow()["id"])))
+    # A block receives up to one vector per rating and model, and works on a copy of them.
+    block_ratings = max(1, bounds.task_values // (2 * sum(update.item_rule.rank for update in updates)))
+    if all(heavy_keys(ratings, [key], block_ratings) is None for key in PAIR):
+        return BlockSweeper(ratings, rated_items, block_ratings)
     return _JoinSweeper(ratings, rated_items)
 
 
 class _JoinSweeper:
-    """For catalogs of any size: each half of a sweep joins the ratings to the other side's vectors."""
+    """For ids too heavy for a block: each half of a sweep joins the ratings to the other side's vectors."""
 
     def __init__(self, ratings: DataFrame, rated_items: DataFrame):
         self.rated_items = rated_items

@@ -10,13 +10,28 @@ from typing import Protocol
 
 import numpy as np
 
+# Ratings summed, and systems solved, at a time: few enough to stay in the processor's cache.
+CHUNK_RATINGS = 8192
+CHUNK_SYSTEMS = 1000
+# Owners are padded to the next power of this many ratings.
+PADDING = 1.25
+# A penalty below this share of a system's trace may drown in rounding, so that solving needs pivots.
+SAFE_PENALTY = 1e-9
+
 
 class Rule(Protocol):
     """``n_terms`` is how many terms a rating has; ``uses_gram`` whether ``finish`` needs ``gram``."""
 
+    rank: int
     n_terms: int
     uses_gram: bool
 
+    def inputs(self, others: np.ndarray) -> np.ndarray:
+        """What ``add_up`` needs of each vector of the other side, and a last row of zeros for padding."""
+
+    def add_up(self, inputs: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """Each owner's sum of every term. Both arrays are indexed by owner and rating; ``inputs`` is used up."""
+
     def terms(self, others: np.ndarray, values: np.ndarray) -> Iterator[np.ndarray]:
         """One array per term. ``others`` has a column per rating: the vector of its other side."""
 
@@ -45,14 +60,32 @@ class LeastSquares:
         yield from (component * values for component in others)
         yield from (others[row] * others[column] for row, column in zip(*np.triu_indices(self.rank)))
 
+    def inputs(self, others: np.ndarray) -> np.ndarray:
+        return np.pad(others, (0, 1))
+
+    def add_up(self, inputs: np.ndarray, values: np.ndarray) -> np.ndarray:
+        inputs[:, :, -1] += values
+        products = inputs[:, :, :-1].mT @ inputs
+        width = self.rank + 1
+        targets = [row * width + self.rank for row in range(self.rank)]
+        moments = [row * width + column for row in range(self.rank) for column in range(row, self.rank)]
+        return products.reshape(len(inputs), -1).take(targets + moments, axis=1)
+
     def finish(self, counts: np.ndarray, sums: np.ndarray, gram: np.ndarray | None) -> np.ndarray:
+        penalties, vectors = self.reg * np.maximum(counts, 1) + self.damping, np.empty((len(sums), self.rank))
         rows, columns = np.triu_indices(self.rank)
-        term_of = np.empty((self.rank, self.rank), dtype=np.int64)
+        term_of = np.empty((self.rank, self.rank + 1), dtype=np.int64)
         term_of[rows, columns] = term_of[columns, rows] = np.arange(self.rank, self.n_terms)
-        normal = sums.take(term_of, axis=1)
-        diagonal = np.arange(self.rank)
-        normal[:, diagonal, diagonal] += (self.reg * np.maximum(counts, 1) + self.damping)[:, None]
-        return np.linalg.solve(normal, sums[:, : self.rank, None])[:, :, 0]
+        term_of[:, -1] = diagonal = np.arange(self.rank)
+        for start in range(0, len(sums), CHUNK_SYSTEMS):
+            chunk = slice(start, start + CHUNK_SYSTEMS)
+            systems = sums[chunk].T.take(term_of, axis=0)
+            systems[diagonal, diagonal] += penalties[chunk]
+            if np.all(penalties[chunk] > SAFE_PENALTY * np.trace(systems)):
+                vectors[chunk] = _solve_definite(systems).T
+            else:
+                vectors[chunk] = np.linalg.solve(systems[:, :-1].T, systems[:, -1].T[:, :, None])[:, :, 0]
+        return vectors
 
 
 @dataclass(frozen=True)
@@ -62,6 +95,11 @@ class BiasedLeastSquares(LeastSquares):
     def terms(self, others: np.ndarray, values: np.ndarray) -> Iterator[np.ndarray]:
         return super().terms(np.vstack([np.ones_like(values), others[1:]]), values - others[0])
 
+    def inputs(self, others: np.ndarray) -> np.ndarray:
+        inputs = super().inputs(others)
+        inputs[:-1, 0], inputs[:-1, -1] = 1.0, -others[:, 0]
+        return inputs
+
 
 @dataclass(frozen=True)
 class ImplicitLeastSquares(LeastSquares):
@@ -86,10 +124,20 @@ class WeightedSum:
     basis: np.ndarray
     uses_gram = False
 
+    @property
+    def rank(self) -> int:
+        return len(self.basis)
+
     @property
     def n_terms(self) -> int:
         return len(self.basis)
 
+    def inputs(self, others: np.ndarray) -> np.ndarray:
+        return np.pad(others, ((0, 1), (0, 0)))
+
+    def add_up(self, inputs: np.ndarray, values: np.ndarray) -> np.ndarray:
+        return (values[:, None] @ inputs)[:, 0]
+
     def terms(self, others: np.ndarray, values: np.ndarray) -> Iterator[np.ndarray]:
         return (component * values for component in others)
 
@@ -97,6 +145,50 @@ class WeightedSum:
         return sums @ self.basis
 
 
+@dataclass(frozen=True)
+class Update:
+    """One model in a sweep: the column of its ratings, null where it has none, and a rule per side."""
+
+    column: str
+    user_rule: Rule
+    item_rule: Rule
+
+
+class GroupedRatings:
+    """Ratings stacked so that owners with about equally many are summed by one batched matrix product.
+
+    ``owners`` is ascending, ``others`` holds places among the other side's vectors, and NaN values are left out.
+
+    Attributes:
+        owners: Those that have a rating, each once.
+        counts: How many ratings each of them has.
+    """
+
+    def __init__(self, owners: np.ndarray, others: np.ndarray, values: np.ndarray):
+        used = np.flatnonzero(~np.isnan(values))
+        owners, others, values = owners[used], np.append(others[used], -1), np.append(values[used], 0.0)
+        starts = np.flatnonzero(np.diff(owners, prepend=-1))
+        counts = np.diff(starts, append=len(owners))
+        order = np.argsort(counts, kind="stable")
+        starts, self.counts = starts[order], counts[order]
+        self.owners, self._stacks = owners[starts], []
+        sizes, first = np.ceil(np.log(self.counts) / np.log(PADDING)), 0
+        while first < len(order):
+            end = min(np.searchsorted(sizes, sizes[first], "right"), first + CHUNK_RATINGS // self.counts[first] + 1)
+            rows, steps = slice(first, end), np.arange(self.counts[end - 1])
+            places = np.where(steps < self.counts[rows, None], starts[rows, None] + steps, -1)
+            self._stacks.append((rows, others[places], values[places]))
+            first = end
+
+    def sums(self, rule: Rule, inputs: np.ndarray) -> np.ndarray:
+        """One row for each of ``owners``: its number of ratings, then the sum of each term."""
+        sums = np.empty((len(self.owners), rule.n_terms + 1))
+        sums[:, 0] = self.counts
+        for rows, others, values in self._stacks:
+            sums[rows, 1:] = rule.add_up(inputs.take(others, axis=0), values)
+        return sums
+
+
 def sum_terms(rule: Rule, owners: np.ndarray, n_owners: int, others: np.ndarray, values: np.ndarray) -> np.ndarray:
     """One row per owner: its number of ratings, then the sum of each term."""
     counts = np.bincount(owners, minlength=n_owners)
@@ -107,3 +199,15 @@ def sum_terms(rule: Rule, owners: np.ndarray, n_owners: int, others: np.ndarray,
 def finish_sums(rule: Rule, sums: np.ndarray, gram: np.ndarray | None) -> np.ndarray:
     """The vectors for complete rows of ``sum_terms``."""
     return rule.finish(sums[:, 0], sums[:, 1:], gram)
+
+
+def _solve_definite(systems: np.ndarray) -> np.ndarray:
+    """Cholesky's method, in place, on all systems along the last axis at once. The last column is the right side."""
+    for row in range(len(systems)):
+        systems[row, row:] -= np.einsum("kn,kcn->cn", systems[:row, row], systems[:row, row:])
+        systems[row, row:] *= 1 / np.sqrt(systems[row, row])
+    solved = systems[:, -1]
+    for row in reversed(range(len(systems))):
+        solved[row] /= systems[row, row]
+        solved[:row] -= systems[:row, row] * solved[row]
+    return solved

@@ -12,10 +12,11 @@ from tastemill.operators import embeddings, hybrid, scoring
 from tastemill.operators.factorization import AlsSettings, fit_als, fit_als_together, refit_from
 from tastemill.operators.metrics import rating_error
 from tastemill.operators.ratings import split_ratings, train_and_test
+from tastemill.operators.sweeps import prepare_sweeps
 from tastemill.sources.scratch import materialize
 from tastemill.sources.tables import SCHEMAS
 from tests import brute_force
-from tests.compare import files_under
+from tests.compare import files_under, physical_plan
 from tests.settings import TIGHT_LIMITS, session_settings
 
 WIDE = 2**40
@@ -67,6 +68,19 @@ def test_a_model_depends_on_neither_partitioning_nor_strategy_nor_company(spark,
             assert_same_vectors(own.withColumn("features", F.slice("features", 1, settings.rank)), expected)
 
 
+def test_a_large_catalog_gives_the_same_models_without_joining_ratings_to_vectors(spark, planted):
+    train = planted[0].withColumn("even", F.when(F.col("item_id") % 2 == 0, F.col("rating")))
+    fits = [("rating", AlsSettings(3, iterations=2)), ("even", AlsSettings(2, iterations=2, confidence=3.0))]
+    updates = [AlsSettings(2).update()]
+    with session_settings(spark, {"spark.tastemill.broadcast_rows": 5, "spark.tastemill.task_values": 1000}):
+        in_blocks = fit_als_together(train, fits)
+        sweeper = prepare_sweeps(train, updates)
+        swept = sweeper.sweep(sweeper.rated_items.withColumn("features", F.lit([1.0, 0.5])), updates)
+        assert "Join" not in physical_plan(swept)
+    for (side, expected), place in product(fit_als_together(train, fits).sides().items(), range(len(fits))):
+        assert_same_vectors(*(rows.where(F.col("model") == place) for rows in (in_blocks.sides()[side], expected)))
+
+
 def test_implicit_users_are_optimal_over_rated_and_unrated_items(planted):
     taken_up = planted[0].withColumn("rating", F.lit(1.0))
     model = fit_als(taken_up, AlsSettings(3, iterations=1, confidence=3.0))

@@ -5,6 +5,7 @@ import subprocess
 import sys
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,9 +14,10 @@ from pyspark import cloudpickle
 from pyspark.ml.evaluation import RankingEvaluator
 
 from tastemill import plans
+from tastemill.functions.arrays import from_matrix
 from tastemill.functions.scores import rounded_array, share_of
 from tastemill.model import FactorModel
-from tastemill.operators import list_metrics, lists, metrics, published, reranking, scoring
+from tastemill.operators import list_metrics, lists, matching, metrics, published, reranking, scoring
 from tastemill.operators.matching import best_cells, best_matches_kernel, promising_visits
 from tests.compare import assert_rows, physical_plan
 from tests.settings import TIGHT_LIMITS, session_settings
@@ -98,6 +100,50 @@ def test_a_query_skips_the_blocks_that_cannot_reach_its_floor(spark):
     assert_rows(promising_visits(queries, targets, 1).select("id", "cell"), [(1, 1), (1, 2), (3, 1), (3, 2), (3, 3)])
 
 
+def test_targets_with_a_large_shared_part_are_mostly_skipped(spark, monkeypatch):
+    chance, n_visits = np.random.default_rng(0), []
+    sides = ((chance.normal(size=(n, 3)) * [0.01, 0.3, 0.3] + [3, 0, 0]).tolist() for n in (50, 2000))
+    queries, targets = (spark.createDataFrame(list(enumerate(side)), VECTORS) for side in sides)
+    expected, compare = matching.top_matches(queries, targets, 3, 3).collect(), matching.compare_within_cells
+
+    def counted(visits, *others):
+        n_visits.append(visits.count())
+        return compare(visits, *others)
+
+    monkeypatch.setattr(matching, "compare_within_cells", counted)
+    with session_settings(spark, {"spark.tastemill.block_vectors": 100}):
+        assert_rows(matching.top_matches(queries, targets, 3, 3), expected)
+    assert sum(n_visits) <= 2 * 50
+
+
+@pytest.mark.parametrize("kind", ["ordinary", "negative", "tied", "lopsided"])
+def test_screening_a_large_block_equals_scoring_all_of_it(monkeypatch, kind):
+    chance, scored_in_full, score_chunks = np.random.default_rng(0), [], matching._score_chunks
+    left, right = chance.normal(size=(257, 4)), chance.normal(size=(3001, 4))
+    if kind == "negative":
+        left, right = np.abs(left), -np.abs(right)
+    elif kind == "tied":
+        right = right.round() + chance.normal(size=right.shape) * 1e-7
+    elif kind == "lopsided":
+        right[7] = [2.0**100, 0, 0, 0]
+    left[0] = 0
+    scores, floors = left @ right.T, np.where(np.arange(len(left)) % 3 == 2, 5.0, matching.LOWEST_SCORE)
+    excluded = [np.argsort(-row)[: 2999 if at == 1 else at % 4] for at, row in enumerate(scores)]
+    for row, columns in zip(scores, excluded):
+        row[columns] = -math.inf
+
+    def counted(queries, targets):
+        scored_in_full.append(len(queries))
+        return score_chunks(queries, targets)
+
+    monkeypatch.setattr(matching, "_score_chunks", counted)
+    queries = pa.table({"id": range(len(left)), "features": from_matrix(left), "excluded": excluded, "floor": floors})
+    found = best_matches_kernel(4, 3).run(queries, pa.table({"id": range(len(right)), "features": from_matrix(right)}))
+    columns = found.select(["id", "match_id", "score", "rank"]).to_pydict().values()
+    assert sorted(zip(*columns)) == sorted(zip(*best_cells(scores, 3, floors)))
+    assert kind != "ordinary" or sum(scored_in_full) <= 2
+
+
 @pytest.mark.parametrize("job", [plans.approx_recommend, plans.approx_similar_users])
 def test_size_limits_do_not_change_an_approximate_search(spark, awkward_tables, job):
     expected = job(spark, awkward_tables, k=3, recall=0.7).collect()
