@@ -104,12 +104,16 @@ def tile_rows(segments: DataFrame, others: DataFrame, by: Sequence[str] = ()) ->
     return segments.join(renamed, keys)
 
 
-def by_tile_piece(rows: DataFrame, by: Sequence[str] = ()) -> GroupedData:
-    """Group by tile and ``piece``. Tiles are dealt out in turn: they are too few for hashing to balance them."""
+def deal_tiles(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Send each ``piece`` of a tile to one ``task``, in turn: tiles are too few for hashing to balance them."""
     tasks = parallelism(rows.sparkSession)
     turn = F.expr("bigint(other_block) * (other_block + 1) div 2 + block") + F.hash(*by, "piece")
-    dealt = rows.withColumn("task", F.pmod(turn, F.lit(tasks)).cast("int")).repartitionById(tasks, "task")
-    return dealt.groupBy(*by, *TILE, "piece", "task")
+    return rows.withColumn("task", F.pmod(turn, F.lit(tasks)).cast("int")).repartitionById(tasks, "task")
+
+
+def by_tile_piece(rows: DataFrame, by: Sequence[str] = ()) -> GroupedData:
+    """Group by tile and ``piece``."""
+    return deal_tiles(rows, by).groupBy(*by, *TILE, "piece", "task")
 
 
 def pair_sums(

@@ -1,18 +1,22 @@
 """Weighted Slope One (Lemire and Maclachlan, 2005), computed tile by tile."""
 
+from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.functions.arrays import distinct_values, find, list_owners, list_values, to_values
+from tastemill.functions.arrays import find, list_owners, list_values, to_values
 from tastemill.functions.records import PAIR
 from tastemill.limits import limits
 from tastemill.operators.cooccurrence import (
     TILE,
     block_of,
-    by_tile_piece,
     count_blocks,
+    deal_tiles,
     entry_pairs,
     pair_sums,
     tile_rows,
@@ -21,6 +25,10 @@ from tastemill.operators.cooccurrence import (
 from tastemill.operators.skew import lookup
 from tastemill.sources.scratch import materialize
 
+# Within a piece of a tile, the differences come before the questions.
+VOTE_ORDER = [*TILE, "piece", "is_question"]
+QUESTION_LISTS = ["items", "other_items", "other_values"]
+
 
 def slope_one(train: DataFrame, wanted: DataFrame) -> DataFrame:
     """Add ``prediction`` and its ``support`` to distinct pairs. Reads both tables more than once.
@@ -58,32 +66,61 @@ def _vote_by_tile(questions: DataFrame, differences: DataFrame) -> DataFrame:
     n_pieces = F.ceil(n_values / limits(questions.sparkSession).task_values)
     pieces = materialize(questions.groupBy(*TILE).agg(n_pieces.alias("pieces")))
 
-    def in_pieces(rows: DataFrame, piece: str) -> GroupedData:
-        return by_tile_piece(lookup(rows, pieces, TILE).withColumn("piece", F.expr(piece)).drop("pieces"))
-
-    asked = in_pieces(questions, "pmod(xxhash64(user_id), pieces)")
-    stored = in_pieces(differences, "explode(sequence(0, pieces - 1))")
-    return asked.cogroup(stored).applyInArrow(_vote, "user_id bigint, item_id bigint, votes double, support bigint")
-
-
-def _vote(questions: pa.Table, differences: pa.Table) -> pa.Table:
-    if not questions.num_rows or not differences.num_rows:
-        return pa.table({})
-    ids = np.union1d(distinct_values(questions["items"]), distinct_values(questions["other_items"]))
-    rows, has_row = find(ids, to_values(differences["item_id"]))
-    columns, has_column = find(ids, to_values(differences["other_id"]))
-    needed = has_row & has_column
-    shared, lead = np.zeros((2, len(ids), len(ids)))
-    shared[rows[needed], columns[needed]] = to_values(differences["n_shared"])[needed]
-    lead[rows[needed], columns[needed]] = to_values(differences["lead"])[needed]
-    shared, lead = (shared + shared.T).ravel(), (lead - lead.T).ravel()
-
-    items, rated, ratings = (list_values(questions[name]) for name in ("items", "other_items", "other_values"))
-    (item_places, _), (rated_places, _) = find(ids, items), find(ids, rated)
-    votes, support = np.zeros((2, len(items)))
-    for left, right in entry_pairs(questions):
-        cells = item_places[left] * len(ids) + rated_places[right]
-        np.add.at(votes, left, shared[cells] * ratings[right] + lead[cells])
-        np.add.at(support, left, shared[cells])
-    users = to_values(questions["user_id"])[list_owners(questions["items"])]
-    return pa.table({"user_id": users, "item_id": items, "votes": votes, "support": support.astype(np.int64)})
+    def in_pieces(rows: DataFrame, piece: str, is_question: bool) -> DataFrame:
+        placed = lookup(rows, pieces, TILE).withColumn("piece", F.expr(piece)).drop("pieces")
+        return placed.withColumn("is_question", F.lit(is_question))
+
+    asked = in_pieces(questions, "pmod(xxhash64(user_id), pieces)", True)
+    # Spark hands long runs of null lists to Python far more slowly than empty ones.
+    no_lists = {name: F.array() for name in QUESTION_LISTS}
+    stored = in_pieces(differences.withColumns(no_lists), "explode(sequence(0, pieces - 1))", False)
+    rows = deal_tiles(asked.unionByName(stored, allowMissingColumns=True)).sortWithinPartitions(*VOTE_ORDER)
+    return rows.drop("task").mapInArrow(_vote, "user_id bigint, item_id bigint, votes double, support bigint")
+
+
+def _vote(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hold one tile's differences at a time and answer its questions batch by batch, however many users ask."""
+    tile = held = None
+    for (*piece, is_question), runs in groupby(_runs(batches), itemgetter(0)):
+        if not is_question:
+            tile, held = _Differences(rows for _, rows in runs), piece
+        elif piece == held:
+            yield from (tile.vote(rows) for _, rows in runs)
+
+
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[int], pa.RecordBatch]]:
+    """The batches, cut wherever the key ``VOTE_ORDER`` changes, with that key."""
+    for batch in filter(len, batches):
+        keys = np.array([to_values(batch[name]) for name in VOTE_ORDER])
+        cuts = np.flatnonzero(np.diff(keys).any(axis=0)) + 1
+        yield from ((keys[:, start].tolist(), batch[start:end]) for start, end in pairwise([0, *cuts, len(batch)]))
+
+
+class _Differences:
+    """A tile and its mirror image as matrices. Their first row and column, all zero, stand for any other item."""
+
+    def __init__(self, batches: Iterable[pa.RecordBatch]):
+        names = ("item_id", "other_id", "n_shared", "lead")
+        parts = [[to_values(batch[name]).copy() for name in names] for batch in batches]
+        self._ids = np.unique(np.concatenate([np.union1d(items, others) for items, others, _, _ in parts]))
+        self._shared, self._lead = np.zeros((2, len(self._ids) + 1, len(self._ids) + 1))
+        for items, others, n_shared, lead in parts:
+            rows, columns = self._places(items), self._places(others)
+            self._shared[rows, columns] = self._shared[columns, rows] = n_shared
+            self._lead[rows, columns], self._lead[columns, rows] = lead, -lead
+
+    def vote(self, questions: pa.RecordBatch) -> pa.RecordBatch:
+        items, rated, ratings = (list_values(questions[name]) for name in QUESTION_LISTS)
+        rows, columns = self._places(items) * len(self._shared), self._places(rated)
+        votes, support = np.zeros((2, len(items)))
+        for left, right in entry_pairs(questions):
+            cells = rows[left] + columns[right]
+            shared = self._shared.take(cells)
+            np.add.at(votes, left, shared * ratings[right] + self._lead.take(cells))
+            np.add.at(support, left, shared)
+        users = to_values(questions["user_id"])[list_owners(questions["items"])]
+        answers = {"votes": votes, "support": support.astype(np.int64)}
+        return pa.record_batch({"user_id": users, "item_id": items} | answers)
+
+    def _places(self, ids: np.ndarray) -> np.ndarray:
+        return find(self._ids, ids)[0] + 1
