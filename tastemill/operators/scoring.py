@@ -24,7 +24,8 @@ def with_vectors(
 ) -> DataFrame:
     """Attach, as ``name``, the vector of the id in column ``on``."""
     named = vectors.select(*by, F.col("id").alias(on), F.col("features").alias(name))
-    return lookup(rows, named, [*by, on], how, sized_like)
+    # A sort is fast only if its first key tells most rows apart.
+    return lookup(rows, named, [on, *by], how, sized_like)
 
 
 def as_matches(pairs: DataFrame) -> DataFrame:

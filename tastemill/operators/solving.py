@@ -19,7 +19,7 @@ from tastemill.limits import parallelism
 from tastemill.operators.frames import OTHER_SIDE
 from tastemill.operators.scoring import with_vectors
 from tastemill.operators.skew import heavy_keys
-from tastemill.operators.updates import Rule, finish_sums, sum_terms
+from tastemill.operators.updates import GroupedRatings, Rule, finish_sums
 
 VECTOR_SCHEMA = "model int, id bigint, n_ratings bigint, features array<double>"
 
@@ -100,8 +100,9 @@ def _by_model(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
 def _partial_sums(rules: Sequence[Rule], batches: Batches) -> Iterator[pa.RecordBatch]:
     for model, batch in _by_model(batches):
         ids, owners = np.unique(to_values(batch["id"]), return_inverse=True)
-        others = np.ascontiguousarray(to_matrix(batch["features"]).T)
-        sums = sum_terms(rules[model], owners, len(ids), others, to_values(batch["value"]))
+        rule, grouped = rules[model], GroupedRatings(owners, np.arange(len(batch)), to_values(batch["value"]))
+        sums = np.zeros((len(ids), rule.n_terms + 1))
+        sums[grouped.owners] = grouped.sums(rule, rule.inputs(to_matrix(batch["features"])))
         yield model_batch(model, {"id": ids, "sums": from_matrix(sums)})
 
 

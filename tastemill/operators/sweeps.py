@@ -6,7 +6,6 @@ ids, cannot start from given vectors, and holds all ratings of a popular item in
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
 
@@ -16,13 +15,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.functions.arrays import find, list_owners, to_matrix, to_values
+from tastemill.functions.arrays import find, list_owners, list_values, to_matrix, to_values
 from tastemill.functions.records import PAIR
 from tastemill.limits import limits, parallelism
 from tastemill.operators.block_sweeps import BlockSweeper
 from tastemill.operators.skew import heavy_keys
 from tastemill.operators.solving import VECTOR_SCHEMA, Batches, model_batch, solve_sides, vector_batch
-from tastemill.operators.updates import Rule, Update, finish_sums, sum_terms
+from tastemill.operators.updates import GroupedRatings, Rule, Update, finish_sums
 from tastemill.sources.scratch import broadcast, materialize
 
 # A task sends its item sums on in pieces of this many items, so their number does not grow with the cluster.
@@ -99,7 +98,9 @@ class _BroadcastSweeper:
         self._ids = broadcast(self._spark, item_ids)
         entries = F.collect_list(F.struct(*ratings.drop("user_id").columns)).alias("entries")
         packed = ratings.repartition(self._tasks, "user_id").groupBy("user_id").agg(entries)
-        self._packed = materialize(packed).coalesce(self._tasks)
+        # A list per field reaches Python faster than a list of structs.
+        fields = (F.col("entries")[name].alias(name) for name in ratings.drop("user_id").columns)
+        self._packed = materialize(packed.withColumn("entries", F.struct(*fields))).coalesce(self._tasks)
 
     def users(self, items: DataFrame, updates: Sequence[Update]) -> DataFrame:
         solve = partial(_user_vectors, self._ids, self._share(items), updates)
@@ -117,49 +118,53 @@ class _BroadcastSweeper:
         return pieces.groupBy("model", "piece").applyInArrow(solve, VECTOR_SCHEMA)
 
     def _share(self, items: DataFrame) -> Broadcast:
-        """For each model that has vectors, a matrix with a column per rated item, zero where it has none."""
+        """For each model that has vectors, a matrix with a row per rated item, zero where it has none."""
         table, matrices = items.select("model", "id", "features").toArrow(), {}
         models = to_values(table["model"])
         for model in np.unique(models).tolist():
             own = table.filter(models == model)
             places, rated = find(self._ids.value, to_values(own["id"]))
             vectors = to_matrix(own["features"])
-            matrices[model] = np.zeros((vectors.shape[1], len(self._ids.value)))
-            matrices[model][:, places[rated]] = vectors[rated].T
+            matrices[model] = np.zeros((len(self._ids.value), vectors.shape[1]))
+            matrices[model][places[rated]] = vectors[rated]
         return broadcast(self._spark, matrices)
 
 
-@dataclass(frozen=True)
-class _SolvedUsers:
-    """A batch of users under one model: its ratings as coordinates, and the users' sums and vectors."""
+class _UserSolver:
+    """One model's item vectors, made ready once per task to solve any users."""
 
-    model: int
-    users: np.ndarray
-    items: np.ndarray
-    values: np.ndarray
-    sums: np.ndarray
-    vectors: np.ndarray
+    def __init__(self, rule: Rule, matrix: np.ndarray):
+        self._rule, self._inputs = rule, rule.inputs(matrix)
+        self._gram = matrix.T @ matrix if rule.uses_gram else None
 
+    def solve(self, by_user: GroupedRatings) -> tuple[np.ndarray, np.ndarray]:
+        """The sums and the vectors of ``by_user.owners``."""
+        sums = by_user.sums(self._rule, self._inputs)
+        return sums, finish_sums(self._rule, sums, self._gram)
 
-def _solve_users(
-    batch: pa.RecordBatch, item_ids: np.ndarray, matrices: dict[int, np.ndarray], updates: Sequence[Update]
-) -> Iterator[_SolvedUsers]:
-    entries = batch["entries"].flatten()
-    all_users = list_owners(batch["entries"])
-    all_items, _ = find(item_ids, to_values(entries.field("item_id")))
+
+def _user_solvers(matrices: dict[int, np.ndarray], updates: Sequence[Update]) -> dict[str, dict[int, _UserSolver]]:
+    """The models by their column of ratings, so that each column is grouped once for all of them."""
+    solvers = {}
     for model, matrix in matrices.items():
-        rule, column = updates[model].user_rule, to_values(entries.field(updates[model].column))
-        used = ~np.isnan(column)
-        users, items, values = all_users[used], all_items[used], column[used]
-        sums = sum_terms(rule, users, len(batch), matrix.take(items, axis=1), values)
-        gram = matrix @ matrix.T if rule.uses_gram else None
-        yield _SolvedUsers(model, users, items, values, sums, finish_sums(rule, sums, gram))
+        solvers.setdefault(updates[model].column, {})[model] = _UserSolver(updates[model].user_rule, matrix)
+    return solvers
+
+
+def _coordinates(batch: pa.RecordBatch, item_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each rating of a batch, its user's row and its item's place."""
+    rated = batch["entries"].field("item_id")
+    return list_owners(rated), find(item_ids, list_values(rated))[0]
 
 
 def _user_vectors(item_ids: Broadcast, matrices: Broadcast, updates: Sequence[Update], batches: Batches) -> Batches:
+    solvers = _user_solvers(matrices.value, updates)
     for batch in batches:
-        for solved in _solve_users(batch, item_ids.value, matrices.value, updates):
-            yield vector_batch(solved.model, to_values(batch["user_id"]), solved.sums, solved.vectors)
+        users, items = _coordinates(batch, item_ids.value)
+        for column, models in solvers.items():
+            by_user = GroupedRatings(users, items, list_values(batch["entries"].field(column)))
+            ids = to_values(batch["user_id"])[by_user.owners]
+            yield from (vector_batch(model, ids, *solver.solve(by_user)) for model, solver in models.items())
 
 
 def _item_sums(
@@ -167,15 +172,21 @@ def _item_sums(
 ) -> Batches:
     """One task's sums for the items it met, dealt into ``pieces`` so that many tasks can add them up."""
     sums = {model: np.zeros((len(item_ids.value), updates[model].item_rule.n_terms + 1)) for model in matrices.value}
-    grams = dict.fromkeys(sums, 0)
+    grams, solvers = dict.fromkeys(sums, 0), _user_solvers(matrices.value, updates)
     for batch in batches:
-        for solved in _solve_users(batch, item_ids.value, matrices.value, updates):
-            met = np.flatnonzero(np.bincount(solved.items))
-            owners, _ = find(met, solved.items)
-            raters = np.ascontiguousarray(solved.vectors.T).take(solved.users, axis=1)
-            rule = updates[solved.model].item_rule
-            sums[solved.model][met] += sum_terms(rule, owners, len(met), raters, solved.values)
-            grams[solved.model] += solved.vectors.T @ solved.vectors if rule.uses_gram else np.empty(0)
+        users, items = _coordinates(batch, item_ids.value)
+        # NumPy sorts narrow integers in linear time.
+        order = np.argsort(items.astype(np.min_scalar_type(len(item_ids.value))), kind="stable")
+        rated, raters, places = items[order], users[order], np.zeros(len(batch), dtype=np.int64)
+        for column, models in solvers.items():
+            values = list_values(batch["entries"].field(column))
+            by_user = GroupedRatings(users, items, values)
+            places[by_user.owners] = np.arange(len(by_user.owners))
+            by_item = GroupedRatings(rated, places[raters], values[order])
+            for model, solver in models.items():
+                rule, (_, vectors) = updates[model].item_rule, solver.solve(by_user)
+                sums[model][by_item.owners] += by_item.sums(rule, rule.inputs(vectors))
+                grams[model] += vectors.T @ vectors if rule.uses_gram else np.empty(0)
     for model, total in sums.items():
         if total.any():
             dealt = [total[piece::pieces] for piece in range(min(pieces, len(total)))]

@@ -1,10 +1,9 @@
 """Rules that give a user or an item a vector from its ratings and the vectors of the other side.
 
-Every rule is a sum of per-rating ``terms`` followed by a small ``finish``. Sums can be taken in
+Every rule is a sum of per-rating terms followed by a small ``finish``. Sums can be taken in
 pieces, so the ratings of a popular item never have to meet in one task.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -32,9 +31,6 @@ class Rule(Protocol):
     def add_up(self, inputs: np.ndarray, values: np.ndarray) -> np.ndarray:
         """Each owner's sum of every term. Both arrays are indexed by owner and rating; ``inputs`` is used up."""
 
-    def terms(self, others: np.ndarray, values: np.ndarray) -> Iterator[np.ndarray]:
-        """One array per term. ``others`` has a column per rating: the vector of its other side."""
-
     def finish(self, counts: np.ndarray, sums: np.ndarray, gram: np.ndarray | None) -> np.ndarray:
         """A vector per row of ``sums``. ``gram`` is the Gram matrix of all vectors of the other side."""
 
@@ -56,10 +52,6 @@ class LeastSquares:
     def n_terms(self) -> int:
         return self.rank * (self.rank + 3) // 2
 
-    def terms(self, others: np.ndarray, values: np.ndarray) -> Iterator[np.ndarray]:
-        yield from (component * values for component in others)
-        yield from (others[row] * others[column] for row, column in zip(*np.triu_indices(self.rank)))
-
     def inputs(self, others: np.ndarray) -> np.ndarray:
         return np.pad(others, (0, 1))
 
@@ -92,9 +84,6 @@ class LeastSquares:
 class BiasedLeastSquares(LeastSquares):
     """The first value of each vector is a bias that is added to the dot product of the remaining ones."""
 
-    def terms(self, others: np.ndarray, values: np.ndarray) -> Iterator[np.ndarray]:
-        return super().terms(np.vstack([np.ones_like(values), others[1:]]), values - others[0])
-
     def inputs(self, others: np.ndarray) -> np.ndarray:
         inputs = super().inputs(others)
         inputs[:-1, 0], inputs[:-1, -1] = 1.0, -others[:, 0]
@@ -138,9 +127,6 @@ class WeightedSum:
     def add_up(self, inputs: np.ndarray, values: np.ndarray) -> np.ndarray:
         return (values[:, None] @ inputs)[:, 0]
 
-    def terms(self, others: np.ndarray, values: np.ndarray) -> Iterator[np.ndarray]:
-        return (component * values for component in others)
-
     def finish(self, counts: np.ndarray, sums: np.ndarray, gram: np.ndarray | None) -> np.ndarray:
         return sums @ self.basis
 
@@ -189,15 +175,8 @@ class GroupedRatings:
         return sums
 
 
-def sum_terms(rule: Rule, owners: np.ndarray, n_owners: int, others: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """One row per owner: its number of ratings, then the sum of each term."""
-    counts = np.bincount(owners, minlength=n_owners)
-    sums = (np.bincount(owners, term, n_owners) for term in rule.terms(others, values))
-    return np.array([counts, *sums], dtype=np.float64).T
-
-
 def finish_sums(rule: Rule, sums: np.ndarray, gram: np.ndarray | None) -> np.ndarray:
-    """The vectors for complete rows of ``sum_terms``."""
+    """The vectors for complete rows of ``GroupedRatings.sums``."""
     return rule.finish(sums[:, 0], sums[:, 1:], gram)
 
 
