@@ -80,12 +80,13 @@ def salted_join(
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Count a table's rows, and the values in its lists, against the limits."""
-    lists = [field.name for field in table.schema if isinstance(field.dataType, ArrayType)]
-    lengths = (F.zeroifnull(F.sum(F.array_size(name))) for name in lists)
-    n_rows, *n_values = table.agg(F.count("*"), *lengths).first()
+    """Count a table's rows against the limits and, only if they are few, read its lists to count their values."""
     bounds = limits(table.sparkSession)
-    return n_rows <= bounds.broadcast_rows and sum(n_values) <= bounds.task_values
+    if table.count() > bounds.broadcast_rows:
+        return False
+    lists = [field.name for field in table.schema if isinstance(field.dataType, ArrayType)]
+    lengths = [F.zeroifnull(F.sum(F.array_size(name))) for name in lists]
+    return not lists or sum(table.agg(*lengths).first()) <= bounds.task_values
 
 
 def lookup(

@@ -109,7 +109,9 @@ class _BroadcastSweeper:
     def sweep(self, items: DataFrame, updates: Sequence[Update]) -> DataFrame:
         item_ids, n_pieces = self._ids, len(self._ids.value) // ITEMS_PER_PIECE + 1
         add_up = partial(_item_sums, item_ids, self._share(items), updates, n_pieces)
-        pieces = self._packed.mapInArrow(add_up, "model int, piece int, places binary, sums binary, gram binary")
+        # Every task sends sums for the whole catalog and all models, so more tasks than cores only add to the shuffle.
+        per_core = self._packed.coalesce(self._spark.sparkContext.defaultParallelism)
+        pieces = per_core.mapInArrow(add_up, "model int, piece int, places binary, sums binary, gram binary")
 
         def solve(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             model, piece = (part.as_py() for part in key)

@@ -1,5 +1,7 @@
 """Heavy keys are spread over tasks without changing any result."""
 
+import re
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -102,6 +104,21 @@ def test_a_heavy_user_is_not_packed_into_one_row(spark):
         assert users.where("id = -1").first().features == pytest.approx([3 / 1.1, 0])
 
 
+def test_a_sweep_sends_one_set_of_item_sums_per_core(spark):
+    ratings = spark.range(300).selectExpr("id AS user_id", "id % 7 AS item_id", "3d AS rating")
+    updates, cores = [AlsSettings(rank=2).update()], spark.sparkContext.defaultParallelism
+    with session_settings(spark, {"spark.sql.shuffle.partitions": 3 * cores}):
+        sweeper = prepare_sweeps(ratings, updates)
+        swept = sweeper.sweep(sweeper.rated_items.withColumn("features", F.lit([1.0, 0.0])), updates)
+        assert re.findall(r"\) Coalesce\n.*\nArguments: (\d+)", physical_plan(swept)) == [str(cores)]
+
+
+def test_the_lists_of_a_table_with_too_many_rows_are_not_read(spark):
+    table = spark.range(10).selectExpr("id", "if(id < 0, sequence(0, id), raise_error('read')) AS features")
+    with session_settings(spark, {"spark.tastemill.broadcast_rows": 5}):
+        assert not fits_broadcast(table)
+
+
 def test_a_single_vector_makes_a_single_segment(spark):
     members, _ = segments.taste_segments(spark.range(1).selectExpr("id", "array_repeat(1f, 12) AS features"), rank=12)
     assert_rows(members, [(0, 0, 0.0)])
