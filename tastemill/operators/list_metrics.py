@@ -22,9 +22,10 @@ def ranking_metrics(recs: DataFrame, relevant: DataFrame, k: int = 10, users: Da
     By default those with a list are judged. ``relevant`` holds distinct pairs. Precision divides by ``k``
     even where a list is shorter.
     """
+    # Misses only tell who has a list, so with given users they are dropped before they are grouped.
     hits = (
         recs.where(F.col("rank") <= k)
-        .join(relevant.select(*PAIR, F.lit(True).alias("hit")), PAIR, "left")
+        .join(relevant.select(*PAIR, F.lit(True).alias("hit")), PAIR, "left" if users is None else "inner")
         .groupBy("user_id")
         .agg(F.sort_array(F.collect_list(F.when(F.col("hit"), F.col("rank")))).alias("hits"))
     )

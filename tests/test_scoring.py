@@ -94,6 +94,14 @@ def test_ranking_metrics_agree_with_mllib(spark, model, train, held_out):
     assert_rows(measured, [(3, *(RankingEvaluator(metricName=name, k=2).evaluate(table) for name in names))])
 
 
+def test_given_users_are_judged_without_grouping_their_misses(spark, train, held_out):
+    ranked = [(1, 1, 11), (1, 2, 13), (2, 1, 10), (2, 2, 13), (3, 1, 12), (3, 2, 10)]
+    recs, relevant = spark.createDataFrame(ranked, ["user_id", "rank", "item_id"]), held_out.where("rating >= 4")
+    measured = list_metrics.ranking_metrics(recs, relevant, 2, users=train)
+    assert physical_plan(measured).count("Join type: LeftOuter") == 1
+    assert_rows(measured, list_metrics.ranking_metrics(recs, relevant, 2).collect())
+
+
 def test_a_query_skips_the_blocks_that_cannot_reach_its_floor(spark):
     queries = spark.createDataFrame([(1, [2.0], 6.0), (2, [2.0], 9.0), (3, [2.0], None)], f"{VECTORS}, floor double")
     targets = spark.createDataFrame([(1, 4.0), (2, 3.0), (2, 1.0), (3, 1.0)], "cell int, length double")
