@@ -7,13 +7,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.functions.records import MAX_RATING, MIN_RATING, PAIR, is_like
+from tastemill.functions.records import MAX_RATING, MIN_RATING, PAIR, has_pair, is_like
 from tastemill.functions.scores import clamped
 from tastemill.model import FactorModel
 from tastemill.operators.frames import SIDES, by_side, one_side
 from tastemill.operators.impressions import shown
 from tastemill.operators.scoring import predict_ratings
-from tastemill.operators.skew import lookup
+from tastemill.operators.skew import cluster_by, lookup
 from tastemill.sources.scratch import materialize
 
 FEATURES = [
@@ -36,16 +36,22 @@ MIN_PROBABILITY = 1e-9
 def conversion_features(log: DataFrame, ratings: DataFrame, model: FactorModel) -> DataFrame:
     """What a stored log of impressions has shown, with ``FEATURES``, never null.
 
-    They come from the snapshot and the stored model, not from any outcome.
+    They come from the snapshot and the stored model, not from any outcome. The log is shuffled while its rows are
+    still narrow: by pair, to drop copies and meet the ratings, and by user, to meet both vectors and habits.
     """
-    impressions, ratings = shown(log), materialize(ratings)
+    # Signed-out rows would pass for one heavy user and cost every join by user a shuffle of its own.
+    log = log.where(has_pair())
+    impressions, ratings = shown(cluster_by(log, *PAIR)), materialize(ratings)
     like_share = (F.count_if(is_like()) + 1) / (F.count("*") + 2)
     per_id = by_side(ratings, "rating").groupBy("side", "id")
     habits = materialize(per_id.agg(F.log1p(F.count("*")).alias("activity"), like_share.alias("like_share")))
-    rows = lookup(predict_ratings(impressions, model, sized_like=log), ratings, PAIR, "left", sized_like=log)
-    for side in SIDES:
+
+    def with_habits(rows: DataFrame, side: str) -> DataFrame:
         newcomer = {f"{side}_activity": 0.0, f"{side}_like_share": 0.5}
-        rows = lookup(rows, one_side(habits, side), f"{side}_id", "left", sized_like=log).fillna(newcomer)
+        return lookup(rows, one_side(habits, side), f"{side}_id", "left", sized_like=log).fillna(newcomer)
+
+    rows = with_habits(lookup(impressions, ratings, PAIR, "left", sized_like=log), "user")
+    rows = with_habits(predict_ratings(rows, model, sized_like=log), "item")
 
     def flag(condition: Column) -> Column:
         return condition.eqNullSafe(True).cast("double")

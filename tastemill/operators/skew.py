@@ -99,9 +99,9 @@ def lookup(
     return salted_join(rows, table, keys, how, sized_like=sized_like)
 
 
-def cluster_by(rows: DataFrame, key: str) -> DataFrame:
+def cluster_by(rows: DataFrame, *keys: str) -> DataFrame:
     """Bring each key's rows together so that later steps need no shuffle, unless some key is heavy."""
-    return rows if heavy_keys(rows, [key]) else rows.repartition(parallelism(rows.sparkSession), key)
+    return rows if heavy_keys(rows, keys) else rows.repartition(parallelism(rows.sparkSession), *keys)
 
 
 def spread(rows: DataFrame) -> DataFrame:

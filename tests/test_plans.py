@@ -3,7 +3,11 @@
 import re
 
 from tastemill import plans
-from tests.compare import physical_plan
+from tastemill.model import FactorModel
+from tastemill.operators.conversion import conversion_features
+from tastemill.sources.scratch import materialize
+from tests.compare import assert_rows, physical_plan
+from tests.settings import session_settings
 
 
 def test_only_the_needed_rows_and_columns_are_read(spark, sample_tables):
@@ -20,3 +24,19 @@ def test_parsing_lines_needs_no_shuffle_and_no_python(spark, sample_tables):
 def test_top_lists_of_a_small_catalog_need_no_join_and_no_sort(spark, sample_tables):
     plan = physical_plan(plans.recommend_for_users(spark, sample_tables))
     assert not re.search("Join|Sort|Window|hashpartitioning", plan)
+
+
+def test_impressions_are_shuffled_once_by_pair_and_once_by_user(spark):
+    """Half of the log is signed out, and every row comes twice."""
+    columns = "id AS impression_id", "if(id < 200, id % 100, NULL) AS user_id", "id % 3 AS item_id", "1 AS slot"
+    log = materialize(spark.range(800).selectExpr("id % 400 AS id").selectExpr(*columns, "'control' AS arm"))
+    ratings = spark.range(90).selectExpr("id AS user_id", "id % 3 AS item_id", "4d AS rating")
+    users, items = (materialize(spark.range(n).selectExpr("id", "array(2f) AS features")) for n in (80, 3))
+    model = FactorModel(users, items, 1)
+    expected = conversion_features(log, ratings, model).collect()
+    large = {"spark.tastemill.broadcast_rows": 5, "spark.tastemill.group_rows": 50}
+    with session_settings(spark, large | {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        features = conversion_features(log, ratings, model)
+        assert len(re.findall(r"\) Exchange\nInput .*impression_id", physical_plan(features))) == 2
+        assert len(expected) == 200
+        assert_rows(features, expected)
